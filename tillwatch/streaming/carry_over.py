@@ -1,0 +1,169 @@
+"""Streams whose answer for a row depends on rows that land after it.
+
+Their state is a small Parquet table of the rows still in play, to which every batch is added.
+Unlike a per-key state function, that keeps the work in compiled operators and lets a busy account
+be spread over many tasks. The source must deliver rows in order of ``landed_at``.
+"""
+
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from tillwatch.functions.times import DAY, plus_seconds
+from tillwatch.operators.joins import lookup
+from tillwatch.operators.ranking import top_rows
+from tillwatch.schemas import CLEAN, CURRENT, FLAGGED, STRING, TIMESTAMP, schema
+from tillwatch.sources.snapshots import SnapshotTable
+from tillwatch.sources.workspace import ScratchTable
+from tillwatch.streaming.base import LATENESS_SECONDS, BatchFolder, StreamJob, is_on_time
+from tillwatch.transactions.cleaning import clean
+from tillwatch.transactions.rules import USUAL_LIMITS, RuleLimits, flag, is_failed
+
+_STATUS_EVENT = schema(transaction_id=STRING, status=STRING, landed_at=TIMESTAMP)
+SETTLEMENT = schema(transaction_id=STRING, pending_at=TIMESTAMP, outcome=STRING, settled_at=TIMESTAMP)
+
+
+class CarryOverStream(StreamJob):
+    """A stream that carries some clean rows, with the given ``columns``, from batch to batch.
+
+    The carried rows are committed last, together with the batch's number and the stream's clock,
+    which is the latest ``landed_at`` so far. A batch stopped before that is redone from the same
+    state, and one that is replayed after it is skipped.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, columns: StructType):
+        super().__init__(spark, root)
+        self.carried = SnapshotTable(spark, f"{root}/carried", columns)
+        self._columns = columns
+
+    @abstractmethod
+    def advance(self, arrivals: DataFrame, batch: int, before: Column, now: Column) -> DataFrame:
+        """Write what the clock's move from ``before`` to ``now`` decides; return what to carry."""
+
+    def plan(self, source: DataFrame) -> DataStreamWriter:
+        return clean(source).select(self._columns.names).writeStream.foreachBatch(self._process)
+
+    def last_batch(self) -> int:
+        return self.carried.note().get("batch", -1)
+
+    def clock(self) -> Column:
+        """The stream's clock as a constant; null before the first row."""
+        return _instant(self.carried.note().get("clock_micros"))
+
+    def _process(self, rows: DataFrame, batch: int) -> None:
+        if batch <= self.last_batch():
+            return
+        before = self.clock()
+        arrivals = ScratchTable(rows, now=F.unix_micros(F.greatest(F.max("landed_at"), before)))
+        now = arrivals.metrics["now"]
+        carried = self.advance(arrivals.rows, batch, before, _instant(now))
+        self.carried.commit(carried, batch=batch, clock_micros=now)
+        arrivals.discard()
+
+
+class FlaggingStream(CarryOverStream):
+    """Applies all five rules to the on-time rows, and sets the other rows aside in ``late``.
+
+    A row is written to ``flagged`` once no on-time row can enter its windows any more, and it is
+    forgotten once it can be in no undecided row's windows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        limits: RuleLimits = USUAL_LIMITS,
+        lateness_seconds: int = LATENESS_SECONDS,
+    ):
+        super().__init__(spark, root, CURRENT)
+        self._flagged = BatchFolder(spark, f"{root}/flagged", FLAGGED)
+        self._late = BatchFolder(spark, f"{root}/late", CURRENT)
+        self._limits = limits
+        self._lateness = lateness_seconds
+
+    def advance(self, arrivals: DataFrame, batch: int, before: Column, now: Column) -> DataFrame:
+        was_decided = self._is_decided(before)
+        counts = is_on_time(self._lateness) & ~was_decided
+        self._late.write(arrivals.where(~counts), batch)
+        in_play = self.carried.read().unionByName(arrivals.where(counts))
+        decided = flag(in_play.where(self._is_decided(now)), self._limits)
+        self._flagged.write(decided.where(~was_decided), batch)
+        return in_play.where(~self._is_decided(plus_seconds(now, -self._limits.lookback_seconds)))
+
+    def result(self) -> DataFrame:
+        """The decided rows, and the latest rows with the flags that they have so far."""
+        latest = flag(self.carried.read().select(CLEAN.names), self._limits)
+        undecided = latest.where(~self._is_decided(self.clock()))
+        return self._flagged.read(self.last_batch()).unionByName(undecided)
+
+    def late_rows(self) -> DataFrame:
+        """The clean rows that were set aside for being late or having no time."""
+        return self._late.read(self.last_batch())
+
+    def _is_decided(self, clock: Column) -> Column:
+        return (F.col("txn_timestamp") < plus_seconds(clock, -self._lateness)).eqNullSafe(True)
+
+
+class SettlementStream(CarryOverStream):
+    """Matches each pending transaction with the first final status that lands within the wait.
+
+    Matches and expiries are written to ``outcomes`` once the clock has passed them. A pending row
+    that is delivered again within ``memory_seconds`` opens no second case. One that comes even
+    later does, and :meth:`result` keeps only the first.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        wait_seconds: int = DAY,
+        memory_seconds: int = 30 * DAY,
+    ):
+        super().__init__(spark, root, _STATUS_EVENT)
+        self._outcomes = BatchFolder(spark, f"{root}/outcomes", SETTLEMENT)
+        self._wait = wait_seconds
+        self._memory = memory_seconds
+
+    def advance(self, arrivals: DataFrame, batch: int, before: Column, now: Column) -> DataFrame:
+        pending_at = F.col("pending_at")
+        events = self.carried.read().unionByName(arrivals)
+        recent = self._outcomes.read(self.last_batch())
+        recent = recent.where(pending_at >= plus_seconds(before, -self._memory))
+        cases = ScratchTable(self._match(events).join(recent, "transaction_id", "anti"))
+        is_decided = F.coalesce("settled_at", plus_seconds(pending_at, self._wait)) < now
+        self._outcomes.write(cases.rows.where(is_decided), batch)
+        waiting = cases.rows.where(~is_decided).select("transaction_id", F.lit("pending"), pending_at)
+        # The next batch may bring more rows of this very instant, a pending one among them.
+        just_landed = events.where((F.col("status") != "pending") & (F.col("landed_at") >= now))
+        return just_landed.union(waiting)
+
+    def result(self) -> DataFrame:
+        """The decided cases, and those still waiting as they would stand if the stream ended."""
+        cases = self._outcomes.read(self.last_batch()).unionByName(self._match(self.carried.read()))
+        return top_rows(cases, ["transaction_id"], ["pending_at"], 1, "case_no").drop("case_no")
+
+    def _match(self, events: DataFrame) -> DataFrame:
+        is_pending, pending_at = F.col("status") == "pending", F.col("pending_at")
+        opened = (
+            events.where(is_pending).groupBy("transaction_id").agg(F.min("landed_at").alias("pending_at"))
+        )
+        finals = lookup(events.where(~is_pending), opened, ["transaction_id"], "inner")
+        in_time = F.col("landed_at").between(pending_at, plus_seconds(pending_at, self._wait))
+        settlement = F.struct("landed_at", is_failed().alias("loses_tie"), "status")
+        first = F.min(F.when(in_time, settlement))
+        return (
+            opened.unionByName(finals, allowMissingColumns=True)
+            .groupBy("transaction_id")
+            .agg(
+                F.min(pending_at).alias("pending_at"),
+                F.coalesce(first["status"], F.lit("unmatched")).alias("outcome"),
+                first["landed_at"].alias("settled_at"),
+            )
+        )
+
+
+def _instant(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("long"))
