@@ -1,14 +1,14 @@
 """Parquet folders partitioned by transaction date, such as the clean and the flagged folder."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from itertools import accumulate
 from math import ceil
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +31,16 @@ def partition_name(day: Day) -> str:
 
 def distinct_dates(rows: DataFrame) -> set[Day]:
     """The transaction dates in ``rows``. The calendar bounds their number."""
-    return {row[0] for row in rows.select(DATE_COLUMN).distinct().collect()}
+    return to_days(rows.select(DATE_COLUMN).distinct().select(F.unix_date(DATE_COLUMN)).collect())
+
+
+def date_numbers() -> Column:
+    """Aggregate: the distinct transaction dates, in the form that :func:`to_days` takes."""
+    return F.collect_set(F.struct(F.unix_date(DATE_COLUMN)))
+
+
+def to_days(numbers: Iterable[Row]) -> set[Day]:
+    return {_day(number) for (number,) in numbers}
 
 
 def by_date(rows: DataFrame) -> DataFrame:
@@ -88,7 +97,8 @@ class DatedFolder:
         """:meth:`listing` as a mapping, for planning which dates to rewrite."""
         if not self._paths(dates):
             return {}
-        return {day: DateFiles(count, total) for day, count, total in self.listing(dates).collect()}
+        sizes = self.listing(dates).withColumn(DATE_COLUMN, F.unix_date(DATE_COLUMN))
+        return {_day(number): DateFiles(count, total) for number, count, total in sizes.collect()}
 
     def replace(self, rows: DataFrame) -> bool:
         """Make ``rows`` the folder's whole content, and say whether there were any."""
@@ -158,8 +168,13 @@ def _writer(rows: DataFrame, mode: str, **options: str) -> DataFrameWriter:
     return rows.write.mode(mode).options(**options).partitionBy(DATE_COLUMN)
 
 
-def _row_counts(rows: DataFrame) -> dict[Day, int]:
-    return dict(rows.groupBy(DATE_COLUMN).count().collect())
+def _day(number: int | None) -> Day:
+    # Dates are fetched as numbers because Spark's conversion to Python shifts some ancient ones.
+    return None if number is None else date(1970, 1, 1) + timedelta(days=number)
+
+
+def _row_counts(rows: DataFrame) -> set[Row]:
+    return set(rows.groupBy(F.col(DATE_COLUMN).cast("string")).count().collect())
 
 
 def _with_file_numbers(rows: DataFrame, file_counts: Mapping[Day, int]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.operators.joins import lookup
 from tillwatch.schemas import DATE, schema
-from tillwatch.sources.folders import DATE_COLUMN, DatedFolder
+from tillwatch.sources.folders import DATE_COLUMN, DatedFolder, date_numbers, to_days
 from tillwatch.sources.workspace import ScratchTable
 
 
@@ -27,10 +27,8 @@ class Outbox:
 
     def offer(self, rows: DataFrame) -> None:
         distinct = rows.select(self._names).distinct()
-        offered = ScratchTable(
-            distinct.withColumn(DATE_COLUMN, F.to_date("txn_timestamp")),
-            dates=F.collect_set(F.struct(DATE_COLUMN)),
-        )
-        held = self._folder.read([day for (day,) in offered.metrics["dates"]])
+        dated = distinct.withColumn(DATE_COLUMN, F.to_date("txn_timestamp"))
+        offered = ScratchTable(dated, dates=date_numbers())
+        held = self._folder.read(to_days(offered.metrics["dates"]))
         self._folder.append(lookup(offered.rows, held.select(self._names), self._names, "anti"))
         offered.discard()

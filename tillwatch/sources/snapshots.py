@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.times import on_dates
-from tillwatch.sources.folders import DATE_COLUMN, Day, by_date, partition_name
+from tillwatch.sources.folders import (
+    DATE_COLUMN,
+    Day,
+    by_date,
+    date_numbers,
+    partition_name,
+    to_days,
+)
 from tillwatch.sources.journal import Entry, Journal
 from tillwatch.sources.tables import no_rows
 
@@ -76,12 +83,12 @@ class DatedSnapshotTable:
         written = Observation()
         (
             by_date(rows.select(self._schema.names))
-            .observe(written, F.collect_set(F.struct(DATE_COLUMN)).alias("dates"))
+            .observe(written, date_numbers().alias("dates"))
             .withColumn("copy", F.when(in_second, 1).otherwise(0))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("copy", DATE_COLUMN)
             .parquet(self._path)
         )
-        replaced = {partition_name(day): spare[day] for (day,) in written.get["dates"]}
+        replaced = {partition_name(day): spare[day] for day in to_days(written.get["dates"])}
         self._journal.append(**live, **replaced)
