@@ -61,7 +61,7 @@ def write_tables(folder: Path, **tables: Iterable) -> str:
     folder.mkdir(exist_ok=True)
     for name, columns in INPUT_TABLES.items():
         table = _arrow_table(tables.get(name, []), columns, zoned=False)
-        pq.write_table(table, folder / f"{name}.parquet")
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=300)
     return str(folder)
 
 

@@ -1,0 +1,237 @@
+"""Land, clean, flag, warehouse and analyse bank transactions."""
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import UTC, date, datetime
+
+from pyspark.sql import SparkSession
+
+from tillwatch.plans import batch, exports, maintenance
+from tillwatch.plans.end_to_end import STAGES, run_pipeline
+from tillwatch.plans.incremental import IncrementalPipeline
+from tillwatch.quality.expectations import store_validation
+from tillwatch.registry import named_queries
+from tillwatch.session import build_session
+from tillwatch.sources import landing
+from tillwatch.sources.tables import read_feed, read_table
+from tillwatch.streaming.base import watch_feed
+from tillwatch.streaming.carry_over import FlaggingStream, SettlementStream
+from tillwatch.streaming.rows import CleaningStream, RedeliveryFilter, RowAlertStream
+from tillwatch.streaming.totals import ChannelFailures, DailyTotals
+from tillwatch.transactions.cleaning import preview
+from tillwatch.transactions.rules import RuleLimits
+from tillwatch.warehouse.catalog import Warehouse
+from tillwatch.warehouse.customers import read_change_log
+
+Command = Callable[[SparkSession, Namespace], None]
+
+FOLDERS = {
+    "feed": "Parquet files of raw transactions, with landed_at",
+    "landing": "landing zone of CSV files",
+    "clean": "folder of clean transactions",
+    "flagged": "folder of transactions with their flags",
+    "tables": "folder of input tables, each named <table>.parquet",
+    "root": "folder under which the job keeps its output and its progress",
+    "output": "folder to write",
+}
+
+FEED_STREAMS = {
+    "flags": FlaggingStream,
+    "redeliveries": RedeliveryFilter,
+    "daily-totals": DailyTotals,
+    "channel-failures": ChannelFailures,
+    "settlements": SettlementStream,
+}
+
+
+def _land(spark: SparkSession, args: Namespace) -> None:
+    """Write the feed as CSV files, one folder per arrival hour."""
+    print(landing.land(read_feed(spark, args.feed), args.landing), "rows landed")
+
+
+def _clean(spark: SparkSession, args: Namespace) -> None:
+    """Replace the clean folder with the valid rows of the landing zone or of the feed."""
+    if args.feed:
+        raw = read_feed(spark, args.feed)
+    else:
+        raw = landing.read_landing_zone(spark, args.landing, args.check_headers)
+    print(batch.run_cleaning(raw, args.clean))
+    if args.preview:
+        stored = batch.clean_folder(spark, args.clean).read()
+        stored.printSchema()
+        preview(stored).show(truncate=False)
+
+
+def _flag(spark: SparkSession, args: Namespace) -> None:
+    """Replace the flagged folder with all clean rows and their flags."""
+    print(batch.run_flagging(spark, args.clean, args.flagged, _limits(args)))
+
+
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Write the rows that cleaning drops, with the reason."""
+    rejected = batch.run_quarantine(read_feed(spark, args.feed), args.output)
+    rejected.groupBy("reject_reason").count().orderBy("reject_reason").show()
+
+
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Store a validation report on the feed, and fail if any expectation does."""
+    report = store_validation(read_feed(spark, args.feed), args.output)
+    report.show(truncate=False)
+    if failed := sorted(check.check_name for check in report.collect() if not check.passed):
+        raise SystemExit(f"failed expectations: {', '.join(failed)}")
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Create and load the star schema from the flagged folder and the master data."""
+    inventory = Warehouse(spark, args.database, args.root).build(
+        args.flagged,
+        read_change_log(spark, args.tables),
+        read_table(spark, args.tables, "account_master"),
+        read_table(spark, args.tables, "bank_holidays"),
+    )
+    inventory.show(truncate=False)
+
+
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Take the feed from landing to the warehouse, skipping the stages that are finished."""
+    raw = read_feed(spark, args.feed)
+    finished = run_pipeline(raw, args.root, args.database, _limits(args), args.stop_after)
+    for stage, rows in finished.items():
+        print(f"{stage}: {rows} rows")
+
+
+def _hourly(spark: SparkSession, args: Namespace) -> None:
+    """Clean and flag the whole landing hours that no earlier run has taken."""
+    pipeline = IncrementalPipeline(spark, args.root, _limits(args))
+    dates = pipeline.run(read_feed(spark, args.feed), args.cut or datetime.now(UTC))
+    print(len(dates), "dates rewritten")
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Flag a range of stored dates again under other limits."""
+    dates = maintenance.backfill(spark, args.flagged, args.first, args.last, _limits(args))
+    print(len(dates), "dates rewritten")
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the clean folder."""
+    print(len(maintenance.compact(spark, args.clean, args.megabytes * 2**20)), "dates rewritten")
+
+
+def _export_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Add to an outbox the alerts that it does not hold yet."""
+    flagged = batch.flagged_folder(spark, args.flagged).required().read()
+    print(exports.export_alerts(flagged, args.output), "alerts exported")
+
+
+def _sync_profiles(spark: SparkSession, args: Namespace) -> None:
+    """Export the customer profiles that changed since the last sync."""
+    flagged = batch.flagged_folder(spark, args.flagged).required().read()
+    print(exports.ProfileSync(spark, args.root).sync(flagged).count(), "profiles exported")
+
+
+def _stream_clean(spark: SparkSession, args: Namespace) -> None:
+    """Clean CSV files as they appear in the landing zone."""
+    uploads = landing.watch_landing_zone(spark, args.landing)
+    CleaningStream(spark, args.root).start(uploads, args.every).awaitTermination()
+
+
+def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Raise alerts on large, off-hours and round amounts as the feed delivers them."""
+    accounts = read_table(spark, args.tables, "account_master")
+    customers = read_table(spark, args.tables, "customer_master")
+    job = RowAlertStream(spark, args.root, accounts, customers, _limits(args))
+    job.start(watch_feed(spark, args.feed), args.every).awaitTermination()
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Flag, deduplicate, total or match transactions as the feed delivers them."""
+    job = FEED_STREAMS[args.job](spark, args.root)
+    job.start(watch_feed(spark, args.feed), args.every).awaitTermination()
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query on a folder of input tables, and show or write its result."""
+    result = named_queries()[args.name](spark, args.tables)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillwatch", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    commands.add_parser("list", help="List the named queries.")
+
+    def add(name: str, run: Command, *folders: str, limits: bool = False) -> ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for folder in folders:
+            command.add_argument(f"--{folder}", required=True, help=FOLDERS[folder])
+        if limits:
+            _add_limits(command)
+        if name.startswith("stream"):
+            command.add_argument("--every", help='keep running, e.g. "1 minute"; else catch up')
+        return command
+
+    add("land", _land, "feed", "landing")
+    clean = add("clean", _clean, "clean")
+    source = clean.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landing", help=FOLDERS["landing"])
+    source.add_argument("--feed", help=FOLDERS["feed"])
+    clean.add_argument("--check-headers", action="store_true", help="fail on a wrong CSV header")
+    clean.add_argument("--preview", action="store_true", help="show the schema and five rows")
+    add("flag", _flag, "clean", "flagged", limits=True)
+    add("quarantine", _quarantine, "feed", "output")
+    add("validate", _validate, "feed", "output")
+
+    warehouse = add("warehouse", _warehouse, "flagged", "tables", "root")
+    pipeline = add("run", _run, "feed", "root", limits=True)
+    for command in (warehouse, pipeline):
+        command.add_argument("--database", default="tillwatch", help="name in the catalog")
+    pipeline.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
+    hourly = add("hourly", _hourly, "feed", "root", limits=True)
+    hourly.add_argument("--cut", type=datetime.fromisoformat, help="UTC time; by default now")
+    backfill = add("backfill", _backfill, "flagged", limits=True)
+    for end in ("--first", "--last"):
+        backfill.add_argument(end, type=date.fromisoformat, required=True, help="date, included")
+    compact = add("compact", _compact, "clean")
+    compact.add_argument("--megabytes", type=int, default=128, help="target size of a file")
+    add("export-alerts", _export_alerts, "flagged", "output")
+    add("sync-profiles", _sync_profiles, "flagged", "root")
+
+    add("stream-clean", _stream_clean, "landing", "root")
+    add("stream-alerts", _stream_alerts, "feed", "tables", "root", limits=True)
+    add("stream", _stream, "feed", "root").add_argument("job", choices=FEED_STREAMS)
+
+    query = add("query", _query, "tables")
+    query.add_argument("name", choices=named_queries(), metavar="name", help="as shown by list")
+    query.add_argument("--output", help="new Parquet folder for the whole result")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(arguments)
+    if args.command == "list":
+        for name, query in named_queries().items():
+            print(f"{name:30}{query.__doc__.splitlines()[0]}")
+        return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillwatch").setLevel(logging.INFO)
+    args.run(build_session(f"tillwatch {args.command}"), args)
+
+
+def _add_limits(command: ArgumentParser) -> None:
+    group = command.add_argument_group("rule limits")
+    for limit in fields(RuleLimits):
+        option = f"--{limit.name.replace('_', '-')}"
+        group.add_argument(
+            option, type=limit.type, default=limit.default, metavar="N", help="default %(default)s"
+        )
+
+
+def _limits(args: Namespace) -> RuleLimits:
+    return RuleLimits(**{limit.name: getattr(args, limit.name) for limit in fields(RuleLimits)})

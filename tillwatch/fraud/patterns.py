@@ -14,6 +14,7 @@ from tillwatch.operators.joins import lookup
 from tillwatch.operators.ranking import top_rows
 from tillwatch.operators.sequences import along_sequences, last_before, least_before, sum_before
 from tillwatch.operators.trailing import TrailingSum, with_trailing_sums
+from tillwatch.sources.workspace import materialize
 from tillwatch.transactions.cleaning import timed
 from tillwatch.transactions.rules import USUAL_LIMITS, is_failed, is_successful
 
@@ -59,15 +60,15 @@ def split_sums(
 ) -> DataFrame:
     """Payments within ``limit`` that, with recent ones to the same payee, add up to more."""
     columns = ["transaction_id", *_PAIR, "txn_timestamp", "amount"]
-    pieces = timed(payments).where(F.col("amount") <= limit).select(columns)
+    pieces = materialize(timed(payments).where(F.col("amount") <= limit).select(columns))
     sums = {
         "piece_count": TrailingSum(F.lit(1), within_seconds),
         "window_total": TrailingSum(exact_money(F.col("amount")), within_seconds),
     }
     total = F.col("window_total")
     is_split = (F.col("piece_count") >= min_pieces) & (total > exact_money(F.lit(limit)))
-    found = with_trailing_sums(pieces, _PAIR, "txn_timestamp", sums, wanted=is_split)
-    return found.where(total.isNotNull()).withColumn("window_total", total.cast("double"))
+    found = with_trailing_sums(pieces, _PAIR, "txn_timestamp", sums).where(is_split)
+    return found.withColumn("window_total", total.cast("double"))
 
 
 def changes_of_city(current: DataFrame, within_seconds: int = HOUR) -> DataFrame:

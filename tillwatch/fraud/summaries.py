@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.amounts import sum_where
 from tillwatch.functions.times import period_number, seconds_between
 from tillwatch.operators.ranking import top_rows
-from tillwatch.transactions.cleaning import timed
+from tillwatch.transactions.cleaning import preview, timed
 from tillwatch.transactions.rules import REASONS
 
 
@@ -32,7 +32,7 @@ def reason_counts(flagged: DataFrame) -> DataFrame:
 def first_flagged(flagged: DataFrame, count: int = 5) -> DataFrame:
     """A repeatable preview: the flagged rows with the smallest ids."""
     columns = ["transaction_id", "amount", "channel", "status", "flag_reason"]
-    return flagged.where("is_flagged").select(columns).orderBy(columns).limit(count)
+    return preview(flagged.where("is_flagged").select(columns), count)
 
 
 def most_flagged_accounts(flagged: DataFrame, count: int = 10) -> DataFrame:

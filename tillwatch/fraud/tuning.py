@@ -12,7 +12,7 @@ from tillwatch.functions.times import hour_start
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ranking import top_rows
 from tillwatch.operators.trailing import SECOND, over_timeline
-from tillwatch.sources.tables import as_rows, listed_rows
+from tillwatch.sources.tables import listed_rows
 from tillwatch.transactions import rules
 from tillwatch.transactions.rules import REASONS, USUAL_LIMITS, RuleLimits
 
@@ -65,7 +65,7 @@ def sweep_limits(
 ) -> DataFrame:
     """Count each rule's hits at each trial limit, and the hits that no other rule would catch.
 
-    The windows are computed once, for the lowest limits, and serve all trials.
+    The windows are computed once and serve all trials.
     """
     usual = rules.all_rules(limits)
     lowest = replace(limits, **{rule: min(getattr(limits, rule), *trials[rule]) for rule in trials})
@@ -79,7 +79,7 @@ def sweep_limits(
         for rule, limit in tried
     ]
     counts = (
-        rules.with_activity(clean, lowest, bursts_only=True)
+        rules.with_activity(clean, limits)
         .where(reduce(or_, rules.all_rules(lowest).values()))
         .select("account_from", F.posexplode(F.array(*outcomes)).alias("trial", "is_sole_hit"))
         .where(F.col("is_sole_hit").isNotNull())
@@ -148,7 +148,7 @@ def changed_by_late_rows(clean: DataFrame, limits: RuleLimits = USUAL_LIMITS) ->
             "account_from",
             "txn_timestamp",
             hour,
-            rules.reported_reason(rules.row_rules(limits) | at_first).alias("first_reason"),
+            rules.reported_reason({**rules.row_rules(limits), **at_first}).alias("first_reason"),
             rules.reported_reason(in_the_end).alias("final_reason"),
         )
         .where(~F.col("first_reason").eqNullSafe(F.col("final_reason")))

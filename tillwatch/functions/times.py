@@ -1,6 +1,5 @@
-"""Reading, shifting and selecting times and dates, all in UTC."""
+"""Reading, shifting and comparing times, all in UTC."""
 
-from collections.abc import Collection
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -42,12 +41,6 @@ def period_number(second: Column, length: int) -> Column:
     return F.floor(second / length)
 
 
-def on_dates(day: Column, dates: Collection[date | None]) -> Column:
-    """Whether ``day`` is one of ``dates``, in which ``None`` stands for rows without a date."""
-    listed = day.isin(sorted(value.isoformat() for value in dates if value is not None))
-    return listed | day.isNull() if None in dates else listed
-
-
 def as_utc(moment: datetime | date) -> datetime:
     """``moment`` as an aware UTC time. Naive times are UTC already; a date means its midnight."""
     if not isinstance(moment, datetime):

@@ -42,7 +42,7 @@ def with_behaviour(current: DataFrame, accounts: DataFrame) -> DataFrame:
     }
     rows = stored
     for keys, sums in histories.items():
-        rows = with_trailing_sums(rows, keys, "txn_timestamp", sums, among=stored)
+        rows = with_trailing_sums(rows, keys, "txn_timestamp", sums, source=stored)
     listed = accounts.select(
         F.col("account_id").alias("account_from"),
         F.col("customer_id").alias("owner"),

@@ -17,7 +17,7 @@ _PERCENT_MOVING = 70
 
 
 def communities(edges: DataFrame, levels: int = 3, sweeps: int = 3, seed: int = 0) -> DataFrame:
-    """Give each ``node`` a ``community``. Edges have a ``weight`` and their direction is ignored.
+    """Give each ``node`` a ``community`` number. Edges have a ``weight``; direction is ignored.
 
     In each sweep most nodes move to the neighbouring community that gains most. After the sweeps
     of a level, every community becomes a single node of the next. With whole-number weights the
@@ -25,7 +25,8 @@ def communities(edges: DataFrame, levels: int = 3, sweeps: int = 3, seed: int =
     """
     if levels < 1 or sweeps < 1:
         raise ValueError("at least one level and one sweep are needed")
-    src, dst, weight = F.col("src"), F.col("dst"), F.col("weight")
+    # Numbers join faster than names. Two nodes with the same hash would merely stay together.
+    src, dst, weight = F.xxhash64("src"), F.xxhash64("dst"), F.col("weight")
     # A weightless loop lets every node consider its own community.
     ties = edges.select(
         as_rows(
@@ -34,22 +35,29 @@ def communities(edges: DataFrame, levels: int = 3, sweeps: int = 3, seed: int =
             for end in (src, dst)
         )
     )
-    members = None
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    members = nodes.withColumn("community", F.xxhash64("node"))
+    graph = _merged(ties)
     for level in range(levels):
-        merged = ties.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        graph = ScratchTable(merged, weight=F.sum("weight"))
-        labels = _move_nodes(graph, [f"{seed}/{level}/{sweep}" for sweep in range(sweeps)])
-        members = labels if members is None else _relabel(members, "community", labels)
-        ties = _relabel(_relabel(graph.rows, "src", labels), "dst", labels)
+        with graph:
+            labels = _move_nodes(graph, [f"{seed}/{level}/{sweep}" for sweep in range(sweeps)])
+            members = _relabel(members, "community", labels)
+            if level + 1 < levels:
+                graph = _merged(_relabel(_relabel(graph.rows, "src", labels), "dst", labels))
     return members
 
 
+def _merged(ties: DataFrame) -> ScratchTable:
+    weight = F.sum("weight")
+    return ScratchTable(ties.groupBy("src", "dst").agg(weight.alias("weight")), weight=weight)
+
+
 def _move_nodes(graph: ScratchTable, sweep_seeds: list[str]) -> DataFrame:
-    strengths = graph.rows.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    labels = ScratchTable(strengths.withColumn("community", F.col("node")))
+    nodes = graph.rows.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
+    labels = ScratchTable(nodes.withColumn("community", F.col("node")))
     for seed in sweep_seeds:
-        previous, labels = labels, ScratchTable(_sweep(graph, labels.rows, seed))
-        previous.discard()
+        with labels:
+            labels = ScratchTable(_sweep(graph, labels.rows, seed))
     return labels.rows.select("node", "community")
 
 

@@ -1,14 +1,19 @@
-"""Weighted PageRank."""
+"""Weighted PageRank.
 
-from pyspark.sql import DataFrame
+Nodes without outgoing edges all pass their rank on alike, so they are lumped into one pool that has
+an edge to every node, after Ipsen and Selee, "PageRank Computation, with Special Attention to
+Dangling Nodes" (2007). An iteration is then one join and one sum, with no total to wait for.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.skew import group_rows
 from tillwatch.sources.tables import as_rows
 from tillwatch.sources.workspace import ScratchTable
 
-# A node with more outgoing edges than this has them dealt out over several join keys.
-SHARD_EDGES = 100_000
+_ITERATIONS_PER_CHECKPOINT = 5
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -17,60 +22,73 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     ``edges`` has one row per pair, with a positive ``weight``. A node divides its rank among its
     edges by weight; one without edges divides it among all nodes. The ranks add up to 1.
     """
-    graph = ScratchTable(edges)
-    nodes = ScratchTable(_nodes(graph.rows))
-    if not nodes.row_count or not iterations:
-        return nodes.rows.select("node", F.lit(1 / max(nodes.row_count, 1)).alias("rank"))
-
-    # The edges are shuffled once and kept in place; only the ranks move in each iteration.
-    links = _links(graph.rows, nodes.rows).repartition("src", "shard").persist()
-    # A rank is what all nodes share equally plus what arrives along the node's own edges.
-    shared = 1 / nodes.row_count
-    step = None
-    try:
-        for _ in range(iterations):
-            previous, step = step, _pass_on(links, step, shared, damping)
-            shared = (1 - step.metrics["total"]) / nodes.row_count
-            if previous:
-                previous.discard()
-    finally:
-        links.unpersist()
-    graph.discard()
-    rank = shared + F.zeroifnull("received")
-    return nodes.rows.join(step.rows, "node", "left").select("node", rank.alias("rank"))
+    if iterations < 1:
+        raise ValueError("at least one iteration is needed")
+    with ScratchTable(edges) as graph, ScratchTable(_nodes(graph.rows)) as nodes:
+        stored = ScratchTable(_links(graph.rows, nodes))
+    with stored:
+        # The links are shuffled and sorted once; only the ranks move in each iteration.
+        links = stored.rows.repartition("sender").sortWithinPartitions("sender").persist()
+        try:
+            return _iterate(links, iterations, damping)
+        finally:
+            links.unpersist()
+
+
+def _iterate(links: DataFrame, iterations: int, damping: float) -> DataFrame:
+    from_pool = F.col("sender.node").isNull()
+    # The pool's edges reach all nodes equally, so they carry the undamped share as well.
+    given = F.col("share") * (damping * F.col("rank") + F.when(from_pool, 1 - damping).otherwise(0))
+    shards = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    sender, received = _sender(F.col("holder"), F.col("shard")), F.sum("given").alias("rank")
+
+    transfers = links.where(from_pool).withColumn("given", F.col("share"))
+    checkpoints = []
+    for iteration in range(iterations):
+        ranks = transfers.groupBy("holder", "shards").agg(received)
+        if iteration and iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            checkpoints.append(ScratchTable(ranks))
+            ranks = checkpoints[-1].rows
+        senders = ranks.withColumn("shard", shards).select(sender, "rank")
+        transfers = links.join(senders.hint("merge"), "sender").withColumn("given", given)
+    result = ScratchTable(transfers.groupBy(F.col("dst").alias("node")).agg(received))
+    for checkpoint in checkpoints:
+        checkpoint.discard()
+    return result.rows
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
+    """Every ``node`` with the ``degree`` and the summed weight, ``out``, of its outgoing edges."""
     ends = as_rows(
         [{"node": F.col("src"), "weight": F.col("weight")}, {"node": F.col("dst"), "weight": None}]
     )
-    shards = (F.count("weight") / SHARD_EDGES).cast("int") + 1
-    return edges.select(ends).groupBy("node").agg(F.sum("weight").alias("out"), shards.alias("shards"))
-
-
-def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    senders = nodes.withColumnRenamed("node", "src")
-    receivers = nodes.select(F.col("node").alias("dst"), F.col("shards").alias("dst_shards"))
-    return lookup(lookup(edges, senders, ["src"]), receivers, ["dst"]).select(
-        "src",
-        F.pmod(F.hash("dst"), F.col("shards")).alias("shard"),
-        "dst",
-        "dst_shards",
-        (F.col("weight") / F.col("out")).alias("share"),
-    )
+    outgoing = F.count("weight").alias("degree"), F.sum("weight").alias("out")
+    return edges.select(ends).groupBy("node").agg(*outgoing)
 
 
-def _pass_on(
-    links: DataFrame, previous: ScratchTable | None, shared: float, damping: float
-) -> ScratchTable:
-    """What each node receives along its edges, given what the nodes received the time before."""
-    rank = F.lit(shared)
-    if previous:
-        every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-        senders = previous.rows.select(F.col("node").alias("src"), every_shard, "received")
-        links = links.join(senders, ["src", "shard"], "left")
-        rank += F.zeroifnull("received")
-    received = links.groupBy(F.col("dst").alias("node"), F.col("dst_shards").alias("shards")).agg(
-        (damping * F.sum(rank * F.col("share"))).alias("received")
+def _links(edges: DataFrame, nodes: ScratchTable) -> DataFrame:
+    """The edges and those of the pool, whose node is null, with their ``share`` of a rank.
+
+    ``holder`` passes on what ``dst`` receives: that node itself, or the pool. A hub's edges are
+    dealt out over several ``shards``, each of which is a ``sender`` of its own.
+    """
+    node, pays, count = F.col("node"), F.col("degree") > 0, max(nodes.row_count, 1)
+    degree = F.when(pays, F.col("degree")).otherwise(count)
+    shards = (degree / group_rows(edges.sparkSession)).cast("int") + 1
+    holders = nodes.rows.select(
+        node.alias("dst"), F.when(pays, node).alias("holder"), shards.alias("shards")
+    )
+    weighed = lookup(edges, nodes.rows.withColumnRenamed("node", "src"), ["src"])
+    return (
+        lookup(weighed, holders, ["dst"])
+        .unionByName(holders, allowMissingColumns=True)
+        .select(
+            _sender(F.col("src"), F.pmod(F.hash("dst"), shards)),
+            *holders.columns,
+            F.coalesce(F.col("weight") / F.col("out"), F.lit(1 / count)).alias("share"),
+        )
     )
-    return ScratchTable(received, total=F.sum("received"))
+
+
+def _sender(node: Column, shard: Column) -> Column:
+    return F.struct(node.alias("node"), shard.alias("shard")).alias("sender")

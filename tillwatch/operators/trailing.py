@@ -1,18 +1,18 @@
 """Windows that look back a fixed time from each row.
 
-A plain range window puts all rows of a key into one task. Here rows are first reduced to one per
-key and second, and each key's timeline is cut into periods, so the clock bounds every group,
-however busy the key.
+A plain range window puts all rows of a key into one task. Here each key's timeline is cut into
+periods that are windowed apart, and the rows near the end of a period are lent to the next.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import DAY, period_number
-from tillwatch.operators.joins import lookup
+from tillwatch.functions.times import DAY, HOUR, period_number
+from tillwatch.operators.skew import crowded_groups, group_rows
 
 SECOND = "epoch_second"
 
@@ -30,34 +30,33 @@ def with_trailing_sums(
     keys: Sequence[str],
     time: str,
     sums: Mapping[str, TrailingSum],
-    wanted: Column | None = None,
-    among: DataFrame | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add a column for each of ``sums``, taken over the rows with the same ``keys``.
 
     Rows without a time see exactly their key's rows without a time.
 
-    ``wanted`` is a condition on the sums; rows that fail it get nulls instead. When few seconds
-    are of interest, what is joined back is small and ``rows`` need not be shuffled at all.
+    The rows are shuffled and sorted once. A sample, drawn during this call, finds the periods in
+    which a key has too many rows for one task, be they all in one second. Those are salted.
 
-    ``among`` holds the rows to sum over, if they can be had more cheaply than from ``rows``.
+    ``source`` has the same rows as ``rows``, for when it is cheaper to read them from there.
     """
-    second = F.unix_seconds(time).alias(SECOND)
-    summed = rows if among is None else among
-    per_second = summed.groupBy(*keys, second).agg(
-        *(F.sum(total.value).alias(name) for name, total in sums.items())
-    )
-    totals = over_timeline(
-        per_second,
-        keys,
-        max(total.seconds for total in sums.values()),
-        lambda timeline: {
-            name: _sum_back(F.col(name), total.seconds, timeline) for name, total in sums.items()
-        },
-    )
-    if wanted is not None:
-        totals = totals.where(wanted)
-    return lookup(rows.select("*", second), totals, [*keys, SECOND]).drop(SECOND)
+    reach = max(total.seconds for total in sums.values())
+    length = _period_length(reach)
+    terms = {SECOND: F.unix_seconds(time)} | {name: total.value for name, total in sums.items()}
+    entries, group = _in_periods(rows.withColumns(terms), reach), ["_period", *keys]
+
+    source = rows if source is None else source
+    group_id = F.xxhash64(period_number(terms[SECOND], length), *keys)
+    # Shares grow with the period, to outweigh the one row per second that each is given.
+    crowded = crowded_groups(source, group_id, group_rows(rows.sparkSession) * ceil(length / DAY))
+    if crowded is not None:
+        summed = _in_periods(source.withColumns(terms), reach)
+        entries, group = _salted(entries, summed, crowded, group, list(sums)), [*group, "_share"]
+
+    timeline = Window.partitionBy(*group).orderBy(SECOND)
+    totals = {name: _sum_back(name, total.seconds, timeline) for name, total in sums.items()}
+    return entries.withColumns(totals).where("_lent = 0").select(*rows.columns, *sums)
 
 
 def over_timeline(
@@ -68,20 +67,11 @@ def over_timeline(
 ) -> DataFrame:
     """Add window ``columns`` that look at most ``reach`` seconds back along each key's timeline.
 
-    ``seconds`` has a bounded number of rows per key and ``SECOND``. Rows near the end of a period
-    are lent to the next period as context.
+    ``seconds`` has a bounded number of rows per key and ``SECOND``, so the clock bounds each group.
     """
-    length = max(DAY, 4 * reach)
-    own = period_number(F.col(SECOND), length)
-    reached = period_number(F.col(SECOND) + reach, length)
-    periods = F.when(reached > own, F.array(own, reached)).otherwise(F.array(own))
-    timeline = Window.partitionBy(*keys, "_period").orderBy(SECOND)
-    return (
-        seconds.withColumn("_period", F.explode(periods))
-        .withColumns(dict(columns(timeline)))
-        .where(F.col("_period").eqNullSafe(own))
-        .drop("_period")
-    )
+    timeline = Window.partitionBy("_period", *keys).orderBy(SECOND)
+    windowed = _in_periods(seconds, reach).withColumns(dict(columns(timeline)))
+    return windowed.where("_lent = 0").drop("_period", "_lent")
 
 
 def trailing_distinct(
@@ -130,8 +120,42 @@ def trailing_distinct(
     )
 
 
-def _sum_back(value: Column, seconds: int, timeline: WindowSpec) -> Column:
+def _period_length(reach: int) -> int:
+    return max(3 * HOUR, 4 * reach)
+
+
+def _in_periods(rows: DataFrame, reach: int) -> DataFrame:
+    """Add ``_period``. A row that reaches into the next one is repeated there, with ``_lent`` 1."""
+    length, second = _period_length(reach), F.col(SECOND)
+    own = period_number(second, length)
+    turns = F.when(period_number(second + reach, length) > own, F.lit([0, 1])).otherwise(F.lit([0]))
+    return rows.withColumn("_lent", F.explode(turns)).withColumn("_period", own + F.col("_lent"))
+
+
+def _salted(
+    entries: DataFrame, summed: DataFrame, crowded: DataFrame, group: list[str], terms: list[str]
+) -> DataFrame:
+    """Deal the entries of each crowded group out over its shares, numbered in ``_share``.
+
+    These entries give up their ``terms``. In their place, every share gets the whole group's
+    totals per second, and so arrives at the same sums as the undivided group would.
+    """
+    is_listed, shares = F.xxhash64(*group) == F.col("_group"), F.col("_shares")
+    totals = (
+        summed.join(crowded, is_listed)
+        .groupBy(*group, SECOND, shares)
+        .agg(*(F.sum(name).alias(name) for name in terms))
+        .withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    )
+    # Unlike a hash, the input partition separates copies; unlike chance, it survives a retry.
+    salt = {"_share": F.spark_partition_id() % shares}
+    kept_terms = {name: F.when(shares.isNull(), F.col(name)) for name in terms}
+    dealt = entries.join(crowded, is_listed, "left").withColumns(salt | kept_terms)
+    return dealt.unionByName(totals, allowMissingColumns=True)
+
+
+def _sum_back(term: str, seconds: int, timeline: WindowSpec) -> Column:
     # Spark adds a sliding frame up anew for every row; two running totals take one pass.
-    through = F.sum(value).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
-    before = F.sum(value).over(timeline.rangeBetween(Window.unboundedPreceding, -seconds - 1))
+    through = F.sum(term).over(timeline.rangeBetween(Window.unboundedPreceding, 0))
+    before = F.sum(term).over(timeline.rangeBetween(Window.unboundedPreceding, -seconds - 1))
     return through - F.coalesce(F.when(F.col(SECOND).isNotNull(), before), F.lit(0))

@@ -4,13 +4,14 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.fraud.summaries import first_flagged
 from tillwatch.schemas import STORED_CLEAN, STORED_FLAGGED
 from tillwatch.sources.folders import DatedFolder
 from tillwatch.sources.landing import read_landing_zone
 from tillwatch.transactions.cleaning import clean, rejects, survivor_counts, with_run_time
-from tillwatch.transactions.rules import USUAL_LIMITS, RuleLimits, flag
+from tillwatch.transactions.rules import REASONS, USUAL_LIMITS, RuleLimits, flag
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ class CleaningReport:
 
 @dataclass(frozen=True)
 class FlaggingReport:
-    unflagged: int
+    total: int
     by_reason: dict[str, int]
     """Flagged rows per reported reason, most frequent first."""
     sample: list[Row]
@@ -40,8 +41,8 @@ class FlaggingReport:
         return sum(self.by_reason.values())
 
     @property
-    def total(self) -> int:
-        return self.flagged + self.unflagged
+    def unflagged(self) -> int:
+        return self.total - self.flagged
 
     @property
     def flag_rate(self) -> float | None:
@@ -67,17 +68,15 @@ def flagged_folder(spark: SparkSession, path: str) -> DatedFolder:
 def run_cleaning(raw: DataFrame, clean_path: str) -> CleaningReport:
     """Replace the clean folder with the clean rows of ``raw``.
 
-    The rows are counted on their way to the folder, so the input is read once. Rows that Spark
-    has to read again after losing an executor are counted again; the stored rows are not affected.
+    The rows are counted on their way to the folder, so the input is read once. If Spark has to
+    read some again after losing an executor, the report's first two counts include them twice.
     """
     observation = Observation()
     rows = with_run_time(clean(raw.observe(observation, *survivor_counts())))
-    if clean_folder(raw.sparkSession, clean_path).replace(rows.select(STORED_CLEAN.names)):
-        counts = observation.get
-    else:
-        # Spark drops the measurements of a stage from which no row came out.
-        counts = raw.agg(*survivor_counts()).first()
-    report = CleaningReport(counts["raw"], counts["required_fields"], counts["valid_channel"])
+    stored = clean_folder(raw.sparkSession, clean_path).replace(rows.select(STORED_CLEAN.names))
+    # Spark drops the measurements of a stage from which no row came out.
+    counts = observation.get if stored["row_count"] else raw.agg(*survivor_counts()).first()
+    report = CleaningReport(counts["raw"], counts["required_fields"], stored["row_count"])
     log.info("cleaned into %s: %s", clean_path, report)
     return report
 
@@ -92,18 +91,16 @@ def run_flagging(
 ) -> FlaggingReport:
     """Replace the flagged folder with all rows of the clean folder and their flags.
 
-    The report is taken from the written files, so the rules' windows are computed once.
+    The report's counts are taken during the write, so the rules' windows are computed once.
     """
-    source, target = clean_folder(spark, clean_path), flagged_folder(spark, flagged_path)
-    if not source.exists():
-        raise FileNotFoundError(f"no clean folder at {clean_path}")
-    target.replace(flag(source.read(), limits))
-    stored = target.read()
-    counts = dict(stored.groupBy("flag_reason").count().collect())
+    source, target = clean_folder(spark, clean_path).required(), flagged_folder(spark, flagged_path)
+    hits = {reason: F.count_if(F.col("flag_reason") == reason) for reason in REASONS.values()}
+    counts = target.replace(flag(source.read(), limits), **hits)
+    ranked = sorted(hits, key=lambda reason: (-counts[reason], reason))
     report = FlaggingReport(
-        unflagged=counts.pop(None, 0),
-        by_reason=dict(sorted(counts.items(), key=lambda item: (-item[1], item[0]))),
-        sample=first_flagged(stored).collect(),
+        total=counts["row_count"],
+        by_reason={reason: counts[reason] for reason in ranked if counts[reason]},
+        sample=first_flagged(target.read()).collect(),
     )
     log.info("flagged into %s: %s", flagged_path, report)
     return report

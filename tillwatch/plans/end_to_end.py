@@ -31,17 +31,13 @@ def run_pipeline(
     spark = raw.sparkSession
     landing, clean, flagged = (f"{root}/{name}" for name in ("landing", "clean", "flagged"))
     warehouse = Warehouse(spark, database, f"{root}/warehouse")
-
-    def land_rows() -> int:
-        land(raw, landing)
-        return raw.count()
-
+    stored = flagged_folder(spark, flagged)
     work = {
-        "land": land_rows,
+        "land": lambda: land(raw, landing),
         "clean": lambda: run_file_cleaning(spark, landing, clean).after_validation,
         "flag": lambda: run_flagging(spark, clean, flagged, limits).total,
-        "load_facts": lambda: warehouse.load_facts(flagged_folder(spark, flagged).read()).count(),
-        "load_summary": lambda: warehouse.load_summary(warehouse.expose_staging(flagged)).count(),
+        "load_facts": lambda: warehouse.load_facts(stored.read()).count(),
+        "load_summary": lambda: warehouse.load_summary(stored.read()).count(),
     }
     journal = Journal(spark, f"{root}/_stages")
     finished = {entry["stage"]: entry["rows"] for entry in journal.entries()}

@@ -29,14 +29,16 @@ PROFILE = schema(
 )
 
 
-def export_alerts(flagged: DataFrame, outbox_path: str) -> DataFrame:
-    """Add the alerts that the outbox lacks, and return all that it then holds.
+def alert_outbox(spark: SparkSession, path: str) -> Outbox:
+    return Outbox(spark, path, ALERT)
+
+
+def export_alerts(flagged: DataFrame, outbox_path: str) -> int:
+    """Add the alerts that the outbox lacks, and return their number.
 
     A redelivered row raises no second alert, while a new status, amount or reason does.
     """
-    outbox = Outbox(flagged.sparkSession, outbox_path, ALERT)
-    outbox.offer(flagged.where("is_flagged"))
-    return outbox.read()
+    return alert_outbox(flagged.sparkSession, outbox_path).offer(flagged.where("is_flagged"))
 
 
 def customer_profiles(flagged: DataFrame) -> DataFrame:

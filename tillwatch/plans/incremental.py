@@ -6,18 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.dates import Day, to_days
 from tillwatch.functions.times import as_utc, hour_start
 from tillwatch.schemas import STORED_CLEAN, STORED_FLAGGED, TIMESTAMP, schema
-from tillwatch.sources.folders import DatedFolder, Day
+from tillwatch.sources.folders import DatedFolder
 from tillwatch.sources.journal import Entry, Journal
 from tillwatch.transactions.cleaning import clean, with_run_time
-from tillwatch.transactions.rules import (
-    USUAL_LIMITS,
-    RuleLimits,
-    affected_dates,
-    flag_dates,
-    with_days_before,
-)
+from tillwatch.transactions.reflagging import affected_day_numbers, flag_dates, with_days_before
+from tillwatch.transactions.rules import USUAL_LIMITS, RuleLimits
 
 log = logging.getLogger(__name__)
 
@@ -46,8 +42,8 @@ class IncrementalPipeline:
         last = self._runs.last()
         rewritten = self._process(raw, last) if last and not last["finished"] else set()
         if not last or until > datetime.fromisoformat(last["until"]):
-            span = self._runs.append(since=last.get("until"), until=until.isoformat(), finished=False)
-            rewritten |= self._process(raw, span)
+            span = {"since": last.get("until"), "until": until.isoformat(), "finished": False}
+            rewritten |= self._process(raw, self._runs.append(**span))
         return rewritten
 
     def _process(self, raw: DataFrame, span: Entry) -> set[Day]:
@@ -56,10 +52,10 @@ class IncrementalPipeline:
         if span["since"]:
             landed = landed.where(F.col("landed_at") >= datetime.fromisoformat(span["since"]))
         arrivals = with_run_time(clean(landed)).withColumn("landing_hour", hour_start("landed_at"))
-        dates = affected_dates(arrivals, self._limits)
+        filed = arrivals.select(*_CLEAN.names, F.lit(f"{until:%Y%m%d%H}").alias("landed_before"))
+        affected = affected_day_numbers(self._limits)
+        dates = to_days(self._clean.replace_dates(filed, ["landed_before"], days=affected)["days"])
         if dates:
-            label = F.lit(f"{until:%Y%m%d%H}").alias("landed_before")
-            self._clean.replace_dates(arrivals.select(*_CLEAN.names, label), "landed_before")
             nearby = self._clean.read(with_days_before(dates)).select(_CLEAN.names)
             self.flagged.replace_dates(flag_dates(nearby, dates, self._limits))
         self._runs.append(**span | {"finished": True})

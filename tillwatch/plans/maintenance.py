@@ -4,9 +4,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
+from tillwatch.functions.dates import Day
 from tillwatch.sources.files import Location
-from tillwatch.sources.folders import TARGET_FILE_BYTES, DatedFolder, Day
-from tillwatch.transactions.rules import RuleLimits, flag_dates, with_days_before
+from tillwatch.sources.folders import TARGET_FILE_BYTES, DatedFolder
+from tillwatch.transactions.reflagging import flag_dates, with_days_before
+from tillwatch.transactions.rules import RuleLimits
 
 
 def backfill(

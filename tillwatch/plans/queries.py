@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.joins import lookup
 from tillwatch.plans import batch
 from tillwatch.plans.end_to_end import run_pipeline
-from tillwatch.plans.exports import ALERT, ProfileSync, export_alerts
+from tillwatch.plans.exports import ALERT, ProfileSync, alert_outbox, export_alerts
 from tillwatch.plans.incremental import IncrementalPipeline
 from tillwatch.plans.maintenance import backfill, compact
 from tillwatch.schemas import CLEAN, FLAGGED, STORED_CLEAN
@@ -20,9 +20,9 @@ from tillwatch.sources.folders import TARGET_FILE_BYTES
 from tillwatch.sources.landing import land, read_landed_hours, read_landing_zone
 from tillwatch.sources.replay import arrival_batches, arrival_cuts, split_off_last_day
 from tillwatch.sources.tables import read_table
-from tillwatch.sources.workspace import materialize, new_folder
-from tillwatch.transactions.cleaning import clean, with_run_time
-from tillwatch.transactions.layers import flagged_rows, raw_rows, store_flagged_rows
+from tillwatch.sources.workspace import ScratchTable, materialize, new_folder
+from tillwatch.transactions.cleaning import clean, preview, with_run_time
+from tillwatch.transactions.layers import clean_rows, flagged_rows, raw_rows, store_flagged_rows
 from tillwatch.transactions.rules import RuleLimits, flag
 from tillwatch.warehouse.catalog import new_database_name
 
@@ -55,6 +55,11 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.clean_folder(spark, path).read().select(CLEAN.names)
 
 
+def clean_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview five clean transactions, the first by id."""
+    return preview(clean_rows(spark, data_dir).select(CLEAN.names))
+
+
 def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows that cleaning drops, unchanged and with the reason."""
     return batch.run_quarantine(raw_rows(spark, data_dir), new_folder(spark, "quarantine"))
@@ -127,10 +132,11 @@ def compact_clean_folder(
 def export_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the flagged rows to an outbox, and again as a retry would; return the outbox."""
     flagged = flagged_rows(spark, data_dir).where("is_flagged")
-    flagged = materialize(flagged.select(*ALERT.names, "is_flagged"))
     outbox = new_folder(spark, "outbox")
-    export_alerts(flagged, outbox)
-    return export_alerts(flagged, outbox)
+    with ScratchTable(flagged.select(*ALERT.names, "is_flagged")) as alerts:
+        export_alerts(alerts.rows, outbox)
+        export_alerts(alerts.rows, outbox)
+    return alert_outbox(spark, outbox).read()
 
 
 def sync_crm_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
-"""The Spark settings that the jobs depend on."""
+"""The Spark session and the settings that the jobs depend on."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 REQUIRED_SETTINGS = {
@@ -16,6 +19,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# These only save time, and can only be chosen when a session starts.
+STARTUP_SETTINGS = {
+    # Noting the Python line behind every expression more than doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterative jobs run the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a running session. Sizing is left to the cluster."""
@@ -26,10 +37,17 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session that has the required settings and any further ones."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     return configure(builder.getOrCreate())
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent jobs at once, so that small ones use the cores that large ones leave idle."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""

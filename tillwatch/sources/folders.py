@@ -1,10 +1,10 @@
 """Parquet folders partitioned by transaction date, such as the clean and the flagged folder."""
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
 from itertools import accumulate
 from math import ceil
+from typing import Self
 from uuid import uuid4
 
 import pyarrow as pa
@@ -12,37 +12,21 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.functions.dates import DATE_COLUMN, Day, to_day
 from tillwatch.session import configure
 from tillwatch.sources.files import Location
 from tillwatch.sources.journal import Entry, Journal
+from tillwatch.sources.measuring import Metrics, write_measured
 from tillwatch.sources.tables import no_rows
 
-DATE_COLUMN = "transaction_date"
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# A transaction date; None stands for the rows without one, which have a partition of their own.
-Day = date | None
-
 
 def partition_name(day: Day) -> str:
-    """The name that Spark gives the subfolder of ``day``."""
+    """The name that Spark gives the subfolder of ``day``, or that of the rows without a date."""
     return f"{DATE_COLUMN}={day.isoformat() if day else '__HIVE_DEFAULT_PARTITION__'}"
 
 
-def distinct_dates(rows: DataFrame) -> set[Day]:
-    """The transaction dates in ``rows``. The calendar bounds their number."""
-    return to_days(rows.select(DATE_COLUMN).distinct().select(F.unix_date(DATE_COLUMN)).collect())
-
-
-def date_numbers() -> Column:
-    """Aggregate: the distinct transaction dates, in the form that :func:`to_days` takes."""
-    return F.collect_set(F.struct(F.unix_date(DATE_COLUMN)))
-
-
-def to_days(numbers: Iterable[Row]) -> set[Day]:
-    return {_day(number) for (number,) in numbers}
-
-
 def by_date(rows: DataFrame) -> DataFrame:
     """Gather each date's rows for writing; Spark splits large dates and packs small ones."""
     return rows.hint("rebalance", DATE_COLUMN)
@@ -77,6 +61,12 @@ class DatedFolder:
         """Whether the folder has been written, with or without rows."""
         return bool(self._paths(None))
 
+    def required(self) -> Self:
+        """This folder, for a job that must not mistake a wrong path for one without rows."""
+        if not self.exists():
+            raise FileNotFoundError(f"no transaction dates are stored at {self.path}")
+        return self
+
     def read(self, dates: Collection[Day] | None = None) -> DataFrame:
         """All rows, or those of ``dates`` without even listing the files of other dates."""
         paths = self._paths(dates)
@@ -98,26 +88,31 @@ class DatedFolder:
         if not self._paths(dates):
             return {}
         sizes = self.listing(dates).withColumn(DATE_COLUMN, F.unix_date(DATE_COLUMN))
-        return {_day(number): DateFiles(count, total) for number, count, total in sizes.collect()}
+        return {to_day(number): DateFiles(count, size) for number, count, size in sizes.collect()}
 
-    def replace(self, rows: DataFrame) -> bool:
-        """Make ``rows`` the folder's whole content, and say whether there were any."""
-        _writer(by_date(rows), "overwrite", partitionOverwriteMode="static").parquet(self.path)
-        return self._keep_readable(rows)
+    def replace(self, rows: DataFrame, **metrics: Column) -> Metrics:
+        """Make ``rows`` the folder's whole content; return their ``row_count`` and ``metrics``.
 
-    def append(self, rows: DataFrame) -> None:
+        A folder that holds anything but dates is refused, so a mistaken path destroys nothing.
+        """
+        own = (f"{DATE_COLUMN}=", "_SUCCESS", "_temporary", "_rewrites", ".spark-staging")
+        if others := [name for name in self._location.names() if not name.startswith(own)]:
+            raise FileExistsError(f"{self.path} is no folder of dates: it holds {others[0]}")
+        return self._keep_readable(rows, self._write(by_date(rows), "static", **metrics))
+
+    def append(self, rows: DataFrame) -> Metrics:
         self.recover()
-        _writer(by_date(rows), "append").parquet(self.path)
-        self._keep_readable(rows)
+        return self._keep_readable(rows, self._write(by_date(rows), None))
 
-    def replace_dates(self, rows: DataFrame, *within: str) -> None:
+    def replace_dates(
+        self, rows: DataFrame, within: Sequence[str] = (), **metrics: Column
+    ) -> Metrics:
         """Replace the dates that occur in ``rows``, which can be computed again after a stop.
 
         Columns named ``within`` divide each date further, and only those parts are replaced.
         """
         self.recover()
-        writer = _writer(by_date(rows), "overwrite", partitionOverwriteMode="dynamic")
-        writer.partitionBy(DATE_COLUMN, *within).parquet(self.path)
+        return self._write(by_date(rows), "dynamic", within, **metrics)
 
     def rewrite_dates(self, rows: DataFrame, file_counts: Mapping[Day, int]) -> None:
         """Replace dates by rows derived from themselves, in a given number of files each.
@@ -141,9 +136,19 @@ class DatedFolder:
     def _publish(self, rewrite: Entry) -> None:
         staged = self.spark.read.parquet(rewrite["stage"])
         files = staged.repartitionById(rewrite["files"], "_file").drop("_file")
-        _writer(files, "overwrite", partitionOverwriteMode="dynamic").parquet(self.path)
+        self._write(files, "dynamic")
         self._rewrites.append(published=rewrite["stage"])
 
+    def _write(
+        self, rows: DataFrame, overwrite: str | None, within: Sequence[str] = (), **metrics: Column
+    ) -> Metrics:
+        def save(writer: DataFrameWriter) -> None:
+            if overwrite:
+                writer = writer.option("partitionOverwriteMode", overwrite)
+            writer.parquet(self.path, "overwrite" if overwrite else "append", [DATE_COLUMN, *within])
+
+        return write_measured(rows, save, **metrics)
+
     def _paths(self, dates: Collection[Day] | None) -> list[str]:
         names = [name for name in self._location.names() if name.startswith(f"{DATE_COLUMN}=")]
         wanted = set(names if dates is None else map(partition_name, dates))
@@ -156,21 +161,11 @@ class DatedFolder:
         # Spark cannot tell the type from the folder names when only undated rows are stored.
         return rows.withColumn(DATE_COLUMN, F.col(DATE_COLUMN).cast("date"))
 
-    def _keep_readable(self, rows: DataFrame) -> bool:
+    def _keep_readable(self, rows: DataFrame, written: Metrics) -> Metrics:
         """Give a folder without rows one empty file, from which readers can learn its columns."""
-        if self.exists():
-            return True
-        rows.limit(0).drop(DATE_COLUMN).write.parquet(f"{self.path}/{partition_name(None)}")
-        return False
-
-
-def _writer(rows: DataFrame, mode: str, **options: str) -> DataFrameWriter:
-    return rows.write.mode(mode).options(**options).partitionBy(DATE_COLUMN)
-
-
-def _day(number: int | None) -> Day:
-    # Dates are fetched as numbers because Spark's conversion to Python shifts some ancient ones.
-    return None if number is None else date(1970, 1, 1) + timedelta(days=number)
+        if not written["row_count"] and not self.exists():
+            rows.limit(0).drop(DATE_COLUMN).write.parquet(f"{self.path}/{partition_name(None)}")
+        return written
 
 
 def _row_counts(rows: DataFrame) -> set[Row]:

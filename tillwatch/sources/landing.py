@@ -1,12 +1,15 @@
 """The landing zone: CSV uploads in one folder per arrival hour."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillwatch.functions.amounts import parse_amount
 from tillwatch.functions.text import empty_to_null
+from tillwatch.functions.times import hour_start
 from tillwatch.schemas import FEED, INT, STRING, schema
 from tillwatch.session import configure
+from tillwatch.sources.measuring import write_measured
 
 # The header line of an upload. The tables call the second field txn_timestamp.
 CSV_HEADER = ["timestamp" if name == "txn_timestamp" else name for name in FEED.names]
@@ -27,23 +30,22 @@ CSV_DIALECT = {
 _HOUR_FOLDERS = {"year": "yyyy", "month": "MM", "day": "dd", "hour": "HH"}
 
 
-def land(raw: DataFrame, folder: str) -> None:
-    """Write rows as CSV into the folder of their ``landed_at`` hour, replacing those hours.
+def land(raw: DataFrame, folder: str) -> int:
+    """Write rows as CSV into the folder of their ``landed_at`` hour, and return their number.
 
-    Line breaks inside a value become spaces, so one line is always one row and large files can
-    be read in parallel.
+    The hours that occur are replaced, so landing one again doubles nothing. Line breaks inside a
+    value become spaces: one line is always one row, and large files can be read in parallel.
     """
+
+    def save(writer: DataFrameWriter) -> None:
+        writer = writer.options(header=True, partitionOverwriteMode="dynamic", **CSV_DIALECT)
+        writer.partitionBy(*_HOUR_FOLDERS).csv(folder, "overwrite")
+
     configure(raw.sparkSession)
+    by_hour = raw.withColumn("landed_at", hour_start("landed_at")).hint("rebalance", "landed_at")
     fields = [_csv_value(name).alias(title) for name, title in zip(FEED.names, CSV_HEADER)]
     levels = [F.date_format("landed_at", part).alias(name) for name, part in _HOUR_FOLDERS.items()]
-    (
-        raw.select(*fields, *levels)
-        .hint("rebalance", *_HOUR_FOLDERS)
-        .write.mode("overwrite")
-        .options(header=True, partitionOverwriteMode="dynamic", **CSV_DIALECT)
-        .partitionBy(*_HOUR_FOLDERS)
-        .csv(folder)
-    )
+    return write_measured(by_hour.select(*fields, *levels), save)["row_count"]
 
 
 def read_landed_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,13 +56,14 @@ def read_landed_hours(spark: SparkSession, folder: str) -> DataFrame:
     return _with_amounts(reader.csv(folder)).select(*FEED.names, landing_hour.alias("landing_hour"))
 
 
-def read_landing_zone(spark: SparkSession, folder: str) -> DataFrame:
+def read_landing_zone(spark: SparkSession, folder: str, check_headers: bool = False) -> DataFrame:
     """Read every upload at any depth under ``folder``.
 
     Each file's first line is skipped and fields are bound by position. Missing fields and
-    unreadable amounts become null and surplus fields are ignored, so every line gives a row.
+    unreadable amounts become null and surplus fields are ignored, so every line gives a row. With
+    ``check_headers``, a file whose header does not name the fields in their order stops the job.
     """
-    return _read_uploads(configure(spark).read, folder)
+    return _read_uploads(configure(spark).read.option("enforceSchema", not check_headers), folder)
 
 
 def watch_landing_zone(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,9 +72,10 @@ def watch_landing_zone(spark: SparkSession, folder: str) -> DataFrame:
     return _read_uploads(configure(spark).readStream.option("maxFileAge", "36500d"), folder)
 
 
-def _read_uploads(reader, folder: str) -> DataFrame:
-    reader = reader.schema(CSV_FIELDS).options(header=True, recursiveFileLookup=True, **CSV_DIALECT)
-    return _with_amounts(reader.csv(folder))
+def _read_uploads(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    reader = reader.schema(schema(**dict.fromkeys(CSV_HEADER, STRING)))
+    uploads = reader.options(header=True, recursiveFileLookup=True, **CSV_DIALECT).csv(folder)
+    return _with_amounts(uploads.toDF(*FEED.names))
 
 
 def _with_amounts(fields: DataFrame) -> DataFrame:
@@ -81,4 +85,5 @@ def _with_amounts(fields: DataFrame) -> DataFrame:
 def _csv_value(name: str) -> Column:
     if name == "amount":
         return F.col(name)
-    return F.translate(empty_to_null(F.col(name)), "\r\n", "  ")
+    space = F.lit(" ")
+    return empty_to_null(F.replace(F.replace(F.col(name), F.lit("\r"), space), F.lit("\n"), space))

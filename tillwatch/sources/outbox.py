@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.functions.dates import DATE_COLUMN, day_numbers, to_days
 from tillwatch.operators.joins import lookup
 from tillwatch.schemas import DATE, schema
-from tillwatch.sources.folders import DATE_COLUMN, DatedFolder, date_numbers, to_days
+from tillwatch.sources.folders import DatedFolder
 from tillwatch.sources.workspace import ScratchTable
 
 
@@ -25,10 +26,10 @@ class Outbox:
     def read(self) -> DataFrame:
         return self._folder.read().select(self._names)
 
-    def offer(self, rows: DataFrame) -> None:
+    def offer(self, rows: DataFrame) -> int:
+        """Append the distinct ``rows`` that the folder lacks, and return their number."""
         distinct = rows.select(self._names).distinct()
         dated = distinct.withColumn(DATE_COLUMN, F.to_date("txn_timestamp"))
-        offered = ScratchTable(dated, dates=date_numbers())
-        held = self._folder.read(to_days(offered.metrics["dates"]))
-        self._folder.append(lookup(offered.rows, held.select(self._names), self._names, "anti"))
-        offered.discard()
+        with ScratchTable(dated, dates=day_numbers()) as offered:
+            held = self._folder.read(to_days(offered.metrics["dates"])).select(self._names)
+            return self._folder.append(lookup(offered.rows, held, self._names, "anti"))["row_count"]

@@ -7,20 +7,14 @@ entry make it the live one. A stop at any point leaves the previous state intact
 from collections.abc import Collection
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.functions.times import on_dates
-from tillwatch.sources.folders import (
-    DATE_COLUMN,
-    Day,
-    by_date,
-    date_numbers,
-    partition_name,
-    to_days,
-)
+from tillwatch.functions.dates import DATE_COLUMN, Day, day_numbers, on_dates, to_days
+from tillwatch.sources.folders import by_date, partition_name
 from tillwatch.sources.journal import Entry, Journal
+from tillwatch.sources.measuring import write_measured
 from tillwatch.sources.tables import no_rows
 
 
@@ -80,15 +74,11 @@ class DatedSnapshotTable:
         live = self._journal.last()
         spare = {day: 1 - live.pop(partition_name(day), 1) for day in dates}
         in_second = on_dates(F.col(DATE_COLUMN), [day for day, copy in spare.items() if copy])
-        written = Observation()
-        (
-            by_date(rows.select(self._schema.names))
-            .observe(written, date_numbers().alias("dates"))
-            .withColumn("copy", F.when(in_second, 1).otherwise(0))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("copy", DATE_COLUMN)
-            .parquet(self._path)
-        )
-        replaced = {partition_name(day): spare[day] for day in to_days(written.get["dates"])}
-        self._journal.append(**live, **replaced)
+        copy = F.when(in_second, 1).otherwise(0)
+        filed = by_date(rows.select(self._schema.names)).withColumn("copy", copy)
+        written = to_days(write_measured(filed, self._save, dates=day_numbers())["dates"])
+        self._journal.append(**live, **{partition_name(day): spare[day] for day in written})
+
+    def _save(self, writer: DataFrameWriter) -> None:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._path, "overwrite", ["copy", DATE_COLUMN])

@@ -26,6 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw transactions from the Parquet files at any depth under ``path``."""
+    return configure(spark).read.schema(schemas.RAW).parquet(path, recursiveFileLookup=True)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimiser knows to be empty, so it drops joins and unions with it."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -1,12 +1,13 @@
 """Working folders and intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillwatch.sources.files import Location
+from tillwatch.sources.measuring import write_measured
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -30,19 +31,23 @@ class ScratchTable:
     """Rows written once to shared storage and read from there afterwards.
 
     This cuts the lineage, outlives any executor, and gives the planner the true size of the rows.
-    ``row_count`` and the aggregates passed as ``metrics`` are measured during the write.
+    ``row_count`` and the aggregates passed as ``metrics`` are measured during the write. Used in a
+    ``with`` block, the table is discarded at its end.
     """
 
     def __init__(self, rows: DataFrame, **metrics: Column):
         spark = rows.sparkSession
-        self._folder = Location(spark, new_folder(spark, "table"))
-        observation = Observation()
-        measured = [metric.alias(name) for name, metric in metrics.items()]
-        observed = rows.observe(observation, F.count("*").alias("row_count"), *measured)
-        observed.write.mode("errorifexists").parquet(self._folder.path)
-        self.metrics = observation.get
+        path = new_folder(spark, "table")
+        self._folder = Location(spark, path)
+        self.metrics = write_measured(rows, lambda out: out.parquet(path, "error"), **metrics)
         self.row_count: int = self.metrics["row_count"]
-        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+        self.rows = spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard()
 
     def discard(self) -> None:
         """Free the folder that this table made. ``rows`` cannot be read afterwards."""

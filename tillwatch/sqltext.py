@@ -10,6 +10,11 @@ from string import Template
 _PACKAGE = Path(__file__).parent
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL restates the query. Estimates, samples and learned results have none."""
+    return any(_PACKAGE.glob(f"*/sql/{name}.sql"))
+
+
 def statement(name: str) -> str:
     """The statement in ``<name>.sql``, preceded by those it uses as common table expressions."""
     bodies: dict[str, str] = {}

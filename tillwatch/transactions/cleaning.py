@@ -1,7 +1,12 @@
-"""Turning delivered transactions into clean ones, and accounting for those that are dropped."""
+"""Turning delivered transactions into clean ones, and accounting for those that are dropped.
 
+The expressions are built once, since that takes thousands of calls into the JVM and a stream or an
+incremental job needs them for every batch.
+"""
+
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from itertools import accumulate
 from operator import and_
 
@@ -37,7 +42,8 @@ def has_amount() -> Column:
     return F.col("amount").isNotNull() & ~F.isnan("amount")
 
 
-def cleaning_steps() -> dict[str, CleaningStep]:
+@cache
+def cleaning_steps() -> Mapping[str, CleaningStep]:
     """The tests by name, in order. They use the delivered values, so they reach the file scan."""
     return {
         "required_fields": CleaningStep("missing_field", has_ids() & has_amount()),
@@ -50,6 +56,7 @@ def cleaning_steps() -> dict[str, CleaningStep]:
     }
 
 
+@cache
 def is_clean() -> Column:
     """Whether a delivered row passes every step."""
     return reduce(and_, (step.passes for step in cleaning_steps().values()))
@@ -57,19 +64,23 @@ def is_clean() -> Column:
 
 def normalise(raw: DataFrame) -> DataFrame:
     """Type the time, round the amount, lower-case the coded fields, and add date and hour."""
-    typed = raw.withColumns(
-        {
-            "txn_timestamp": parse_time(F.col("txn_timestamp")),
-            "amount": round_to_cents(F.col("amount")),
-            "transaction_type": F.lower(empty_to_null(F.col("transaction_type"))),
-            "channel": F.lower("channel"),
-            "status": F.lower("status"),
-            "city": empty_to_null(F.col("city")),
-        }
-    )
-    return typed.withColumns(
-        {"transaction_date": F.to_date("txn_timestamp"), "transaction_hour": F.hour("txn_timestamp")}
-    )
+    calendar = {
+        "transaction_date": F.to_date("txn_timestamp"),
+        "transaction_hour": F.hour("txn_timestamp"),
+    }
+    return raw.withColumns(_typed_fields()).withColumns(calendar)
+
+
+@cache
+def _typed_fields() -> dict[str, Column]:
+    return {
+        "txn_timestamp": parse_time(F.col("txn_timestamp")),
+        "amount": round_to_cents(F.col("amount")),
+        "transaction_type": F.lower(empty_to_null(F.col("transaction_type"))),
+        "channel": F.lower("channel"),
+        "status": F.lower("status"),
+        "city": empty_to_null(F.col("city")),
+    }
 
 
 def clean(raw: DataFrame) -> DataFrame:
@@ -85,6 +96,11 @@ def timed(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("transaction_date").isNotNull())
 
 
+def preview(rows: DataFrame, count: int = 5) -> DataFrame:
+    """A repeatable glance at a table: its smallest rows, comparing the columns in order."""
+    return rows.orderBy(rows.columns).limit(count)
+
+
 def with_run_time(rows: DataFrame) -> DataFrame:
     """Add ``processed_at``, which is the same for all rows of one write."""
     return rows.withColumn("processed_at", F.current_timestamp())

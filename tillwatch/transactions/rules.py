@@ -1,15 +1,14 @@
 """The five fraud rules, and how they decide a transaction's flag."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date, timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import DAY, on_dates, plus_seconds
+from tillwatch.functions.times import DAY
 from tillwatch.operators.trailing import TrailingSum, with_trailing_sums
-from tillwatch.sources.folders import Day, distinct_dates
 
 # Each rule with the reason it reports. Of the rules that a row meets, the last one here wins.
 REASONS = {
@@ -58,7 +57,8 @@ def is_successful() -> Column:
     return F.col("status") == "success"
 
 
-def row_rules(limits: RuleLimits = USUAL_LIMITS) -> dict[str, Column]:
+@cache
+def row_rules(limits: RuleLimits = USUAL_LIMITS) -> Mapping[str, Column]:
     """The rules that a clean row meets or fails by itself. None is ever null."""
     amount, hour = F.col("amount"), F.col("transaction_hour")
     return {
@@ -68,16 +68,17 @@ def row_rules(limits: RuleLimits = USUAL_LIMITS) -> dict[str, Column]:
     }
 
 
-def window_rules(limits: RuleLimits = USUAL_LIMITS) -> dict[str, Column]:
-    """The rules on the counts that :func:`with_activity` adds. Neither is ever null."""
+@cache
+def window_rules(limits: RuleLimits = USUAL_LIMITS) -> Mapping[str, Column]:
+    """The rules on the counts that :func:`with_activity` adds."""
     return {
-        "high_velocity": (F.col("recent_count") > limits.high_velocity).eqNullSafe(True),
-        "multiple_failures": (F.col("recent_failures") > limits.multiple_failures).eqNullSafe(True),
+        "high_velocity": F.col("recent_count") > limits.high_velocity,
+        "multiple_failures": F.col("recent_failures") > limits.multiple_failures,
     }
 
 
-def all_rules(limits: RuleLimits = USUAL_LIMITS) -> dict[str, Column]:
-    return row_rules(limits) | window_rules(limits)
+def all_rules(limits: RuleLimits = USUAL_LIMITS) -> Mapping[str, Column]:
+    return {**row_rules(limits), **window_rules(limits)}
 
 
 def reported_reason(rules: Mapping[str, Column]) -> Column:
@@ -87,28 +88,20 @@ def reported_reason(rules: Mapping[str, Column]) -> Column:
     )
 
 
-def with_activity(
-    clean: DataFrame, limits: RuleLimits = USUAL_LIMITS, bursts_only: bool = False
-) -> DataFrame:
-    """Add the paying account's ``recent_count`` of rows and its ``recent_failures``.
-
-    With ``bursts_only`` the counts are null unless one exceeds its limit. That is all the rules
-    need to know, and it is far less to join back.
-    """
+def with_activity(clean: DataFrame, limits: RuleLimits = USUAL_LIMITS) -> DataFrame:
+    """Add the paying account's ``recent_count`` of rows and its ``recent_failures``."""
     sums = {
         "recent_count": TrailingSum(F.lit(1), limits.velocity_seconds),
         "recent_failures": TrailingSum(is_failed().cast("int"), limits.failure_seconds),
     }
-    too_fast, too_many_failures = window_rules(limits).values()
-    wanted = too_fast | too_many_failures if bursts_only else None
-    return with_trailing_sums(clean, ["account_from"], "txn_timestamp", sums, wanted)
+    return with_trailing_sums(clean, ["account_from"], "txn_timestamp", sums)
 
 
 def with_rule_results(clean: DataFrame, limits: RuleLimits = USUAL_LIMITS) -> DataFrame:
     """Add one boolean column per rule, named as in ``REASONS``, and the flag they lead to."""
     rules = all_rules(limits)
     reason = reported_reason(rules)
-    return with_activity(clean, limits, bursts_only=True).select(
+    return with_activity(clean, limits).select(
         *clean.columns,
         *(holds.alias(name) for name, holds in rules.items()),
         reason.isNotNull().alias("is_flagged"),
@@ -119,33 +112,3 @@ def with_rule_results(clean: DataFrame, limits: RuleLimits = USUAL_LIMITS) -> Da
 def flag(clean: DataFrame, limits: RuleLimits = USUAL_LIMITS) -> DataFrame:
     """Give every row ``is_flagged`` and ``flag_reason``, in place of any that it had."""
     return with_rule_results(clean.drop("is_flagged", "flag_reason"), limits).drop(*REASONS)
-
-
-def flag_dates(
-    clean: DataFrame, dates: Collection[Day], limits: RuleLimits = USUAL_LIMITS
-) -> DataFrame:
-    """Flag only the rows of ``dates``, exactly as a run over all of ``clean`` would.
-
-    Of the other rows, just the last minutes before each of these dates are used.
-    """
-    day = F.col("transaction_date")
-    wanted = on_dates(day, dates)
-    dated = [value for value in dates if value is not None]
-    leads_in = on_dates(F.date_add(day, 1), dated) & on_dates(_last_date_reached(limits), dated)
-    return flag(clean.where(wanted | leads_in), limits).where(wanted)
-
-
-def with_days_before(dates: Collection[Day]) -> set[Day]:
-    """The dates that must be read in order to flag ``dates``."""
-    return {*dates, *(day - timedelta(days=1) for day in dates if day and day > date.min)}
-
-
-def affected_dates(arrivals: DataFrame, limits: RuleLimits = USUAL_LIMITS) -> set[Day]:
-    """The dates that gain rows from newly cleaned ``arrivals``, or whose flags they can change."""
-    own, last = F.col("transaction_date"), _last_date_reached(limits)
-    reached = F.array(own, F.when(own < date.max, last).otherwise(own))
-    return distinct_dates(arrivals.select(F.explode(reached).alias("transaction_date")))
-
-
-def _last_date_reached(limits: RuleLimits) -> Column:
-    return F.to_date(plus_seconds(F.col("txn_timestamp"), limits.lookback_seconds))

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.ranking import upsert
 from tillwatch.schemas import BIGINT, CUSTOMER_UPDATE, INT, STRING, schema
-from tillwatch.session import configure
+from tillwatch.session import configure, side_by_side
 from tillwatch.sources.files import Location
 from tillwatch.sources.folders import by_date
 from tillwatch.sources.snapshots import SnapshotTable
 from tillwatch.sources.tables import no_rows
-from tillwatch.transactions.rules import USUAL_LIMITS, RuleLimits, affected_dates, flag_dates
+from tillwatch.transactions.reflagging import affected_dates, flag_dates
+from tillwatch.transactions.rules import USUAL_LIMITS, RuleLimits
 from tillwatch.warehouse import customers, star
 
 
@@ -36,7 +37,8 @@ class Warehouse:
         self._database = _identifier(database)
         self._location = unquote(Location(spark, location).uri())
         self._customer_changes = SnapshotTable(spark, f"{location}/_customers", CUSTOMER_UPDATE)
-        self._summary = SnapshotTable(spark, f"{location}/_summary", star.TABLES["agg_daily_summary"])
+        summary_columns = star.TABLES["agg_daily_summary"]
+        self._summary = SnapshotTable(spark, f"{location}/_summary", summary_columns)
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self._database} "
             f"COMMENT 'Star schema of bank transactions' LOCATION {_literal(self._location)}"
@@ -64,11 +66,14 @@ class Warehouse:
     ) -> DataFrame:
         """Load all six tables from the flagged folder and the master data; return the inventory."""
         staged = self.expose_staging(flagged_path)
-        self.load_dates(staged, holidays)
-        self.merge_customers(customer_changes)
-        self.load_accounts(staged, accounts)
-        self.load_facts(staged)
-        self.load_summary(staged)
+        side_by_side(
+            self._spark,
+            lambda: self.load_facts(staged),
+            lambda: self.load_summary(staged),
+            lambda: self.load_dates(staged, holidays),
+            lambda: self.load_accounts(staged, accounts),
+            lambda: self.merge_customers(customer_changes),
+        )
         return self.inventory()
 
     def expose_staging(self, flagged_path: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """The stored table of each transaction's current state."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.functions.dates import DATE_COLUMN, Day, to_days
 from tillwatch.schemas import CURRENT
-from tillwatch.sources.folders import DATE_COLUMN, Day, distinct_dates
 from tillwatch.sources.snapshots import DatedSnapshotTable
 from tillwatch.transactions.state import current_state
 
@@ -26,7 +27,8 @@ class CurrentTransactions:
         arrivals = arrivals.select(CURRENT.names)
         arriving_ids = arrivals.select("transaction_id").distinct()
         challenged = self.read().join(arriving_ids, "transaction_id", "semi")
-        dates = distinct_dates(arrivals.select(DATE_COLUMN).union(challenged.select(DATE_COLUMN)))
+        touched = arrivals.select(DATE_COLUMN).union(challenged.select(DATE_COLUMN)).distinct()
+        dates = to_days(touched.select(F.unix_date(DATE_COLUMN)).collect())
         if dates:
             self._table.commit(current_state(self._table.read(dates).unionByName(arrivals)), dates)
         return dates
