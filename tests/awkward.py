@@ -8,7 +8,12 @@ from tillwatch.sources.landing import CSV_HEADER
 
 ACCOUNTS = ["A", "A", "A", "B", "C", "D", "E", "F", "a", "A ", "Ａ", "\U0001d400"]
 CUSTOMERS = ["C1", "C1", "C2", "C3", "C4", "c1", "C9"]
-CITIES = ["Elm", "Elm", " ELM ", "Åby", "ÅBY", "Aby", "", " ", None, 'a,"b"\\', "x\r\ny", '""', "#"]
+CITIES = [
+    *["Elm", "Elm", " ELM ", "Åby", "ÅBY", "Aby"],
+    *["", " ", None, 'a,"b"\\', "x\r\ny", '""', "#"],
+]
+TYPES = ["Payment", "deposit"]
+STATUSES = ["success", "SUCCESS", "Failed", "pending"]
 AMOUNTS = [
     *[10.0, 10.0, 10.0, 20.5, 33.33, 1.005, 2.675, 0.005, 100_000.0, 100_000.01, 101_000.0],
     *[333_333.33, 333_333.34, 500_000.0, 500_000.01, 1_000_000.0, 1_000_000.004, 1_000_000.005],
@@ -16,7 +21,8 @@ AMOUNTS = [
 ODD_AMOUNTS = [None, float("nan"), float("inf"), float("-inf"), 0.0, -0.0, 0.004, -5.0, 1e15, 1e22]
 ODD_TIMES = [
     *[None, "", "soon", "2025-02-30 10:00:00", "2025-1-2 3:04:05", "2025-01-02 24:00:00"],
-    *["2025-01-02 23:59:60", "2025-01-02T10:00:00", " 2025-01-02 10:00:00", "2025-01-02 10:00:00\n"],
+    *["2025-01-02 23:59:60", "2025-01-02T10:00:00", " 2025-01-02 10:00:00"],
+    "2025-01-02 10:00:00\n",
     *["0000-01-01 00:00:00", "0001-01-01 00:00:00", "1582-10-10 02:00:00", "1969-12-31 23:59:59"],
     *["1970-01-01 00:00:00", "9999-12-31 23:59:59"],
 ]
@@ -78,9 +84,9 @@ def _transactions(random: Random) -> list[dict]:
                 account_from=rarely(random.choice(accounts), [None, ""]),
                 account_to=rarely(random.choice(accounts), [None, ""]),
                 amount=rarely(random.choice(AMOUNTS), ODD_AMOUNTS),
-                transaction_type=rarely(random.choice(["Payment", "deposit"]), [None, "", "DÉBIT"]),
+                transaction_type=rarely(random.choice(TYPES), [None, "", "DÉBIT"]),
                 channel=rarely(random.choice(["web", "ATM", "Mobile"]), [None, "", " web"]),
-                status=rarely(random.choice(["success", "SUCCESS", "Failed", "pending"]), [None, "x"]),
+                status=rarely(random.choice(STATUSES), [None, "x"]),
                 city=random.choice(CITIES),
                 landed_at=at(random.choice(DELAYS), time),
             )
@@ -118,9 +124,9 @@ def _uploads() -> list[tuple[str, str]]:
     # Deliberately corrupted CSV text.
     amounts = ["5", " 5.0 ", "2.5e3", ".5", "5.", "+7", "-7", "17.005", '"1,250.00"', '"12"', ""]
     amounts += ["n/a", "NaN", "Inf", "-Inf", "Infinity", "-Infinity", "inf", "5d", "0x1p3", " "]
-    cities = ['"a, ""b"""', '"back\\"', "a\\b", " padded ", '""', 'in"side', "Åby", "x,surplus", "x,"]
-    cities.append('"' + 'long, ""text"" ' * 2000 + '"')
-    good = LINE.format(5, "Elm")
+    cities = ['"a, ""b"""', '"back\\"', "a\\b", " padded ", '""', 'in"side', "Åby"]
+    cities += ["x,surplus", "x,", '"' + 'long, ""text"" ' * 2000 + '"']
+    good, stubs = LINE.format(5, "Elm"), ",\nt2,,C1,A,B,5,,atm,failed\n,,,,,,,,,"
     texts = {
         "2025/01/02/10/amounts.csv": "\n".join([HEADER, *(LINE.format(a, "Elm") for a in amounts)]),
         "2025/01/02/10/cities.csv": "\r\n".join([HEADER, *(LINE.format(5, c) for c in cities), ""]),
@@ -129,7 +135,7 @@ def _uploads() -> list[tuple[str, str]]:
         "2025/01/02/11/header.csv": HEADER.upper(),
         "2025/01/02/11/header again.csv": HEADER.upper(),
         "2025/01/02/12/marked.csv": f"\ufeff\n \t\r\n{HEADER}\r{good}\r\r{HEADER}\r  \r#{good}",
-        "2025/01/02/12/headless.csv": f"{good}\n{good}\n,\nt2,,C1,A,B,5,,atm,failed\n,,,,,,,,,\n {good}",
+        "2025/01/02/12/headless.csv": f"{good}\n{good}\n{stubs}\n {good}",
         "2025/01/02/12/quoted.csv": '"' + HEADER.replace(",", '","') + f'"\n{good}',
         "2025/01/02/12/wide.csv": f"{HEADER},\n{good}" + ",x" * 30_000,
         "top.csv": f" {HEADER}\n{good}\n",

@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -1,7 +1,7 @@
 """Land, clean, flag, warehouse and analyse bank transactions."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
@@ -16,9 +16,11 @@ from tillwatch.registry import named_queries
 from tillwatch.session import build_session
 from tillwatch.sources import landing
 from tillwatch.sources.tables import read_feed, read_table
+from tillwatch.sources.workspace import discard_workspace
 from tillwatch.streaming.base import watch_feed
-from tillwatch.streaming.carry_over import FlaggingStream, SettlementStream
+from tillwatch.streaming.flagging import FlaggingStream
 from tillwatch.streaming.rows import CleaningStream, RedeliveryFilter, RowAlertStream
+from tillwatch.streaming.settlements import SettlementStream
 from tillwatch.streaming.totals import ChannelFailures, DailyTotals
 from tillwatch.transactions.cleaning import preview
 from tillwatch.transactions.rules import RuleLimits
@@ -38,7 +40,6 @@ FOLDERS = {
 }
 
 FEED_STREAMS = {
-    "flags": FlaggingStream,
     "redeliveries": RedeliveryFilter,
     "daily-totals": DailyTotals,
     "channel-failures": ChannelFailures,
@@ -104,9 +105,13 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _hourly(spark: SparkSession, args: Namespace) -> None:
     """Clean and flag the whole landing hours that no earlier run has taken."""
+    if args.feed:
+        raw = read_feed(spark, args.feed)
+    else:
+        hours = landing.read_landed_hours(spark, args.landing)
+        raw = hours.withColumnRenamed("landing_hour", "landed_at")
     pipeline = IncrementalPipeline(spark, args.root, _limits(args))
-    dates = pipeline.run(read_feed(spark, args.feed), args.cut or datetime.now(UTC))
-    print(len(dates), "dates rewritten")
+    print(len(pipeline.run(raw, args.cut or datetime.now(UTC))), "dates rewritten")
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -146,8 +151,14 @@ def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
     job.start(watch_feed(spark, args.feed), args.every).awaitTermination()
 
 
+def _stream_flags(spark: SparkSession, args: Namespace) -> None:
+    """Apply all five fraud rules as the feed delivers transactions."""
+    job = FlaggingStream(spark, args.root, _limits(args))
+    job.start(watch_feed(spark, args.feed), args.every).awaitTermination()
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Flag, deduplicate, total or match transactions as the feed delivers them."""
+    """Deduplicate, total or match transactions as the feed delivers them."""
     job = FEED_STREAMS[args.job](spark, args.root)
     job.start(watch_feed(spark, args.feed), args.every).awaitTermination()
 
@@ -162,6 +173,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """One subcommand per job, described by the docstring of the function that runs it."""
     parser = ArgumentParser(prog="tillwatch", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the named queries.")
@@ -179,9 +191,7 @@ def build_parser() -> ArgumentParser:
 
     add("land", _land, "feed", "landing")
     clean = add("clean", _clean, "clean")
-    source = clean.add_mutually_exclusive_group(required=True)
-    source.add_argument("--landing", help=FOLDERS["landing"])
-    source.add_argument("--feed", help=FOLDERS["feed"])
+    _add_source(clean)
     clean.add_argument("--check-headers", action="store_true", help="fail on a wrong CSV header")
     clean.add_argument("--preview", action="store_true", help="show the schema and five rows")
     add("flag", _flag, "clean", "flagged", limits=True)
@@ -193,7 +203,8 @@ def build_parser() -> ArgumentParser:
     for command in (warehouse, pipeline):
         command.add_argument("--database", default="tillwatch", help="name in the catalog")
     pipeline.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
-    hourly = add("hourly", _hourly, "feed", "root", limits=True)
+    hourly = add("hourly", _hourly, "root", limits=True)
+    _add_source(hourly)
     hourly.add_argument("--cut", type=datetime.fromisoformat, help="UTC time; by default now")
     backfill = add("backfill", _backfill, "flagged", limits=True)
     for end in ("--first", "--last"):
@@ -205,6 +216,7 @@ def build_parser() -> ArgumentParser:
 
     add("stream-clean", _stream_clean, "landing", "root")
     add("stream-alerts", _stream_alerts, "feed", "tables", "root", limits=True)
+    add("stream-flags", _stream_flags, "feed", "root", limits=True)
     add("stream", _stream, "feed", "root").add_argument("job", choices=FEED_STREAMS)
 
     query = add("query", _query, "tables")
@@ -214,6 +226,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and then free the working folders that it made."""
     args = build_parser().parse_args(arguments)
     if args.command == "list":
         for name, query in named_queries().items():
@@ -221,16 +234,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
-    args.run(build_session(f"tillwatch {args.command}"), args)
+    spark = build_session(f"tillwatch {args.command}")
+    try:
+        args.run(spark, args)
+    finally:
+        discard_workspace(spark)
+
+
+def _add_source(command: ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    for folder in ("landing", "feed"):
+        source.add_argument(f"--{folder}", help=FOLDERS[folder])
 
 
 def _add_limits(command: ArgumentParser) -> None:
     group = command.add_argument_group("rule limits")
     for limit in fields(RuleLimits):
         option = f"--{limit.name.replace('_', '-')}"
-        group.add_argument(
-            option, type=limit.type, default=limit.default, metavar="N", help="default %(default)s"
-        )
+        switch, number = {"action": BooleanOptionalAction}, {"type": limit.type, "metavar": "N"}
+        kind = switch if limit.type is bool else number
+        group.add_argument(option, default=limit.default, help="default %(default)s", **kind)
 
 
 def _limits(args: Namespace) -> RuleLimits:

@@ -16,7 +16,8 @@ from tillwatch.operators.sequences import along_sequences, last_before, least_be
 from tillwatch.operators.trailing import TrailingSum, with_trailing_sums
 from tillwatch.sources.workspace import materialize
 from tillwatch.transactions.cleaning import timed
-from tillwatch.transactions.rules import USUAL_LIMITS, is_failed, is_successful
+from tillwatch.transactions.rules import USUAL_LIMITS
+from tillwatch.transactions.statuses import is_failed, is_successful
 
 _IN_TIME_ORDER = ["txn_timestamp", "transaction_id"]
 _PAIR = ["account_from", "account_to"]

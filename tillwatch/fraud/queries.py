@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.fraud import patterns, reviews, summaries, tuning
+from tillwatch.fraud import patterns, reviews, summaries, takeovers, tuning
 from tillwatch.sources.tables import read_table
-from tillwatch.transactions.layers import clean_rows, flagged_rows, payment_rows
+from tillwatch.transactions.layers import clean_rows, current_rows, flagged_rows, payment_rows
 from tillwatch.transactions.rules import with_activity
 from tillwatch.transactions.state import current_state
+from tillwatch.warehouse.customers import read_change_log
 
 
 def fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,12 @@ def review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
     return reviews.draw_sample(flagged_rows(spark, data_dir), seed=seed)
 
 
+def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many flagged transactions await review, and how the reviewed ones were judged."""
+    judgements = read_table(spark, data_dir, "fraud_reviews")
+    return reviews.backlog(flagged_rows(spark, data_dir), judgements)
+
+
 def velocity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every transaction the two trailing counts on which the window rules decide."""
     return with_activity(clean_rows(spark, data_dir)).select(
@@ -80,7 +87,7 @@ def late_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failures_then_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find payments that succeeded right after a run of failures, a sign of guessed credentials."""
-    return patterns.successes_after_failures(current_state(clean_rows(spark, data_dir).drop("city")))
+    return patterns.successes_after_failures(current_rows(spark, data_dir))
 
 
 def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +113,14 @@ def new_payee_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find payments that were probably made twice under different ids."""
     return patterns.repeated_payments(payment_rows(spark, data_dir))
+
+
+def dormant_account_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find large payments by accounts that had paid nothing for a week."""
+    return takeovers.payments_after_silence(payment_rows(spark, data_dir))
+
+
+def payments_after_profile_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find large payments within three days of an edit to the customer's name or home city."""
+    changes = read_change_log(spark, data_dir)
+    return takeovers.payments_after_profile_edits(payment_rows(spark, data_dir), changes)

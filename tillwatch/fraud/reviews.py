@@ -1,8 +1,9 @@
-"""The analysts' verdicts, and the sample of transactions that they are asked to judge."""
+"""The analysts' verdicts, the sample that they are asked to judge, and what awaits them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.times import seconds_between
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ranking import greatest_row, top_rows
 
@@ -30,3 +31,27 @@ def draw_sample(flagged: DataFrame, per_stratum: int = 20, seed: int = 0) -> Dat
     return lookup(drawn, sizes, stratum).select(
         *stratum, "sample_no", "transaction_id", size, weight.alias("sample_weight")
     )
+
+
+def backlog(flagged: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per date and flag reason, what became of the flagged transactions, each counted once.
+
+    They are waiting for a first review, undecided, confirmed as fraud or cleared.
+    ``mean_wait_seconds`` runs from a transaction's arrival to its first review.
+    """
+    stratum, by_id = ["transaction_date", "flag_reason"], ["transaction_id"]
+    arrival, first_review = F.min("landed_at").alias("landed_at"), F.min("reviewed_at")
+    alerts = flagged.where("is_flagged").groupBy(*stratum, *by_id).agg(arrival)
+    seen = reviews.groupBy(by_id).agg(first_review.alias("reviewed_at"))
+    return (
+        lookup(alerts, seen.join(verdicts(reviews), by_id, "left"), by_id)
+        .groupBy(stratum)
+        .agg(
+            F.count("*").alias("flagged_count"),
+            (F.count("*") - F.count("reviewed_at")).alias("waiting_count"),
+            (F.count("reviewed_at") - F.count("is_fraud")).alias("undecided_count"),
+            F.count_if("is_fraud").alias("confirmed_count"),
+            F.count_if(~F.col("is_fraud")).alias("cleared_count"),
+            F.avg(seconds_between("landed_at", "reviewed_at")).alias("mean_wait_seconds"),
+        )
+    )

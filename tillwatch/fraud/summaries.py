@@ -23,7 +23,8 @@ def headline(flagged: DataFrame) -> DataFrame:
 
 def reason_counts(flagged: DataFrame) -> DataFrame:
     """Flagged rows per reported reason, most frequent first. Ties share a rank."""
-    counts = flagged.where("is_flagged").groupBy("flag_reason").agg(F.count("*").alias("flagged_count"))
+    by_reason = flagged.where("is_flagged").groupBy("flag_reason")
+    counts = by_reason.agg(F.count("*").alias("flagged_count"))
     # The window holds one row per rule.
     rank = F.rank().over(Window.orderBy(F.desc("flagged_count")))
     return counts.withColumn("reason_rank", rank).orderBy("reason_rank", "flag_reason")

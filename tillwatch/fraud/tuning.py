@@ -14,7 +14,9 @@ from tillwatch.operators.ranking import top_rows
 from tillwatch.operators.trailing import SECOND, over_timeline
 from tillwatch.sources.tables import listed_rows
 from tillwatch.transactions import rules
+from tillwatch.transactions.cleaning import timed
 from tillwatch.transactions.rules import REASONS, USUAL_LIMITS, RuleLimits
+from tillwatch.transactions.statuses import is_failed
 
 # The limits tried for each adjustable rule, around its usual one.
 TRIAL_LIMITS = {
@@ -94,7 +96,8 @@ def sweep_limits(
         {"trial": number, "rule_name": REASONS[rule], "rule_limit": F.lit(limit).cast("long")}
         for number, (rule, limit) in enumerate(tried)
     )
-    return listed_rows(clean.sparkSession, labels).join(counts, "trial", "left").fillna(0).drop("trial")
+    lines = listed_rows(clean.sparkSession, labels)
+    return lines.join(counts, "trial", "left").fillna(0).drop("trial")
 
 
 def backtest(clean: DataFrame, verdicts: DataFrame, limits: RuleLimits = USUAL_LIMITS) -> DataFrame:
@@ -135,7 +138,7 @@ def changed_by_late_rows(clean: DataFrame, limits: RuleLimits = USUAL_LIMITS) ->
     rows lands, so it is enough to find that hour for each account and second.
     """
     hour = F.col("landing_hour")
-    rows = clean.withColumns(
+    rows = (clean if limits.count_untimed else timed(clean)).withColumns(
         {"landing_hour": hour_start("landed_at"), SECOND: F.unix_seconds("txn_timestamp")}
     )
     holds_from = {rule: F.col(rule) for rule in rules.window_rules(limits)}
@@ -159,7 +162,7 @@ def _hours_of_excess(rows: DataFrame, limits: RuleLimits) -> DataFrame:
     """For the seconds at which a window rule holds, the landing hour from which each one does."""
     hour, failed = F.col("landing_hour"), F.col("failed")
     earliest = top_rows(
-        rows.select("account_from", SECOND, hour, rules.is_failed().alias("failed")),
+        rows.select("account_from", SECOND, hour, is_failed().alias("failed")),
         ["account_from", SECOND, "failed"],
         [hour],
         max(limits.high_velocity, limits.multiple_failures) + 1,
@@ -176,6 +179,9 @@ def _hours_of_excess(rows: DataFrame, limits: RuleLimits) -> DataFrame:
             "opens_second": F.row_number().over(timeline) == F.rank().over(timeline),
         }
 
+    def hour_of_excess(hours: str, limit: int) -> Column:
+        return F.get(F.sort_array(hours), limit)
+
     return (
         over_timeline(earliest, ["account_from"], limits.lookback_seconds, window_hours)
         .where("opens_second")
@@ -186,7 +192,7 @@ def _hours_of_excess(rows: DataFrame, limits: RuleLimits) -> DataFrame:
         .select(
             "account_from",
             SECOND,
-            F.get(F.sort_array("all_hours"), limits.high_velocity).alias("high_velocity"),
-            F.get(F.sort_array("failure_hours"), limits.multiple_failures).alias("multiple_failures"),
+            hour_of_excess("all_hours", limits.high_velocity).alias("high_velocity"),
+            hour_of_excess("failure_hours", limits.multiple_failures).alias("multiple_failures"),
         )
     )

@@ -27,12 +27,8 @@ def day_numbers(day: Column | str = DATE_COLUMN) -> Column:
 
 
 def to_days(numbers: Iterable[Row]) -> set[Day]:
-    return {to_day(number) for (number,) in numbers}
-
-
-def to_day(number: int | None) -> Day:
-    """The date ``number`` days after 1970-01-01.
+    """The dates for rows that each hold a number of days after 1970-01-01, or null.
 
     Dates are fetched as numbers because Spark's conversion to Python shifts some ancient ones.
     """
-    return None if number is None else date(1970, 1, 1) + timedelta(days=number)
+    return {None if days is None else date(1970, 1, 1) + timedelta(days) for (days,) in numbers}

@@ -6,8 +6,10 @@ the summed surprise, in bits, of the bands in which a transaction falls. This ex
 Dengel's histogram-based outlier score (2012), and it can say which aspect stood out.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cache
 from math import log2
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +27,8 @@ Surprises = dict[str, list[float]]
 def learn_surprises(behaviour: DataFrame) -> Surprises:
     """For every aspect, how much rarer each cell is than the commonest of its peer group."""
     cells = [cell.alias(aspect) for aspect, cell in _cells().items()]
-    tallies = behaviour.unpivot([], cells, "aspect", "cell").dropna().groupBy("aspect", "cell").count()
+    placed = behaviour.unpivot([], cells, "aspect", "cell").dropna()
+    tallies = placed.groupBy("aspect", "cell").count()
     counts = defaultdict(int, {(aspect, cell): count for aspect, cell, count in tallies.collect()})
     surprises: Surprises = {}
     for aspect in _cells():
@@ -39,13 +42,13 @@ def learn_surprises(behaviour: DataFrame) -> Surprises:
 
 def score_anomalies(behaviour: DataFrame, surprises: Surprises) -> DataFrame:
     """Give each transaction an ``anomaly_score`` from 0 up, and the aspect that adds most to it."""
-    bits = {
-        aspect: F.coalesce(F.get(F.from_json(F.lit(str(surprises[aspect])), "array<double>"), cell), F.lit(0.0))
+    bits = [
+        F.coalesce(F.get(_constants(surprises[aspect]), cell), F.lit(0.0)).alias(f"{aspect}_bits")
         for aspect, cell in _cells().items()
-    }
+    ]
     kept = ["transaction_id", "account_from", "txn_timestamp", "amount"]
-    rated = behaviour.select(*kept, *(value.alias(f"{aspect}_bits") for aspect, value in bits.items()))
-    parts = {aspect: F.col(f"{aspect}_bits") for aspect in bits}
+    rated = behaviour.select(*kept, *bits)
+    parts = {aspect: F.col(f"{aspect}_bits") for aspect in _cells()}
     largest = F.greatest(*parts.values())
     top_aspect = F.coalesce(*(F.when(part == largest, aspect) for aspect, part in parts.items()))
     return rated.select(
@@ -55,24 +58,29 @@ def score_anomalies(behaviour: DataFrame, surprises: Surprises) -> DataFrame:
     )
 
 
+@cache
 def _cells() -> dict[str, Column]:
     """The histogram cell of a row of ``with_behaviour`` for each aspect; null where unknown."""
     everybody, account_type = F.lit(0), _listed("account_type", ACCOUNT_TYPES)
-    payer_size, payee_size = _band(F.log2("payer_week") / 2), _band(F.log2("payee_week") / 2)
+    payer_size = _band(F.log2(F.col("week_count") + 1) / 2)
     groups_and_bands = {
         "amount": (account_type, _band(F.col("log_amount"))),
         "amount_for_payer": (everybody, _band(F.col("log_excess") + (_BANDS + 1) / 2)),
         "hour": (everybody, _band(F.col("transaction_hour") / 2)),
         "channel": (_listed("transaction_type", TRANSACTION_TYPES), _listed("channel", CHANNELS)),
-        "pace": (payer_size, _band(F.log2("payer_minutes"))),
-        "failures": (payer_size, _band(F.log2(F.col("payer_failures") + 1))),
-        "payee_pace": (payee_size, _band(F.log2("payee_hour"))),
-        "new_payee": (payer_size, (F.col("pair_week") == 1).cast("int")),
+        "pace": (payer_size, _band(F.log2("burst_count"))),
+        "failures": (payer_size, _band(F.log2(F.col("burst_failures") + 1))),
+        "new_payee": (payer_size, F.col("is_new_payee").cast("int")),
         "not_owner": (account_type, F.col("by_other").cast("int")),
     }
     return {aspect: group * _BANDS + band for aspect, (group, band) in groups_and_bands.items()}
 
 
+def _constants(values: Sequence[float]) -> Column:
+    """An array literal, built in one call to the JVM rather than in one per value."""
+    return F.from_json(F.lit(json.dumps(values)), "array<double>")
+
+
 def _band(value: Column) -> Column:
     """The whole part of ``value``, with the first and the last band open-ended."""
     return F.width_bucket(value, F.lit(1), F.lit(_BANDS - 1), _BANDS - 2).cast("int")

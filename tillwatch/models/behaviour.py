@@ -1,55 +1,72 @@
 """What led up to a transaction, as features for the models."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import CORRUPT_AMOUNT
 from tillwatch.functions.text import comparable_name
-from tillwatch.functions.times import HOUR, WEEK
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.trailing import TrailingSum, with_trailing_sums
 from tillwatch.sources.workspace import materialize
-from tillwatch.transactions.rules import is_failed
+from tillwatch.transactions.cleaning import timed
+from tillwatch.transactions.statuses import is_failed
 
 ACCOUNT_TYPES = ("everyday", "savings", "wallet", "business")
 
+BURST_SECONDS = 600
+HABIT_DAYS = 28
+
+_PAYER_DAY = ["account_from", "transaction_date"]
+_PAIR = ["account_from", "account_to"]
+
 
 def with_behaviour(current: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add features that use only the account list and transactions timed no later than the row.
 
-    - ``log_amount``, and ``log_excess``, its distance from the payer's mean over the past week
-    - ``payer_minutes``, ``payer_week``: the payer's transactions in ten minutes and in a week
-    - ``payer_failures``: those among the ten minutes' that failed
-    - ``payee_hour``, ``payee_week``: the transactions to the payee in an hour and in a week
-    - ``pair_week``: those from this payer to this payee in a week
+    - ``log_amount``, and ``log_excess``, its distance from the payer's mean on the dates before
+    - ``burst_count``, ``burst_failures``: the payer's transactions in the last ten minutes, this
+      one included, and those among them that failed
+    - ``week_count``: the payer's transactions on the seven dates before
+    - ``is_new_payee``: whether the payer had not paid this payee on any earlier date
     - ``account_type``, and ``by_other``, whether somebody other than the account's owner paid
 
-    All counts include the row itself.
+    What cannot be known, for want of a time or of earlier transactions, is null.
     """
-    log_amount, one = F.col("log_amount"), F.lit(1)
+    log_amount, day = F.col("log_amount"), F.col("transaction_date")
     bounded = F.least("amount", F.lit(CORRUPT_AMOUNT))
-    stored = materialize(current.withColumn("log_amount", F.log(bounded)))
-    histories = {
-        ("account_from",): {
-            "payer_minutes": TrailingSum(one, 600),
-            "payer_failures": TrailingSum(is_failed().cast("int"), 600),
-            "payer_week": TrailingSum(one, WEEK),
-            # Whole thousandths add up exactly, so the feature does not depend on row order.
-            "payer_logs": TrailingSum((1000 * log_amount).cast("long"), WEEK),
-        },
-        ("account_to",): {"payee_hour": TrailingSum(one, HOUR), "payee_week": TrailingSum(one, WEEK)},
-        ("account_from", "account_to"): {"pair_week": TrailingSum(one, WEEK)},
+    stored = materialize(current.drop("landed_at").withColumn("log_amount", F.log(bounded)))
+    bursts = {
+        "burst_count": TrailingSum(F.lit(1), BURST_SECONDS),
+        "burst_failures": TrailingSum(is_failed().cast("int"), BURST_SECONDS),
     }
-    rows = stored
-    for keys, sums in histories.items():
-        rows = with_trailing_sums(rows, keys, "txn_timestamp", sums, source=stored)
+    first_dates = stored.groupBy(_PAIR).agg(F.min(day).alias("first_paid_on"))
     listed = accounts.select(
         F.col("account_id").alias("account_from"),
         F.col("customer_id").alias("owner"),
         comparable_name(F.col("account_type")).alias("account_type"),
     )
+    rows = with_trailing_sums(stored, ["account_from"], "txn_timestamp", bursts)
+    rows = lookup(rows, _payer_habits(stored), _PAYER_DAY)
+    rows = lookup(lookup(rows, first_dates, _PAIR), listed, ["account_from"])
     derived = {
-        "log_excess": log_amount - F.col("payer_logs") / 1000 / F.col("payer_week"),
+        **{name: F.when(day.isNotNull(), F.col(name)) for name in bursts},
+        "log_excess": log_amount - F.col("usual_log_amount"),
+        "is_new_payee": F.col("first_paid_on") == day,
         "by_other": (F.col("owner") != F.col("customer_id")).eqNullSafe(True),
     }
-    return lookup(rows, listed, ["account_from"]).withColumns(derived).drop("payer_logs", "owner")
+    return rows.withColumns(derived).drop("usual_log_amount", "first_paid_on", "owner")
+
+
+def _payer_habits(rows: DataFrame) -> DataFrame:
+    """Per payer and date, what the dates before show. The calendar bounds a payer's window."""
+    # Whole thousandths add up exactly, so the features do not depend on row order.
+    thousandths = F.sum((1000 * F.col("log_amount")).cast("long")).alias("thousandths")
+    daily = timed(rows).groupBy(_PAYER_DAY).agg(F.count("*").alias("rows"), thousandths)
+    days = Window.partitionBy("account_from").orderBy("day_no")
+    week, before = days.rangeBetween(-7, -1), days.rangeBetween(-HABIT_DAYS, -1)
+    usual = F.sum("thousandths").over(before) / F.sum("rows").over(before) / 1000
+    return daily.withColumn("day_no", F.unix_date("transaction_date")).select(
+        *_PAYER_DAY,
+        F.coalesce(F.sum("rows").over(week), F.lit(0)).alias("week_count"),
+        usual.alias("usual_log_amount"),
+    )

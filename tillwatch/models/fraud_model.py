@@ -1,20 +1,22 @@
 """A logistic regression that learns from the analysts' verdicts which transactions are fraud."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
-from math import log as ln
+from functools import cache
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.fraud.reviews import verdicts
 from tillwatch.functions.text import comparable_name
 from tillwatch.functions.times import as_utc
 from tillwatch.models.behaviour import ACCOUNT_TYPES, with_behaviour
+from tillwatch.models.evaluation import ranking_quality
 from tillwatch.operators.joins import lookup
+from tillwatch.sources.tables import store_run
 from tillwatch.sources.workspace import ScratchTable
 from tillwatch.transactions.cleaning import CHANNELS, STATUSES, TRANSACTION_TYPES, timed
 from tillwatch.transactions.rules import row_rules
@@ -25,92 +27,70 @@ log = logging.getLogger(__name__)
 NEUTRAL_SCORE = 0.5
 
 
-def fraud_features(current: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each timed transaction's id and date, with an array of ``features`` known at its time."""
+def evidence(current: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each timed transaction with all that the model looks at, as it was known at its time."""
     homes = customers.select("customer_id", comparable_name(F.col("city")).alias("home_city"))
-    rows = lookup(with_behaviour(timed(current), accounts), homes, ["customer_id"])
-    counts = ["payer_minutes", "payer_week", "payee_hour", "payee_week", "pair_week"]
-    # Risk is high for both tiny and huge amounts, which steps can express and a slope cannot.
-    features = [
-        *_steps("log_amount", (ln(10) * half_decades / 2 for half_decades in range(3, 14))),
-        *_steps("log_excess", (-3, -1.5, 1, 2, 3)),
-        *_steps("payer_minutes", (1, 2, 4)),
-        *_steps("payer_failures", (0, 1, 3)),
-        *_steps("payee_hour", (1, 2, 4)),
-        *_steps("pair_week", (1, 3)),
-        *(F.log(name) for name in counts),
-        *_indicators("channel", CHANNELS),
-        *_indicators("status", STATUSES),
-        *_indicators("transaction_type", TRANSACTION_TYPES),
-        *_indicators("account_type", ACCOUNT_TYPES),
-        *row_rules().values(),
-        F.col("by_other"),
-        comparable_name(F.col("city")) != F.col("home_city"),
-    ]
-    numbers = F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))
-    return rows.select("transaction_id", "transaction_date", numbers.alias("features"))
+    is_away = comparable_name(F.col("city")) != F.col("home_city")
+    placed = lookup(timed(current), homes, ["customer_id"]).withColumn("is_away", is_away)
+    described = with_behaviour(placed.drop("city", "home_city"), accounts)
+    return described.drop("txn_timestamp", "customer_id", "account_from", "account_to")
 
 
-def train(features: DataFrame, reviews: DataFrame, before: date, model_path: str) -> bool:
-    """Fit and save a model from the transactions and reviews ``before`` a date.
+def train(rows: DataFrame, reviews: DataFrame, before: date, model_path: str) -> bool:
+    """Fit a model on the :func:`evidence` and reviews ``before`` a date; save it in a new folder.
 
     Returns False, and saves nothing, unless they include both kinds of verdict.
     """
     known = verdicts(reviews.where(F.col("reviewed_at") < as_utc(before)))
-    judged = features.where(F.col("transaction_date") < before).join(known, "transaction_id")
-    examples = ScratchTable(judged.select("features", "is_fraud"), frauds=F.count_if("is_fraud"))
-    can_learn = 0 < examples.metrics["frauds"] < examples.row_count
-    if can_learn:
-        labelled = _as_vectors(examples.rows).withColumn("label", F.col("is_fraud").cast("double"))
-        model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(labelled)
-        model.write().overwrite().save(model_path)
-    log.info("%d verdicts to learn from, %d of fraud", examples.row_count, examples.metrics["frauds"])
-    examples.discard()
-    return can_learn
-
-
-def score(features: DataFrame, model_path: str | None) -> DataFrame:
-    """Replace ``features`` by the saved model's ``fraud_score``; without one, by a neutral score."""
+    judged = rows.where(F.col("transaction_date") < before).join(known, "transaction_id")
+    with ScratchTable(judged.drop("transaction_id"), frauds=F.count_if("is_fraud")) as examples:
+        frauds = examples.metrics["frauds"]
+        log.info("%d verdicts to learn from, %d of fraud", examples.row_count, frauds)
+        if frauds in (0, examples.row_count):
+            return False
+        label = F.col("is_fraud").cast("double").alias("label")
+        regression = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4)
+        regression.fit(examples.rows.select(_features(), label)).save(model_path)
+    return True
+
+
+def score(rows: DataFrame, model_path: str | None) -> DataFrame:
+    """Add the saved model's ``fraud_score`` to :func:`evidence`; without one, a neutral score."""
     if model_path is None:
-        return features.drop("features").withColumn("fraud_score", F.lit(NEUTRAL_SCORE))
-    scored = LogisticRegressionModel.load(model_path).transform(_as_vectors(features))
-    chance = vector_to_array(F.col("probability"))[1].alias("fraud_score")
-    return scored.select(*features.drop("features").columns, chance)
+        return rows.withColumn("fraud_score", F.lit(NEUTRAL_SCORE))
+    scored = LogisticRegressionModel.load(model_path).transform(rows.select("*", _features()))
+    chance = vector_to_array(F.col("probability"))[1]
+    return scored.select(*rows.columns, chance.alias("fraud_score"))
 
 
-def ranking_quality(judged: DataFrame, scorers: Sequence[str]) -> DataFrame:
-    """The area under the ROC curve of each column of scores from 0 to 1, against ``is_fraud``.
-
-    Scores are compared to five places, which bounds the rows that are ordered. Ties count half.
-    """
-    scores = [F.round(F.col(name).cast("double"), 5).alias(name) for name in scorers]
-    frauds, others = F.col("frauds"), F.col("others")
-    levels = (
-        judged.unpivot("is_fraud", scores, "scorer", "score")
-        .groupBy("scorer", "score")
-        .agg(F.count_if("is_fraud").alias("frauds"), F.count_if(~F.col("is_fraud")).alias("others"))
-    )
-    outranked = F.sum(others).over(Window.partitionBy("scorer").orderBy("score")) - others / 2
-    return (
-        levels.withColumn("wins", frauds * outranked)
-        .groupBy("scorer")
-        .agg(
-            F.sum(frauds).alias("fraud_count"),
-            F.sum(others).alias("other_count"),
-            F.try_divide(F.try_divide(F.sum("wins"), F.sum(frauds)), F.sum(others)).alias("auc"),
-        )
-    )
-
-
-def report_quality(scored: DataFrame, reviews: DataFrame, report_path: str) -> dict[str, float | None]:
+def report_quality(scored: DataFrame, reviews: DataFrame, report_path: str) -> DataFrame:
     """Store and log how well ``fraud_score`` and ``is_flagged`` rank the reviewed transactions."""
     judged = scored.join(verdicts(reviews), "transaction_id")
-    report = ranking_quality(judged, ["fraud_score", "is_flagged"])
-    report.write.mode("overwrite").parquet(report_path)
-    stored = scored.sparkSession.read.schema(report.schema).parquet(report_path)
-    areas = dict(stored.select("scorer", "auc").collect())
+    report = store_run(ranking_quality(judged, ["fraud_score", "is_flagged"]), report_path)
+    areas = dict(report.select("scorer", "auc").collect())
     log.info("area under the ROC curve on later verdicts: %s", areas)
-    return areas
+    return report
+
+
+@cache
+def _features() -> Column:
+    # Risk is high for both tiny and huge amounts, which steps can express and a slope cannot.
+    features = [
+        *_steps("amount", (10 ** (half_decades / 2) for half_decades in range(3, 14))),
+        *_steps("log_excess", (-3, -1.5, 1, 2, 3)),
+        *_steps("burst_count", (1, 2, 4)),
+        *_steps("burst_failures", (0, 1, 3)),
+        F.log("burst_count"),
+        F.log1p("week_count"),
+        *_indicators("channel", CHANNELS),
+        *_indicators("status", STATUSES),
+        *_indicators("transaction_type", TRANSACTION_TYPES),
+        *_indicators("account_type", ACCOUNT_TYPES),
+        *row_rules().values(),
+        *map(F.col, ("is_new_payee", "by_other", "is_away")),
+    ]
+    numbers = F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))
+    return array_to_vector(numbers).alias("features")
 
 
 def _steps(name: str, bounds: Iterable[float]) -> list[Column]:
@@ -119,7 +99,3 @@ def _steps(name: str, bounds: Iterable[float]) -> list[Column]:
 
 def _indicators(name: str, values: Iterable[str]) -> list[Column]:
     return [F.col(name) == value for value in values]
-
-
-def _as_vectors(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.col("features")))

@@ -9,8 +9,8 @@ from tillwatch.models import anomalies, fraud_model, segments
 from tillwatch.models.behaviour import with_behaviour
 from tillwatch.models.forecast import forecast_week
 from tillwatch.sources.tables import read_table
-from tillwatch.sources.workspace import materialize, new_folder
-from tillwatch.transactions.layers import clean_rows, flagged_rows
+from tillwatch.sources.workspace import ScratchTable, materialize, new_folder
+from tillwatch.transactions.layers import clean_rows, current_rows, flagged_rows
 from tillwatch.transactions.state import current_state
 
 
@@ -22,36 +22,35 @@ def fraud_model_scores(
     ``is_flagged`` shows what the five rules say, and a report compares the two.
     """
     root, reviews = new_folder(spark, "fraud-model"), read_table(spark, data_dir, "fraud_reviews")
-    features = materialize(
-        fraud_model.fraud_features(
-            current_state(clean_rows(spark, data_dir)),
-            read_table(spark, data_dir, "account_master"),
-            read_table(spark, data_dir, "customer_master"),
-        )
+    described = fraud_model.evidence(
+        current_state(clean_rows(spark, data_dir)),
+        read_table(spark, data_dir, "account_master"),
+        read_table(spark, data_dir, "customer_master"),
     )
-    is_trained = fraud_model.train(features, reviews, start, f"{root}/model")
-
     flags = flagged_rows(spark, data_dir).where("is_flagged").select("transaction_id", "is_flagged")
-    later = (
-        features.where(F.col("transaction_date") >= start)
-        .join(flags.distinct(), "transaction_id", "left")
-        .fillna({"is_flagged": False})
-    )
-    scored = materialize(fraud_model.score(later, f"{root}/model" if is_trained else None))
+    with ScratchTable(described) as evidence:
+        is_trained = fraud_model.train(evidence.rows, reviews, start, f"{root}/model")
+        later = evidence.rows.where(F.col("transaction_date") >= start)
+        scored = materialize(
+            fraud_model.score(later, f"{root}/model" if is_trained else None)
+            .join(flags.distinct(), "transaction_id", "left")
+            .fillna({"is_flagged": False})
+            .select("transaction_id", "transaction_date", "is_flagged", "fraud_score")
+        )
     fraud_model.report_quality(scored, reviews, f"{root}/quality")
     return scored
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn normal behaviour without labels, and score every transaction by how unusual it is."""
-    current = current_state(clean_rows(spark, data_dir).drop("city"))
-    behaviour = materialize(with_behaviour(current, read_table(spark, data_dir, "account_master")))
+    accounts = read_table(spark, data_dir, "account_master")
+    behaviour = materialize(with_behaviour(current_rows(spark, data_dir), accounts))
     return anomalies.score_anomalies(behaviour, anomalies.learn_surprises(behaviour))
 
 
 def customer_segments(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Group customers into at most five segments of similar behaviour."""
-    habits = segments.customer_habits(current_state(clean_rows(spark, data_dir).drop("city")))
+    habits = segments.customer_habits(current_rows(spark, data_dir))
     return segments.assign_segments(habits, seed=seed)
 
 

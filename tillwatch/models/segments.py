@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import is_finite
 from tillwatch.sources.workspace import ScratchTable
-from tillwatch.transactions.rules import is_failed, row_rules
+from tillwatch.transactions.rules import row_rules
+from tillwatch.transactions.statuses import is_failed
 
 # Scaling by a power of two is exact, and keeps a sum of absurdly large amounts finite.
 _HEADROOM = 2.0**64
 
 
 def customer_habits(current: DataFrame) -> DataFrame:
-    """Each customer's number and mean amount of transactions, and the shares at night and failed."""
+    """Each customer's transaction count and mean amount, and the shares at night and failed."""
     return (
         current.where(is_finite(F.col("amount")))
         .groupBy("customer_id")

@@ -1,4 +1,4 @@
-"""What only the whole network shows: who is connected, where money can have gone, who is central."""
+"""What only the whole network shows: who is connected, where money went, who is central."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from tillwatch.operators.graphs.pagerank import pagerank
 from tillwatch.operators.joins import lookup
 from tillwatch.sources.workspace import materialize
 from tillwatch.transactions.cleaning import timed
-from tillwatch.transactions.rules import USUAL_LIMITS, RuleLimits, is_successful, row_rules
+from tillwatch.transactions.rules import USUAL_LIMITS, RuleLimits, row_rules
+from tillwatch.transactions.statuses import is_successful
 
 _AS_EDGE = {"account_from": "src", "account_to": "dst"}
 

@@ -27,4 +27,5 @@ def join_as_of(
     merged = rows.withColumn("_is_row", F.lit(True)).unionByName(states, allowMissingColumns=True)
     found = along_sequences(merged, keys, [time, "_is_row"], _found=last_before(F.col("_state")))
     state = F.when(F.col(time).isNotNull(), F.col("_found"))
-    return found.where("_is_row").select(*rows.columns, *(state[name].alias(name) for name in values))
+    added = [state[name].alias(name) for name in values]
+    return found.where("_is_row").select(*rows.columns, *added)

@@ -38,4 +38,6 @@ def frequent_values(rows: DataFrame, min_share: float, error: float) -> DataFram
     # No value is counted more often than there are rows.
     total = counts.agg(F.max("count")).scalar()
     is_frequent = F.col("count") >= (min_share - error) * F.col("total_rows")
-    return counts.withColumn("total_rows", total).where(F.when(is_frequent, F.col("value")).isNotNull())
+    # As one condition, none of it is pushed below the shuffle that the total shares.
+    is_wanted = F.when(is_frequent, F.col("value")).isNotNull()
+    return counts.withColumn("total_rows", total).where(is_wanted)

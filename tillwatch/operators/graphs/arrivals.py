@@ -26,7 +26,8 @@ def earliest_arrivals(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """
     time = F.col("time")
     hops = ScratchTable(edges.select("src", "dst", time.alias("departs"), time.alias("arrives")))
-    reached = _improve(seeds.select("node", time.alias("offer"), F.lit(None).cast("timestamp").alias("time")))
+    unknown = F.lit(None).cast("timestamp")
+    reached = _improve(seeds.select("node", time.alias("offer"), unknown.alias("time")))
     shortcuts = hops.rows
     for step in count():
         if not reached.metrics["improvements"]:
@@ -43,8 +44,8 @@ def earliest_arrivals(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _follow(hops: DataFrame, reached: DataFrame) -> DataFrame:
-    from_reached = lookup(hops, reached.select(F.col("node").alias("src"), "time"), ["src"], "inner")
-    taken = from_reached.where(F.col("departs") > F.col("time"))
+    starts = reached.select(F.col("node").alias("src"), "time")
+    taken = lookup(hops, starts, ["src"], "inner").where(F.col("departs") > F.col("time"))
     return taken.select(F.col("dst").alias("node"), F.col("arrives").alias("offer"))
 
 
@@ -59,7 +60,7 @@ def _improve(candidates: DataFrame) -> ScratchTable:
 
 
 def _doubled(hops: DataFrame) -> DataFrame:
-    """Extend each hop backwards by the last one to arrive before it, so their number never grows."""
+    """Extend each hop backwards by the last one to arrive before it, so hops never multiply."""
     arriving = greatest_row(hops, ["dst", "arrives"], ["departs", "src"]).select(
         F.col("dst").alias("via"),
         (F.col("arrives") + F.expr("INTERVAL 1 MICROSECOND")).alias("ready"),

@@ -34,7 +34,7 @@ def three_cycles(edges: DataFrame, within: Sequence[str]) -> DataFrame:
 
 
 def _with_direction(edges: DataFrame, within: Sequence[str]) -> DataFrame:
-    """The edges between nodes that both send and receive, and whether each ``ascends`` by degree."""
+    """The edges between nodes that send and receive, and whether each ``ascends`` by degree."""
     edges = materialize(edges)
     ends = as_rows([{"node": F.col("src"), "sends": True}, {"node": F.col("dst"), "sends": False}])
     degrees = (

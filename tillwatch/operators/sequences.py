@@ -1,28 +1,22 @@
 """Neighbours and running totals along ordered sequences of any length.
 
 ``Window.partitionBy(key)`` sorts each key in one task. :func:`along_sequences` gives the same
-answers, but cuts long sequences into slices at sampled points. Every slice is windowed on its own,
-and a small table of per-slice summaries carries results across the cuts. The sample decides only
-how the work is divided, never a result.
+answers, but has Spark's range partitioning cut the long sequences into slices. Every slice is
+windowed on its own, and a small table of per-slice summaries carries results across the cuts.
 """
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillwatch.operators.joins import lookup
-from tillwatch.sources.workspace import ScratchTable
+from tillwatch.operators.skew import crowded_groups, fits_one_task, group_rows
+from tillwatch.sources.workspace import materialize
 
-SLICE_ROWS = 100_000
-
-# Bounds the sampled cut points and the summaries, both of which are sent to every task.
-MAX_SLICES = 20_000
-
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# Together with the number of crowded keys, this bounds the summaries that are sent to every task.
+MAX_SLICES = 50_000
 
 
 @dataclass(frozen=True)
@@ -78,18 +72,23 @@ def along_sequences(
 ) -> DataFrame:
     """Add a column for each measure, along the rows of each key sorted ascending by ``order``.
 
-    Rows that tie in ``order`` follow each other in no particular order. ``rows`` is computed once,
-    during this call.
+    Rows that tie in ``order`` follow each other in no particular order. Unless they are few,
+    ``rows`` are stored during this call, and a sample of them tells which sequences are long.
     """
+    if fits_one_task(rows):
+        return _within(rows, keys, order, measures)
     # A stored row number breaks ties, so even a run of identical rows can be cut.
-    stored = ScratchTable(rows.withColumn("_row", F.monotonically_increasing_id()))
-    order = [*order, "_row"]
-    cuts = _sample_cuts(stored, keys, order)
-    if cuts:
-        measured = _across_slices(_with_slices(stored.rows, keys, order, cuts), keys, order, measures)
-    else:
-        measured = _within(stored.rows, keys, order, measures)
-    return measured.select(*rows.columns, *measures)
+    stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    order, key_id = [*order, "_row"], F.xxhash64(*keys)
+    columns = [*rows.columns, *measures]
+    crowded = crowded_groups(stored, key_id, group_rows(rows.sparkSession))
+    if crowded is None:
+        return _within(stored, keys, order, measures).select(columns)
+
+    is_crowded = key_id == F.col("_group")
+    short = _within(stored.join(crowded, is_crowded, "anti"), keys, order, measures)
+    long = _across_slices(stored.join(crowded, is_crowded, "semi"), keys, order, measures)
+    return short.select(columns).union(long.select(columns))
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -103,55 +102,20 @@ def _within(
     return rows.withColumns({name: m.over(m.value, window) for name, m in measures.items()})
 
 
-def _sample_cuts(stored: ScratchTable, keys: Sequence[str], order: Sequence[str]) -> list[str]:
-    """Positions, as JSON, that lie about a slice apart in the sequences longer than a slice."""
-    slices = min(stored.row_count // SLICE_ROWS, MAX_SLICES)
-    if slices < 2:
-        return []
-    sample = stored.rows.sample(slices / stored.row_count, seed=0)
-    points = sample.select(F.xxhash64(*keys), F.to_json(F.struct(*keys, *order), _EXACT_TIMES))
-    drawn = points.collect()
-    draws_per_key = Counter(key for key, _ in drawn)
-    return [position for key, position in drawn if draws_per_key[key] > 1]
-
-
-def _with_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Sequence[str]
-) -> DataFrame:
-    """Add ``_slice``, the number of cuts up to a row, and ``_is_cut``, whether its key has any."""
-    position = F.struct(*keys, *order)
-    positions = ArrayType(rows.select(*keys, *order).schema)
-    points = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), positions, _EXACT_TIMES))
-    number = F.col("_slice")
-
-    # A binary search, unrolled into one projection per halving so that it is compiled.
-    rows = rows.withColumn("_slice", F.lit(0))
-    for power in reversed(range(len(cuts).bit_length())):
-        further = number + 2**power
-        is_passed = F.get(points, further - 1) <= position
-        rows = rows.withColumn("_slice", F.when(is_passed, further).otherwise(number))
-
-    def is_own_cut(index: Column) -> Column:
-        point = F.get(points, index)
-        return point.isNotNull() & (point.dropFields(*order) == F.struct(*keys))
-
-    return rows.withColumn("_is_cut", is_own_cut(number - 1) | is_own_cut(number))
-
-
 def _across_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
-    groups = [*keys, "_slice"]
-    summaries = (
-        sliced.where("_is_cut")
-        .groupBy(*groups)
-        .agg(*(m.summarise(m.value, F.struct(*order)).alias(name) for name, m in measures.items()))
-    )
+    count = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    ranges = rows.repartitionByRange(count, *keys, *order)
+    # The slices are stored because the ranges are drawn anew whenever they are computed.
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+
+    groups, position = [*keys, "_slice"], F.struct(*order)
+    totals = [m.summarise(m.value, position).alias(name) for name, m in measures.items()]
     slices = Window.partitionBy(*keys).orderBy("_slice")
-    carried = summaries.select(
-        *groups, *(m.over(F.col(name), slices).alias(f"_other_{name}") for name, m in measures.items())
-    )
-    # There are at most two summaries per cut.
+    others = [m.over(F.col(name), slices).alias(f"_other_{name}") for name, m in measures.items()]
+    carried = sliced.groupBy(groups).agg(*totals).select(*groups, *others)
+
     both = lookup(_within(sliced, groups, order, measures), F.broadcast(carried), groups)
     return both.withColumns(
         {name: m.combine(F.col(name), F.col(f"_other_{name}")) for name, m in measures.items()}

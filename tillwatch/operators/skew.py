@@ -1,4 +1,7 @@
-"""How large a group may be, and finding from a sample the groups that are larger."""
+"""How large a group may be, and finding from a sample the groups that are larger.
+
+What is decided here affects how work is divided among tasks, and never a result.
+"""
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +13,23 @@ GROUP_ROWS_SETTING = "spark.tillwatch.groupRows"
 MAX_CROWDED_GROUPS = 100_000
 
 _DRAWS_PER_SHARE = 20
+_BYTES_PER_ROW = 160
 
 
 def group_rows(spark: SparkSession) -> int:
-    """The number of rows above which a group is divided. It affects speed and never a result."""
+    """The number of rows above which a group is divided."""
     return int(spark.conf.get(GROUP_ROWS_SETTING, "100000"))
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all of ``rows`` are, by the planner's estimate, no more than one group may be.
+
+    Small inputs, such as most batches of a stream, are thus spared the job that draws a sample.
+    """
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimated_bytes <= group_rows(rows.sparkSession) * _BYTES_PER_ROW
+
+
 def crowded_groups(rows: DataFrame, group_id: Column, share_rows: int) -> DataFrame | None:
     """Each ``_group`` with more than about ``share_rows`` rows, and the ``_shares`` that it needs.
 
@@ -24,6 +37,8 @@ def crowded_groups(rows: DataFrame, group_id: Column, share_rows: int) -> DataFr
     large. Should there be more than ``MAX_CROWDED_GROUPS``, the smallest stay undivided; none of
     those can hold more than one in ``MAX_CROWDED_GROUPS`` of all rows.
     """
+    if fits_one_task(rows):
+        return None
     fraction = min(1.0, _DRAWS_PER_SHARE / share_rows)
     shares = F.ceil(F.count("*") / (fraction * share_rows))
     largest = (

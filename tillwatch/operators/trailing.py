@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import DAY, HOUR, period_number
+from tillwatch.operators.layout import FILE, FileLayout
 from tillwatch.operators.skew import crowded_groups, group_rows
 
 SECOND = "epoch_second"
@@ -30,7 +31,7 @@ def with_trailing_sums(
     keys: Sequence[str],
     time: str,
     sums: Mapping[str, TrailingSum],
-    source: DataFrame | None = None,
+    layout: FileLayout | None = None,
 ) -> DataFrame:
     """Add a column for each of ``sums``, taken over the rows with the same ``keys``.
 
@@ -39,20 +40,21 @@ def with_trailing_sums(
     The rows are shuffled and sorted once. A sample, drawn during this call, finds the periods in
     which a key has too many rows for one task, be they all in one second. Those are salted.
 
-    ``source`` has the same rows as ``rows``, for when it is cheaper to read them from there.
+    With a ``layout``, that one shuffle also arranges the rows for writing by the date of ``time``.
     """
     reach = max(total.seconds for total in sums.values())
-    length = _period_length(reach)
+    length = _period_length(reach, within_dates=layout is not None)
     terms = {SECOND: F.unix_seconds(time)} | {name: total.value for name, total in sums.items()}
-    entries, group = _in_periods(rows.withColumns(terms), reach), ["_period", *keys]
+    entries, group = _in_periods(rows.withColumns(terms), length, reach), ["_period", *keys]
 
-    source = rows if source is None else source
     group_id = F.xxhash64(period_number(terms[SECOND], length), *keys)
     # Shares grow with the period, to outweigh the one row per second that each is given.
-    crowded = crowded_groups(source, group_id, group_rows(rows.sparkSession) * ceil(length / DAY))
+    crowded = crowded_groups(rows, group_id, group_rows(rows.sparkSession) * ceil(length / DAY))
     if crowded is not None:
-        summed = _in_periods(source.withColumns(terms), reach)
-        entries, group = _salted(entries, summed, crowded, group, list(sums)), [*group, "_share"]
+        entries, group = _salted(entries, crowded, group, list(sums)), [*group, "_share"]
+    if layout is not None:
+        day = F.to_date(F.timestamp_seconds(F.col("_period") * length))
+        entries, group = layout.gather(entries, day, F.xxhash64(*group)), [*group, FILE]
 
     timeline = Window.partitionBy(*group).orderBy(SECOND)
     totals = {name: _sum_back(name, total.seconds, timeline) for name, total in sums.items()}
@@ -70,8 +72,8 @@ def over_timeline(
     ``seconds`` has a bounded number of rows per key and ``SECOND``, so the clock bounds each group.
     """
     timeline = Window.partitionBy("_period", *keys).orderBy(SECOND)
-    windowed = _in_periods(seconds, reach).withColumns(dict(columns(timeline)))
-    return windowed.where("_lent = 0").drop("_period", "_lent")
+    entries = _in_periods(seconds, _period_length(reach), reach)
+    return entries.withColumns(dict(columns(timeline))).where("_lent = 0").drop("_period", "_lent")
 
 
 def trailing_distinct(
@@ -120,20 +122,25 @@ def trailing_distinct(
     )
 
 
-def _period_length(reach: int) -> int:
-    return max(3 * HOUR, 4 * reach)
+def _period_length(reach: int, within_dates: bool = False) -> int:
+    """A length at which few rows are lent. It divides a day, or is a whole number of days."""
+    wanted = max(reach, min(4 * reach, DAY)) if within_dates else 4 * reach
+    length = 3 * HOUR
+    while length < wanted:
+        length *= 2
+    return length
 
 
-def _in_periods(rows: DataFrame, reach: int) -> DataFrame:
+def _in_periods(rows: DataFrame, length: int, reach: int) -> DataFrame:
     """Add ``_period``. A row that reaches into the next one is repeated there, with ``_lent`` 1."""
-    length, second = _period_length(reach), F.col(SECOND)
+    second = F.col(SECOND)
     own = period_number(second, length)
     turns = F.when(period_number(second + reach, length) > own, F.lit([0, 1])).otherwise(F.lit([0]))
     return rows.withColumn("_lent", F.explode(turns)).withColumn("_period", own + F.col("_lent"))
 
 
 def _salted(
-    entries: DataFrame, summed: DataFrame, crowded: DataFrame, group: list[str], terms: list[str]
+    entries: DataFrame, crowded: DataFrame, group: Sequence[str], terms: Sequence[str]
 ) -> DataFrame:
     """Deal the entries of each crowded group out over its shares, numbered in ``_share``.
 
@@ -142,13 +149,13 @@ def _salted(
     """
     is_listed, shares = F.xxhash64(*group) == F.col("_group"), F.col("_shares")
     totals = (
-        summed.join(crowded, is_listed)
+        entries.join(crowded, is_listed)
         .groupBy(*group, SECOND, shares)
         .agg(*(F.sum(name).alias(name) for name in terms))
         .withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
     )
-    # Unlike a hash, the input partition separates copies; unlike chance, it survives a retry.
-    salt = {"_share": F.spark_partition_id() % shares}
+    # The input partition separates even copies of a row and, unlike chance, survives a retry.
+    salt = {"_share": F.pmod(F.spark_partition_id() + F.hash(SECOND).cast("long"), shares)}
     kept_terms = {name: F.when(shares.isNull(), F.col(name)) for name in terms}
     dealt = entries.join(crowded, is_listed, "left").withColumns(salt | kept_terms)
     return dealt.unionByName(totals, allowMissingColumns=True)

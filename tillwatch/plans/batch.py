@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.fraud.summaries import first_flagged
-from tillwatch.schemas import STORED_CLEAN, STORED_FLAGGED
+from tillwatch.operators.layout import by_date
+from tillwatch.schemas import CLEAN, STORED_CLEAN, STORED_FLAGGED
+from tillwatch.sources.files import Location
 from tillwatch.sources.folders import DatedFolder
 from tillwatch.sources.landing import read_landing_zone
+from tillwatch.sources.tables import store_run
 from tillwatch.transactions.cleaning import clean, rejects, survivor_counts, with_run_time
 from tillwatch.transactions.rules import REASONS, USUAL_LIMITS, RuleLimits, flag
 
@@ -18,6 +21,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CleaningReport:
+    """How many rows a cleaning run read, and how many were left along the way."""
+
     read: int
     after_null_check: int
     after_validation: int
@@ -31,6 +36,8 @@ class CleaningReport:
 
 @dataclass(frozen=True)
 class FlaggingReport:
+    """What a flagging run found, with a few flagged rows as a sample."""
+
     total: int
     by_reason: dict[str, int]
     """Flagged rows per reported reason, most frequent first."""
@@ -58,10 +65,12 @@ class FlaggingReport:
 
 
 def clean_folder(spark: SparkSession, path: str) -> DatedFolder:
+    """The folder that the cleaning job writes."""
     return DatedFolder(spark, path, STORED_CLEAN)
 
 
 def flagged_folder(spark: SparkSession, path: str) -> DatedFolder:
+    """The folder that the flagging job writes. It holds all rows, flagged or not."""
     return DatedFolder(spark, path, STORED_FLAGGED)
 
 
@@ -72,8 +81,8 @@ def run_cleaning(raw: DataFrame, clean_path: str) -> CleaningReport:
     read some again after losing an executor, the report's first two counts include them twice.
     """
     observation = Observation()
-    rows = with_run_time(clean(raw.observe(observation, *survivor_counts())))
-    stored = clean_folder(raw.sparkSession, clean_path).replace(rows.select(STORED_CLEAN.names))
+    rows = clean(raw.observe(observation, *survivor_counts())).select(CLEAN.names)
+    stored = clean_folder(raw.sparkSession, clean_path).replace(with_run_time(by_date(rows)))
     # Spark drops the measurements of a stage from which no row came out.
     counts = observation.get if stored["row_count"] else raw.agg(*survivor_counts()).first()
     report = CleaningReport(counts["raw"], counts["required_fields"], stored["row_count"])
@@ -91,11 +100,14 @@ def run_flagging(
 ) -> FlaggingReport:
     """Replace the flagged folder with all rows of the clean folder and their flags.
 
-    The report's counts are taken during the write, so the rules' windows are computed once.
+    One shuffle serves both the rules' windows and the write, during which the report's counts are
+    taken.
     """
+    if Location(spark, clean_path).uri() == Location(spark, flagged_path).uri():
+        raise ValueError("the flagged folder cannot replace the clean folder that it is made from")
     source, target = clean_folder(spark, clean_path).required(), flagged_folder(spark, flagged_path)
     hits = {reason: F.count_if(F.col("flag_reason") == reason) for reason in REASONS.values()}
-    counts = target.replace(flag(source.read(), limits), **hits)
+    counts = target.replace(flag(source.read(), limits, source.layout()), **hits)
     ranked = sorted(hits, key=lambda reason: (-counts[reason], reason))
     report = FlaggingReport(
         total=counts["row_count"],
@@ -107,7 +119,5 @@ def run_flagging(
 
 
 def run_quarantine(raw: DataFrame, path: str) -> DataFrame:
-    """Replace the quarantine folder with the rows that cleaning drops, and read it back."""
-    rejected = rejects(raw)
-    rejected.hint("rebalance").write.mode("overwrite").parquet(path)
-    return raw.sparkSession.read.schema(rejected.schema).parquet(path)
+    """Store the rows that cleaning drops as a new run in the quarantine folder, and return them."""
+    return store_run(rejects(raw).hint("rebalance"), path)

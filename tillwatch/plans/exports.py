@@ -30,6 +30,7 @@ PROFILE = schema(
 
 
 def alert_outbox(spark: SparkSession, path: str) -> Outbox:
+    """The folder from which the alerting system collects its alerts."""
     return Outbox(spark, path, ALERT)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import Day, to_days
 from tillwatch.functions.times import as_utc, hour_start
+from tillwatch.operators.layout import by_date
 from tillwatch.schemas import STORED_CLEAN, STORED_FLAGGED, TIMESTAMP, schema
 from tillwatch.sources.folders import DatedFolder
 from tillwatch.sources.journal import Entry, Journal
@@ -52,12 +53,14 @@ class IncrementalPipeline:
         if span["since"]:
             landed = landed.where(F.col("landed_at") >= datetime.fromisoformat(span["since"]))
         arrivals = with_run_time(clean(landed)).withColumn("landing_hour", hour_start("landed_at"))
-        filed = arrivals.select(*_CLEAN.names, F.lit(f"{until:%Y%m%d%H}").alias("landed_before"))
+        filed = by_date(arrivals.select(_CLEAN.names))
+        filed = filed.withColumn("landed_before", F.lit(f"{until:%Y%m%d%H}"))
         affected = affected_day_numbers(self._limits)
         dates = to_days(self._clean.replace_dates(filed, ["landed_before"], days=affected)["days"])
         if dates:
             nearby = self._clean.read(with_days_before(dates)).select(_CLEAN.names)
-            self.flagged.replace_dates(flag_dates(nearby, dates, self._limits))
+            layout = self._clean.layout(dates)
+            self.flagged.replace_dates(flag_dates(nearby, dates, self._limits, layout))
         self._runs.append(**span | {"finished": True})
         log.info("processed arrivals before %s and rewrote %d dates", until, len(dates))
         return dates

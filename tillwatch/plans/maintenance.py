@@ -1,10 +1,11 @@
 """Jobs that rewrite some dates of a stored folder in place: backfill and compaction."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from tillwatch.functions.dates import Day
+from tillwatch.operators.layout import FileLayout
 from tillwatch.sources.files import Location
 from tillwatch.sources.folders import TARGET_FILE_BYTES, DatedFolder
 from tillwatch.transactions.reflagging import flag_dates, with_days_before
@@ -23,13 +24,11 @@ def backfill(
         raise ValueError(f"the range {first} to {last} is empty")
     folder = DatedFolder(spark, flagged_path)
     folder.recover()
-    wanted = {first + timedelta(days=offset) for offset in range((last - first).days + 1)}
-    file_counts = {day: files.needed() for day, files in folder.files(wanted).items()}
-    if file_counts:
-        nearby = folder.read(with_days_before(file_counts))
-        reflagged = flag_dates(nearby, file_counts, limits).select(nearby.columns)
-        folder.rewrite_dates(reflagged, file_counts)
-    return set(file_counts)
+    dates: set[Day] = {day for day in folder.dates() if day and first <= day <= last}
+    if dates:
+        reflagged = flag_dates(folder.read(with_days_before(dates)), dates, limits)
+        folder.rewrite_dates(reflagged, folder.layout(dates))
+    return dates
 
 
 def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> set[Day]:
@@ -44,5 +43,5 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTE
         if files.needed(target_bytes) < files.count
     }
     if file_counts:
-        folder.rewrite_dates(folder.read(file_counts), file_counts)
+        folder.rewrite_dates(folder.read(file_counts), FileLayout(file_counts))
     return set(file_counts)

@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.layout import by_date
 from tillwatch.plans import batch
 from tillwatch.plans.end_to_end import run_pipeline
 from tillwatch.plans.exports import ALERT, ProfileSync, alert_outbox, export_alerts
 from tillwatch.plans.incremental import IncrementalPipeline
 from tillwatch.plans.maintenance import backfill, compact
-from tillwatch.schemas import CLEAN, FLAGGED, STORED_CLEAN
+from tillwatch.schemas import CLEAN, FLAGGED
 from tillwatch.sources.archive import restore_uploads
 from tillwatch.sources.folders import TARGET_FILE_BYTES
 from tillwatch.sources.landing import land, read_landed_hours, read_landing_zone
 from tillwatch.sources.replay import arrival_batches, arrival_cuts, split_off_last_day
-from tillwatch.sources.tables import read_table
-from tillwatch.sources.workspace import ScratchTable, materialize, new_folder
+from tillwatch.sources.tables import per_date, read_table
+from tillwatch.sources.workspace import ScratchTable, new_folder
 from tillwatch.transactions.cleaning import clean, preview, with_run_time
 from tillwatch.transactions.layers import clean_rows, flagged_rows, raw_rows, store_flagged_rows
 from tillwatch.transactions.rules import RuleLimits, flag
@@ -113,20 +114,17 @@ def compact_clean_folder(
     """Fill the clean folder by several appends, compact it, and report rows and files per date."""
     folder = batch.clean_folder(spark, new_folder(spark, "clean"))
     for arrivals in arrival_batches(raw_rows(spark, data_dir), batches):
-        folder.append(with_run_time(clean(arrivals)).select(STORED_CLEAN.names))
-
-    def file_counts(name: str) -> DataFrame:
-        return folder.listing().select("transaction_date", F.col("file_count").alias(name))
-
-    before = materialize(file_counts("files_before"))
+        folder.append(with_run_time(by_date(clean(arrivals).select(CLEAN.names))))
+    before = {day: files.count for day, files in folder.files().items()}
     compact(spark, folder.path, target_bytes)
+    after = {day: files.count for day, files in folder.files().items()}
     totals = (
         folder.read()
         .groupBy("transaction_date")
         .agg(F.count("*").alias("txn_count"), F.sum("amount").alias("total_volume"))
     )
-    by_date = ["transaction_date"]
-    return lookup(lookup(totals, before, by_date), file_counts("files_after"), by_date)
+    file_counts = per_date(spark, "transaction_date", files_before=before, files_after=after)
+    return lookup(totals, file_counts, ["transaction_date"])
 
 
 def export_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

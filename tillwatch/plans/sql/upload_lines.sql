@@ -17,7 +17,9 @@ split AS (
                     ELSE field
                 END, '')
         ) AS fields
-    FROM (SELECT file_path, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM files)
+    FROM (
+        SELECT file_path, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM files
+    )
 )
 SELECT *,
     CASE WHEN regexp_full_match(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.amounts import sum_where
 from tillwatch.functions.times import parse_time
 from tillwatch.schemas import STRING
-from tillwatch.sources.tables import as_rows, listed_rows
+from tillwatch.sources.tables import as_rows, listed_rows, store_run
 from tillwatch.transactions import cleaning
 
 
@@ -73,10 +73,8 @@ def validate(raw: DataFrame, tolerance: Fraction = Fraction(1, 100)) -> DataFram
 
 
 def store_validation(raw: DataFrame, report_path: str) -> DataFrame:
-    """Write the results of :func:`validate` as a report, and read it back."""
-    report = validate(raw)
-    report.write.mode("overwrite").parquet(report_path)
-    return raw.sparkSession.read.schema(report.schema).parquet(report_path)
+    """Add the results of :func:`validate` to the folder of reports, and return them."""
+    return store_run(validate(raw), report_path)
 
 
 def profile_text(rows: DataFrame) -> DataFrame:

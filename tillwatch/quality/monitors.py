@@ -81,14 +81,15 @@ def master_data_findings(clean: DataFrame, customers: DataFrame, accounts: DataF
         sum_where(F.col(day) < F.col("account.opened_date"), rows).alias("before_opening"),
     )
     payees = clean.groupBy(day, F.col("account_to").alias("account_id")).count()
-    unknown_payees = payees.join(accounts, "account_id", "anti").groupBy(day).agg(F.sum(rows).alias("n"))
+    unlisted = payees.join(accounts, "account_id", "anti")
+    unknown_payees = unlisted.groupBy(day).agg(F.sum(rows).alias("unknown_payee"))
     return lookup(findings, unknown_payees, [day]).select(
         day,
         "txn_count",
         "unknown_customer",
         "inactive_customer",
         "unknown_payer",
-        F.zeroifnull("n").alias("unknown_payee"),
+        F.zeroifnull("unknown_payee").alias("unknown_payee"),
         "not_owner",
         "before_opening",
     )

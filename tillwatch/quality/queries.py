@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.quality import expectations, monitors
+from tillwatch.quality.drift import amount_stability
 from tillwatch.quality.uploads import audit_uploads
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.workspace import new_folder
@@ -25,6 +26,11 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return expectations.profile_text(raw_rows(spark, data_dir))
 
 
+def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each channel's daily amounts with the four weeks before, to notice a shift."""
+    return amount_stability(clean_rows(spark, data_dir))
+
+
 def audit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every upload for a wrong header, malformed lines and an earlier copy."""
     return audit_uploads(read_table(spark, data_dir, "landing_files"))

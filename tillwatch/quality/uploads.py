@@ -20,11 +20,11 @@ def audit_uploads(archive: DataFrame) -> DataFrame:
     ``copy_of`` is the first path with the same text. Files without data lines copy nothing.
     """
     files = materialize(_line_counts(archive))
-    originals = (
-        files.where(F.col("data_lines") > 0).groupBy("digest").agg(F.min("file_path").alias("first"))
-    )
+    filled = files.where(F.col("data_lines") > 0)
+    originals = filled.groupBy("digest").agg(F.min("file_path").alias("first"))
     copy_of = F.when(F.col("first") != F.col("file_path"), F.col("first"))
-    return lookup(files, originals, ["digest"]).withColumn("copy_of", copy_of).drop("digest", "first")
+    compared = lookup(files, originals, ["digest"]).withColumn("copy_of", copy_of)
+    return compared.drop("digest", "first")
 
 
 def _line_counts(archive: DataFrame) -> DataFrame:
@@ -36,11 +36,12 @@ def _line_counts(archive: DataFrame) -> DataFrame:
     )
     line, is_data = F.col("line"), F.col("number") > 0
     unquoted = F.regexp_replace(line, _QUOTED_FIELD, "")
+    commas = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))
     lines = files.select(
         "file_path", "digest", F.posexplode_outer("lines").alias("number", "line")
     ).withColumns(
         {
-            "fields": F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1,
+            "fields": commas + 1,
             "amount": F.from_csv(line, CSV_FIELDS.toDDL(), CSV_DIALECT)["amount"],
         }
     )

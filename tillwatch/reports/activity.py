@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.medians import exact_medians
 from tillwatch.transactions.cleaning import timed
-from tillwatch.transactions.rules import is_failed
+from tillwatch.transactions.statuses import is_failed
 
 
 def totals_with_subtotals(flagged: DataFrame) -> DataFrame:
@@ -91,8 +91,9 @@ def monthly_segments(
         F.sum("amount").alias("volume"),
         F.count_if("is_flagged").alias("flagged"),
     )
-    joined = lookup(summed, dates.select("date_id", "year", "month", "is_holiday"), ["date_id"], "inner")
-    joined = lookup(joined, accounts.select("account_id", "account_type", "currency"), ["account_id"])
+    calendar = dates.select("date_id", "year", "month", "is_holiday")
+    kinds = accounts.select("account_id", "account_type", "currency")
+    joined = lookup(lookup(summed, calendar, ["date_id"], "inner"), kinds, ["account_id"])
     joined = lookup(joined, customers.select("customer_id", "account_tier"), ["customer_id"])
     return joined.groupBy(
         "year",

@@ -28,11 +28,12 @@ def daily_flows(payments: DataFrame) -> DataFrame:
         .agg(F.sum("inflow").alias("inflow"), F.sum("outflow").alias("outflow"))
     )
     net = F.col("inflow") - F.col("outflow")
+    so_far = Window.partitionBy("account_id").orderBy("transaction_date")
     sums = {
         "inflow": F.col("inflow"),
         "outflow": F.col("outflow"),
         "net_flow": net,
-        "running_net": F.sum(net).over(Window.partitionBy("account_id").orderBy("transaction_date")),
+        "running_net": F.sum(net).over(so_far),
     }
     return daily.withColumns({name: total.cast("double") for name, total in sums.items()})
 

@@ -41,12 +41,12 @@ class ActiveCustomers:
     def estimate(self, periods: Sequence[int] = (1, 7, 28)) -> DataFrame:
         """Distinct customers over each period of days ending on a date, from the sketches alone."""
         days = Window.partitionBy("channel").orderBy(F.unix_date("transaction_date"))
-        merged = {n: F.hll_union_agg("customers").over(days.rangeBetween(1 - n, 0)) for n in periods}
-        return self.sketches.read().select(
-            *_CHANNEL_DAY,
-            "txn_count",
-            *(F.hll_sketch_estimate(sketch).alias(f"customers_{n}d") for n, sketch in merged.items()),
-        )
+        merged = F.hll_union_agg("customers")
+        estimates = [
+            F.hll_sketch_estimate(merged.over(days.rangeBetween(1 - n, 0))).alias(f"customers_{n}d")
+            for n in periods
+        ]
+        return self.sketches.read().select(*_CHANNEL_DAY, "txn_count", *estimates)
 
 
 def amount_quantiles(
@@ -62,7 +62,7 @@ def amount_quantiles(
 
 
 def heavy_accounts(clean: DataFrame, min_share: float = 0.005, error: float = 0.0009) -> DataFrame:
-    """The accounts with ``min_share`` of all rows as payer or payee, counted to within ``error``."""
+    """Payers and payees with ``min_share`` of all rows, counted to within ``error``."""
     roles = clean.select(F.col("account_from").alias("payer"), F.col("account_to").alias("payee"))
     found = frequent_values(roles, min_share, error)
     return found.toDF("account_role", "account_id", "estimated_count", "total_rows")

@@ -17,6 +17,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM lower-cases all of Unicode too, and does not stall each new executor to load tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 # These only save time, and can only be chosen when a session starts.
@@ -25,6 +27,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and iterative jobs run the same few hundred generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # With a class loader per session, every batch of a stream would compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -37,8 +41,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session that has the required settings and any further ones."""
-    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
-    return configure(builder.getOrCreate())
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    return configure(SparkSession.builder.appName(name).config(map=chosen).getOrCreate())
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

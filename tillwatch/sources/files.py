@@ -11,7 +11,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -31,6 +31,11 @@ class Location:
         entries = self.file_system.listStatus(self.hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files at any depth inside this folder, and their total size in bytes."""
+        summary = self.file_system.getContentSummary(self.hadoop_path)
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 

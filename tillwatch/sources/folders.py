@@ -1,35 +1,34 @@
 """Parquet folders partitioned by transaction date, such as the clean and the flagged folder."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from datetime import date
 from math import ceil
 from typing import Self
 from uuid import uuid4
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.functions.dates import DATE_COLUMN, Day, to_day
+from tillwatch.functions.dates import DATE_COLUMN, Day
+from tillwatch.operators.layout import FILE, FileLayout
 from tillwatch.session import configure
 from tillwatch.sources.files import Location
 from tillwatch.sources.journal import Entry, Journal
 from tillwatch.sources.measuring import Metrics, write_measured
 from tillwatch.sources.tables import no_rows
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 2**20
+_SMALLEST_TARGET_BYTES = 2 * 2**20
+
+_PREFIX = f"{DATE_COLUMN}="
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def partition_name(day: Day) -> str:
     """The name that Spark gives the subfolder of ``day``, or that of the rows without a date."""
-    return f"{DATE_COLUMN}={day.isoformat() if day else '__HIVE_DEFAULT_PARTITION__'}"
-
-
-def by_date(rows: DataFrame) -> DataFrame:
-    """Gather each date's rows for writing; Spark splits large dates and packs small ones."""
-    return rows.hint("rebalance", DATE_COLUMN)
+    return _PREFIX + (day.isoformat() if day else _NO_DATE)
 
 
 @dataclass(frozen=True)
@@ -39,7 +38,7 @@ class DateFiles:
     count: int
     total_bytes: int
 
-    def needed(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    def needed(self, target_bytes: int) -> int:
         """How many files of the target size would hold the same data."""
         return max(1, ceil(self.total_bytes / target_bytes))
 
@@ -47,7 +46,8 @@ class DateFiles:
 class DatedFolder:
     """A plain Parquet folder with one subfolder per transaction date, and one writer at a time.
 
-    Without a ``schema`` the columns are taken from the files.
+    Without a ``schema`` the columns are taken from the files. Each task writes one file for every
+    date that it holds, so rows are arranged by ``operators.layout`` before they are passed in.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
@@ -57,52 +57,64 @@ class DatedFolder:
         self._location = Location(spark, path)
         self._rewrites = Journal(spark, f"{path}/_rewrites")
 
-    def exists(self) -> bool:
-        """Whether the folder has been written, with or without rows."""
-        return bool(self._paths(None))
+    def dates(self) -> set[Day]:
+        """The dates that have a subfolder. A folder that was ever written has at least one."""
+        names = self._location.names()
+        values = [name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX)]
+        return {None if value == _NO_DATE else date.fromisoformat(value) for value in values}
 
     def required(self) -> Self:
-        """This folder, for a job that must not mistake a wrong path for one without rows."""
-        if not self.exists():
+        """This folder, for a job that must not mistake a wrong or half-rewritten one for whole."""
+        if self._unfinished_rewrite():
+            raise RuntimeError(f"a rewrite of {self.path} was stopped; run it again first")
+        if not self.dates():
             raise FileNotFoundError(f"no transaction dates are stored at {self.path}")
         return self
 
     def read(self, dates: Collection[Day] | None = None) -> DataFrame:
         """All rows, or those of ``dates`` without even listing the files of other dates."""
-        paths = self._paths(dates)
-        if not self._schema:
-            return self._load(self.spark.read.format("parquet"), paths)
-        if not paths:
+        stored = self.dates()
+        wanted = stored if dates is None else stored.intersection(dates)
+        if self._schema and not wanted:
             return no_rows(self.spark, self._schema)
-        return self._load(self.spark.read.format("parquet").schema(self._schema), paths)
-
-    def listing(self, dates: Collection[Day] | None = None) -> DataFrame:
-        """Each date's ``file_count`` and ``total_bytes`` as of now. No file is opened."""
-        files = self._load(self.spark.read.format("binaryFile"), self._paths(dates))
-        return files.groupBy(DATE_COLUMN).agg(
-            F.count("*").alias("file_count"), F.sum("length").alias("total_bytes")
-        )
+        reader = self.spark.read.option("basePath", self.path)
+        if self._schema:
+            reader = reader.schema(self._schema)
+        subfolders = sorted(f"{self.path}/{partition_name(day)}" for day in wanted)
+        rows = reader.parquet(self.path) if wanted == stored else reader.parquet(*subfolders)
+        # Spark cannot tell the type from the folder names when only undated rows are stored.
+        return rows.withColumn(DATE_COLUMN, F.col(DATE_COLUMN).cast("date"))
 
     def files(self, dates: Collection[Day] | None = None) -> dict[Day, DateFiles]:
-        """:meth:`listing` as a mapping, for planning which dates to rewrite."""
-        if not self._paths(dates):
-            return {}
-        sizes = self.listing(dates).withColumn(DATE_COLUMN, F.unix_date(DATE_COLUMN))
-        return {to_day(number): DateFiles(count, size) for number, count, size in sizes.collect()}
+        """The files of all stored dates, or of those among ``dates``. None is opened."""
+        wanted = self.dates() if dates is None else self.dates().intersection(dates)
+        return {
+            day: DateFiles(*(self._location / partition_name(day)).usage())
+            for day in sorted(wanted, key=partition_name)
+        }
+
+    def layout(self, dates: Collection[Day] | None = None) -> FileLayout:
+        """A layout for writing about the same rows again, in enough files to use every core."""
+        stored = self.files(dates)
+        total_bytes = sum(files.total_bytes for files in stored.values())
+        per_core = total_bytes // self.spark.sparkContext.defaultParallelism
+        target_bytes = min(TARGET_FILE_BYTES, max(per_core, _SMALLEST_TARGET_BYTES))
+        return FileLayout({day: files.needed(target_bytes) for day, files in stored.items()})
 
     def replace(self, rows: DataFrame, **metrics: Column) -> Metrics:
         """Make ``rows`` the folder's whole content; return their ``row_count`` and ``metrics``.
 
         A folder that holds anything but dates is refused, so a mistaken path destroys nothing.
         """
-        own = (f"{DATE_COLUMN}=", "_SUCCESS", "_temporary", "_rewrites", ".spark-staging")
+        own = (_PREFIX, "_SUCCESS", "_temporary", "_rewrites", ".spark-staging")
         if others := [name for name in self._location.names() if not name.startswith(own)]:
             raise FileExistsError(f"{self.path} is no folder of dates: it holds {others[0]}")
-        return self._keep_readable(rows, self._write(by_date(rows), "static", **metrics))
+        return self._keep_readable(rows, self._write(rows, "static", **metrics))
 
     def append(self, rows: DataFrame) -> Metrics:
+        """Add ``rows`` in new files, and return their ``row_count``."""
         self.recover()
-        return self._keep_readable(rows, self._write(by_date(rows), None))
+        return self._keep_readable(rows, self._write(rows, None))
 
     def replace_dates(
         self, rows: DataFrame, within: Sequence[str] = (), **metrics: Column
@@ -112,78 +124,55 @@ class DatedFolder:
         Columns named ``within`` divide each date further, and only those parts are replaced.
         """
         self.recover()
-        return self._write(by_date(rows), "dynamic", within, **metrics)
+        return self._write(rows, "dynamic", within, **metrics)
 
-    def rewrite_dates(self, rows: DataFrame, file_counts: Mapping[Day, int]) -> None:
-        """Replace dates by rows derived from themselves, in a given number of files each.
+    def rewrite_dates(self, rows: DataFrame, layout: FileLayout) -> None:
+        """Replace the dates of ``layout`` by as many ``rows``, derived from their own.
 
         The folder may hold the only copy of these rows. So they are first staged beside it and
         counted against the stored ones, and from then on :meth:`recover` can finish the work.
         """
         stage = self._location / f"_rewrites/stage-{uuid4().hex}"
-        _with_file_numbers(rows, file_counts).write.mode("errorifexists").parquet(stage.path)
-        if _row_counts(self.spark.read.parquet(stage.path)) != _row_counts(self.read(file_counts)):
+        # The lots are stored before they are used, so a retried shuffle cannot draw others.
+        lot = F.xxhash64(F.monotonically_increasing_id())
+        layout.number(rows, F.col(DATE_COLUMN), lot).write.parquet(stage.path, "errorifexists")
+        staged, stored = self.spark.read.parquet(stage.path), self.read(layout.counts)
+        if _row_counts(staged) != _row_counts(stored):
             raise RuntimeError(f"row counts differ in {stage.path}; {self.path} is left as it was")
-        self._publish(self._rewrites.append(stage=stage.path, files=sum(file_counts.values())))
+        self._publish(self._rewrites.append(stage=stage.path, files=layout.total))
         stage.file_system.delete(stage.hadoop_path, True)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped after its rows had been staged."""
+        if rewrite := self._unfinished_rewrite():
+            self._publish(rewrite)
+
+    def _unfinished_rewrite(self) -> Entry | None:
         last = self._rewrites.last()
-        if "stage" in last:
-            self._publish(last)
+        return last if "stage" in last else None
 
     def _publish(self, rewrite: Entry) -> None:
         staged = self.spark.read.parquet(rewrite["stage"])
-        files = staged.repartitionById(rewrite["files"], "_file").drop("_file")
-        self._write(files, "dynamic")
+        self._write(staged.repartitionById(rewrite["files"], FILE).drop(FILE), "dynamic")
         self._rewrites.append(published=rewrite["stage"])
 
     def _write(
         self, rows: DataFrame, overwrite: str | None, within: Sequence[str] = (), **metrics: Column
     ) -> Metrics:
         def save(writer: DataFrameWriter) -> None:
+            writer = writer.partitionBy(DATE_COLUMN, *within).mode("append")
             if overwrite:
-                writer = writer.option("partitionOverwriteMode", overwrite)
-            writer.parquet(self.path, "overwrite" if overwrite else "append", [DATE_COLUMN, *within])
+                writer = writer.option("partitionOverwriteMode", overwrite).mode("overwrite")
+            writer.parquet(self.path)
 
         return write_measured(rows, save, **metrics)
 
-    def _paths(self, dates: Collection[Day] | None) -> list[str]:
-        names = [name for name in self._location.names() if name.startswith(f"{DATE_COLUMN}=")]
-        wanted = set(names if dates is None else map(partition_name, dates))
-        if names and wanted.issuperset(names):
-            return [self.path]
-        return [f"{self.path}/{name}" for name in names if name in wanted]
-
-    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
-        rows = reader.option("basePath", self.path).load(paths)
-        # Spark cannot tell the type from the folder names when only undated rows are stored.
-        return rows.withColumn(DATE_COLUMN, F.col(DATE_COLUMN).cast("date"))
-
     def _keep_readable(self, rows: DataFrame, written: Metrics) -> Metrics:
         """Give a folder without rows one empty file, from which readers can learn its columns."""
-        if not written["row_count"] and not self.exists():
+        if not written["row_count"] and not self.dates():
             rows.limit(0).drop(DATE_COLUMN).write.parquet(f"{self.path}/{partition_name(None)}")
         return written
 
 
 def _row_counts(rows: DataFrame) -> set[Row]:
     return set(rows.groupBy(F.col(DATE_COLUMN).cast("string")).count().collect())
-
-
-def _with_file_numbers(rows: DataFrame, file_counts: Mapping[Day, int]) -> DataFrame:
-    """Deal each date's rows out over that date's own range of file numbers, as ``_file``."""
-    counts = list(file_counts.values())
-    ranges = pa.table(
-        {
-            "_day": pa.array(list(file_counts), pa.date32()),
-            "_first": [0, *accumulate(counts[:-1])],
-            "_count": counts,
-        }
-    )
-    one_row_per_date = F.broadcast(rows.sparkSession.createDataFrame(ranges))
-    turn = F.xxhash64(F.monotonically_increasing_id())
-    number = F.col("_first") + F.pmod(turn, F.col("_count"))
-    dealt = rows.join(one_row_per_date, F.col(DATE_COLUMN).eqNullSafe(F.col("_day")))
-    return dealt.select(*rows.columns, number.cast("int").alias("_file"))

@@ -26,6 +26,9 @@ CSV_DIALECT = {
     "maxColumns": "250000",
 }
 
+# Copied files may keep an old modification time, and none is too old for a stream to read it.
+ANY_FILE_AGE = "36500d"
+
 # The folder levels under the landing zone, with the part of the arrival time that names each.
 _HOUR_FOLDERS = {"year": "yyyy", "month": "MM", "day": "dd", "hour": "HH"}
 
@@ -68,8 +71,7 @@ def read_landing_zone(spark: SparkSession, folder: str, check_headers: bool = Fa
 
 def watch_landing_zone(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_landing_zone` as a stream that reads each upload once, when it appears."""
-    # Copied files may keep an old modification time, and none is too old to be read.
-    return _read_uploads(configure(spark).readStream.option("maxFileAge", "36500d"), folder)
+    return _read_uploads(configure(spark).readStream.option("maxFileAge", ANY_FILE_AGE), folder)
 
 
 def _read_uploads(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

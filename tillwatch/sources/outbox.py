@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.functions.dates import DATE_COLUMN, day_numbers, to_days
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.layout import by_date
 from tillwatch.schemas import DATE, schema
 from tillwatch.sources.folders import DatedFolder
 from tillwatch.sources.workspace import ScratchTable
@@ -24,6 +25,7 @@ class Outbox:
         self._folder = DatedFolder(spark, path, schema(columns, **{DATE_COLUMN: DATE}))
 
     def read(self) -> DataFrame:
+        """All rows handed over so far."""
         return self._folder.read().select(self._names)
 
     def offer(self, rows: DataFrame) -> int:
@@ -32,4 +34,5 @@ class Outbox:
         dated = distinct.withColumn(DATE_COLUMN, F.to_date("txn_timestamp"))
         with ScratchTable(dated, dates=day_numbers()) as offered:
             held = self._folder.read(to_days(offered.metrics["dates"])).select(self._names)
-            return self._folder.append(lookup(offered.rows, held, self._names, "anti"))["row_count"]
+            lacking = lookup(offered.rows, held, self._names, "anti")
+            return self._folder.append(by_date(lacking))["row_count"]

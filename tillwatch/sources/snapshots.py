@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.dates import DATE_COLUMN, Day, day_numbers, on_dates, to_days
-from tillwatch.sources.folders import by_date, partition_name
+from tillwatch.operators.layout import by_date
+from tillwatch.sources.folders import partition_name
 from tillwatch.sources.journal import Entry, Journal
 from tillwatch.sources.measuring import write_measured
 from tillwatch.sources.tables import no_rows
@@ -43,6 +44,7 @@ class SnapshotTable:
         return self._spark.read.schema(self._schema).parquet(self._copy(version))
 
     def commit(self, rows: DataFrame, **note: Any) -> None:
+        """Make ``rows``, which may derive from the live ones, the table's content."""
         spare = self._copy(self.version() + 1)
         rows.select(self._schema.names).write.mode("overwrite").parquet(spare)
         self._journal.append(**note)
@@ -61,6 +63,7 @@ class DatedSnapshotTable:
         self._journal = Journal(spark, f"{path}/_commits")
 
     def read(self, dates: Collection[Day] | None = None) -> DataFrame:
+        """The live rows of all dates, or of ``dates``."""
         live = self._journal.last()
         names = live.keys() if dates is None else live.keys() & set(map(partition_name, dates))
         if not names:

@@ -1,13 +1,16 @@
-"""The bank's input tables, read with their declared schemas."""
+"""Reading the bank's input tables, storing results, and building the small tables of reports."""
 
 from collections.abc import Iterable, Mapping
+from datetime import UTC, datetime
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch import schemas
+from tillwatch.functions.dates import Day
 from tillwatch.session import configure
 
 INPUT_TABLES = {
@@ -31,6 +34,13 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return configure(spark).read.schema(schemas.RAW).parquet(path, recursiveFileLookup=True)
 
 
+def store_run(rows: DataFrame, folder: str) -> DataFrame:
+    """Write a result to ``run=<time>`` in ``folder``, beside earlier runs, and read it back."""
+    path = f"{folder}/run={datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimiser knows to be empty, so it drops joins and unions with it."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -49,3 +59,10 @@ def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
 def listed_rows(spark: SparkSession, records: Iterable[Mapping[str, Any]]) -> DataFrame:
     """A few constant rows, such as the lines that a report shows even when it has no data."""
     return spark.range(1, numPartitions=1).select(as_rows(records))
+
+
+def per_date(spark: SparkSession, day: str, /, **numbers: Mapping[Day, int]) -> DataFrame:
+    """One row per date, in the column ``day``, with a column for each of ``numbers``."""
+    days = list(set().union(*numbers.values()))
+    columns = {name: pa.array(map(by_day.get, days), "int64") for name, by_day in numbers.items()}
+    return spark.createDataFrame(pa.table({day: pa.array(days, pa.date32()), **columns}))

@@ -9,22 +9,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tillwatch.sources.files import Location
 from tillwatch.sources.measuring import write_measured
 
+# All working folders of this process lie in one folder of this name, which no other process uses.
+_RUN_FOLDER = f"tillwatch-{uuid4().hex}"
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of an unused folder that every executor can reach."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/tillwatch-{application}/{purpose}-{uuid4().hex[:12]}"
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
-    return context.getCheckpointDir()
+    if not _shared_folder(spark):
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
+    return f"{_shared_folder(spark)}/{_RUN_FOLDER}/{purpose}-{uuid4().hex[:12]}"
+
+
+def discard_workspace(spark: SparkSession) -> None:
+    """Free the working folders that this process made. Results that lie there are gone too."""
+    if shared := _shared_folder(spark):
+        own = Location(spark, f"{shared}/{_RUN_FOLDER}")
+        own.file_system.delete(own.hadoop_path, True)
+
+
+def _shared_folder(spark: SparkSession) -> str | None:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return folder and folder.rstrip("/")
 
 
 class ScratchTable:

@@ -6,20 +6,19 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillwatch.functions.times import HOUR, plus_seconds
-from tillwatch.schemas import BIGINT, RAW, schema
+from tillwatch.schemas import RAW
 from tillwatch.session import configure, overriding
-from tillwatch.sources.tables import no_rows
+from tillwatch.sources.landing import ANY_FILE_AGE
 
 LATENESS_SECONDS = 2 * HOUR
 
 
 def watch_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Raw transactions as a stream of the Parquet files that appear under ``folder``."""
-    reader = configure(spark).readStream.schema(RAW)
-    return reader.option("recursiveFileLookup", True).parquet(folder)
+    reader = configure(spark).readStream.schema(RAW).option("maxFileAge", ANY_FILE_AGE)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def is_on_time(lateness_seconds: int) -> Column:
@@ -56,22 +55,3 @@ class StreamJob(ABC):
     def catch_up(self, source: DataFrame) -> None:
         """Process what has arrived since the job last ran, then stop."""
         self.start(source).awaitTermination()
-
-
-class BatchFolder:
-    """Output with one subfolder per batch, which a replayed batch replaces rather than doubles."""
-
-    def __init__(self, spark: SparkSession, path: str, columns: StructType):
-        self._spark = spark
-        self._path = path
-        self._columns = columns
-
-    def write(self, rows: DataFrame, batch: int) -> None:
-        rows.select(self._columns.names).write.mode("overwrite").parquet(f"{self._path}/batch={batch}")
-
-    def read(self, last_batch: int) -> DataFrame:
-        """The batches through ``last_batch``, the last that is known to be complete, or -1."""
-        if last_batch < 0:
-            return no_rows(self._spark, self._columns)
-        rows = self._spark.read.schema(schema(self._columns, batch=BIGINT)).parquet(self._path)
-        return rows.where(F.col("batch") <= last_batch).drop("batch")

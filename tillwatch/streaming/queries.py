@@ -13,8 +13,9 @@ from tillwatch.sources.replay import deliver, ordered_batches
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.workspace import new_folder
 from tillwatch.streaming.base import StreamJob, watch_feed
-from tillwatch.streaming.carry_over import FlaggingStream, SettlementStream
+from tillwatch.streaming.flagging import FlaggingStream
 from tillwatch.streaming.rows import CleaningStream, RedeliveryFilter, RowAlertStream
+from tillwatch.streaming.settlements import SettlementStream
 from tillwatch.streaming.totals import ChannelFailures, DailyTotals
 from tillwatch.transactions.layers import raw_rows
 

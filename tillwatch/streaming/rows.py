@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions.dates import DATE_COLUMN
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.layout import by_date
 from tillwatch.schemas import DOUBLE, FEED, STORED_CLEAN, STRING, TIMESTAMP, schema
-from tillwatch.sources.folders import by_date
 from tillwatch.sources.outbox import Outbox
 from tillwatch.streaming.base import StreamJob
 from tillwatch.transactions.cleaning import clean, with_run_time

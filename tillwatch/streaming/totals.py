@@ -13,7 +13,7 @@ from tillwatch.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, TIMESTAMP,
 from tillwatch.sources.snapshots import SnapshotTable
 from tillwatch.streaming.base import LATENESS_SECONDS, StreamJob, is_on_time
 from tillwatch.transactions.cleaning import clean, timed
-from tillwatch.transactions.rules import is_failed, is_successful
+from tillwatch.transactions.statuses import is_failed, is_successful
 
 
 class LiveTable(StreamJob):
@@ -41,7 +41,8 @@ class LiveTable(StreamJob):
         """The table's rows as an aggregation of the stream of clean rows."""
 
     def plan(self, source: DataFrame) -> DataStreamWriter:
-        return self.aggregate(clean(source)).writeStream.outputMode("update").foreachBatch(self._store)
+        totals = self.aggregate(clean(source))
+        return totals.writeStream.outputMode("update").foreachBatch(self._store)
 
     def result(self) -> DataFrame:
         return self._table.read()

@@ -5,33 +5,44 @@ The analyses take DataFrames, so they run just as well on the stored layers.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.operators.layout import by_date
 from tillwatch.schemas import STORED_FLAGGED
 from tillwatch.sources.folders import DatedFolder
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.workspace import new_folder
 from tillwatch.transactions.cleaning import clean, with_run_time
 from tillwatch.transactions.rules import flag
-from tillwatch.transactions.state import payments
+from tillwatch.transactions.state import current_state, payments
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions as they were delivered."""
     return read_table(spark, data_dir, "raw_transactions")
 
 
 def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid rows, typed and normalised, repeats included."""
     return clean(raw_rows(spark, data_dir))
 
 
 def flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All clean rows with their flags."""
     return flag(clean_rows(spark, data_dir))
 
 
+def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per transaction, without its city."""
+    return current_state(clean_rows(spark, data_dir).drop("city"))
+
+
 def payment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per transaction that went through, without its city."""
     return payments(clean_rows(spark, data_dir))
 
 
 def store_flagged_rows(spark: SparkSession, data_dir: str) -> DatedFolder:
     """Write a new flagged folder in the workspace, for jobs that start from stored rows."""
     folder = DatedFolder(spark, new_folder(spark, "flagged"), STORED_FLAGGED)
-    folder.replace(with_run_time(flagged_rows(spark, data_dir)).select(STORED_FLAGGED.names))
+    rows = with_run_time(flagged_rows(spark, data_dir)).select(STORED_FLAGGED.names)
+    folder.replace(by_date(rows))
     return folder

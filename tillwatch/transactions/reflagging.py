@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import DATE_COLUMN, Day, day_numbers, on_dates, to_days
 from tillwatch.functions.times import plus_seconds
+from tillwatch.operators.layout import FileLayout
 from tillwatch.transactions.rules import USUAL_LIMITS, RuleLimits, flag
 
 
 def flag_dates(
-    clean: DataFrame, dates: Collection[Day], limits: RuleLimits = USUAL_LIMITS
+    clean: DataFrame,
+    dates: Collection[Day],
+    limits: RuleLimits = USUAL_LIMITS,
+    layout: FileLayout | None = None,
 ) -> DataFrame:
     """Flag only the rows of ``dates``, exactly as a run over all of ``clean`` would.
 
@@ -20,7 +24,7 @@ def flag_dates(
     """
     wanted = on_dates(F.col(DATE_COLUMN), dates)
     leads_in = on_dates(_last_date_reached(limits), dates)
-    return flag(clean.where(wanted | leads_in), limits).where(wanted)
+    return flag(clean.where(wanted | leads_in), limits, layout).where(wanted)
 
 
 def with_days_before(dates: Collection[Day]) -> set[Day]:

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import DAY
+from tillwatch.operators.layout import FileLayout
 from tillwatch.operators.trailing import TrailingSum, with_trailing_sums
+from tillwatch.transactions.statuses import is_failed
 
 # Each rule with the reason it reports. Of the rules that a row meets, the last one here wins.
 REASONS = {
@@ -19,6 +21,8 @@ REASONS = {
     "multiple_failures": "MULTIPLE_FAILURES",
 }
 
+_COUNTS = ("recent_count", "recent_failures")
+
 
 @dataclass(frozen=True)
 class RuleLimits:
@@ -33,6 +37,8 @@ class RuleLimits:
     velocity_seconds: int = 60
     multiple_failures: int = 3
     failure_seconds: int = 300
+    count_untimed: bool = True
+    """Whether an account's rows without a time count as simultaneous, or meet no window rule."""
 
     def __post_init__(self) -> None:
         if not (0 <= self.velocity_seconds <= DAY and 0 <= self.failure_seconds <= DAY):
@@ -49,14 +55,6 @@ class RuleLimits:
 USUAL_LIMITS = RuleLimits()
 
 
-def is_failed() -> Column:
-    return F.col("status") == "failed"
-
-
-def is_successful() -> Column:
-    return F.col("status") == "success"
-
-
 @cache
 def row_rules(limits: RuleLimits = USUAL_LIMITS) -> Mapping[str, Column]:
     """The rules that a clean row meets or fails by itself. None is ever null."""
@@ -71,13 +69,15 @@ def row_rules(limits: RuleLimits = USUAL_LIMITS) -> Mapping[str, Column]:
 @cache
 def window_rules(limits: RuleLimits = USUAL_LIMITS) -> Mapping[str, Column]:
     """The rules on the counts that :func:`with_activity` adds."""
+    applies = F.lit(True) if limits.count_untimed else F.col("txn_timestamp").isNotNull()
     return {
-        "high_velocity": F.col("recent_count") > limits.high_velocity,
-        "multiple_failures": F.col("recent_failures") > limits.multiple_failures,
+        "high_velocity": applies & (F.col("recent_count") > limits.high_velocity),
+        "multiple_failures": applies & (F.col("recent_failures") > limits.multiple_failures),
     }
 
 
 def all_rules(limits: RuleLimits = USUAL_LIMITS) -> Mapping[str, Column]:
+    """All five rules by name, for rows that have the counts of :func:`with_activity`."""
     return {**row_rules(limits), **window_rules(limits)}
 
 
@@ -88,27 +88,34 @@ def reported_reason(rules: Mapping[str, Column]) -> Column:
     )
 
 
-def with_activity(clean: DataFrame, limits: RuleLimits = USUAL_LIMITS) -> DataFrame:
+def with_activity(
+    clean: DataFrame, limits: RuleLimits = USUAL_LIMITS, layout: FileLayout | None = None
+) -> DataFrame:
     """Add the paying account's ``recent_count`` of rows and its ``recent_failures``."""
     sums = {
         "recent_count": TrailingSum(F.lit(1), limits.velocity_seconds),
         "recent_failures": TrailingSum(is_failed().cast("int"), limits.failure_seconds),
     }
-    return with_trailing_sums(clean, ["account_from"], "txn_timestamp", sums)
+    return with_trailing_sums(clean, ["account_from"], "txn_timestamp", sums, layout)
 
 
 def with_rule_results(clean: DataFrame, limits: RuleLimits = USUAL_LIMITS) -> DataFrame:
     """Add one boolean column per rule, named as in ``REASONS``, and the flag they lead to."""
-    rules = all_rules(limits)
-    reason = reported_reason(rules)
-    return with_activity(clean, limits).select(
-        *clean.columns,
-        *(holds.alias(name) for name, holds in rules.items()),
-        reason.isNotNull().alias("is_flagged"),
-        reason.alias("flag_reason"),
-    )
+    results = {**all_rules(limits), **_flag_columns(limits)}
+    return with_activity(clean, limits).withColumns(results).drop(*_COUNTS)
+
+
+def flag(
+    clean: DataFrame, limits: RuleLimits = USUAL_LIMITS, layout: FileLayout | None = None
+) -> DataFrame:
+    """Give every row ``is_flagged`` and ``flag_reason``, in place of any that it had.
 
+    With a ``layout`` the rows come out arranged for a date-partitioned write.
+    """
+    return with_activity(clean, limits, layout).withColumns(_flag_columns(limits)).drop(*_COUNTS)
 
-def flag(clean: DataFrame, limits: RuleLimits = USUAL_LIMITS) -> DataFrame:
-    """Give every row ``is_flagged`` and ``flag_reason``, in place of any that it had."""
-    return with_rule_results(clean.drop("is_flagged", "flag_reason"), limits).drop(*REASONS)
+
+@cache
+def _flag_columns(limits: RuleLimits) -> dict[str, Column]:
+    reason = reported_reason(all_rules(limits))
+    return {"is_flagged": reason.isNotNull(), "flag_reason": reason}

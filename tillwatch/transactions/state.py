@@ -7,7 +7,7 @@ from tillwatch.functions.amounts import CORRUPT_AMOUNT, exact_money
 from tillwatch.operators.ranking import greatest_row
 from tillwatch.schemas import FEED
 from tillwatch.transactions.cleaning import timed
-from tillwatch.transactions.rules import is_successful
+from tillwatch.transactions.statuses import is_pending, is_successful
 
 _TIE_BREAKERS = FEED.names[1:]
 
@@ -18,7 +18,7 @@ def current_state(clean: DataFrame) -> DataFrame:
     A final status beats pending, then the latest arrival wins, then the greatest row. The city
     breaks ties last, so jobs that don't use it drop it first and shuffle less.
     """
-    precedence = [F.col("status") != "pending", "landed_at"]
+    precedence = [~is_pending(), "landed_at"]
     tie_breakers = [name for name in _TIE_BREAKERS if name in clean.columns]
     return greatest_row(clean, ["transaction_id"], [*precedence, *tie_breakers])
 
@@ -26,7 +26,7 @@ def current_state(clean: DataFrame) -> DataFrame:
 def payments(clean: DataFrame) -> DataFrame:
     """The transactions that went through, each once, without their city."""
     # A pending row never decides for a transaction that has succeeded.
-    final = clean.where(F.col("status") != "pending").drop("city")
+    final = clean.where(~is_pending()).drop("city")
     return current_state(final).where(is_successful())
 
 
@@ -41,6 +41,5 @@ def booked(payments: DataFrame) -> DataFrame:
 
 def still_pending(clean: DataFrame) -> DataFrame:
     """The current rows of the transactions for which no final status has arrived."""
-    is_pending = F.col("status") == "pending"
-    settled_ids = clean.where(~is_pending).select("transaction_id").distinct()
-    return current_state(clean.where(is_pending)).join(settled_ids, "transaction_id", "anti")
+    settled_ids = clean.where(~is_pending()).select("transaction_id").distinct()
+    return current_state(clean.where(is_pending())).join(settled_ids, "transaction_id", "anti")

@@ -10,7 +10,6 @@ from tillwatch.operators.ranking import upsert
 from tillwatch.schemas import BIGINT, CUSTOMER_UPDATE, INT, STRING, schema
 from tillwatch.session import configure, side_by_side
 from tillwatch.sources.files import Location
-from tillwatch.sources.folders import by_date
 from tillwatch.sources.snapshots import SnapshotTable
 from tillwatch.sources.tables import no_rows
 from tillwatch.transactions.reflagging import affected_dates, flag_dates
@@ -45,6 +44,7 @@ class Warehouse:
         )
 
     def table(self, name: str) -> DataFrame:
+        """One of the database's tables, read through the catalog."""
         return self._spark.table(self._qualified(name))
 
     def inventory(self) -> DataFrame:
@@ -92,8 +92,12 @@ class Warehouse:
         return self.table("stg_transactions")
 
     def load_facts(self, flagged: DataFrame) -> DataFrame:
-        """Load stored flagged rows, replacing the dates that occur in them and no others."""
-        return self._overwrite("fact_transactions", by_date(star.facts(flagged)))
+        """Load flagged rows, replacing the dates that occur in them and no others.
+
+        Rows read from the flagged folder lie together by date, so the load shuffles nothing. Rows
+        from elsewhere should pass through ``operators.layout.by_date`` first.
+        """
+        return self._overwrite("fact_transactions", star.facts(flagged))
 
     def load_dates(self, clean: DataFrame, holidays: DataFrame) -> DataFrame:
         """Rebuild the date dimension for all clean rows."""

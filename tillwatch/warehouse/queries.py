@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.layout import by_date
 from tillwatch.sources.replay import arrival_batches, ordered_batches, split_off_last_day
-from tillwatch.sources.tables import read_table
+from tillwatch.sources.tables import read_table, store_run
 from tillwatch.sources.workspace import new_folder
 from tillwatch.transactions.cleaning import clean, with_run_time
 from tillwatch.transactions.layers import clean_rows, flagged_rows, raw_rows, store_flagged_rows
@@ -32,7 +33,7 @@ def expose_stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the date-partitioned fact table from the flagged rows."""
-    flagged = flag(with_run_time(clean_rows(spark, data_dir)))
+    flagged = by_date(flag(with_run_time(clean_rows(spark, data_dir))))
     return _new_warehouse(spark).load_facts(flagged).drop("processed_at")
 
 
@@ -83,9 +84,7 @@ def upsert_transactions(spark: SparkSession, data_dir: str, batches: int = 2) ->
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each customer's city, tier and active state as periods of validity."""
     periods = customers.validity_periods(customers.read_change_log(spark, data_dir))
-    path = new_folder(spark, "customer-history")
-    periods.write.parquet(path)
-    return spark.read.schema(periods.schema).parquet(path)
+    return store_run(periods, new_folder(spark, "customer-history"))
 
 
 def tier_at_transaction_time(spark: SparkSession, data_dir: str) -> DataFrame:

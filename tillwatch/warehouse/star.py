@@ -7,7 +7,7 @@ from tillwatch import schemas
 from tillwatch.functions.amounts import sum_where
 from tillwatch.schemas import BOOLEAN, DATE, DOUBLE, INT, STRING, TIMESTAMP, schema
 from tillwatch.transactions.cleaning import timed
-from tillwatch.transactions.rules import is_failed, is_successful
+from tillwatch.transactions.statuses import is_failed, is_successful
 
 TABLES = {
     "dim_date": schema(
