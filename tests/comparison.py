@@ -1,11 +1,14 @@
-"""Comparing a Spark result with its plain SQL statement, run by DuckDB."""
+"""Fetching Spark results and plans, and comparing results with plain SQL run by DuckDB."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.sources.tables import INPUT_TABLES
 from tillwatch.sqltext import statement
@@ -36,6 +39,24 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted((tuple(map(_naive, row)) for row in zip(*columns)), key=_sort_key)
 
 
+def in_id_order(frame: DataFrame, column: str) -> list:
+    """A column's values in the order in which ``builders.txn`` made their rows."""
+    return [value for _, value in rows_of(frame.select("transaction_id", column))]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of all rows that the busiest task of the last stage puts out."""
+    tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+    return max(map(tasks.count, set(tasks))) / len(tasks)
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Both hold the same rows as often, allowing for the order in which floats were summed."""
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):

@@ -7,7 +7,8 @@ import pytest
 
 from tests import awkward
 from tests.builders import write_tables
-from tillwatch.session import build_session
+from tillwatch.operators.skew import GROUP_ROWS_SETTING
+from tillwatch.session import build_session, overriding
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def divided(spark):
+    """Treat groups of a few rows the way that a cluster treats those too large for one task."""
+    settings = {GROUP_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overriding(spark, settings):
+        yield
+
+
+@pytest.fixture(params=["whole", "divided"])
+def whole_and_divided(request):
+    """Run a test twice: as small inputs are handled, and as large ones are."""
+    if request.param == "divided":
+        request.getfixturevalue("divided")
+
+
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the tables at each scale."""

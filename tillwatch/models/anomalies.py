@@ -7,11 +7,11 @@ Dengel's histogram-based outlier score (2012), and it can say which aspect stood
 """
 
 import json
-from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cache
-from math import log2
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,59 +21,79 @@ from tillwatch.transactions.cleaning import CHANNELS, TRANSACTION_TYPES
 # Each aspect has this many peer groups, and each peer group this many bands, whatever the data.
 _BANDS = 16
 
+# On a scale, a row also counts this much for the next band, so nearly usual is not very surprising.
+_SPILL = 1 / 16
+
 Surprises = dict[str, list[float]]
 
 
+@dataclass(frozen=True)
+class _Aspect:
+    peer_group: Column
+    band: Column
+    is_scale: bool = True
+
+    @property
+    def cell(self) -> Column:
+        """The row's place in the aspect's histograms; null where it is unknown."""
+        return self.peer_group * _BANDS + self.band
+
+
 def learn_surprises(behaviour: DataFrame) -> Surprises:
     """For every aspect, how much rarer each cell is than the commonest of its peer group."""
-    cells = [cell.alias(aspect) for aspect, cell in _cells().items()]
+    cells = [aspect.cell.alias(name) for name, aspect in _aspects().items()]
     placed = behaviour.unpivot([], cells, "aspect", "cell").dropna()
-    tallies = placed.groupBy("aspect", "cell").count()
-    counts = defaultdict(int, {(aspect, cell): count for aspect, cell, count in tallies.collect()})
-    surprises: Surprises = {}
-    for aspect in _cells():
-        surprises[aspect] = []
-        for group in range(_BANDS):
-            # One imagined row per band keeps the surprise of an unseen band finite.
-            histogram = [counts[aspect, group * _BANDS + band] + 1 for band in range(_BANDS)]
-            surprises[aspect] += [log2(max(histogram) / count) for count in histogram]
-    return surprises
+    counts = {name: np.zeros((_BANDS, _BANDS)) for name in _aspects()}
+    for name, cell, count in placed.groupBy("aspect", "cell").count().collect():
+        counts[name].flat[cell] = count
+    return {name: _bits(counts[name], aspect.is_scale) for name, aspect in _aspects().items()}
 
 
 def score_anomalies(behaviour: DataFrame, surprises: Surprises) -> DataFrame:
     """Give each transaction an ``anomaly_score`` from 0 up, and the aspect that adds most to it."""
-    bits = [
-        F.coalesce(F.get(_constants(surprises[aspect]), cell), F.lit(0.0)).alias(f"{aspect}_bits")
-        for aspect, cell in _cells().items()
-    ]
-    kept = ["transaction_id", "account_from", "txn_timestamp", "amount"]
-    rated = behaviour.select(*kept, *bits)
-    parts = {aspect: F.col(f"{aspect}_bits") for aspect in _cells()}
+    bits = {
+        f"{name}_bits": F.coalesce(F.get(_constants(surprises[name]), aspect.cell), F.lit(0.0))
+        for name, aspect in _aspects().items()
+    }
+    parts = {name: F.col(f"{name}_bits") for name in _aspects()}
     largest = F.greatest(*parts.values())
-    top_aspect = F.coalesce(*(F.when(part == largest, aspect) for aspect, part in parts.items()))
-    return rated.select(
-        *kept,
+    top_aspect = F.coalesce(*(F.when(part == largest, name) for name, part in parts.items()))
+    return behaviour.withColumns(bits).select(
+        "transaction_id",
+        "account_from",
+        "txn_timestamp",
+        "amount",
         sum(parts.values()).alias("anomaly_score"),
         F.when(largest > 0, top_aspect).alias("top_aspect"),
     )
 
 
 @cache
-def _cells() -> dict[str, Column]:
-    """The histogram cell of a row of ``with_behaviour`` for each aspect; null where unknown."""
+def _aspects() -> dict[str, _Aspect]:
+    """The aspects of a row of ``with_behaviour``."""
     everybody, account_type = F.lit(0), _listed("account_type", ACCOUNT_TYPES)
+    kind = _listed("transaction_type", TRANSACTION_TYPES)
     payer_size = _band(F.log2(F.col("week_count") + 1) / 2)
-    groups_and_bands = {
-        "amount": (account_type, _band(F.col("log_amount"))),
-        "amount_for_payer": (everybody, _band(F.col("log_excess") + (_BANDS + 1) / 2)),
-        "hour": (everybody, _band(F.col("transaction_hour") / 2)),
-        "channel": (_listed("transaction_type", TRANSACTION_TYPES), _listed("channel", CHANNELS)),
-        "pace": (payer_size, _band(F.log2("burst_count"))),
-        "failures": (payer_size, _band(F.log2(F.col("burst_failures") + 1))),
-        "new_payee": (payer_size, F.col("is_new_payee").cast("int")),
-        "not_owner": (account_type, F.col("by_other").cast("int")),
+    return {
+        "amount": _Aspect(account_type, _band(F.col("log_amount"))),
+        "amount_for_payer": _Aspect(everybody, _band(F.col("log_excess") + (_BANDS + 1) / 2)),
+        "hour": _Aspect(everybody, _band(F.col("transaction_hour") / 2)),
+        "pace": _Aspect(payer_size, _band(F.log2("burst_count"))),
+        "failures": _Aspect(payer_size, _band(F.log2(F.col("burst_failures") + 1))),
+        "channel": _Aspect(kind, _listed("channel", CHANNELS), is_scale=False),
+        "new_payee": _Aspect(payer_size, F.col("is_new_payee").cast("int"), is_scale=False),
+        "not_owner": _Aspect(account_type, F.col("by_other").cast("int"), is_scale=False),
     }
-    return {aspect: group * _BANDS + band for aspect, (group, band) in groups_and_bands.items()}
+
+
+def _bits(counts: np.ndarray, is_scale: bool) -> list[float]:
+    """The surprise of each cell, given one row of counts per peer group."""
+    if is_scale:
+        bands = np.arange(_BANDS)
+        counts = counts @ _SPILL ** np.abs(bands - bands[:, None])
+    # One imagined row per band keeps the surprise of an unseen band finite.
+    counts = counts + 1
+    return np.log2(counts.max(axis=1, keepdims=True) / counts).ravel().tolist()
 
 
 def _constants(values: Sequence[float]) -> Column:

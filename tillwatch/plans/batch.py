@@ -103,7 +103,7 @@ def run_flagging(
     One shuffle serves both the rules' windows and the write, during which the report's counts are
     taken.
     """
-    if Location(spark, clean_path).uri() == Location(spark, flagged_path).uri():
+    if Location(spark, clean_path).is_same(Location(spark, flagged_path)):
         raise ValueError("the flagged folder cannot replace the clean folder that it is made from")
     source, target = clean_folder(spark, clean_path).required(), flagged_folder(spark, flagged_path)
     hits = {reason: F.count_if(F.col("flag_reason") == reason) for reason in REASONS.values()}

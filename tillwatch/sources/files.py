@@ -19,7 +19,11 @@ class Location:
 
     def uri(self) -> str:
         """The absolute, percent-encoded address, with the file system's scheme."""
-        return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
+        return self._qualified().toUri().toASCIIString()
+
+    def is_same(self, other: "Location") -> bool:
+        """Whether both name the same place, however they are spelled."""
+        return self._qualified().equals(other._qualified())
 
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
@@ -60,3 +64,6 @@ class Location:
         finally:
             stream.close()
         draft.move_to(self)
+
+    def _qualified(self):
+        return self.file_system.makeQualified(self.hadoop_path)
