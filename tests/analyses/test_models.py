@@ -62,9 +62,11 @@ def test_later_reviews_and_later_transactions_teach_nothing(spark, tmp_path):
         (3, new["transaction_id"], at(-DAY), True),
     ]
     lists = frame(spark, [], ACCOUNT), frame(spark, [], CUSTOMER)
-    rows = materialize(fraud_model.evidence(cleaned(spark, [old, other, new]), *lists))
-    path = tmp_path / "model"
-    assert not fraud_model.train(rows, frame(spark, reviews, REVIEW), NOON.date(), str(path))
+    current, path = cleaned(spark, [old, other, new]), tmp_path / "model"
+    labelled = fraud_model.with_labels(current, frame(spark, reviews, REVIEW), NOON.date())
+    rows = materialize(fraud_model.evidence(labelled, *lists))
+    assert in_id_order(rows, "label") == [0, None, None]
+    assert not fraud_model.train(rows, str(path))
     assert not path.exists()
     assert in_id_order(fraud_model.score(rows, None), "fraud_score") == [0.5] * 3
 

@@ -5,8 +5,8 @@ from collections.abc import Iterable
 from datetime import date
 from functools import cache
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,16 @@ log = logging.getLogger(__name__)
 NEUTRAL_SCORE = 0.5
 
 
+def with_labels(current: DataFrame, reviews: DataFrame, before: date) -> DataFrame:
+    """Add ``label``: the verdict as it stood ``before`` a date, 1 for fraud and 0 for none.
+
+    Later transactions get no label, and later reviews do not count.
+    """
+    known = verdicts(reviews.where(F.col("reviewed_at") < as_utc(before)))
+    label = F.when(F.col("transaction_date") < before, F.col("is_fraud").cast("double"))
+    return current.join(known, "transaction_id", "left").withColumn("label", label).drop("is_fraud")
+
+
 def evidence(current: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Each timed transaction with all that the model looks at, as it was known at its time."""
     homes = customers.select("customer_id", comparable_name(F.col("city")).alias("home_city"))
@@ -36,21 +46,20 @@ def evidence(current: DataFrame, accounts: DataFrame, customers: DataFrame) -> D
     return described.drop("txn_timestamp", "customer_id", "account_from", "account_to")
 
 
-def train(rows: DataFrame, reviews: DataFrame, before: date, model_path: str) -> bool:
-    """Fit a model on the :func:`evidence` and reviews ``before`` a date; save it in a new folder.
+def train(rows: DataFrame, model_path: str) -> bool:
+    """Fit a model on the :func:`evidence` that has a label, and save it in a new folder.
 
-    Returns False, and saves nothing, unless they include both kinds of verdict.
+    Returns False, and saves nothing, unless there are both kinds of label.
     """
-    known = verdicts(reviews.where(F.col("reviewed_at") < as_utc(before)))
-    judged = rows.where(F.col("transaction_date") < before).join(known, "transaction_id")
-    with ScratchTable(judged.drop("transaction_id"), frauds=F.count_if("is_fraud")) as examples:
+    labelled = rows.where(F.col("label").isNotNull()).drop("transaction_id")
+    with ScratchTable(labelled, frauds=F.count_if(F.col("label") == 1)) as examples:
         frauds = examples.metrics["frauds"]
         log.info("%d verdicts to learn from, %d of fraud", examples.row_count, frauds)
         if frauds in (0, examples.row_count):
             return False
-        label = F.col("is_fraud").cast("double").alias("label")
-        regression = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4)
-        regression.fit(examples.rows.select(_features(), label)).save(model_path)
+        # With this few features, reweighted least squares needs only a handful of passes.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3)
+        regression.fit(examples.rows.select(_features(), "label")).save(model_path)
     return True
 
 
@@ -58,9 +67,8 @@ def score(rows: DataFrame, model_path: str | None) -> DataFrame:
     """Add the saved model's ``fraud_score`` to :func:`evidence`; without one, a neutral score."""
     if model_path is None:
         return rows.withColumn("fraud_score", F.lit(NEUTRAL_SCORE))
-    scored = LogisticRegressionModel.load(model_path).transform(rows.select("*", _features()))
-    chance = vector_to_array(F.col("probability"))[1]
-    return scored.select(*rows.columns, chance.alias("fraud_score"))
+    model = GeneralizedLinearRegressionModel.load(model_path).setPredictionCol("fraud_score")
+    return model.transform(rows.select("*", _features())).drop("features")
 
 
 def report_quality(scored: DataFrame, reviews: DataFrame, report_path: str) -> DataFrame:

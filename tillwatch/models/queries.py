@@ -23,16 +23,16 @@ def fraud_model_scores(
     """
     root, reviews = new_folder(spark, "fraud-model"), read_table(spark, data_dir, "fraud_reviews")
     described = fraud_model.evidence(
-        current_state(clean_rows(spark, data_dir)),
+        fraud_model.with_labels(current_state(clean_rows(spark, data_dir)), reviews, start),
         read_table(spark, data_dir, "account_master"),
         read_table(spark, data_dir, "customer_master"),
     )
     flags = flagged_rows(spark, data_dir).where("is_flagged").select("transaction_id", "is_flagged")
-    with ScratchTable(described) as evidence:
-        is_trained = fraud_model.train(evidence.rows, reviews, start, f"{root}/model")
-        later = evidence.rows.where(F.col("transaction_date") >= start)
+    is_later, model = F.col("transaction_date") >= start, f"{root}/model"
+    with ScratchTable(described.where(is_later | F.col("label").isNotNull())) as evidence:
+        is_trained = fraud_model.train(evidence.rows, model)
         scored = materialize(
-            fraud_model.score(later, f"{root}/model" if is_trained else None)
+            fraud_model.score(evidence.rows.where(is_later), model if is_trained else None)
             .join(flags.distinct(), "transaction_id", "left")
             .fillna({"is_flagged": False})
             .select("transaction_id", "transaction_date", "is_flagged", "fraud_score")

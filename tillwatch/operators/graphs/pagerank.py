@@ -5,7 +5,7 @@ an edge to every node, after Ipsen and Selee, "PageRank Computation, with Specia
 Dangling Nodes" (2007). An iteration is then one join and one sum, with no total to wait for.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
@@ -15,6 +15,11 @@ from tillwatch.sources.workspace import ScratchTable
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
+# The iterations work on node numbers, which start at 0.
+_POOL = -1
+
+_SENDER = ["sender", "shard"]
+
 
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node``'s ``rank`` after a fixed number of iterations from equal ranks.
@@ -24,23 +29,25 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    with ScratchTable(edges) as graph, ScratchTable(_nodes(graph.rows)) as nodes:
+    with ScratchTable(edges) as graph:
+        nodes = ScratchTable(_nodes(graph.rows))
         stored = ScratchTable(_links(graph.rows, nodes))
     with stored:
         # The links are shuffled and sorted once; only the ranks move in each iteration.
-        links = stored.rows.repartition("sender").sortWithinPartitions("sender").persist()
+        links = stored.rows.repartition(*_SENDER).sortWithinPartitions(*_SENDER).persist()
         try:
-            return _iterate(links, iterations, damping)
+            ranks = _iterate(links, iterations, damping)
         finally:
             links.unpersist()
+    return ranks.join(nodes.rows, "number").select("node", "rank")
 
 
 def _iterate(links: DataFrame, iterations: int, damping: float) -> DataFrame:
-    from_pool = F.col("sender.node").isNull()
+    from_pool = F.col("sender") == _POOL
     # The pool's edges reach all nodes equally, so they carry the undamped share as well.
     given = F.col("share") * (damping * F.col("rank") + F.when(from_pool, 1 - damping).otherwise(0))
-    shards = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    sender, received = _sender(F.col("holder"), F.col("shard")), F.sum("given").alias("rank")
+    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    received = F.sum("given").alias("rank")
 
     transfers = links.where(from_pool).withColumn("given", F.col("share"))
     checkpoints = []
@@ -49,46 +56,49 @@ def _iterate(links: DataFrame, iterations: int, damping: float) -> DataFrame:
         if iteration and iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             checkpoints.append(ScratchTable(ranks))
             ranks = checkpoints[-1].rows
-        senders = ranks.withColumn("shard", shards).select(sender, "rank")
-        transfers = links.join(senders.hint("merge"), "sender").withColumn("given", given)
-    result = ScratchTable(transfers.groupBy(F.col("dst").alias("node")).agg(received))
+        senders = ranks.select(F.col("holder").alias("sender"), shard, "rank")
+        transfers = links.join(senders.hint("merge"), _SENDER).withColumn("given", given)
+    result = ScratchTable(transfers.groupBy(F.col("receiver").alias("number")).agg(received))
     for checkpoint in checkpoints:
         checkpoint.discard()
     return result.rows
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
-    """Every ``node`` with the ``degree`` and the summed weight, ``out``, of its outgoing edges."""
+    """Every ``node`` with its ``number``, and its outgoing edges' ``degree`` and weight ``out``."""
     ends = as_rows(
         [{"node": F.col("src"), "weight": F.col("weight")}, {"node": F.col("dst"), "weight": None}]
     )
     outgoing = F.count("weight").alias("degree"), F.sum("weight").alias("out")
-    return edges.select(ends).groupBy("node").agg(*outgoing)
+    nodes = edges.select(ends).groupBy("node").agg(*outgoing)
+    return nodes.withColumn("number", F.monotonically_increasing_id())
 
 
 def _links(edges: DataFrame, nodes: ScratchTable) -> DataFrame:
-    """The edges and those of the pool, whose node is null, with their ``share`` of a rank.
+    """The edges and those of the pool, with the ``share`` of a rank that each one carries.
 
-    ``holder`` passes on what ``dst`` receives: that node itself, or the pool. A hub's edges are
-    dealt out over several ``shards``, each of which is a ``sender`` of its own.
+    ``holder`` passes on what the ``receiver`` gets: that node itself, or the pool. A hub's edges
+    are dealt out over several ``shards``, to each of which its rank is sent.
     """
-    node, pays, count = F.col("node"), F.col("degree") > 0, max(nodes.row_count, 1)
+    number, pays, count = F.col("number"), F.col("degree") > 0, max(nodes.row_count, 1)
     degree = F.when(pays, F.col("degree")).otherwise(count)
     shards = (degree / group_rows(edges.sparkSession)).cast("int") + 1
-    holders = nodes.rows.select(
-        node.alias("dst"), F.when(pays, node).alias("holder"), shards.alias("shards")
+    receivers = nodes.rows.select(
+        F.col("node").alias("dst"),
+        number.alias("receiver"),
+        F.when(pays, number).otherwise(_POOL).alias("holder"),
+        shards.alias("shards"),
     )
     weighed = lookup(edges, nodes.rows.withColumnRenamed("node", "src"), ["src"])
     return (
-        lookup(weighed, holders, ["dst"])
-        .unionByName(holders, allowMissingColumns=True)
+        lookup(weighed, receivers, ["dst"])
+        .unionByName(receivers, allowMissingColumns=True)
         .select(
-            _sender(F.col("src"), F.pmod(F.hash("dst"), shards)),
-            *holders.columns,
+            F.coalesce(number, F.lit(_POOL)).alias("sender"),
+            F.pmod(F.hash("receiver"), shards).alias("shard"),
+            "receiver",
+            "holder",
+            "shards",
             F.coalesce(F.col("weight") / F.col("out"), F.lit(1 / count)).alias("share"),
         )
     )
-
-
-def _sender(node: Column, shard: Column) -> Column:
-    return F.struct(node.alias("node"), shard.alias("shard")).alias("sender")

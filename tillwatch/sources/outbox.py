@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.dates import DATE_COLUMN, day_numbers, to_days
-from tillwatch.operators.joins import lookup
 from tillwatch.operators.layout import by_date
 from tillwatch.schemas import DATE, schema
 from tillwatch.sources.folders import DatedFolder
@@ -30,9 +29,15 @@ class Outbox:
 
     def offer(self, rows: DataFrame) -> int:
         """Append the distinct ``rows`` that the folder lacks, and return their number."""
-        distinct = rows.select(self._names).distinct()
-        dated = distinct.withColumn(DATE_COLUMN, F.to_date("txn_timestamp"))
+        dated = rows.select(*self._names, F.to_date("txn_timestamp").alias(DATE_COLUMN))
         with ScratchTable(dated, dates=day_numbers()) as offered:
-            held = self._folder.read(to_days(offered.metrics["dates"])).select(self._names)
-            lacking = lookup(offered.rows, held, self._names, "anti")
+            held = self._folder.read(to_days(offered.metrics["dates"]))
+            lacking = (
+                held.withColumn("is_held", F.lit(True))
+                .unionByName(offered.rows.withColumn("is_held", F.lit(False)))
+                .groupBy(dated.columns)
+                .agg(F.max("is_held").alias("is_held"))
+                .where(~F.col("is_held"))
+                .drop("is_held")
+            )
             return self._folder.append(by_date(lacking))["row_count"]

@@ -16,6 +16,7 @@ class CurrentTransactions:
         self._table = DatedSnapshotTable(spark, path, CURRENT)
 
     def read(self) -> DataFrame:
+        """The rows as the last finished merge left them."""
         return self._table.read()
 
     def merge(self, arrivals: DataFrame) -> set[Day]:
@@ -25,10 +26,14 @@ class CurrentTransactions:
         first. Only the dates that hold one of the arriving ids, or gain a row, are rewritten.
         """
         arrivals = arrivals.select(CURRENT.names)
-        arriving_ids = arrivals.select("transaction_id").distinct()
-        challenged = self.read().join(arriving_ids, "transaction_id", "semi")
-        touched = arrivals.select(DATE_COLUMN).union(challenged.select(DATE_COLUMN)).distinct()
-        dates = to_days(touched.select(F.unix_date(DATE_COLUMN)).collect())
+        dates = self._touched_dates(arrivals)
         if dates:
             self._table.commit(current_state(self._table.read(dates).unionByName(arrivals)), dates)
         return dates
+
+    def _touched_dates(self, arrivals: DataFrame) -> set[Day]:
+        # Hashes are a fraction of the ids' size, and a collision only rewrites one date more.
+        places = [F.xxhash64("transaction_id").alias("id_hash"), F.unix_date(DATE_COLUMN)]
+        arriving = arrivals.select(places).distinct()
+        challenged = self.read().select(places).join(arriving, "id_hash", "semi")
+        return to_days(arriving.union(challenged).drop("id_hash").distinct().collect())
