@@ -11,7 +11,12 @@ from tests.comparison import assert_same_rows, largest_task_share, plan_of, rows
 from tillwatch.functions.times import DAY, WEEK
 from tillwatch.operators.layout import FileLayout
 from tillwatch.operators.skew import crowded_groups
-from tillwatch.operators.trailing import TrailingSum, trailing_distinct, with_trailing_sums
+from tillwatch.operators.trailing import (
+    TrailingSum,
+    crowded_periods,
+    trailing_distinct,
+    with_trailing_sums,
+)
 
 COLUMNS = "key string, time timestamp, value long"
 
@@ -56,6 +61,12 @@ def test_identical_rows_are_spread_over_tasks(spark, divided, time):
     assert largest_task_share(counted) < 0.4
 
 
+@pytest.mark.parametrize(("second", "periods"), [(-301, 1), (-300, 2)])
+def test_a_crowd_at_the_end_of_a_period_crowds_the_next_one_too(spark, divided, second, periods):
+    rows = frame(spark, [("hot", at(second, MIDNIGHT), 1)] * 100, COLUMNS)
+    assert crowded_periods(rows, ["key"], "time", DAY, 300).count() == periods
+
+
 @pytest.mark.parametrize("reach", [300, DAY])
 def test_a_layout_gives_each_task_one_date_and_changes_no_sum(spark, whole_and_divided, reach):
     rows = sample_rows(reach)

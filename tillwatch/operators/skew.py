@@ -22,20 +22,22 @@ def group_rows(spark: SparkSession) -> int:
 
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether all of ``rows`` are, by the planner's estimate, no more than one group may be.
+    """Whether all the files that ``rows`` come from hold about as much as one group may.
 
     Small inputs, such as most batches of a stream, are thus spared the job that draws a sample.
     """
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimated_bytes <= group_rows(rows.sparkSession) * _BYTES_PER_ROW
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total_bytes = sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
+    return total_bytes <= group_rows(rows.sparkSession) * _BYTES_PER_ROW
 
 
 def crowded_groups(rows: DataFrame, group_id: Column, share_rows: int) -> DataFrame | None:
     """Each ``_group`` with more than about ``share_rows`` rows, and the ``_shares`` that it needs.
 
-    ``group_id`` is a 64-bit hash. The result is marked for broadcast, or None if no group is that
-    large. Should there be more than ``MAX_CROWDED_GROUPS``, the smallest stay undivided; none of
-    those can hold more than one in ``MAX_CROWDED_GROUPS`` of all rows.
+    ``group_id`` is a 64-bit hash, or generates one for each group that a row belongs to. The result
+    is marked for broadcast, or None if no group is that large. Should there be more than
+    ``MAX_CROWDED_GROUPS``, the smallest stay undivided; none of those can hold more than one in
+    ``MAX_CROWDED_GROUPS`` of all rows.
     """
     if fits_one_task(rows):
         return None
@@ -43,7 +45,8 @@ def crowded_groups(rows: DataFrame, group_id: Column, share_rows: int) -> DataFr
     shares = F.ceil(F.count("*") / (fraction * share_rows))
     largest = (
         rows.sample(fraction, seed=0)
-        .groupBy(group_id.alias("_group"))
+        .select(group_id.alias("_group"))
+        .groupBy("_group")
         .agg(shares.alias("_shares"))
         .where("_shares > 1")
         .orderBy("_shares", ascending=False)

@@ -47,9 +47,7 @@ def with_trailing_sums(
     terms = {SECOND: F.unix_seconds(time)} | {name: total.value for name, total in sums.items()}
     entries, group = _in_periods(rows.withColumns(terms), length, reach), ["_period", *keys]
 
-    group_id = F.xxhash64(period_number(terms[SECOND], length), *keys)
-    # Shares grow with the period, to outweigh the one row per second that each is given.
-    crowded = crowded_groups(rows, group_id, group_rows(rows.sparkSession) * ceil(length / DAY))
+    crowded = crowded_periods(rows, keys, time, length, reach)
     if crowded is not None:
         entries, group = _salted(entries, crowded, group, list(sums)), [*group, "_share"]
     if layout is not None:
@@ -61,6 +59,17 @@ def with_trailing_sums(
     return entries.withColumns(totals).where("_lent = 0").select(*rows.columns, *sums)
 
 
+def crowded_periods(
+    rows: DataFrame, keys: Sequence[str], time: str, length: int, reach: int
+) -> DataFrame | None:
+    """The crowded groups of key and period, counting the rows that a period is lent as its own."""
+    periods = (period_number(F.unix_seconds(time) + ahead, length) for ahead in (0, reach))
+    groups = F.array_distinct(F.array(*(F.xxhash64(period, *keys) for period in periods)))
+    # Shares grow with the period, to outweigh the one row per second that each is given.
+    share_rows = group_rows(rows.sparkSession) * ceil(length / DAY)
+    return crowded_groups(rows, F.explode(groups), share_rows)
+
+
 def over_timeline(
     seconds: DataFrame,
     keys: Sequence[str],
@@ -144,8 +153,9 @@ def _salted(
 ) -> DataFrame:
     """Deal the entries of each crowded group out over its shares, numbered in ``_share``.
 
-    These entries give up their ``terms``. In their place, every share gets the whole group's
-    totals per second, and so arrives at the same sums as the undivided group would.
+    These entries give up their ``terms``, which leaves the lent ones without a purpose. Instead,
+    every share gets the whole group's totals per second, and so arrives at the same sums as the
+    undivided group would.
     """
     is_listed, shares = F.xxhash64(*group) == F.col("_group"), F.col("_shares")
     totals = (
@@ -157,8 +167,8 @@ def _salted(
     # The input partition separates even copies of a row and, unlike chance, survives a retry.
     salt = {"_share": F.pmod(F.spark_partition_id() + F.hash(SECOND).cast("long"), shares)}
     kept_terms = {name: F.when(shares.isNull(), F.col(name)) for name in terms}
-    dealt = entries.join(crowded, is_listed, "left").withColumns(salt | kept_terms)
-    return dealt.unionByName(totals, allowMissingColumns=True)
+    needed = entries.join(crowded, is_listed, "left").where(shares.isNull() | (F.col("_lent") == 0))
+    return needed.withColumns(salt | kept_terms).unionByName(totals, allowMissingColumns=True)
 
 
 def _sum_back(term: str, seconds: int, timeline: WindowSpec) -> Column:

@@ -81,10 +81,11 @@ def run_cleaning(raw: DataFrame, clean_path: str) -> CleaningReport:
     read some again after losing an executor, the report's first two counts include them twice.
     """
     observation = Observation()
-    rows = clean(raw.observe(observation, *survivor_counts())).select(CLEAN.names)
+    tallies = [survivor_counts()[step] for step in ("raw", "required_fields")]
+    rows = clean(raw.observe(observation, *tallies)).select(CLEAN.names)
     stored = clean_folder(raw.sparkSession, clean_path).replace(with_run_time(by_date(rows)))
     # Spark drops the measurements of a stage from which no row came out.
-    counts = observation.get if stored["row_count"] else raw.agg(*survivor_counts()).first()
+    counts = observation.get if stored["row_count"] else raw.agg(*tallies).first()
     report = CleaningReport(counts["raw"], counts["required_fields"], stored["row_count"])
     log.info("cleaned into %s: %s", clean_path, report)
     return report

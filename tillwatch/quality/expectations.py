@@ -24,7 +24,7 @@ def step_counts(raw: DataFrame) -> DataFrame:
         }
         for number, (previous, name) in enumerate(zip(["raw", *names], names))
     )
-    return raw.agg(*cleaning.survivor_counts()).select(as_rows(steps))
+    return raw.agg(*cleaning.survivor_counts().values()).select(as_rows(steps))
 
 
 def row_failures() -> dict[str, Column]:

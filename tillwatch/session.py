@@ -11,17 +11,23 @@ from pyspark.sql import SparkSession
 REQUIRED_SETTINGS = {
     # Dates, hours and the off-hours rule are defined in UTC.
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the default encoding, this one has min/max statistics, so time filters skip data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Joins on a busy account are split at run time, even if that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# These save time, and apply unless the session has been given another value.
+PREFERRED_SETTINGS = {
+    # Unlike the default encoding, this one has min/max statistics, so time filters skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task holds few dates, and so can write their files without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "10",
     # The JVM lower-cases all of Unicode too, and does not stall each new executor to load tables.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
-# These only save time, and can only be chosen when a session starts.
+# These save time too, but can only be chosen when a session starts.
 STARTUP_SETTINGS = {
     # Noting the Python line behind every expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -33,14 +39,17 @@ STARTUP_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a running session. Sizing is left to the cluster."""
+    """Apply the jobs' settings to a running session. Sizing is left to the cluster."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    for key, value in PREFERRED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session that has the required settings and any further ones."""
+    """Start or join a session that has the jobs' settings and any further ones."""
     chosen = {**STARTUP_SETTINGS, **(settings or {})}
     return configure(SparkSession.builder.appName(name).config(map=chosen).getOrCreate())
 

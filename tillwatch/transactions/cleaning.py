@@ -115,10 +115,10 @@ def rejects(raw: DataFrame) -> DataFrame:
     return raw.where(~is_clean().eqNullSafe(True)).withColumn("reject_reason", F.coalesce(*reasons))
 
 
-def survivor_counts() -> list[Column]:
+@cache
+def survivor_counts() -> Mapping[str, Column]:
     """Aggregates: ``raw`` counts all rows, and each step's name the rows left after it."""
     steps = cleaning_steps()
     so_far = accumulate((step.passes for step in steps.values()), and_)
-    return [F.count("*").alias("raw")] + [
-        F.count_if(passes).alias(name) for name, passes in zip(steps, so_far)
-    ]
+    counts = {"raw": F.count("*")} | dict(zip(steps, map(F.count_if, so_far)))
+    return {name: count.alias(name) for name, count in counts.items()}
