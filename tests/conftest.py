@@ -19,10 +19,13 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Thousands of tiny jobs end sooner without the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            # Thousands of tiny jobs end sooner with few tasks and little bookkeeping.
+            "spark.sql.leafNodeDefaultParallelism": "3",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -32,7 +32,8 @@ def test_the_batch_commands_in_turn(run):
     assert "5 flagged (45.45%)" in run("flag --clean @clean --flagged @flagged --high-value 5e5")
     restored = run("backfill --flagged @flagged --first 2025-01-06 --last 2025-01-07")
     assert restored == "2 dates rewritten\n"
-    assert run("export-alerts --flagged @flagged --output @outbox") == "2 alerts exported\n"
+    export = "export-alerts --flagged @flagged --output @outbox"
+    assert run(f"{export} --since 2025-01-07") == run(export) == "1 alerts exported\n"
     assert run("sync-profiles --flagged @flagged --root @profiles") == "4 profiles exported\n"
     assert "dim_date" in run("warehouse --flagged @flagged --tables @tables --root @warehouse")
     assert run("hourly --landing @landing --root @hourly --cut 2025-01-05") == "1 dates rewritten\n"

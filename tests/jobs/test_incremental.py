@@ -9,6 +9,7 @@ from tests.comparison import rows_of
 from tests.stopping import stopped_at
 from tillwatch.functions.times import DAY
 from tillwatch.plans.incremental import IncrementalPipeline
+from tillwatch.plans.maintenance import compact
 from tillwatch.schemas import FLAGGED
 from tillwatch.sources.folders import DatedFolder
 from tillwatch.sources.journal import Journal
@@ -34,6 +35,8 @@ def test_a_late_row_rewrites_just_the_dates_that_it_reaches(spark, early_feed, f
 
     assert pipeline.run(feed, at(4 * DAY)) == pipeline.run(feed, at(5 * DAY)) == set()
     assert data_files(tmp_path / "flagged") == after
+    with pytest.raises(ValueError, match="merge the parts"):
+        compact(spark, str(tmp_path / "clean"))
 
 
 def test_an_hour_that_is_still_landing_waits(spark, tmp_path):

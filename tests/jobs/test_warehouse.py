@@ -60,6 +60,15 @@ def test_building_twice_gives_the_declared_tables_once(spark, warehouse, databas
     assert rows_of(dated.groupBy("is_holiday").count()) == [(False, 6), (True, 4)]
 
 
+def test_dimensions_cover_facts_whose_dates_have_left_the_folder(spark, warehouse, flagged):
+    warehouse.load_facts(flagged.read())
+    later = cleaned(spark, [txn(at(30 * DAY), account_from="Z")])
+    flagged.replace(with_run_time(flag(later)).drop("landed_at"))
+    lists = (frame(spark, [], columns) for columns in (CUSTOMER_UPDATE, ACCOUNT, HOLIDAY))
+    sizes = {name: rows for name, rows, _ in rows_of(warehouse.build(flagged.path, *lists))}
+    assert [sizes[name] for name in ("fact_transactions", "dim_date", "dim_accounts")] == [12, 4, 2]
+
+
 def test_staging_shows_new_dates_and_dropping_it_leaves_them(spark, warehouse, database, flagged):
     assert warehouse.expose_staging(flagged.path).count() == 11
     flagged.append(with_run_time(flag(cleaned(spark, [txn(at(30 * DAY))]))).drop("landed_at"))

@@ -127,8 +127,9 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _export_alerts(spark: SparkSession, args: Namespace) -> None:
     """Add to an outbox the alerts that it does not hold yet."""
-    flagged = batch.flagged_folder(spark, args.flagged).required().read()
-    print(exports.export_alerts(flagged, args.output), "alerts exported")
+    folder = batch.flagged_folder(spark, args.flagged).required()
+    dates = {day for day in folder.dates() if day is None or day >= args.since}
+    print(exports.export_alerts(folder.read(dates), args.output), "alerts exported")
 
 
 def _sync_profiles(spark: SparkSession, args: Namespace) -> None:
@@ -211,7 +212,9 @@ def build_parser() -> ArgumentParser:
         backfill.add_argument(end, type=date.fromisoformat, required=True, help="date, included")
     compact = add("compact", _compact, "clean")
     compact.add_argument("--megabytes", type=int, default=128, help="target size of a file")
-    add("export-alerts", _export_alerts, "flagged", "output")
+    add("export-alerts", _export_alerts, "flagged", "output").add_argument(
+        "--since", type=date.fromisoformat, default=date.min, help="skip earlier dates"
+    )
     add("sync-profiles", _sync_profiles, "flagged", "root")
 
     add("stream-clean", _stream_clean, "landing", "root")

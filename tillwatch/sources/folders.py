@@ -132,6 +132,9 @@ class DatedFolder:
         The folder may hold the only copy of these rows. So they are first staged beside it and
         counted against the stored ones, and from then on :meth:`recover` can finish the work.
         """
+        for day in layout.counts:
+            if any("=" in name for name in (self._location / partition_name(day)).names()):
+                raise ValueError(f"a rewrite would merge the parts of the dates in {self.path}")
         stage = self._location / f"_rewrites/stage-{uuid4().hex}"
         # The lots are stored before they are used, so a retried shuffle cannot draw others.
         lot = F.xxhash64(F.monotonically_increasing_id())

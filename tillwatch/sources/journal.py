@@ -25,20 +25,23 @@ class Journal:
         numbers = range(bound - 1)
         return bisect_left(numbers, True, lo=bound // 2, key=lambda n: not self._file(n).exists())
 
+    def entry(self, number: int) -> Entry:
+        """The entry with the given number, counted from 0."""
+        return json.loads(self._file(number).read_text())
+
     def entries(self) -> list[Entry]:
-        return [self._read(number) for number in range(self.count())]
+        """All entries, oldest first."""
+        return [self.entry(number) for number in range(self.count())]
 
     def last(self) -> Entry:
         """The newest entry; an empty one if there is none."""
         count = self.count()
-        return self._read(count - 1) if count else {}
+        return self.entry(count - 1) if count else {}
 
     def append(self, **entry: Any) -> Entry:
+        """Add an entry, wholly or not at all, and return it."""
         self._file(self.count()).create_text(json.dumps(entry))
         return entry
 
-    def _read(self, number: int) -> Entry:
-        return json.loads(self._file(number).read_text())
-
     def _file(self, number: int) -> Location:
         return self._folder / f"{number:08d}.json"

@@ -32,9 +32,9 @@ class SnapshotTable:
         """The number of updates so far."""
         return self._journal.count()
 
-    def note(self) -> Entry:
-        """What the last update recorded together with its rows."""
-        return self._journal.last()
+    def note(self, version: int | None = None) -> Entry:
+        """What an update, by default the last, recorded together with its rows."""
+        return self._journal.entry(version - 1) if version else self._journal.last()
 
     def read(self) -> DataFrame:
         """The live rows. They stay readable during the next update, but not the one after."""

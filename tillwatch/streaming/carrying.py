@@ -6,6 +6,7 @@ over many tasks. The source must deliver rows in order of ``landed_at``.
 """
 
 from abc import abstractmethod
+from bisect import bisect_left
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillwatch.schemas import BIGINT, schema
 from tillwatch.sources.snapshots import SnapshotTable
 from tillwatch.sources.tables import no_rows
 from tillwatch.sources.workspace import ScratchTable
@@ -29,6 +29,11 @@ class Tick:
     before_micros: int | None = None
     now_micros: int | None = None
 
+    @property
+    def batches(self) -> range:
+        """The numbers of this batch and all earlier ones."""
+        return range(self.batch + 1)
+
     @property
     def before(self) -> Column:
         """The clock before the batch; null if there had been no rows."""
@@ -64,6 +69,16 @@ class CarryingStream(StreamJob):
         """The last batch that was completed."""
         return Tick(**self.carried.note())
 
+    def recent_batches(self, seconds: int) -> range:
+        """The completed batches that can have brought a row within ``seconds`` of the clock."""
+        last = self.last_tick()
+
+        def is_recent(batch: int) -> bool:
+            clock = Tick(**self.carried.note(batch + 1)).now_micros
+            return clock is not None and last.now_micros - clock <= seconds * 1_000_000
+
+        return last.batches[bisect_left(last.batches, True, key=is_recent) :]
+
     def plan(self, source: DataFrame) -> DataStreamWriter:
         return clean(source).select(self._columns.names).writeStream.foreachBatch(self._process)
 
@@ -87,9 +102,9 @@ class BatchFolder:
         """Make ``rows`` the output of ``batch``."""
         rows.select(self._columns.names).write.parquet(f"{self._path}/batch={batch}", "overwrite")
 
-    def read(self, last_batch: int) -> DataFrame:
-        """The batches through ``last_batch``, the last that is known to be complete, or -1."""
-        if last_batch < 0:
+    def read(self, batches: range) -> DataFrame:
+        """The output of ``batches``, which are known to be complete. No others are listed."""
+        if not batches:
             return no_rows(self._spark, self._columns)
-        rows = self._spark.read.schema(schema(self._columns, batch=BIGINT)).parquet(self._path)
-        return rows.where(F.col("batch") <= last_batch).drop("batch")
+        paths = [f"{self._path}/batch={batch}" for batch in batches]
+        return self._spark.read.schema(self._columns).parquet(*paths)

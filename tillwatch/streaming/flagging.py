@@ -44,11 +44,12 @@ class FlaggingStream(CarryingStream):
         """The decided rows, and the latest rows with the flags that they have so far."""
         last = self.last_tick()
         latest = flag(self.carried.read().select(CLEAN.names), self._limits)
-        return self._flagged.read(last.batch).unionByName(latest.where(~self._is_decided(last.now)))
+        undecided = latest.where(~self._is_decided(last.now))
+        return self._flagged.read(last.batches).unionByName(undecided)
 
     def late_rows(self) -> DataFrame:
         """The clean rows that were set aside for being late or having no time."""
-        return self._late.read(self.last_tick().batch)
+        return self._late.read(self.last_tick().batches)
 
     def _is_decided(self, clock: Column) -> Column:
         return (F.col("txn_timestamp") < plus_seconds(clock, -self._lateness)).eqNullSafe(True)

@@ -41,7 +41,7 @@ class SettlementStream(CarryingStream):
         pending_at = F.col("pending_at")
         events = self.carried.read().unionByName(arrivals)
         is_recent = pending_at >= plus_seconds(tick.before, -self._memory)
-        closed = self._outcomes.read(tick.batch - 1).where(is_recent)
+        closed = self._outcomes.read(self.recent_batches(self._memory)).where(is_recent)
         is_decided = F.coalesce("settled_at", plus_seconds(pending_at, self._wait)) < tick.now
         # The next batch may bring more rows of this very instant, a pending one among them.
         just_landed = events.where(~is_pending() & (F.col("landed_at") >= tick.now))
@@ -53,7 +53,7 @@ class SettlementStream(CarryingStream):
 
     def result(self) -> DataFrame:
         """The decided cases, and those still waiting as they would stand if the stream ended."""
-        decided = self._outcomes.read(self.last_tick().batch)
+        decided = self._outcomes.read(self.last_tick().batches)
         cases = decided.unionByName(self._match(self.carried.read()))
         return top_rows(cases, ["transaction_id"], ["pending_at"], 1, "case_no").drop("case_no")
 

@@ -64,16 +64,23 @@ class Warehouse:
         accounts: DataFrame,
         holidays: DataFrame,
     ) -> DataFrame:
-        """Load all six tables from the flagged folder and the master data; return the inventory."""
+        """Load all six tables from the flagged folder and the master data; return the inventory.
+
+        Facts of dates that have since left the folder stay, and the dimensions still cover them.
+        """
         staged = self.expose_staging(flagged_path)
-        side_by_side(
+        facts, *_ = side_by_side(
             self._spark,
             lambda: self.load_facts(staged),
             lambda: self.load_summary(staged),
-            lambda: self.load_dates(staged, holidays),
-            lambda: self.load_accounts(staged, accounts),
             lambda: self.merge_customers(customer_changes),
         )
+        dated = facts.withColumn("transaction_date", F.col("transaction_date").cast("date"))
+        side_by_side(
+            self._spark,
+            lambda: self.load_dates(dated, holidays),
+            lambda: self.load_accounts(dated, accounts),
+        )
         return self.inventory()
 
     def expose_staging(self, flagged_path: str) -> DataFrame:
