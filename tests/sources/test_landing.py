@@ -35,7 +35,7 @@ def test_each_hour_has_a_folder_that_landing_again_replaces(spark, tmp_path):
 
 def test_uploads_are_found_at_any_depth_and_read_by_position(spark, tmp_path):
     uploads = {
-        "top.csv": "﻿\n\nnot a header\nt1,,C,A,B,5",
+        "top.csv": "\ufeff\n\nnot a header\nt1,,C,A,B,5",
         "2025/01/06/12/deep.csv": f'{HEADER}\r\nt2,,C,A,B,"1,000",,,,Elm,surplus\r\n \r\nt3\r\n',
         "2025/empty.csv": "",
     }
@@ -53,6 +53,7 @@ def test_swapped_columns_stop_the_read_only_on_request(spark, tmp_path):
 
 def test_an_archived_path_cannot_leave_the_folder_or_hide_its_file(spark, tmp_path):
     paths = ["../outside.csv", "/rooted.csv", "_hidden/.file", "a*[1].csv", "%5Fhidden/.file"]
+    paths += ["plain.gz", "plain.gz.csv", "plain.gz/inner"]
     zone = tmp_path / "zone"
     restore_uploads(frame(spark, [(path, "head\nline") for path in paths], FILE_ARCHIVE), str(zone))
     assert list(tmp_path.iterdir()) == [zone]

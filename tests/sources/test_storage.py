@@ -57,6 +57,11 @@ def test_a_mistaken_path_is_neither_replaced_nor_read_as_empty(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_folder_of_other_columns_is_not_read_as_nulls(spark, folder):
+    with pytest.raises(ValueError, match="lack amount"):
+        DatedFolder(spark, folder.path, schema(DATED, amount=BIGINT)).required()
+
+
 def test_a_rewrite_that_would_lose_rows_is_refused(folder):
     before = data_files(Path(folder.path))
     with pytest.raises(RuntimeError, match="row counts differ"):

@@ -182,6 +182,7 @@ def build_parser() -> ArgumentParser:
     def add(name: str, run: Command, *folders: str, limits: bool = False) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
+        command.add_argument("--verbose", action="store_true", help="log each step and its counts")
         for folder in folders:
             command.add_argument(f"--{folder}", required=True, help=FOLDERS[folder])
         if limits:
@@ -236,7 +237,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:30}{query.__doc__.splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("tillwatch").setLevel(logging.INFO)
+    logging.getLogger("tillwatch").setLevel(logging.INFO if args.verbose else logging.WARNING)
     spark = build_session(f"tillwatch {args.command}")
     try:
         args.run(spark, args)

@@ -7,6 +7,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.sources.workspace import ScratchTable
+
 
 def frequent_values(rows: DataFrame, min_share: float, error: float) -> DataFrame:
     """The frequent values of each text column, as ``column_name, value, count, total_rows``.
@@ -34,10 +36,11 @@ def frequent_values(rows: DataFrame, min_share: float, error: float) -> DataFram
                 )
 
     reported = rows.mapInArrow(count_blocks, "column_name string, value string, count bigint")
-    counts = reported.groupBy("column_name", "value").agg(F.sum("count").alias("count"))
-    # No value is counted more often than there are rows.
-    total = counts.agg(F.max("count")).scalar()
-    is_frequent = F.col("count") >= (min_share - error) * F.col("total_rows")
-    # As one condition, none of it is pushed below the shuffle that the total shares.
-    is_wanted = F.when(is_frequent, F.col("value")).isNotNull()
-    return counts.withColumn("total_rows", total).where(is_wanted)
+    value, count = F.col("value"), F.col("count")
+    counts = ScratchTable(
+        reported.groupBy("column_name", value).agg(F.sum(count).alias("count")),
+        total=F.max(F.when(value.isNull(), count)),
+    )
+    total = F.lit(counts.metrics["total"]).cast("long")
+    is_frequent = value.isNotNull() & (count >= (min_share - error) * total)
+    return counts.rows.where(is_frequent).withColumn("total_rows", total)

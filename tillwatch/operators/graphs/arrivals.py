@@ -28,22 +28,24 @@ def earliest_arrivals(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     hops = ScratchTable(edges.select("src", "dst", time.alias("departs"), time.alias("arrives")))
     unknown = F.lit(None).cast("timestamp")
     reached = _improve(seeds.select("node", time.alias("offer"), unknown.alias("time")))
-    shortcuts = hops.rows
+    shortcuts = [hops]
     for step in count():
         if not reached.metrics["improvements"]:
             break
         offers = _follow(hops.rows, reached.rows.where("improved"))
         if step >= PLAIN_STEPS:
-            shortcuts = ScratchTable(_doubled(shortcuts)).rows
-            offers = offers.union(_follow(shortcuts, reached.rows))
+            shortcuts.append(ScratchTable(_doubled(shortcuts[-1].rows)))
+            offers = offers.union(_follow(shortcuts[-1].rows, reached.rows))
         candidates = offers.unionByName(reached.rows.drop("improved"), allowMissingColumns=True)
         previous, reached = reached, _improve(candidates)
         previous.discard()
-    hops.discard()
+    for table in shortcuts:
+        table.discard()
     return reached.rows.drop("improved")
 
 
 def _follow(hops: DataFrame, reached: DataFrame) -> DataFrame:
+    """The arrival that each hop can ``offer`` by departing after its start was reached."""
     starts = reached.select(F.col("node").alias("src"), "time")
     taken = lookup(hops, starts, ["src"], "inner").where(F.col("departs") > F.col("time"))
     return taken.select(F.col("dst").alias("node"), F.col("arrives").alias("offer"))

@@ -48,11 +48,13 @@ def communities(edges: DataFrame, levels: int = 3, sweeps: int = 3, seed: int =
 
 
 def _merged(ties: DataFrame) -> ScratchTable:
+    """The graph with parallel ties added up, and its total ``weight``."""
     weight = F.sum("weight")
     return ScratchTable(ties.groupBy("src", "dst").agg(weight.alias("weight")), weight=weight)
 
 
 def _move_nodes(graph: ScratchTable, sweep_seeds: list[str]) -> DataFrame:
+    """Each node's community after one level's sweeps, from a community of its own."""
     nodes = graph.rows.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
     labels = ScratchTable(nodes.withColumn("community", F.col("node")))
     for seed in sweep_seeds:
@@ -62,6 +64,7 @@ def _move_nodes(graph: ScratchTable, sweep_seeds: list[str]) -> DataFrame:
 
 
 def _sweep(graph: ScratchTable, labels: DataFrame, seed: str) -> DataFrame:
+    """Let nodes join the community to which their ties most exceed those expected by chance."""
     is_loop, is_own = F.col("src") == F.col("dst"), F.col("is_own")
     may_move = F.pmod(F.xxhash64("src", F.lit(seed)), F.lit(100)) < _PERCENT_MOVING
     choices = (

@@ -97,23 +97,14 @@ def trailing_distinct(
 
     No sets are built: each member adds 1 when it enters the window and takes 1 away when it leaves.
     """
-    second, is_lent = F.col(SECOND), F.col("_lent") == 1
-    presence = (
-        rows.select(*keys, member, F.unix_seconds(time).alias(SECOND))
-        .withColumn("_lent", F.explode(F.lit([0, 1])))
-        .groupBy(*keys, member, (period_number(second, seconds) + F.col("_lent")).alias("_period"))
-        .agg(
-            F.min(F.when(~is_lent, second)).alias("_enters"),
-            F.max(F.when(is_lent, second + seconds + 1)).alias("_leaves"),
-            F.count_if(~is_lent).alias("_rows"),
-        )
-    )
+    second, presence = F.col(SECOND), _presence(rows, keys, time, member, seconds)
 
     def step(at: Column, change: Column, row_count: Column) -> Column:
         return F.struct(at.alias(SECOND), change.alias("_change"), row_count.alias("row_count"))
 
     enters, leaves, none = F.col("_enters"), F.col("_leaves"), F.lit(0).cast("long")
     stays = F.coalesce(enters <= leaves, F.lit(False))
+    # A member may be in the window as the period opens, may leave it, and may enter it anew.
     steps = F.array(
         step(F.when(leaves.isNotNull(), F.col("_period") * seconds), F.lit(1), none),
         step(F.when(~stays, leaves), F.lit(-1), none),
@@ -131,6 +122,26 @@ def trailing_distinct(
     )
 
 
+def _presence(
+    rows: DataFrame, keys: Sequence[str], time: str, member: str, seconds: int
+) -> DataFrame:
+    """When each member ``_enters`` the window in a period, and when its earlier rows have left it.
+
+    A period is as long as the window, so a member that has entered stays until the period's end.
+    """
+    second, is_lent = F.col(SECOND), F.col("_lent") == 1
+    return (
+        rows.select(*keys, member, F.unix_seconds(time).alias(SECOND))
+        .withColumn("_lent", F.explode(F.lit([0, 1])))
+        .groupBy(*keys, member, (period_number(second, seconds) + F.col("_lent")).alias("_period"))
+        .agg(
+            F.min(F.when(~is_lent, second)).alias("_enters"),
+            F.max(F.when(is_lent, second + seconds + 1)).alias("_leaves"),
+            F.count_if(~is_lent).alias("_rows"),
+        )
+    )
+
+
 def _period_length(reach: int, within_dates: bool = False) -> int:
     """A length at which few rows are lent. It divides a day, or is a whole number of days."""
     wanted = max(reach, min(4 * reach, DAY)) if within_dates else 4 * reach

@@ -9,7 +9,9 @@ from tillwatch.sources.landing import CSV_DIALECT, CSV_FIELDS, CSV_HEADER
 from tillwatch.sources.workspace import materialize
 
 _BYTE_ORDER_MARK = "\\A\ufeff"
+# A whole line with more than blanks in it. Spark's CSV reader skips the others.
 _FILLED_LINE = r"(?<![^\r\n])[\x00-\x20&&[^\r\n]]*+[^\r\n]++"
+# A field from its opening quote to the closing one, or to the line's end if that is missing.
 _QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"?'
 _HEADER_LINE = "(?i)\\A" + ",".join(f'(?:{name}|"{name}")' for name in CSV_HEADER) + "\\z"
 
@@ -28,6 +30,7 @@ def audit_uploads(archive: DataFrame) -> DataFrame:
 
 
 def _line_counts(archive: DataFrame) -> DataFrame:
+    """Each upload's findings, and a ``digest`` by which copies meet without shuffling any text."""
     text = F.regexp_replace("csv_text", _BYTE_ORDER_MARK, "")
     files = archive.select(
         "file_path",

@@ -17,6 +17,7 @@ def schema(base: T.StructType | None = None, /, **columns: T.DataType) -> T.Stru
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
 
+# The ten fields of a delivered transaction, in the order of the CSV uploads.
 FEED = schema(
     transaction_id=STRING,
     txn_timestamp=STRING,
@@ -35,6 +36,7 @@ CLEAN = schema(FEED, txn_timestamp=TIMESTAMP, transaction_date=DATE, transaction
 FLAGGED = schema(CLEAN, is_flagged=BOOLEAN, flag_reason=STRING)
 CURRENT = schema(CLEAN, landed_at=TIMESTAMP)
 
+# The folders also record when a row was cleaned.
 STORED_CLEAN = schema(CLEAN, processed_at=TIMESTAMP)
 STORED_FLAGGED = schema(FLAGGED, processed_at=TIMESTAMP)
 

@@ -21,8 +21,6 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Unlike the default encoding, this one has min/max statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A task holds few dates, and so can write their files without sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "10",
     # The JVM lower-cases all of Unicode too, and does not stall each new executor to load tables.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

@@ -14,7 +14,8 @@ def restore_uploads(archive: DataFrame, folder: str) -> None:
 
     The executors write the files. Each appears whole under its final name, so a watching stream
     never sees half a file and a retried task does no harm. Characters that would lead out of the
-    folder, hide a file from Spark or act as wildcards are percent-encoded.
+    folder, hide a file from Spark or act as wildcards are percent-encoded, and a name with another
+    ending than ``.csv`` is given that one, since Spark would try to decompress some.
     """
     zone = Location(archive.sparkSession, folder)
     zone.make_folder()
@@ -30,6 +31,7 @@ def restore_uploads(archive: DataFrame, folder: str) -> None:
         file_system, root = FileSystem.from_uri(address)
         for file_path, csv_text in uploads:
             *levels, name = map(safe_name, file_path.split("/"))
+            name = name if name.endswith(".csv") else f"{name}%.csv"
             parent = "/".join([root, *levels])
             draft = f"{parent}/.{uuid4().hex}"
             file_system.create_dir(parent)

@@ -26,6 +26,7 @@ class Location:
         return self._qualified().equals(other._qualified())
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self.file_system.exists(self.hadoop_path)
 
     def names(self) -> list[str]:
@@ -41,6 +42,7 @@ class Location:
         return summary.getFileCount(), summary.getLength()
 
     def make_folder(self) -> None:
+        """Create this folder and its parents, where they are absent."""
         self.file_system.mkdirs(self.hadoop_path)
 
     def move_to(self, target: "Location") -> None:
@@ -49,6 +51,7 @@ class Location:
             raise OSError(f"cannot move {self.path} to {target.path}")
 
     def read_text(self) -> str:
+        """The whole content of a small file."""
         stream = self.file_system.open(self.hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()

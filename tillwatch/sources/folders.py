@@ -67,8 +67,13 @@ class DatedFolder:
         """This folder, for a job that must not mistake a wrong or half-rewritten one for whole."""
         if self._unfinished_rewrite():
             raise RuntimeError(f"a rewrite of {self.path} was stopped; run it again first")
-        if not self.dates():
+        if not (stored := self.dates()):
             raise FileNotFoundError(f"no transaction dates are stored at {self.path}")
+        # Spark would read a declared column that the files lack as nulls.
+        present = self.spark.read.parquet(f"{self.path}/{min(map(partition_name, stored))}").columns
+        declared = self._schema.names if self._schema else []
+        if missing := [name for name in declared if name not in (*present, DATE_COLUMN)]:
+            raise ValueError(f"the files at {self.path} lack {', '.join(missing)}")
         return self
 
     def read(self, dates: Collection[Day] | None = None) -> DataFrame:

@@ -109,8 +109,8 @@ class ChannelFailures(LiveTable):
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         # The watermark follows arrival: one sender's fast clock must not close everybody's
-        # windows. No on-time row is timed before it, so it is passed on to the transaction time,
-        # and Spark forgets a window once the watermark reaches its end.
+        # windows. No on-time row is timed before it, so the column metadata that marks it is
+        # copied to the transaction time, and Spark forgets a window once it reaches that one's end.
         counted = rows.where(is_on_time(self._lateness))
         counted = counted.withWatermark("landed_at", f"{self._lateness} seconds")
         counted = counted.withMetadata("txn_timestamp", counted.schema["landed_at"].metadata)

@@ -9,6 +9,7 @@ from tillwatch.schemas import BOOLEAN, DATE, DOUBLE, INT, STRING, TIMESTAMP, sch
 from tillwatch.transactions.cleaning import timed
 from tillwatch.transactions.statuses import is_failed, is_successful
 
+# Each table with its column names and types, in the order that its readers rely on.
 TABLES = {
     "dim_date": schema(
         date_id=STRING,
