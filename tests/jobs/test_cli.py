@@ -2,9 +2,9 @@
 
 import pytest
 
-from tests.builders import raw, write_tables
+from tests.builders import NOON, raw, write_tables
 from tests.comparison import rows_of
-from tillwatch.cli import main
+from tillwatch.cli.main import main
 from tillwatch.registry import named_queries
 from tillwatch.sources.files import Location
 from tillwatch.sources.workspace import new_folder
@@ -15,7 +15,8 @@ def run(spark, tmp_path, capsys, early_rows, late_row):
     """Run a command in which ``@name`` is a folder of this test, and return what it prints."""
     rows = [*early_rows, late_row]
     raw(spark, rows).coalesce(1).write.parquet(str(tmp_path / "feed"))
-    write_tables(tmp_path / "tables", raw_transactions=rows)
+    reviews = [(n, row["transaction_id"], NOON, row["amount"] > 10) for n, row in enumerate(rows)]
+    write_tables(tmp_path / "tables", raw_transactions=rows, fraud_reviews=reviews)
 
     def command(line: str) -> str:
         main([word.replace("@", f"{tmp_path}/") for word in line.split()])
@@ -40,6 +41,19 @@ def test_the_batch_commands_in_turn(run):
     assert run("run --feed @feed --root @run --database db --stop-after land") == "land: 12 rows\n"
 
 
+def test_the_feed_is_merged_into_current_transactions(run):
+    assert run("merge --feed @feed --root @current") == "4 dates rewritten\n"
+
+
+def test_a_model_saved_by_one_command_scores_in_another(spark, run, tmp_path):
+    with pytest.raises(SystemExit, match="both kinds"):
+        run("train --tables @tables --model @model --before 2025-01-06")
+    run("train --tables @tables --model @model --before 2025-01-07")
+    printed = run("score --tables @tables --model @model --since 2025-01-07 --output @scores")
+    assert printed == "4 transactions scored\n"
+    assert spark.read.parquet(str(tmp_path / "scores")).where("fraud_score > 0.5").count() == 1
+
+
 def test_a_failed_expectation_fails_the_command_after_storing_its_report(spark, run, tmp_path):
     with pytest.raises(SystemExit, match="channel_valid, id_unique, time_readable"):
         run("validate --feed @feed --output @report")
@@ -54,6 +68,19 @@ def test_a_stream_catches_up_under_the_given_limits(spark, run, tmp_path):
     assert rows_of(fast) == [("end of burst",)]
 
 
+def test_the_other_streams_start(spark, run, tmp_path):
+    run("land --feed @feed --landing @landing")
+    run("stream-clean --landing @landing --root @one")
+    run("stream-alerts --feed @feed --tables @tables --root @two")
+    run("stream redeliveries --feed @feed --root @three")
+    outputs = [str(tmp_path / name) for name in ("one/clean", "two/alerts", "three/first_seen")]
+    assert [spark.read.parquet(output).count() for output in outputs] == [11, 2, 10]
+
+
+def test_a_query_takes_its_own_options(run):
+    assert "2030-01-07" in run("query hourly_volume_forecast --tables @tables --start 2030-01-07")
+
+
 def test_a_query_writes_its_result_and_frees_the_workspace(spark, run, tmp_path):
     assert len(run("list").splitlines()) == len(named_queries())
     run("query clean_transactions --tables @tables --output @result")

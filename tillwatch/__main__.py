@@ -1,6 +1,6 @@
 """``python -m tillwatch``, and the script to give to ``spark-submit``."""
 
-from tillwatch.cli import main
+from tillwatch.cli.main import main
 
 if __name__ == "__main__":
     main()
