@@ -16,9 +16,11 @@ Day = date | None
 
 
 def on_dates(day: Column, dates: Collection[Day]) -> Column:
-    """Whether ``day`` is one of ``dates``."""
-    listed = day.isin(sorted(value.isoformat() for value in dates if value is not None))
-    return listed | day.isNull() if None in dates else listed
+    """Whether ``day`` is one of ``dates``. It occurs once, as it may stand for parsing a time."""
+    listed = sorted(value.isoformat() for value in dates if value is not None)
+    if None not in dates:
+        return day.isin(listed)
+    return F.coalesce(day.isin(listed), F.lit(True)) if listed else day.isNull()
 
 
 def day_numbers(day: Column | str = DATE_COLUMN) -> Column:

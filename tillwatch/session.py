@@ -21,6 +21,8 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Unlike the default encoding, this one has min/max statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # By default a stream starts one task for every new file, just to look up its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "100",
     # The JVM lower-cases all of Unicode too, and does not stall each new executor to load tables.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
