@@ -17,7 +17,7 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# These save time, and apply unless the session has been given another value.
+# These save time or memory, and apply unless the session has been given another value.
 PREFERRED_SETTINGS = {
     # Unlike the default encoding, this one has min/max statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -25,6 +25,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "100",
     # The JVM lower-cases all of Unicode too, and does not stall each new executor to load tables.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Python workers then need little memory beside the JVM, however wide the rows are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
 }
 
 # These save time too, but can only be chosen when a session starts.
@@ -75,3 +77,16 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``overriding``, but only for those settings that the session has not been given."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

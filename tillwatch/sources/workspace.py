@@ -6,12 +6,17 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillwatch.session import preferring
 from tillwatch.sources.files import Location
 from tillwatch.sources.measuring import write_measured
 
 # All working folders of this process lie in one folder of this name, which no other process uses.
 _RUN_FOLDER = f"tillwatch-{uuid4().hex}"
 
+# Once rows are stored, the shuffles behind them are of no use. By default their files would stay on
+# the executors until the JVM happens to collect its garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of an unused folder that every executor can reach."""
@@ -46,7 +51,8 @@ class ScratchTable:
         spark = rows.sparkSession
         path = new_folder(spark, "table")
         self._folder = Location(spark, path)
-        self.metrics = write_measured(rows, lambda out: out.parquet(path, "error"), **metrics)
+        with preferring(spark, _FREE_SHUFFLES):
+            self.metrics = write_measured(rows, lambda out: out.parquet(path, "error"), **metrics)
         self.row_count: int = self.metrics["row_count"]
         self.rows = spark.read.schema(rows.schema).parquet(path)
 
