@@ -4,9 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.inputs import byte_vocabulary, piece_model, read_corpus_table
+from tillwatch.llm.language_model import learn_model, score_texts
 from tillwatch.llm.languages import identify_language, learn_dictionaries
 from tillwatch.llm.mixing import mix_sources
+from tillwatch.llm.near_duplicates import Similarity, near_duplicate_groups
+from tillwatch.llm.neighbours import build_index, search
 from tillwatch.llm.pieces import decode, encode
+from tillwatch.llm.repeats import remove_repeats
 from tillwatch.llm.secret_scan import PATTERNS, find_secrets
 from tillwatch.llm.sharding import ShardTable, numbered_shards, write_shards
 from tillwatch.sources.workspace import new_folder
@@ -24,6 +28,28 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the ten nearest to each whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 80 percent of their four-word shingles."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir), Similarity(shingle_words=4))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 100 bytes that occurred before, and tell what is left of each text."""
+    return remove_repeats(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        _n_bytes().alias("n_bytes"),
+        (_n_bytes() - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets in every text, with counts and a digest of those that patterns find."""
 
@@ -49,6 +75,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "source", "n_tokens", "weight", "epoch", "progress")
 
 
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text with a language model that learned from four fifths of the documents."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(1, folds=5)
+    model = learn_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.totals.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify every text's language, having learned from three quarters of the documents."""
     docs = read_corpus_table(spark, data_dir).withColumn("held_out", _in_fold(2, folds=4))
