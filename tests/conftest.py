@@ -19,7 +19,10 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+            # Generated classes see too few rows here to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g -XX:TieredStopAtLevel=1"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # Thousands of tiny jobs end sooner with few tasks and little bookkeeping.
@@ -56,6 +59,8 @@ def whole_and_divided(request):
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

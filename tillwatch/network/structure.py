@@ -16,6 +16,9 @@ from tillwatch.transactions.statuses import is_successful
 
 _AS_EDGE = {"account_from": "src", "account_to": "dst"}
 
+# Only the ratios of weights count. A power of two keeps them exactly, and lets no sum overflow.
+_WEIGHT_SCALE = 2.0**-64
+
 
 def rings(clean: DataFrame, limits: RuleLimits = USUAL_LIMITS) -> DataFrame:
     """Group the accounts that chains of successful high-value or round payments connect.
@@ -68,7 +71,7 @@ def flow_ranks(payments: DataFrame, iterations: int = 15, damping: float = 0.85)
         payments.where(is_finite(F.col("amount")))
         .withColumnsRenamed(_AS_EDGE)
         .groupBy("src", "dst")
-        .agg(F.sum("amount").alias("weight"))
+        .agg(F.sum(F.col("amount") * _WEIGHT_SCALE).alias("weight"))
     )
     return pagerank(paid, iterations, damping).toDF("account_id", "flow_rank")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.skew import group_rows
-from tillwatch.sources.tables import as_rows
+from tillwatch.sources.tables import as_rows, listed_rows
 from tillwatch.sources.workspace import ScratchTable
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -90,9 +90,14 @@ def _links(edges: DataFrame, nodes: ScratchTable) -> DataFrame:
         shards.alias("shards"),
     )
     weighed = lookup(edges, nodes.rows.withColumnRenamed("node", "src"), ["src"])
+    # A weightless loop keeps the pool in play when every node has edges of its own.
+    loop = {"receiver": _POOL, "holder": _POOL, "weight": 0.0, "out": 1.0}
+    pool_shards = count // group_rows(edges.sparkSession) + 1
+    pool = listed_rows(edges.sparkSession, [loop | {"shards": pool_shards}])
     return (
         lookup(weighed, receivers, ["dst"])
         .unionByName(receivers, allowMissingColumns=True)
+        .unionByName(pool, allowMissingColumns=True)
         .select(
             F.coalesce(number, F.lit(_POOL)).alias("sender"),
             F.pmod(F.hash("receiver"), shards).alias("shard"),
