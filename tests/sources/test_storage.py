@@ -127,6 +127,21 @@ def test_a_scratch_table_lies_in_the_shared_folder_until_its_block_ends(spark):
     assert not file.exists()
 
 
+def test_tables_behind_a_stored_result_are_freed(spark):
+    files = []
+
+    def doubled():
+        numbers = workspace.materialize(spark.range(3))
+        files.append(Location(spark, numbers.inputFiles()[0]))
+        return numbers.union(numbers)
+
+    with workspace.freeing_scratch():
+        result = workspace.stored_result(doubled).rows
+        files.append(Location(spark, result.inputFiles()[0]))
+        assert [file.exists() for file in files] == [False, True] and result.count() == 6
+    assert not files[1].exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

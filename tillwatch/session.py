@@ -8,17 +8,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-REQUIRED_SETTINGS = {
-    # Dates, hours and the off-hours rule are defined in UTC.
-    "spark.sql.session.timeZone": "UTC",
-    # Joins on a busy account are split at run time, even if that costs a further shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+# Dates, hours and the off-hours rule are defined in UTC.
+REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
 # These save time or memory, and apply unless the session has been given another value.
 PREFERRED_SETTINGS = {
+    # Joins on a busy account are split at run time, even if that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has min/max statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # By default a stream starts one task for every new file, just to look up its size.

@@ -1,6 +1,9 @@
 """Working folders and intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Self
 from uuid import uuid4
 
@@ -17,6 +20,8 @@ _RUN_FOLDER = f"tillwatch-{uuid4().hex}"
 # the executors until the JVM happens to collect its garbage.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of an unused folder that every executor can reach."""
@@ -44,13 +49,15 @@ class ScratchTable:
 
     This cuts the lineage, outlives any executor, and gives the planner the true size of the rows.
     ``row_count`` and the aggregates passed as ``metrics`` are measured during the write. Used in a
-    ``with`` block, the table is discarded at its end.
+    ``with`` block, or made within :func:`freeing_scratch`, the table is discarded at the end.
     """
 
     def __init__(self, rows: DataFrame, **metrics: Column):
         spark = rows.sparkSession
         path = new_folder(spark, "table")
         self._folder = Location(spark, path)
+        if (scope := _scope.get()) is not None:
+            scope.push(self)
         with preferring(spark, _FREE_SHUFFLES):
             self.metrics = write_measured(rows, lambda out: out.parquet(path, "error"), **metrics)
         self.row_count: int = self.metrics["row_count"]
@@ -70,3 +77,27 @@ class ScratchTable:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, for a result that several later steps read."""
     return ScratchTable(rows).rows
+
+
+@contextmanager
+def freeing_scratch() -> Iterator[None]:
+    """Discard all scratch tables made in a block, or in a decorated function, when it ends."""
+    with ExitStack() as scope, _tables_kept_in(scope):
+        yield
+
+
+def stored_result(build: Callable[[], DataFrame], **metrics: Column) -> ScratchTable:
+    """Store the rows that ``build`` returns, and discard the scratch tables behind them."""
+    with ExitStack() as scope:
+        with _tables_kept_in(scope):
+            rows = build()
+        return ScratchTable(rows, **metrics)
+
+
+@contextmanager
+def _tables_kept_in(scope: ExitStack) -> Iterator[None]:
+    token = _scope.set(scope)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
