@@ -95,3 +95,40 @@ def test_planted_communities_are_found_despite_a_hub_that_everybody_pays(spark):
         if node != "hub":
             found[community].add(node)
     assert sorted(found.values(), key=min) == planted
+
+
+def test_a_long_chain_amid_unrelated_payments_takes_few_steps_over_ever_fewer_edges(
+    spark, monkeypatch
+):
+    follow, edge_counts = arrivals._follow, []
+
+    def counting(hops, reached):
+        edge_counts.append(hops.count())
+        return follow(hops, reached)
+
+    monkeypatch.setattr(arrivals, "PLAIN_STEPS", 0)
+    monkeypatch.setattr(arrivals, "_follow", counting)
+    edges = [(f"c{n}", f"c{n + 1}", at(2 * n + 2)) for n in range(24)]
+    edges += [(f"other{n}", f"c{n + 1}", at(2 * n + 3)) for n in range(24)]
+    result = arrivals.earliest_arrivals(
+        frame(spark, [("c0", at(0))], "node string, time timestamp"),
+        frame(spark, edges, f"{EDGE}, time timestamp"),
+    )
+    assert dict(rows_of(result)) == {f"c{n}": at(2 * n) for n in range(25)}
+    per_step = edge_counts[::2]
+    assert len(per_step) <= 5 and all(more > fewer for more, fewer in pairwise(per_step))
+
+
+def test_communities_grow_for_as_many_levels_as_they_gain(spark):
+    # On a ring whose ties weaken from level to level, each level can only join pairs.
+    size = 1024
+    edges = [(str(n - 1), str(n % size), 100 - (n & -n).bit_length()) for n in range(1, size + 1)]
+    found = communities(frame(spark, edges, f"{EDGE}, weight long"))
+    label, total = dict(rows_of(found)), sum(weight for *_, weight in edges)
+    strengths = Counter()
+    for *ends, weight in edges:
+        for end in ends:
+            strengths[label[end]] += weight / (2 * total)
+    inside = sum(weight for src, dst, weight in edges if label[src] == label[dst]) / total
+    # The best division, into 32 arcs, reaches 0.939. Three levels of pairs reach 0.870.
+    assert inside - sum(share**2 for share in strengths.values()) > 0.93

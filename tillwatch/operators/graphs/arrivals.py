@@ -1,5 +1,7 @@
 """Earliest arrival along paths whose edges follow each other in time."""
 
+from contextlib import ExitStack
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.asof import join_as_of
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ranking import greatest_row
-from tillwatch.sources.workspace import ScratchTable
+from tillwatch.sources.workspace import ScratchTable, stored_result
 
 # Steps taken one edge at a time before the paths count as long and shortcuts are worth building.
 PLAIN_STEPS = 16
@@ -20,45 +22,62 @@ def earliest_arrivals(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     ``seeds`` has ``node`` and ``time``; ``edges`` has ``src``, ``dst`` and ``time``. An edge can
     be taken if its time is strictly after the arrival at its ``src``. Paths have no length limit.
 
-    Each step follows the edges of the nodes whose arrival has just improved. If that goes on for
-    long, it also follows shortcuts that double in length at every step, so a chain of n edges
-    takes about log n more steps. Shortcuts stand for real paths and change no result.
+    Each step follows the edges of the nodes whose arrival has just improved, and then drops the
+    edges that can no longer improve theirs. If that goes on for long, it also follows shortcuts
+    that double in length at every step. They stand for real paths and change no result. They
+    shorten a chain to about log n more steps, unless other live edges arrive between its own.
     """
+    return stored_result(lambda: _arrivals(seeds, edges)).rows
+
+
+def _arrivals(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     time = F.col("time")
-    hops = ScratchTable(edges.select("src", "dst", time.alias("departs"), time.alias("arrives")))
-    unknown = F.lit(None).cast("timestamp")
-    reached = _improve(seeds.select("node", time.alias("offer"), unknown.alias("time")))
-    shortcuts = [hops]
+    all_hops = edges.select("src", "dst", time.alias("departs"), time.alias("arrives"))
+    improved = ScratchTable(_earliest(seeds))
+    hops = ScratchTable(_improving(all_hops, improved.rows))
+    found, shortcuts = [improved], None
     for step in count():
-        if not reached.metrics["improvements"]:
+        if not (improved.row_count and hops.row_count):
             break
-        offers = _follow(hops.rows, reached.rows.where("improved"))
-        if step >= PLAIN_STEPS:
-            shortcuts.append(ScratchTable(_doubled(shortcuts[-1].rows)))
-            offers = offers.union(_follow(shortcuts[-1].rows, reached.rows))
-        candidates = offers.unionByName(reached.rows.drop("improved"), allowMissingColumns=True)
-        previous, reached = reached, _improve(candidates)
-        previous.discard()
-    for table in shortcuts:
-        table.discard()
-    return reached.rows.drop("improved")
+        offers = _follow(hops.rows, improved.rows)
+        with ExitStack() as outdated:
+            if step >= PLAIN_STEPS:
+                reached = ScratchTable(_earliest(*(outdated.push(table).rows for table in found)))
+                shorter = outdated.push(shortcuts) if shortcuts else hops
+                shortcuts = stored_result(lambda: _doubled(_usable(shorter, hops, reached)))
+                found = [reached]
+                offers = offers.union(_follow(shortcuts.rows, reached.rows))
+            improved = ScratchTable(_earliest(offers))
+            found.append(improved)
+            hops = ScratchTable(_improving(outdated.push(hops).rows, improved.rows))
+    return _earliest(*(table.rows for table in found))
+
+
+def _earliest(*arrivals: DataFrame) -> DataFrame:
+    every = reduce(lambda one, other: one.union(other), arrivals)
+    return every.groupBy("node").agg(F.min("time").alias("time"))
 
 
 def _follow(hops: DataFrame, reached: DataFrame) -> DataFrame:
-    """The arrival that each hop can ``offer`` by departing after its start was reached."""
-    starts = reached.select(F.col("node").alias("src"), "time")
-    taken = lookup(hops, starts, ["src"], "inner").where(F.col("departs") > F.col("time"))
-    return taken.select(F.col("dst").alias("node"), F.col("arrives").alias("offer"))
-
-
-def _improve(candidates: DataFrame) -> ScratchTable:
-    """Keep the earliest of each node's known ``time`` and new ``offer`` times."""
-    known = F.min("time")
-    best = F.least(known, F.min("offer"))
-    arrivals = candidates.groupBy("node").agg(
-        best.alias("time"), (~best.eqNullSafe(known)).alias("improved")
-    )
-    return ScratchTable(arrivals, improvements=F.count_if("improved"))
+    """The arrivals by the hops that depart after their start was reached."""
+    return _departing_after(hops, reached).select("dst", "arrives").toDF("node", "time")
+
+
+def _departing_after(hops: DataFrame, reached: DataFrame) -> DataFrame:
+    starts = lookup(hops, reached.toDF("src", "time"), ["src"], "inner")
+    return starts.where(F.col("departs") > F.col("time")).drop("time")
+
+
+def _improving(hops: DataFrame, reached: DataFrame) -> DataFrame:
+    """The hops that would arrive before their end was reached, if it was."""
+    ends = lookup(hops, reached.toDF("dst", "time"), ["dst"])
+    return ends.where(F.col("time").isNull() | (F.col("arrives") < F.col("time"))).drop("time")
+
+
+def _usable(paths: ScratchTable, hops: ScratchTable, reached: ScratchTable) -> DataFrame:
+    """The paths that can improve their end, and whose start anything can reach in time."""
+    soonest = _earliest(reached.rows, hops.rows.select("dst", "arrives"))
+    return _departing_after(_improving(paths.rows, reached.rows), soonest)
 
 
 def _doubled(hops: DataFrame) -> DataFrame:

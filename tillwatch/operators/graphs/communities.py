@@ -5,7 +5,9 @@ for the ties that chance alone would give a node, so a hub does not swallow the
 does under plain label propagation.
 """
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
@@ -13,18 +15,19 @@ from tillwatch.sources.tables import as_rows
 from tillwatch.sources.workspace import ScratchTable
 
 # If all nodes moved at once, neighbours would keep trading places.
-_PERCENT_MOVING = 70
+_SHARE_MOVING = 0.7
 
 
-def communities(edges: DataFrame, levels: int = 3, sweeps: int = 3, seed: int = 0) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 0.002, seed: int = 0) -> DataFrame:
     """Give each ``node`` a ``community`` number. Edges have a ``weight``; direction is ignored.
 
-    In each sweep most nodes move to the neighbouring community that gains most. After the sweeps
-    of a level, every community becomes a single node of the next. With whole-number weights the
-    result depends only on the edges and the seed.
+    In each sweep most nodes move to the neighbouring community that gains most. When sweeps raise
+    the modularity by less than ``min_gain``, every community becomes a single node of the next
+    level. It ends with the first level that gains less than that as a whole. With whole-number
+    weights the result depends only on the edges and the seed.
     """
-    if levels < 1 or sweeps < 1:
-        raise ValueError("at least one level and one sweep are needed")
+    if min_gain <= 0:
+        raise ValueError("the least gain must be positive")
     # Numbers join faster than names. Two nodes with the same hash would merely stay together.
     src, dst, weight = F.xxhash64("src"), F.xxhash64("dst"), F.col("weight")
     # A weightless loop lets every node consider its own community.
@@ -36,15 +39,14 @@ def communities(edges: DataFrame, levels: int = 3, sweeps: int = 3, seed: int =
         )
     )
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    members = nodes.withColumn("community", F.xxhash64("node"))
-    graph = _merged(ties)
-    for level in range(levels):
-        with graph:
-            labels = _move_nodes(graph, [f"{seed}/{level}/{sweep}" for sweep in range(sweeps)])
-            members = _relabel(members, "community", labels)
-            if level + 1 < levels:
-                graph = _merged(_relabel(_relabel(graph.rows, "src", labels), "dst", labels))
-    return members
+    members, graph = ScratchTable(nodes.withColumn("community", F.xxhash64("node"))), _merged(ties)
+    for level in count():
+        labels, gain = _move_nodes(graph, min_gain, f"{seed}/{level}")
+        with graph, labels, members:
+            members = ScratchTable(_relabel(members.rows, "community", labels.rows))
+            if gain < min_gain:
+                return members.rows
+            graph = _merged(_relabel(_relabel(graph.rows, "src", labels.rows), "dst", labels.rows))
 
 
 def _merged(ties: DataFrame) -> ScratchTable:
@@ -53,32 +55,68 @@ def _merged(ties: DataFrame) -> ScratchTable:
     return ScratchTable(ties.groupBy("src", "dst").agg(weight.alias("weight")), weight=weight)
 
 
-def _move_nodes(graph: ScratchTable, sweep_seeds: list[str]) -> DataFrame:
-    """Each node's community after one level's sweeps, from a community of its own."""
+def _move_nodes(graph: ScratchTable, min_gain: float, seed: str) -> tuple[ScratchTable, float]:
+    """The communities that sweeps lead to from single nodes, and the modularity that they gained.
+
+    A sweep in which moves spoil each other is undone, and half as many nodes move in the next.
+    """
     nodes = graph.rows.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    labels = ScratchTable(nodes.withColumn("community", F.col("node")))
-    for seed in sweep_seeds:
-        with labels:
-            labels = ScratchTable(_sweep(graph, labels.rows, seed))
-    return labels.rows.select("node", "community")
-
-
-def _sweep(graph: ScratchTable, labels: DataFrame, seed: str) -> DataFrame:
-    """Let nodes join the community to which their ties most exceed those expected by chance."""
-    is_loop, is_own = F.col("src") == F.col("dst"), F.col("is_own")
-    may_move = F.pmod(F.xxhash64("src", F.lit(seed)), F.lit(100)) < _PERCENT_MOVING
-    choices = (
-        _relabel(graph.rows.where(may_move | is_loop).withColumn("is_own", is_loop), "dst", labels)
+    best = _assessed(graph, nodes.withColumn("community", F.col("node")))
+    start, share = best.metrics["modularity"], _SHARE_MOVING
+    for sweep in count():
+        if share * best.metrics["promised"] < min_gain:
+            break
+        draw = F.pmod(F.xxhash64("node", F.lit(f"{seed}/{sweep}")), F.lit(1000))
+        # The node with the most to gain always moves, so that chance cannot leave a sweep idle.
+        moves = (draw < 1000 * share) | (F.col("node") == best.metrics["keenest"])
+        moved = F.when(moves, F.col("choice")).otherwise(F.col("community"))
+        tried = _assessed(graph, best.rows.select("node", "strength", moved.alias("community")))
+        gain = tried.metrics["modularity"] - best.metrics["modularity"]
+        best, worse = (tried, best) if gain > 0 else (best, tried)
+        worse.discard()
+        if gain <= 0:
+            share /= 2
+        elif gain < min_gain:
+            break
+    return best, best.metrics["modularity"] - start
+
+
+def _assessed(graph: ScratchTable, labels: DataFrame) -> ScratchTable:
+    """The labels with each node's ``choice``: where its ties most exceed those expected by chance.
+
+    Measures their ``modularity``, and the gain ``promised`` if no move affected another.
+    """
+    is_loop, is_own, strength = F.col("is_loop"), F.col("is_own"), F.col("strength")
+    options = (
+        _relabel(graph.rows.withColumn("is_loop", F.col("src") == F.col("dst")), "dst", labels)
         .groupBy(F.col("src").alias("node"), F.col("dst").alias("community"))
-        .agg(F.sum(F.when(~is_own, F.col("weight"))).alias("tie"), F.max(is_own).alias("is_own"))
+        .agg(
+            F.zeroifnull(F.sum(F.when(~is_loop, F.col("weight")))).alias("tie"),
+            F.sum(F.when(is_loop, F.col("weight"))).alias("loop"),
+            F.max(is_loop).alias("is_own"),
+        )
     )
     totals = labels.groupBy("community").agg(F.sum("strength").alias("total"))
-    choices = lookup(lookup(choices, totals, ["community"]), labels.drop("community"), ["node"])
-    strength = F.col("strength")
+    options = lookup(lookup(options, totals, ["community"]), labels.drop("community"), ["node"])
+    weight = graph.metrics["weight"] or 1
     others = F.col("total") - strength * is_own.cast("int")
-    gain = F.zeroifnull("tie") - strength * (others / F.lit(graph.metrics["weight"]))
-    best = F.max_by("community", F.struct(gain, is_own, "community"))
-    return choices.groupBy("node", "strength").agg(best.alias("community"))
+    excess = F.col("tie") - strength * (others / weight)
+    own_excess = F.max(F.when(is_own, excess))
+    assessed = options.groupBy("node", "strength").agg(
+        F.max(F.when(is_own, F.col("community"))).alias("community"),
+        F.max_by("community", F.struct(excess, is_own, "community")).alias("choice"),
+        (own_excess + F.max("loop") - strength * (strength / weight)).alias("part"),
+        (2 * (F.max(excess) - own_excess)).alias("promise"),
+    )
+
+    def measured(name: str) -> Column:
+        # Decimals add up alike in any order, so that no decision depends on the partitioning.
+        return F.zeroifnull(F.sum((F.col(name) / weight).cast("decimal(28, 20)"))).cast("double")
+
+    keenest = F.max_by("node", F.struct("promise", "node"))
+    return ScratchTable(
+        assessed, modularity=measured("part"), promised=measured("promise"), keenest=keenest
+    )
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
