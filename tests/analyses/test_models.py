@@ -51,7 +51,7 @@ def test_the_model_outranks_the_rules_on_later_verdicts(spark, typical_tables):
     assert areas["fraud_score"] >= areas["is_flagged"] + 0.05
     assert all(day >= date(2025, 1, 3) and 0 <= score <= 1 for _, day, _, score in rows_of(scored))
     reported = dict(rows_of(ranking_quality(judged, scorers).select("scorer", "auc")))
-    assert reported == pytest.approx(areas, abs=1e-4)
+    assert reported == pytest.approx(areas, abs=1e-12)
 
 
 def test_later_reviews_and_later_transactions_teach_nothing(spark, tmp_path):
@@ -129,3 +129,17 @@ def test_the_forecast_learns_rhythm_and_holidays_but_not_its_own_week(spark):
     expected = {("web", at(day * DAY)): 5 if day == 1 else 20 for day in range(7)}
     busy_hours = {row[:2]: row[-1] for row in result if row[-1] > 0.1}
     assert busy_hours == pytest.approx(expected, rel=0.02)
+
+
+def test_scores_that_differ_in_the_ninth_place_are_ranked(spark, whole_and_divided):
+    judged = [(0.5 + number // 2 * 1e-9, number % 3 == 0 or number > 150) for number in range(200)]
+    report = ranking_quality(frame(spark, judged, "score double, is_fraud boolean"), ["score"])
+    assert report.first().auc == pytest.approx(area_under_curve(judged), abs=1e-12)
+
+
+@pytest.mark.parametrize("days", [range(-3, 0), range(-70, -56)], ids=["three days", "long ago"])
+def test_the_forecast_learns_from_any_history(spark, days):
+    rows = [txn(at(day * DAY)) for day in days for _ in range(20)] + [txn("1970-01-01 00:00:00")]
+    result = rows_of(forecast_week(cleaned(spark, rows), frame(spark, [], HOLIDAY), NOON.date()))
+    busy_hours = {row[:2]: row[-1] for row in result if row[-1] > 0.1}
+    assert busy_hours == pytest.approx({("web", at(n * DAY)): 20 for n in range(7)}, rel=0.05)

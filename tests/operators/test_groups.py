@@ -53,14 +53,10 @@ def test_an_upsert_replaces_whole_rows(spark):
 
 
 @pytest.mark.parametrize("arrange", [list, sorted], ids=["mixed", "clustered"])
-def test_frequent_values_stay_within_their_error(spark, arrange):
+def test_frequent_values_are_counted_exactly(spark, arrange):
     random = Random(0)
     values = arrange(str(int(random.paretovariate(0.4))) for _ in range(30_000)) + [None] * 900
     rows = frame(spark, [(value,) for value in values], "account string")
-    found = rows_of(frequent_values(rows, min_share=0.01, error=0.002))
     counts, total = Counter(filter(None, values)), len(values)
-    assert {row[1] for row in found} >= {value for value, n in counts.items() if n >= 0.01 * total}
-    for _, value, estimate, total_rows in found:
-        assert counts[value] >= 0.008 * total
-        assert 0 <= counts[value] - estimate <= 0.002 * total
-        assert total_rows == total
+    expected = [("account", value, n, total) for value, n in counts.items() if n >= 0.01 * total]
+    assert_same_rows(rows_of(frequent_values(rows, min_share=0.01)), expected)

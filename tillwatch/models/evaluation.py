@@ -2,25 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.sequences import along_sequences, sum_before
+
 
 def ranking_quality(judged: DataFrame, scorers: Sequence[str]) -> DataFrame:
-    """The area under the ROC curve of each column of scores from 0 to 1, against ``is_fraud``.
+    """The exact area under the ROC curve of each column of scores, against ``is_fraud``.
 
-    Scores are compared to five places, which bounds the rows that are ordered. Ties count half.
+    Ties count half.
     """
-    scores = [F.round(F.col(name).cast("double"), 5).alias(name) for name in scorers]
+    scores = [F.col(name).cast("double").alias(name) for name in scorers]
     frauds, others = F.col("frauds"), F.col("others")
     levels = (
         judged.unpivot("is_fraud", scores, "scorer", "score")
         .groupBy("scorer", "score")
         .agg(F.count_if("is_fraud").alias("frauds"), F.count_if(~F.col("is_fraud")).alias("others"))
     )
-    outranked = F.sum(others).over(Window.partitionBy("scorer").orderBy("score")) - others / 2
     return (
-        levels.withColumn("wins", frauds * outranked)
+        along_sequences(levels, ["scorer"], ["score"], outranked=sum_before(others))
+        .withColumn("wins", frauds * (F.col("outranked") + others / 2))
         .groupBy("scorer")
         .agg(
             F.sum(frauds).alias("fraud_count"),

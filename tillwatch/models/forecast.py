@@ -1,8 +1,9 @@
 """Forecasting each channel's hourly transaction count by Poisson regression.
 
 The expected count is a product of factors for the channel, the hour of the day, the weekday, bank
-holidays and steady growth. Sharing them between cells averages out most of the chance that makes
-"the same hour last week" a noisy forecast.
+holidays and growth. Sharing them between cells averages out most of the chance that makes "the same
+hour last week" a noisy forecast. The model is the same for any length of history: a penalty keeps
+each factor near 1 until the data speak against that.
 """
 
 from datetime import date, timedelta
@@ -12,61 +13,71 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import HOUR, as_utc, hour_start
-from tillwatch.sources.workspace import ScratchTable
+from tillwatch.functions.times import hour_start
+from tillwatch.sources.workspace import ScratchTable, materialize
 from tillwatch.transactions.cleaning import CHANNELS
 
-_WEEK_HOURS = 7 * 24
+_PENALTY = 1e-5
+
+# Growth is measured in years, so the penalty weighs on it until there are weeks enough to tell it
+# from the weekly rhythm. It levels off after that time, so that a date reset to 1970 does no harm.
+_GROWTH_DAYS = 365
 
 
 def forecast_week(
-    clean: DataFrame, holidays: DataFrame, start: date, history_weeks: int = 4
+    clean: DataFrame, holidays: DataFrame, start: date, half_life_days: float = 14
 ) -> DataFrame:
-    """Forecast the 168 hours from ``start`` for every channel, from the weeks before alone.
+    """Forecast the 168 hours from ``start`` for every channel, from all the days before alone.
 
-    The count of the week before, and the actual count as far as it is known, are shown beside it.
-    Past dates without any row are taken for gaps in the data and are not learned from.
+    A day counts half as much as one ``half_life_days`` later. The count of the week before, and the
+    actual count as far as it is known, are shown beside the forecast. Past dates without any row
+    are taken for gaps in the data and are not learned from.
     """
-    if history_weeks < 1:
-        raise ValueError("at least one week of history is needed")
-    day, count = F.col("day"), F.col("actual_count")
+    if half_life_days <= 0:
+        raise ValueError("the half-life must be positive")
+    day = F.col("day")
     is_history = (day < start) & F.col("day_has_rows")
     hours = ScratchTable(
-        _hourly_counts(clean, holidays, start - timedelta(weeks=history_weeks), history_weeks + 1),
-        days=F.collect_set(F.when(is_history, day)),
+        _hourly_counts(clean, holidays, start), latest=F.max(F.when(is_history, F.unix_date(day)))
     )
-    known_days = hours.metrics["days"]
-    if known_days:
-        rows = hours.rows.withColumn("features", _factors(start, known_days))
-        # The slight penalty keeps the factor of a channel or hour without any rows finite.
+    if hours.metrics["latest"] is None:
+        rows = hours.rows.withColumn("forecast_count", F.lit(0.0))
+    else:
+        days_on = F.unix_date(day) - hours.metrics["latest"]
+        rows = hours.rows.withColumn("features", _factors(days_on))
+        history = rows.where(is_history).withColumn("weight", F.pow(2.0, days_on / half_life_days))
         regression = GeneralizedLinearRegression(
             family="poisson",
             labelCol="actual_count",
+            weightCol="weight",
             predictionCol="forecast_count",
-            regParam=1e-5,
+            regParam=_PENALTY,
             tol=1e-3,
         )
-        rows = regression.fit(rows.where(is_history)).transform(rows)
-    else:
-        rows = hours.rows.withColumn("forecast_count", F.lit(0.0))
+        rows = regression.fit(history).transform(rows)
     return rows.where(day >= start).select(
-        "channel", "hour_start", count, "last_week_count", "forecast_count"
+        "channel", "hour_start", "actual_count", "last_week_count", "forecast_count"
     )
 
 
-def _hourly_counts(clean: DataFrame, holidays: DataFrame, first: date, weeks: int) -> DataFrame:
-    """One row for every channel and hour of ``weeks`` weeks, also where nothing happened."""
-    day = F.col("transaction_date")
-    counts = (
-        clean.where((day >= first) & (day < first + timedelta(weeks=weeks)))
+def _hourly_counts(clean: DataFrame, holidays: DataFrame, start: date) -> DataFrame:
+    """A row per channel and hour of each date with rows, and of the two weeks around start."""
+    week = timedelta(weeks=1)
+    counts = materialize(
+        clean.where(F.col("transaction_date") < start + week)
         .groupBy("channel", hour_start("txn_timestamp").alias("hour_start"))
         .agg(F.count("*").alias("actual_count"))
     )
-    hour = F.timestamp_seconds(int(as_utc(first).timestamp()) + F.col("id") * HOUR)
-    grid = clean.sparkSession.range(weeks * _WEEK_HOURS, numPartitions=1).select(
-        hour.alias("hour_start"),
-        F.to_date(hour).alias("day"),
-        F.explode(F.lit(list(CHANNELS))).alias("channel"),
+    shown = clean.sparkSession.range(-7, 7, numPartitions=1)
+    days = (
+        shown.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"))
+        .union(counts.select(F.to_date("hour_start")))
+        .distinct()
+    )
+    grid = (
+        days.withColumn("channel", F.explode(F.lit(list(CHANNELS))))
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .withColumn("hour_start", F.timestamp_add("HOUR", "hour", F.col("day").cast("timestamp")))
     )
     listed = holidays.select(F.col("holiday_date").alias("day"), F.lit(1).alias("is_holiday"))
     filled = (
@@ -74,25 +85,21 @@ def _hourly_counts(clean: DataFrame, holidays: DataFrame, first: date, weeks: in
         .join(listed.distinct(), "day", "left")
         .fillna(0)
     )
-    in_time = Window.partitionBy("channel").orderBy("hour_start")
+    same_hour = Window.partitionBy("channel", "hour").orderBy(F.unix_date("day"))
     return filled.withColumns(
         {
-            "last_week_count": F.lag("actual_count", _WEEK_HOURS).over(in_time),
+            "last_week_count": F.max("actual_count").over(same_hour.rangeBetween(-7, -7)),
             "day_has_rows": F.max("actual_count").over(Window.partitionBy("day")) > 0,
         }
     )
 
 
-def _factors(start: date, known_days: list[date]) -> Column:
-    """Indicators against a base channel, hour and weekday; unseen weekdays count as the base."""
-    weekdays = sorted({day.weekday() for day in known_days})
+def _factors(days_on: Column) -> Column:
     factors = [
-        *(F.col("channel") == channel for channel in CHANNELS[1:]),
-        *(F.hour("hour_start") == hour for hour in range(1, 24)),
-        *(F.weekday("day") == weekday for weekday in weekdays[1:]),
+        *(F.col("channel") == channel for channel in CHANNELS),
+        *(F.col("hour") == hour for hour in range(24)),
+        *(F.weekday("day") == weekday for weekday in range(7)),
         F.col("is_holiday"),
+        F.tanh(days_on / _GROWTH_DAYS),
     ]
-    # Growth cannot be told from the weekly rhythm in less than two weeks.
-    if len(known_days) >= 14:
-        factors.append(F.datediff("day", F.lit(start)) / 7)
     return array_to_vector(F.array(*(factor.cast("double") for factor in factors)))

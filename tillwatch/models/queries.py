@@ -9,7 +9,7 @@ from tillwatch.models import anomalies, fraud_model, segments
 from tillwatch.models.behaviour import with_behaviour
 from tillwatch.models.forecast import forecast_week
 from tillwatch.sources.tables import read_table
-from tillwatch.sources.workspace import ScratchTable, materialize, new_folder
+from tillwatch.sources.workspace import materialize, new_folder, stored_result
 from tillwatch.transactions.layers import clean_rows, current_rows, flagged_rows
 from tillwatch.transactions.state import current_state
 
@@ -22,14 +22,17 @@ def fraud_model_scores(
     ``is_flagged`` shows what the five rules say, and a report compares the two.
     """
     root, reviews = new_folder(spark, "fraud-model"), read_table(spark, data_dir, "fraud_reviews")
-    described = fraud_model.evidence(
-        fraud_model.with_labels(current_state(clean_rows(spark, data_dir)), reviews, start),
-        read_table(spark, data_dir, "account_master"),
-        read_table(spark, data_dir, "customer_master"),
-    )
-    flags = flagged_rows(spark, data_dir).where("is_flagged").select("transaction_id", "is_flagged")
     is_later, model = F.col("transaction_date") >= start, f"{root}/model"
-    with ScratchTable(described.where(is_later | F.col("label").isNotNull())) as evidence:
+
+    def describe() -> DataFrame:
+        return fraud_model.evidence(
+            fraud_model.with_labels(current_state(clean_rows(spark, data_dir)), reviews, start),
+            read_table(spark, data_dir, "account_master"),
+            read_table(spark, data_dir, "customer_master"),
+        ).where(is_later | F.col("label").isNotNull())
+
+    flags = flagged_rows(spark, data_dir).where("is_flagged").select("transaction_id", "is_flagged")
+    with stored_result(describe) as evidence:
         is_trained = fraud_model.train(evidence.rows, model)
         scored = materialize(
             fraud_model.score(evidence.rows.where(is_later), model if is_trained else None)
@@ -44,7 +47,7 @@ def fraud_model_scores(
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn normal behaviour without labels, and score every transaction by how unusual it is."""
     accounts = read_table(spark, data_dir, "account_master")
-    behaviour = materialize(with_behaviour(current_rows(spark, data_dir), accounts))
+    behaviour = stored_result(lambda: with_behaviour(current_rows(spark, data_dir), accounts)).rows
     return anomalies.score_anomalies(behaviour, anomalies.learn_surprises(behaviour))
 
 
@@ -55,8 +58,8 @@ def customer_segments(spark: SparkSession, data_dir: str, seed: int = 0) -> Data
 
 
 def hourly_volume_forecast(
-    spark: SparkSession, data_dir: str, start: date = date(2025, 1, 6)
+    spark: SparkSession, data_dir: str, start: date = date(2025, 1, 6), half_life_days: float = 14
 ) -> DataFrame:
     """Forecast each channel's hourly transaction count for the week from ``start``."""
     holidays = read_table(spark, data_dir, "bank_holidays")
-    return forecast_week(clean_rows(spark, data_dir), holidays, start)
+    return forecast_week(clean_rows(spark, data_dir), holidays, start, half_life_days)

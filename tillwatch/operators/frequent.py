@@ -1,46 +1,19 @@
-"""Finding the values that dominate a column without shuffling the long tail."""
+"""Finding the values that dominate a column."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.sources.workspace import ScratchTable
+from tillwatch.sources.workspace import ScratchTable, materialize
 
 
-def frequent_values(rows: DataFrame, min_share: float, error: float) -> DataFrame:
-    """The frequent values of each text column, as ``column_name, value, count, total_rows``.
+def frequent_values(rows: DataFrame, min_share: float) -> DataFrame:
+    """The values of each text column that at least ``min_share`` of the rows have, counted exactly.
 
-    Every block of rows reports only the values that make up more than ``error`` of it, so at most
-    ``1 / error`` per column leave it. Summed over the blocks, a count is never too high, and too
-    low by at most ``error`` of all rows. Therefore every value with ``min_share`` of the rows is
-    returned, and none with less than ``min_share - error``.
+    The result has ``column_name``, ``value``, ``count`` and ``total_rows``.
     """
-    if not 0 < error < min_share:
-        raise ValueError("error must lie between 0 and min_share")
-
-    def count_blocks(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            for name in block.schema.names:
-                tallies = pc.value_counts(block[name].drop_null())
-                kept = tallies.filter(pc.greater(tallies.field("counts"), error * len(block)))
-                # The block's own size travels along as the count of a null value.
-                yield pa.record_batch(
-                    {
-                        "column_name": [name] * (len(kept) + 1),
-                        "value": pa.array([*kept.field("values").to_pylist(), None], pa.string()),
-                        "count": [*kept.field("counts").to_pylist(), len(block)],
-                    }
-                )
-
-    reported = rows.mapInArrow(count_blocks, "column_name string, value string, count bigint")
-    value, count = F.col("value"), F.col("count")
-    counts = ScratchTable(
-        reported.groupBy("column_name", value).agg(F.sum(count).alias("count")),
-        total=F.max(F.when(value.isNull(), count)),
-    )
-    total = F.lit(counts.metrics["total"]).cast("long")
-    is_frequent = value.isNotNull() & (count >= (min_share - error) * total)
-    return counts.rows.where(is_frequent).withColumn("total_rows", total)
+    count = F.col("count")
+    tallies = rows.unpivot([], rows.columns, "column_name", "value").groupBy("column_name", "value")
+    with ScratchTable(tallies.count(), cells=F.zeroifnull(F.sum(count))) as counts:
+        total = F.lit(counts.metrics["cells"] // len(rows.columns)).cast("long")
+        is_frequent = F.col("value").isNotNull() & (count / total >= min_share)
+        return materialize(counts.rows.where(is_frequent).withColumn("total_rows", total))

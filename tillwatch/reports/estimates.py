@@ -61,8 +61,8 @@ def amount_quantiles(
     return groups.withColumns(named).drop("amounts")
 
 
-def heavy_accounts(clean: DataFrame, min_share: float = 0.005, error: float = 0.0009) -> DataFrame:
-    """Payers and payees with ``min_share`` of all rows, counted to within ``error``."""
+def heavy_accounts(clean: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """Payers and payees with ``min_share`` of all rows. Their counts happen to be exact."""
     roles = clean.select(F.col("account_from").alias("payer"), F.col("account_to").alias("payee"))
-    found = frequent_values(roles, min_share, error)
+    found = frequent_values(roles, min_share)
     return found.toDF("account_role", "account_id", "estimated_count", "total_rows")
