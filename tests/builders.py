@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwatch.schemas import RAW
+from tillwatch.schemas import FEED, RAW
+from tillwatch.sources.landing import CSV_HEADER
 from tillwatch.sources.tables import INPUT_TABLES
 from tillwatch.transactions.cleaning import clean
 
@@ -65,6 +66,13 @@ def write_tables(folder: Path, **tables: Iterable) -> str:
     return str(folder)
 
 
+def write_upload(file: Path, rows: Iterable[dict]) -> None:
+    """Write raw rows whose values need no quotes as a CSV upload."""
+    lines = (",".join(str(row[name] or "") for name in FEED.names) for row in rows)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("\n".join([",".join(CSV_HEADER), *lines]))
+
+
 def data_files(folder: Path) -> set[Path]:
     """The Parquet files of a date-partitioned folder, relative to it."""
     return {file.relative_to(folder) for file in folder.glob("transaction_date=*/**/*.parquet")}

@@ -41,6 +41,21 @@ def test_the_batch_commands_in_turn(run):
     assert run("run --feed @feed --root @run --database db --stop-after land") == "land: 12 rows\n"
 
 
+def test_stored_layers_are_corrected_and_reported(run):
+    layers = "--clean @hourly/clean --flagged @hourly/flagged"
+    warehouse = "--tables @tables --database hourly_cli"
+    assert run(f"hourly --feed @feed --root @hourly {warehouse}") == "4 dates rewritten\n"
+    run("quarantine --feed @feed --output @quarantine")
+    replay = f"replay --quarantine @quarantine {layers}"
+    assert run(replay) == "0 rows replayed, 1 stay quarantined\n"
+    assert run(replay + ' --repairs {"channel":{"kiosk":"atm"}}').startswith("1 rows replayed")
+    assert run(f"withdraw --tables @tables {layers}") == "0 dates rewritten\n"
+    assert run(f"erase {layers} --root @hourly/warehouse {warehouse}").count("0 dates") == 3
+    assert "|12|3|9|25.0|" in run("report summary --flagged @hourly/flagged").replace(" ", "")
+    published = run("publish-weekly --flagged @hourly/flagged --output @report")
+    assert published == "13 lines published\n"
+
+
 def test_the_feed_is_merged_into_current_transactions(run):
     assert run("merge --feed @feed --root @current") == "4 dates rewritten\n"
 

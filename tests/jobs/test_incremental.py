@@ -4,17 +4,23 @@ from datetime import date
 
 import pytest
 
-from tests.builders import NOON, at, data_files, raw, txn
-from tests.comparison import rows_of
+from tests.builders import NOON, at, data_files, frame, raw, txn, write_upload
+from tests.comparison import assert_same_rows, connect, rows_of
 from tests.stopping import stopped_at
-from tillwatch.functions.times import DAY
+from tillwatch.functions.times import DAY, HOUR, as_utc
+from tillwatch.plans.end_to_end import run_hourly
 from tillwatch.plans.incremental import IncrementalPipeline
 from tillwatch.plans.maintenance import compact
-from tillwatch.schemas import FLAGGED
+from tillwatch.plans.queries import compact_between_runs
+from tillwatch.schemas import ACCOUNT, CUSTOMER_UPDATE, FLAGGED, HOLIDAY
+from tillwatch.sources.arrivals import FeedFolder, LandingZone
+from tillwatch.sources.files import Location
 from tillwatch.sources.folders import DatedFolder
 from tillwatch.sources.journal import Journal
+from tillwatch.sqltext import statement
 from tillwatch.transactions.cleaning import clean
 from tillwatch.transactions.rules import flag
+from tillwatch.warehouse.catalog import Warehouse, new_database_name
 
 
 def assert_equals_full_run(pipeline, feed):
@@ -35,8 +41,6 @@ def test_a_late_row_rewrites_just_the_dates_that_it_reaches(spark, early_feed, f
 
     assert pipeline.run(feed, at(4 * DAY)) == pipeline.run(feed, at(5 * DAY)) == set()
     assert data_files(tmp_path / "flagged") == after
-    with pytest.raises(ValueError, match="merge the parts"):
-        compact(spark, str(tmp_path / "clean"))
 
 
 def test_an_hour_that_is_still_landing_waits(spark, tmp_path):
@@ -46,11 +50,117 @@ def test_an_hour_that_is_still_landing_waits(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "step", [(DatedFolder, "replace_dates"), (Journal, "append")], ids=["flagging", "recording"]
+    "step",
+    [
+        (Journal, "append", 2),
+        (Location, "move_to", 4),
+        (DatedFolder, "replace_dates"),
+        (Journal, "append", 4),
+    ],
+    ids=["staging", "adding", "flagging", "recording"],
 )
 def test_a_stopped_run_is_completed_by_a_later_one(spark, feed, tmp_path, step):
-    with stopped_at(*step, call=2):
+    with stopped_at(*step):
         IncrementalPipeline(spark, str(tmp_path)).run(feed, at(2 * DAY))
     restarted = IncrementalPipeline(spark, str(tmp_path))
     restarted.run(feed, at(4 * DAY))
     assert_equals_full_run(restarted, feed)
+
+
+def land_each(zone, rows):
+    """Upload every row in a file of its own, in the two layouts by turns."""
+    layouts = ["%Y/%m/%d/%H", "year=%Y/month=%m/day=%d/hour=%H/deeper"]
+    for number, row in enumerate(rows):
+        write_upload(zone / row["landed_at"].strftime(layouts[number % 2]) / f"{number}.csv", [row])
+
+
+def test_a_run_opens_no_upload_of_an_earlier_hour(spark, early_rows, late_row, feed, tmp_path):
+    zone = tmp_path / "landing 100%"
+    pipeline, source = IncrementalPipeline(spark, str(tmp_path)), LandingZone(spark, str(zone))
+    land_each(zone, early_rows)
+    pipeline.run(source, at(2 * DAY))
+    land_each(zone, [late_row, txn(at(4 * DAY))])
+
+    assert source.between(as_utc(at(2 * DAY)), as_utc(at(4 * DAY))).rows.inputFiles() == [
+        (zone / "2025/01/09/12/0.csv").as_uri()
+    ]
+    pipeline.run(source, at(4 * DAY))
+    assert_equals_full_run(pipeline, feed)
+    late = pipeline.flagged.read().where("customer_id = 'C4'").select("landing_hour", "file_path")
+    assert rows_of(late) == [(at(3 * DAY), "2025/01/09/12/0.csv")]
+
+
+def test_a_run_opens_no_feed_file_that_it_has_finished(spark, early_feed, late_row, feed, tmp_path):
+    folder, pipeline = tmp_path / "the feed", IncrementalPipeline(spark, str(tmp_path))
+    source = FeedFolder(spark, str(folder), str(tmp_path / "index"))
+    early_feed.coalesce(1).write.parquet(str(folder / "[old]"))
+    pipeline.run(source, NOON)
+    pipeline.run(source, at(2 * DAY))
+    # Deliberately corrupt the finished file, so that opening it would fail.
+    next(folder.rglob("*.parquet")).write_text("no longer Parquet")
+    raw(spark, [late_row]).coalesce(1).write.parquet(str(folder / "new"))
+    pipeline.run(source, at(4 * DAY))
+    assert_equals_full_run(pipeline, feed)
+
+
+def test_files_under_no_real_hour_stop_the_run_or_are_reported(spark, tmp_path):
+    zone, pipeline = tmp_path / "landing", IncrementalPipeline(spark, str(tmp_path))
+    strays = ["2025/01/06/24", "2025/01/06/x.csv", "2025/02/30", "2025/1", "inbox"]
+    for name in ["2025/01/06/12", *strays]:
+        write_upload(zone / name.removesuffix("x.csv") / "x.csv", [txn()])
+    with pytest.raises(ValueError, match="5 paths .* no real hour"):
+        pipeline.run(LandingZone(spark, str(zone)), at(HOUR))
+    with pytest.raises(FileNotFoundError):
+        pipeline.run(LandingZone(spark, str(tmp_path / "typo")), at(HOUR))
+    assert not (tmp_path / "_runs").exists()
+
+    pipeline.run(LandingZone(spark, str(zone), allow_strays=True), at(HOUR))
+    assert (pipeline.strays(), pipeline.flagged.read().count()) == (strays, 1)
+
+
+def test_runs_go_on_after_a_compaction_that_was_stopped(spark, tmp_path):
+    feed = raw(spark, [txn(landed_at=at(hour * HOUR)) for hour in range(4)] * 2)
+    pipeline = IncrementalPipeline(spark, str(tmp_path))
+    for hour in (1, 2):
+        pipeline.run(feed, at(hour * HOUR))
+    with stopped_at(DatedFolder, "replace_dates"):
+        pipeline.run(feed, at(3 * HOUR))
+    assert len(data_files(tmp_path / "clean")) == 3
+    with stopped_at(Journal, "append", call=2):
+        compact(spark, pipeline.clean.path)
+    pipeline.run(feed, at(4 * HOUR))
+    assert_equals_full_run(pipeline, feed)
+    assert len(data_files(tmp_path / "clean")) == 2
+
+
+def test_both_writers_keep_their_rows_across_a_compaction(spark, typical_tables):
+    result = compact_between_runs(spark, typical_tables)
+    for writer, name in (("hourly", "clean_transactions"), ("stream", "clean_landed_files")):
+        rows = connect(typical_tables).sql(statement(name))
+        totals = rows.aggregate("transaction_date, count(*), sum(amount)")
+        own = result.where(result.writer == writer).drop("writer", "files_before", "files_after")
+        assert_same_rows(rows_of(own), totals.fetchall())
+    counts = set(rows_of(result.select("files_before", "files_after")))
+    assert (3, 1) in counts and all(after == min(before, 1) for before, after in counts)
+
+
+def test_hourly_loads_equal_a_full_build(spark, early_rows, late_row, flagged, tmp_path):
+    zone, root, database = tmp_path / "landing", tmp_path / "hourly", new_database_name()
+    holidays = frame(spark, [(date(2025, 1, 7), None)], HOLIDAY)
+    land_each(zone, [*early_rows, late_row])
+
+    def run(days: int):
+        return run_hourly(str(zone), str(root), at(days * DAY), database, holidays)
+
+    run(2)
+    files = data_files(root / "warehouse/fact_transactions")
+    with stopped_at(Warehouse, "load_dates"):
+        run(4)
+    assert (run(4), run(4)) == ({date(2025, 1, 6), date(2025, 1, 7)}, set())
+    assert len(files & data_files(root / "warehouse/fact_transactions")) == 2
+
+    full = Warehouse(spark, new_database_name(), str(tmp_path / "full"))
+    full.build(flagged.path, frame(spark, [], CUSTOMER_UPDATE), frame(spark, [], ACCOUNT), holidays)
+    for name in ("fact_transactions", "dim_date", "agg_daily_summary"):
+        tables = spark.table(f"{database}.{name}"), full.table(name)
+        assert_same_rows(*(rows_of(table.drop("processed_at")) for table in tables))

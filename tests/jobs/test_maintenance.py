@@ -56,7 +56,7 @@ def test_compaction_meets_its_target_and_leaves_compact_dates_alone(spark, scatt
     assert compact(spark, scattered.path) == set()
     assert rows_of(scattered.read()) == rows
     assert (len(data_files(tmp_path)), len(data_files(tmp_path) & files)) == (4, 3)
-    assert not list(tmp_path.glob("_rewrites/stage-*"))
+    assert [path.name for path in tmp_path.glob("_work/*")] == ["changes"]
 
 
 def test_a_compaction_stopped_while_it_replaces_a_date_loses_nothing(spark, scattered, tmp_path):
@@ -72,7 +72,7 @@ def test_a_compaction_stopped_while_it_replaces_a_date_loses_nothing(spark, scat
     assert rows_of(scattered.required().read()) == rows
 
 
-def test_the_output_of_a_stream_is_not_compacted(spark, tmp_path):
+def test_the_output_of_sparks_file_sink_is_not_compacted(spark, tmp_path):
     (tmp_path / "_spark_metadata").mkdir()
     with pytest.raises(ValueError, match="stream"):
         compact(spark, str(tmp_path))

@@ -7,11 +7,14 @@ import pytest
 
 from tests.builders import at, cleaned, data_files, frame, txn
 from tests.comparison import rows_of
+from tests.costs import measured
 from tests.stopping import stopped_at
 from tillwatch.functions.times import DAY
+from tillwatch.plans.batch import clean_folder, run_cleaning
 from tillwatch.schemas import ACCOUNT, CUSTOMER_UPDATE, HOLIDAY
 from tillwatch.sources.journal import Journal
 from tillwatch.transactions.cleaning import clean, with_run_time
+from tillwatch.transactions.reflagging import affected_dates
 from tillwatch.transactions.rules import flag
 from tillwatch.warehouse import star
 from tillwatch.warehouse.catalog import Warehouse, new_database_name
@@ -86,10 +89,16 @@ def test_a_later_session_takes_up_the_facts_and_replaces_one_date(spark, flagged
     assert per_date == {"2025-01-03": 2, "2025-01-06": 4, "2025-01-07": 1, None: 1}
 
 
-def test_a_refresh_shows_what_a_late_row_restated(spark, warehouse, early_feed, feed, late_row):
+def test_a_refresh_shows_what_a_late_row_restated(
+    spark, warehouse, early_feed, feed, late_row, tmp_path
+):
     warehouse.load_summary(flag(clean(early_feed)))
+    stored = clean_folder(spark, str(tmp_path / "clean"))
+    run_cleaning(feed, stored.path)
+    # Deliberately corrupt a date that the refresh has no reason to open.
+    next(tmp_path.glob("clean/transaction_date=2025-01-03/*.parquet")).write_text("unreadable")
     for expected in ([(0, 0), (1, 0), (0, 1)], [(0, 0)] * 3):
-        refreshed = warehouse.refresh_summary(clean(feed), cleaned(spark, [late_row]))
+        refreshed = warehouse.refresh_summary(stored, affected_dates(cleaned(spark, [late_row])))
         assert [row[-2:] for row in rows_of(refreshed)] == expected
     whole = star.daily_summary(flag(clean(feed)))
     assert rows_of(warehouse.table("agg_daily_summary")) == rows_of(whole)
@@ -126,3 +135,22 @@ def test_a_restated_transaction_moves_to_its_new_date_even_after_a_stop(spark, t
     table.merge(settled)
     expected = [(date(2025, 1, 5), "success"), (date(2025, 1, 6), "success")]
     assert rows_of(table.read().select("transaction_date", "status")) == expected
+
+
+@pytest.mark.parametrize("history", [300, 3000])
+def test_a_small_merge_costs_only_its_own_rows_and_is_folded_in_later(spark, tmp_path, history):
+    table = CurrentTransactions(spark, str(tmp_path))
+    pending = [txn(status="pending") for _ in range(history)]
+    table.merge(cleaned(spark, pending))
+    settled = [row | {"status": "failed", "txn_timestamp": None} for row in pending[:10]]
+    with measured(spark) as cost:
+        assert table.merge(cleaned(spark, settled)) == set()
+    assert (cost.read, cost.shuffled) == (0, 10)
+
+    expected = [("failed", 10), ("pending", history - 10)]
+    assert rows_of(table.read().groupBy("status").count()) == expected
+    with stopped_at(Journal, "append", call=2):
+        table.fold()
+    assert rows_of(table.read().groupBy("status").count()) == expected
+    assert (table.fold(), table.fold()) == ({None}, set())
+    assert rows_of(table.read().groupBy("status").count()) == expected

@@ -1,5 +1,6 @@
 """Trailing time windows against brute force."""
 
+from collections import Counter
 from datetime import timedelta
 from random import Random
 
@@ -9,14 +10,10 @@ from pyspark.sql import functions as F
 from tests.builders import MIDNIGHT, at, frame
 from tests.comparison import assert_same_rows, largest_task_share, plan_of, rows_of
 from tillwatch.functions.times import DAY, WEEK
-from tillwatch.operators.layout import FileLayout
+from tillwatch.operators import trailing
+from tillwatch.operators.layout import MEASURED, FileLayout
 from tillwatch.operators.skew import crowded_groups
-from tillwatch.operators.trailing import (
-    TrailingSum,
-    crowded_periods,
-    trailing_distinct,
-    with_trailing_sums,
-)
+from tillwatch.operators.trailing import TrailingSum, trailing_distinct, with_trailing_sums
 
 COLUMNS = "key string, time timestamp, value long"
 
@@ -62,22 +59,29 @@ def test_identical_rows_are_spread_over_tasks(spark, divided, time):
 
 
 @pytest.mark.parametrize(("second", "periods"), [(-301, 1), (-300, 2)])
-def test_a_crowd_at_the_end_of_a_period_crowds_the_next_one_too(spark, divided, second, periods):
-    rows = frame(spark, [("hot", at(second, MIDNIGHT), 1)] * 100, COLUMNS)
-    assert crowded_periods(rows, ["key"], "time", DAY, 300).count() == periods
+def test_a_crowd_at_the_end_of_a_period_crowds_the_next_one_too(spark, second, periods):
+    columns = "key string, epoch_second long, value long"
+    rows = frame(spark, [("hot", DAY + second, 1)] * 100, columns)
+    entries = trailing._in_periods(rows, DAY, 300)
+    census = trailing._census(entries, ["_period", "key"], ["value"], 3, count_days=False)
+    assert rows_of(census.rows.select("value", "_shares")) == [(100, 34)] * periods
 
 
 @pytest.mark.parametrize("reach", [300, DAY])
-def test_a_layout_gives_each_task_one_date_and_changes_no_sum(spark, whole_and_divided, reach):
-    rows = sample_rows(reach)
+@pytest.mark.parametrize("files", [2, None])
+def test_a_layout_keeps_dates_in_their_files_and_changes_no_sum(
+    spark, whole_and_divided, reach, files
+):
+    rows, sums = sample_rows(reach), {"total": TrailingSum(F.col("value"), reach)}
     days = {None, *(MIDNIGHT.date() + timedelta(days) for days in range(-10, 10))}
-    sums, layout = {"total": TrailingSum(F.col("value"), reach)}, FileLayout(dict.fromkeys(days, 2))
+    layout = FileLayout(dict.fromkeys(days, files)) if files else MEASURED
     result = with_trailing_sums(frame(spark, rows, COLUMNS), ["key"], "time", sums, layout)
     placed = rows_of(result.withColumn("task", F.spark_partition_id()))
     expected = [(*row, sum(in_window(rows, *row[:2], reach))) for row in rows]
     assert_same_rows([row[:-1] for row in placed], expected)
-    files = {(task, time and time.date()) for _, time, _, _, task in placed}
-    assert len(files) == len({task for task, _ in files})
+    written = {(task, time and time.date()) for _, time, _, _, task in placed}
+    assert max(Counter(day for _, day in written).values()) == (files or 1)
+    assert max(task for task, _ in written) < 8
 
 
 def test_a_layout_needs_no_second_shuffle_and_loses_no_unlisted_date(spark):

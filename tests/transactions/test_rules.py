@@ -5,9 +5,11 @@ from random import Random
 
 import pytest
 
-from tests.builders import MIDNIGHT, at, cleaned, txn
+from tests.builders import MIDNIGHT, at, cleaned, txn, write_tables
 from tests.comparison import in_id_order, plan_of, rows_of
-from tillwatch.transactions.layers import flagged_rows
+from tests.costs import measured
+from tillwatch.operators.layout import MEASURED
+from tillwatch.transactions.layers import clean_rows, flagged_rows
 from tillwatch.transactions.reflagging import affected_dates, flag_dates, with_days_before
 from tillwatch.transactions.rules import RuleLimits, flag, with_activity
 
@@ -97,3 +99,13 @@ def test_a_late_row_affects_the_next_date_only_within_its_reach(spark):
 def test_both_windows_share_one_shuffle_and_one_sort(spark, typical_tables):
     plan = plan_of(flagged_rows(spark, typical_tables))
     assert [plan.count(step) for step in ("Exchange", "Sort ", "Window ", "FileScan")] == [1] * 4
+
+
+@pytest.mark.parametrize("layout", [None, MEASURED])
+def test_the_feed_is_read_twice_however_crowded_it_is(spark, tmp_path, whole_and_divided, layout):
+    rows = [txn(at(number % 2), status="failed") for number in range(3000)]
+    clean = clean_rows(spark, write_tables(tmp_path, raw_transactions=rows))
+    with measured(spark) as cost:
+        flagged = flag(clean, layout=layout).toArrow()
+    assert set(flagged["flag_reason"].to_pylist()) == {"MULTIPLE_FAILURES"}
+    assert 6000 <= cost.read <= 6000 + 10

@@ -7,12 +7,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.fraud import summaries
 from tillwatch.models import fraud_model
-from tillwatch.plans import batch, exports, maintenance
-from tillwatch.plans.end_to_end import run_pipeline
+from tillwatch.plans import batch, corrections, exports, maintenance
+from tillwatch.plans.end_to_end import run_hourly, run_pipeline
 from tillwatch.plans.incremental import IncrementalPipeline
 from tillwatch.quality.expectations import store_validation
+from tillwatch.quality.uploads import audit_uploads, faulty_uploads
+from tillwatch.reports import activity, weekly
 from tillwatch.sources import landing
+from tillwatch.sources.arrivals import FeedFolder, LandingZone
+from tillwatch.sources.folders import DatedFolder
 from tillwatch.sources.tables import read_feed, read_table, store_run
 from tillwatch.streaming.base import watch_feed
 from tillwatch.streaming.flagging import FlaggingStream
@@ -25,7 +30,7 @@ from tillwatch.transactions.rules import RuleLimits
 from tillwatch.transactions.state import current_state
 from tillwatch.warehouse.catalog import Warehouse
 from tillwatch.warehouse.current import CurrentTransactions
-from tillwatch.warehouse.customers import read_change_log
+from tillwatch.warehouse.customers import deleted_customers, read_change_log
 
 FEED_STREAMS = {
     "redeliveries": RedeliveryFilter,
@@ -34,6 +39,17 @@ FEED_STREAMS = {
     "settlements": SettlementStream,
 }
 
+FLAG_REPORTS = {
+    "summary": summaries.headline,
+    "reasons": summaries.reason_counts,
+    "sample": summaries.first_flagged,
+    "accounts": summaries.most_flagged_accounts,
+    "cases": summaries.bundle_cases,
+    "totals": activity.totals_with_subtotals,
+    "week-grid": activity.week_grid,
+    "trend": activity.channel_trend,
+}
+
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Write the feed as CSV files, one folder per arrival hour."""
@@ -44,6 +60,8 @@ def clean(spark: SparkSession, args: Namespace) -> None:
     """Replace the clean folder with the valid rows of the landing zone or of the feed."""
     if args.feed:
         raw = read_feed(spark, args.feed)
+    elif args.traced:
+        raw = landing.read_traced_uploads(spark, args.landing)
     else:
         raw = landing.read_landing_zone(spark, args.landing, args.check_headers)
     print(batch.run_cleaning(raw, args.clean))
@@ -55,7 +73,7 @@ def clean(spark: SparkSession, args: Namespace) -> None:
 
 def flag(spark: SparkSession, args: Namespace) -> None:
     """Replace the flagged folder with all clean rows and their flags."""
-    print(batch.run_flagging(spark, args.clean, args.flagged, _limits(args)))
+    print(batch.run_flagging(spark, args.clean, args.flagged, _limits(args), further_columns=True))
 
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -94,12 +112,16 @@ def run(spark: SparkSession, args: Namespace) -> None:
 def hourly(spark: SparkSession, args: Namespace) -> None:
     """Clean and flag the whole landing hours that no earlier run has taken."""
     if args.feed:
-        raw = read_feed(spark, args.feed)
+        source = FeedFolder(spark, args.feed, f"{args.root}/_feed")
     else:
-        hours = landing.read_landed_hours(spark, args.landing)
-        raw = hours.withColumnRenamed("landing_hour", "landed_at")
-    pipeline = IncrementalPipeline(spark, args.root, _limits(args))
-    print(len(pipeline.run(raw, args.cut or datetime.now(UTC))), "dates rewritten")
+        source = LandingZone(spark, args.landing, args.allow_strays)
+    cut = args.cut or datetime.now(UTC)
+    if args.tables:
+        holidays = read_table(spark, args.tables, "bank_holidays")
+        dates = run_hourly(source, args.root, cut, args.database, holidays, _limits(args))
+    else:
+        dates = IncrementalPipeline(spark, args.root, _limits(args)).run(source, cut)
+    print(len(dates), "dates rewritten")
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -119,6 +141,39 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     print(len(maintenance.compact(spark, args.clean, args.megabytes * 2**20)), "dates rewritten")
 
 
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Repair quarantined rows and move them into the clean and the flagged folder."""
+    job = corrections.Replay(spark, args.quarantine, args.clean, args.flagged)
+    print(job.run(args.repairs, _limits(args)))
+
+
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take double uploads and those with a wrong header out of the clean and flagged folders."""
+    faulty = faulty_uploads(audit_uploads(read_table(spark, args.tables, "landing_files")))
+    dates = corrections.withdraw_uploads(faulty, args.clean, args.flagged, _limits(args))
+    print(len(dates), "dates rewritten")
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase deleted customers from the clean and flagged folders and the warehouse's facts."""
+    deleted = deleted_customers(read_table(spark, args.tables, "customer_updates"))
+    folders = [DatedFolder(spark, path) for path in (args.clean, args.flagged)]
+    with Warehouse(spark, args.database, args.root).fact_files() as facts:
+        for path, dates in corrections.erase_customers(deleted, [*folders, facts]).items():
+            print(len(dates), "dates rewritten in", path)
+
+
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Show or write a report on the flags as they are stored."""
+    flagged = batch.flagged_folder(spark, args.flagged).required().read()
+    _deliver(FLAG_REPORTS[args.name](flagged), args)
+
+
+def publish_weekly(spark: SparkSession, args: Namespace) -> None:
+    """Replace the weekly fraud report with one made from the flagged folder."""
+    print(weekly.publish(spark, args.flagged, args.output).count(), "lines published")
+
+
 def export_alerts(spark: SparkSession, args: Namespace) -> None:
     """Add to an outbox the alerts that it does not hold yet."""
     folder = batch.flagged_folder(spark, args.flagged).required()
@@ -178,7 +233,11 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of input tables, and show or write its result."""
-    result = args.query(spark, args.tables, **{name: getattr(args, name) for name in args.options})
+    options = {name: getattr(args, name) for name in args.options}
+    _deliver(args.query(spark, args.tables, **options), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -1,5 +1,6 @@
 """Land, clean, flag, warehouse and analyse bank transactions."""
 
+import json
 import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
@@ -10,6 +11,7 @@ from inspect import signature
 from pyspark.sql import SparkSession
 
 from tillwatch.cli import commands
+from tillwatch.plans.corrections import USUAL_REPAIRS
 from tillwatch.plans.end_to_end import STAGES
 from tillwatch.registry import named_queries
 from tillwatch.session import build_session
@@ -23,6 +25,7 @@ FOLDERS = {
     "landing": "landing zone of CSV files",
     "clean": "folder of clean transactions",
     "flagged": "folder of transactions with their flags",
+    "quarantine": "folder of rejected transactions",
     "tables": "folder of input tables, each named <table>.parquet",
     "model": "folder of a fraud model",
     "root": "folder under which the job keeps its output and its progress",
@@ -82,6 +85,11 @@ def build_parser() -> ArgumentParser:
     compact = add(commands.compact, "clean")
     add(commands.validate, "feed", "output")
     add(commands.quarantine, "feed", "output")
+    replay = add(commands.replay, "quarantine", "clean", "flagged")
+    withdraw = add(commands.withdraw, "tables", "clean", "flagged")
+    erase = add(commands.erase, "tables", "clean", "flagged", "root")
+    report = add(commands.report, "flagged")
+    add(commands.publish_weekly, "flagged", "output")
     export_alerts = add(commands.export_alerts, "flagged", "output")
     add(commands.sync_profiles, "flagged", "root")
     add(commands.train, "tables", "model", dates=["before"])
@@ -96,18 +104,28 @@ def build_parser() -> ArgumentParser:
         source = command.add_mutually_exclusive_group(required=True)
         for folder in ("landing", "feed"):
             source.add_argument(f"--{folder}", help=FOLDERS[folder])
-    for command in (flag, pipeline, hourly, backfill, stream_alerts, stream_flags):
+    flagging = flag, pipeline, hourly, backfill, replay, withdraw, stream_alerts, stream_flags
+    for command in flagging:
         for limit in fields(RuleLimits):
             _add_option(command, limit.name, limit.type, limit.default)
-    for command in (warehouse, pipeline):
+    for command in (warehouse, pipeline, hourly, erase):
         command.add_argument("--database", default="tillwatch", help="name in the catalog")
     for command in (stream_clean, stream_alerts, stream_flags, stream):
         command.add_argument("--every", help='keep running, e.g. "10 minutes"; else catch up')
 
-    clean.add_argument("--check-headers", action="store_true", help="fail on a wrong CSV header")
+    reading = clean.add_mutually_exclusive_group()
+    reading.add_argument("--check-headers", action="store_true", help="fail on a wrong CSV header")
+    reading.add_argument("--traced", action="store_true", help="keep each row's file_path")
     clean.add_argument("--preview", action="store_true", help="show the schema and five rows")
     pipeline.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     hourly.add_argument("--cut", type=datetime.fromisoformat, help="UTC time; by default now")
+    hourly.add_argument("--tables", help="input tables; if given, the warehouse is loaded too")
+    hourly.add_argument("--allow-strays", action="store_true", help="only report misplaced files")
+    replay.add_argument(
+        "--repairs", type=json.loads, default=json.dumps(USUAL_REPAIRS), help="default %(default)s"
+    )
+    report.add_argument("name", choices=commands.FLAG_REPORTS)
+    report.add_argument("--output", help="new Parquet folder for the whole result")
     compact.add_argument("--megabytes", type=int, default=128, help="target size of a file")
     _add_option(export_alerts, "since", date, date.min)
     stream.add_argument("job", choices=commands.FEED_STREAMS)

@@ -6,7 +6,7 @@ The calendar bounds these sets, however many rows there are.
 from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import Column, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 DATE_COLUMN = "transaction_date"
@@ -33,4 +33,14 @@ def to_days(numbers: Iterable[Row]) -> set[Day]:
 
     Dates are fetched as numbers because Spark's conversion to Python shifts some ancient ones.
     """
-    return {None if days is None else date(1970, 1, 1) + timedelta(days) for (days,) in numbers}
+    return {to_day(number) for (number,) in numbers}
+
+
+def to_day(number: int | None) -> Day:
+    """The date that is ``number`` days after 1970-01-01."""
+    return None if number is None else date(1970, 1, 1) + timedelta(number)
+
+
+def dates_of(rows: DataFrame) -> set[Day]:
+    """The transaction dates that occur in ``rows``."""
+    return to_days(rows.agg(day_numbers()).first()[0])

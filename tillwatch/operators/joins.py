@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Bounds the broadcast of :func:`sharing_ids` to 64 MB.
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. A null key matches a null key.
@@ -17,3 +20,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     renamed = {key: f"_looked_up_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def sharing_ids(
+    history: DataFrame, batch: DataFrame, batch_rows: int, how: str = "semi"
+) -> DataFrame:
+    """The rows of ``history`` whose ``transaction_id`` has the hash of one in ``batch``.
+
+    With "anti" it gives the other rows. For a batch of usual size the choice is made in the scan,
+    so the history is not shuffled. Beyond ``MAX_BROADCAST_IDS`` rows, Spark chooses the join.
+    """
+    hashes = batch.select(F.xxhash64("transaction_id").alias("_id_hash")).distinct()
+    if batch_rows <= MAX_BROADCAST_IDS:
+        hashes = F.broadcast(hashes)
+    return history.join(hashes, F.xxhash64("transaction_id") == F.col("_id_hash"), how)

@@ -3,8 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import accumulate
+from math import ceil
+from typing import Literal, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import DATE_COLUMN, Day
@@ -13,6 +15,9 @@ from tillwatch.sources.tables import per_date
 
 FILE = "_file"
 
+TARGET_FILE_BYTES = 128 * 2**20
+_SMALLEST_TARGET_BYTES = 2 * 2**20
+
 
 def by_date(rows: DataFrame) -> DataFrame:
     """Gather each date's rows for writing; Spark splits large dates and packs small ones."""
@@ -29,6 +34,13 @@ class FileLayout:
 
     counts: Mapping[Day, int]
 
+    @classmethod
+    def for_sizes(cls, spark: SparkSession, date_bytes: Mapping[Day, int]) -> Self:
+        """Files of the target size, or smaller ones if that is needed to use every core."""
+        per_core = sum(date_bytes.values()) // spark.sparkContext.defaultParallelism
+        target_bytes = min(TARGET_FILE_BYTES, max(per_core, _SMALLEST_TARGET_BYTES))
+        return cls({day: max(1, ceil(size / target_bytes)) for day, size in date_bytes.items()})
+
     @property
     def total(self) -> int:
         return max(1, sum(self.counts.values()))
@@ -43,5 +55,17 @@ class FileLayout:
         return dealt.select(*rows.columns, number.cast("int").alias(FILE))
 
     def gather(self, rows: DataFrame, day: Column, lot: Column) -> DataFrame:
-        """:meth:`number` the rows, and shuffle those of each file into a task of its own."""
-        return self.number(rows, day, lot).repartitionById(self.total, FILE)
+        """Shuffle the rows to the tasks that write their files, numbered in ``FILE``.
+
+        A task writes several files, but never two of one date, which would become a single one.
+        """
+        wanted = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(self.total, max([wanted, *self.counts.values()]))
+        numbered = self.number(rows, day, lot).withColumn(FILE, F.col(FILE) % tasks)
+        return numbered.repartitionById(tasks, FILE)
+
+
+# Asks a job that counts its rows by date anyway to make the layout from those counts.
+MEASURED = "measured"
+
+Layout = FileLayout | Literal["measured"] | None

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
-from tillwatch.operators.skew import crowded_groups, fits_one_task, group_rows
+from tillwatch.operators.skew import crowded_groups, group_rows
 from tillwatch.sources.workspace import materialize
 
 # Together with the number of crowded keys, this bounds the summaries that are sent to every task.
@@ -72,11 +72,9 @@ def along_sequences(
 ) -> DataFrame:
     """Add a column for each measure, along the rows of each key sorted ascending by ``order``.
 
-    Rows that tie in ``order`` follow each other in no particular order. Unless they are few,
-    ``rows`` are stored during this call, and a sample of them tells which sequences are long.
+    Rows that tie in ``order`` follow each other in no particular order. The rows are stored during
+    this call, and a sample of them tells which sequences are long.
     """
-    if fits_one_task(rows):
-        return _within(rows, keys, order, measures)
     # A stored row number breaks ties, so even a run of identical rows can be cut.
     stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
     order, key_id = [*order, "_row"], F.xxhash64(*keys)

@@ -13,7 +13,6 @@ GROUP_ROWS_SETTING = "spark.tillwatch.groupRows"
 MAX_CROWDED_GROUPS = 100_000
 
 _DRAWS_PER_SHARE = 20
-_BYTES_PER_ROW = 160
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -21,37 +20,30 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, "100000"))
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether all the files that ``rows`` come from hold about as much as one group may.
-
-    Small inputs, such as most batches of a stream, are thus spared the job that draws a sample.
-    """
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    total_bytes = sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
-    return total_bytes <= group_rows(rows.sparkSession) * _BYTES_PER_ROW
-
-
-def crowded_groups(rows: DataFrame, group_id: Column, share_rows: int) -> DataFrame | None:
+def largest_groups(
+    rows: DataFrame, group_id: Column, share_rows: int, copies: Column | int = 1
+) -> DataFrame:
     """Each ``_group`` with more than about ``share_rows`` rows, and the ``_shares`` that it needs.
 
-    ``group_id`` is a 64-bit hash, or generates one for each group that a row belongs to. The result
-    is marked for broadcast, or None if no group is that large. Should there be more than
+    ``group_id`` is a 64-bit hash, and a row stands for ``copies`` rows. Should there be more than
     ``MAX_CROWDED_GROUPS``, the smallest stay undivided; none of those can hold more than one in
     ``MAX_CROWDED_GROUPS`` of all rows.
     """
-    if fits_one_task(rows):
-        return None
-    fraction = min(1.0, _DRAWS_PER_SHARE / share_rows)
-    shares = F.ceil(F.count("*") / (fraction * share_rows))
-    largest = (
-        rows.sample(fraction, seed=0)
-        .select(group_id.alias("_group"))
-        .groupBy("_group")
+    spacing = max(1.0, share_rows / _DRAWS_PER_SHARE)
+    shares = F.ceil(F.sum(F.greatest(F.lit(copies), F.lit(spacing))) / share_rows)
+    return (
+        rows.where(F.rand(seed=0) * spacing < copies)
+        .groupBy(group_id.alias("_group"))
         .agg(shares.alias("_shares"))
         .where("_shares > 1")
         .orderBy("_shares", ascending=False)
-        .take(MAX_CROWDED_GROUPS)
+        .limit(MAX_CROWDED_GROUPS)
     )
+
+
+def crowded_groups(rows: DataFrame, group_id: Column, share_rows: int) -> DataFrame | None:
+    """The :func:`largest_groups`, found now and marked for broadcast; None if there are none."""
+    largest = largest_groups(rows, group_id, share_rows).collect()
     if not largest:
         return None
     table = pa.Table.from_pylist([group.asDict() for group in largest])

@@ -11,12 +11,17 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillwatch.functions.dates import to_day
 from tillwatch.functions.times import DAY, HOUR, period_number
-from tillwatch.operators.layout import FILE, FileLayout
-from tillwatch.operators.skew import crowded_groups, group_rows
+from tillwatch.operators.layout import FILE, MEASURED, FileLayout, Layout
+from tillwatch.operators.skew import group_rows, largest_groups
+from tillwatch.sources.workspace import ScratchTable
 
 SECOND = "epoch_second"
 
+# About what a transaction takes in Parquet.
+_STORED_ROW_BYTES = 50
+
 
 @dataclass(frozen=True)
 class TrailingSum:
@@ -31,14 +36,15 @@ def with_trailing_sums(
     keys: Sequence[str],
     time: str,
     sums: Mapping[str, TrailingSum],
-    layout: FileLayout | None = None,
+    layout: Layout = None,
 ) -> DataFrame:
     """Add a column for each of ``sums``, taken over the rows with the same ``keys``.
 
     Rows without a time see exactly their key's rows without a time.
 
-    The rows are shuffled and sorted once. A sample, drawn during this call, finds the periods in
-    which a key has too many rows for one task, be they all in one second. Those are salted.
+    Whole rows are read, shuffled and sorted once. Before that, during this call, one pass over the
+    keys, times and values finds the periods in which a key has too many rows for one task, be they
+    all in one second, and their totals. Those periods are salted.
 
     With a ``layout``, that one shuffle also arranges the rows for writing by the date of ``time``.
     """
@@ -47,9 +53,17 @@ def with_trailing_sums(
     terms = {SECOND: F.unix_seconds(time)} | {name: total.value for name, total in sums.items()}
     entries, group = _in_periods(rows.withColumns(terms), length, reach), ["_period", *keys]
 
-    crowded = crowded_periods(rows, keys, time, length, reach)
-    if crowded is not None:
-        entries, group = _salted(entries, crowded, group, list(sums)), [*group, "_share"]
+    # Shares grow with the period, to outweigh the one row per second that each is given.
+    share_rows = group_rows(rows.sparkSession) * ceil(length / DAY)
+    census = _census(entries, group, list(sums), share_rows, count_days=layout == MEASURED)
+    if census.metrics["crowded_seconds"]:
+        totals = census.rows.where("_shares > 1").select(*group, SECOND, "_shares", *sums)
+        entries, group = _salted(entries, totals, group, list(sums)), [*group, "_share"]
+    else:
+        census.discard()
+    if layout == MEASURED:
+        sizes = {to_day(day): n * _STORED_ROW_BYTES for day, n in census.metrics["days"]}
+        layout = FileLayout.for_sizes(rows.sparkSession, sizes)
     if layout is not None:
         day = F.to_date(F.timestamp_seconds(F.col("_period") * length))
         entries, group = layout.gather(entries, day, F.xxhash64(*group)), [*group, FILE]
@@ -59,17 +73,6 @@ def with_trailing_sums(
     return entries.withColumns(totals).where("_lent = 0").select(*rows.columns, *sums)
 
 
-def crowded_periods(
-    rows: DataFrame, keys: Sequence[str], time: str, length: int, reach: int
-) -> DataFrame | None:
-    """The crowded groups of key and period, counting the rows that a period is lent as its own."""
-    periods = (period_number(F.unix_seconds(time) + ahead, length) for ahead in (0, reach))
-    groups = F.array_distinct(F.array(*(F.xxhash64(period, *keys) for period in periods)))
-    # Shares grow with the period, to outweigh the one row per second that each is given.
-    share_rows = group_rows(rows.sparkSession) * ceil(length / DAY)
-    return crowded_groups(rows, F.explode(groups), share_rows)
-
-
 def over_timeline(
     seconds: DataFrame,
     keys: Sequence[str],
@@ -159,22 +162,47 @@ def _in_periods(rows: DataFrame, length: int, reach: int) -> DataFrame:
     return rows.withColumn("_lent", F.explode(turns)).withColumn("_period", own + F.col("_lent"))
 
 
+def _census(
+    entries: DataFrame,
+    group: Sequence[str],
+    terms: Sequence[str],
+    share_rows: int,
+    count_days: bool,
+) -> ScratchTable:
+    """The totals per second of the crowded groups, with their ``_shares``; and each day's rows.
+
+    All of this is taken from one shuffle of counts. The terms are among its keys, so that no use of
+    it prunes a column, which would make Spark read the input again.
+    """
+    seconds = entries.groupBy(*group, SECOND, *terms).agg(F.count("*").alias("_rows"))
+    group_id, copies = F.xxhash64(*group), F.col("_rows")
+    crowded = F.broadcast(largest_groups(seconds, group_id, share_rows, copies))
+    found = (
+        seconds.join(crowded, group_id == F.col("_group"))
+        .groupBy(*group, SECOND, "_shares")
+        .agg(*(F.sum(F.col(name) * copies).alias(name) for name in terms))
+    )
+    metrics = {"crowded_seconds": F.count("_shares")}
+    if count_days:
+        by_day = seconds.groupBy(period_number(F.col(SECOND), DAY).alias("_day"))
+        days = by_day.agg(F.struct("_day", F.sum(copies)).alias("_size")).select("_size")
+        found = found.unionByName(days, allowMissingColumns=True)
+        metrics["days"] = F.collect_list("_size")
+    return ScratchTable(found, **metrics)
+
+
 def _salted(
-    entries: DataFrame, crowded: DataFrame, group: Sequence[str], terms: Sequence[str]
+    entries: DataFrame, totals: DataFrame, group: Sequence[str], terms: Sequence[str]
 ) -> DataFrame:
     """Deal the entries of each crowded group out over its shares, numbered in ``_share``.
 
     These entries give up their ``terms``, which leaves the lent ones without a purpose. Instead,
-    every share gets the whole group's totals per second, and so arrives at the same sums as the
+    every share gets the whole group's ``totals`` per second, and so arrives at the same sums as the
     undivided group would.
     """
     is_listed, shares = F.xxhash64(*group) == F.col("_group"), F.col("_shares")
-    totals = (
-        entries.join(crowded, is_listed)
-        .groupBy(*group, SECOND, shares)
-        .agg(*(F.sum(name).alias(name) for name in terms))
-        .withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    )
+    crowded = F.broadcast(totals.select(F.xxhash64(*group).alias("_group"), shares).distinct())
+    totals = totals.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
     # The input partition separates even copies of a row and, unlike chance, survives a retry.
     salt = {"_share": F.pmod(F.spark_partition_id() + F.hash(SECOND).cast("long"), shares)}
     kept_terms = {name: F.when(shares.isNull(), F.col(name)) for name in terms}

@@ -13,7 +13,14 @@ from tillwatch.sources.files import Location
 from tillwatch.sources.folders import DatedFolder
 from tillwatch.sources.landing import read_landing_zone
 from tillwatch.sources.tables import store_run
-from tillwatch.transactions.cleaning import clean, rejects, survivor_counts, with_run_time
+from tillwatch.sources.workspace import freeing_scratch
+from tillwatch.transactions.cleaning import (
+    cleaning_steps,
+    is_clean,
+    normalise,
+    rejects,
+    with_run_time,
+)
 from tillwatch.transactions.rules import REASONS, USUAL_LIMITS, RuleLimits, flag
 
 log = logging.getLogger(__name__)
@@ -75,18 +82,20 @@ def flagged_folder(spark: SparkSession, path: str) -> DatedFolder:
 
 
 def run_cleaning(raw: DataFrame, clean_path: str) -> CleaningReport:
-    """Replace the clean folder with the clean rows of ``raw``.
+    """Replace the clean folder with the clean rows of ``raw``, and their ``file_path`` if given.
 
-    The rows are counted on their way to the folder, so the input is read once. If Spark has to
-    read some again after losing an executor, the report's first two counts include them twice.
+    The input is read once. Dropped rows travel along to the writing tasks and are counted there,
+    where Spark counts each task once however often it is tried.
     """
+    outcomes = {"is_complete": cleaning_steps()["required_fields"].passes, "is_clean": is_clean()}
+    columns = [*CLEAN.names, *{"file_path"}.intersection(raw.columns), *outcomes]
+    judged = by_date(normalise(raw.withColumns(outcomes)).select(columns))
     observation = Observation()
-    tallies = [survivor_counts()[step] for step in ("raw", "required_fields")]
-    rows = clean(raw.observe(observation, *tallies)).select(CLEAN.names)
-    stored = clean_folder(raw.sparkSession, clean_path).replace(with_run_time(by_date(rows)))
-    # Spark drops the measurements of a stage from which no row came out.
-    counts = observation.get if stored["row_count"] else raw.agg(*tallies).first()
-    report = CleaningReport(counts["raw"], counts["required_fields"], stored["row_count"])
+    tallies = F.count("*").alias("read"), F.count_if("is_complete").alias("complete")
+    rows = with_run_time(judged.observe(observation, *tallies).where("is_clean").drop(*outcomes))
+    stored = clean_folder(raw.sparkSession, clean_path).replace(rows)
+    counts = observation.get
+    report = CleaningReport(counts["read"], counts["complete"], stored["row_count"])
     log.info("cleaned into %s: %s", clean_path, report)
     return report
 
@@ -96,17 +105,24 @@ def run_file_cleaning(spark: SparkSession, landing_path: str, clean_path: str) -
     return run_cleaning(read_landing_zone(spark, landing_path), clean_path)
 
 
+@freeing_scratch()
 def run_flagging(
-    spark: SparkSession, clean_path: str, flagged_path: str, limits: RuleLimits = USUAL_LIMITS
+    spark: SparkSession,
+    clean_path: str,
+    flagged_path: str,
+    limits: RuleLimits = USUAL_LIMITS,
+    further_columns: bool = False,
 ) -> FlaggingReport:
     """Replace the flagged folder with all rows of the clean folder and their flags.
 
     One shuffle serves both the rules' windows and the write, during which the report's counts are
-    taken.
+    taken. With ``further_columns``, all files are asked for theirs, such as ``file_path``.
     """
     if Location(spark, clean_path).is_same(Location(spark, flagged_path)):
         raise ValueError("the flagged folder cannot replace the clean folder that it is made from")
     source, target = clean_folder(spark, clean_path).required(), flagged_folder(spark, flagged_path)
+    if further_columns:
+        source = DatedFolder(spark, clean_path)
     hits = {reason: F.count_if(F.col("flag_reason") == reason) for reason in REASONS.values()}
     counts = target.replace(flag(source.read(), limits, source.layout()), **hits)
     ranked = sorted(hits, key=lambda reason: (-counts[reason], reason))

@@ -1,10 +1,14 @@
-"""One run from landing to the warehouse that picks up where it stopped."""
+"""Runs from landing to the warehouse that pick up where they stopped: in full, or hour by hour."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tillwatch.functions.dates import Day
 from tillwatch.plans.batch import flagged_folder, run_file_cleaning, run_flagging
+from tillwatch.plans.incremental import IncrementalPipeline
+from tillwatch.sources.arrivals import LandingZone, Source
 from tillwatch.sources.journal import Journal
 from tillwatch.sources.landing import land
 from tillwatch.transactions.rules import USUAL_LIMITS, RuleLimits
@@ -49,3 +53,24 @@ def run_pipeline(
         journal.append(stage=stage, rows=finished[stage])
         log.info("stage %s finished with %d rows", stage, finished[stage])
     return finished
+
+
+def run_hourly(
+    landing: str | Source,
+    root: str,
+    cut: datetime,
+    database: str,
+    holidays: DataFrame,
+    limits: RuleLimits = USUAL_LIMITS,
+) -> set[Day]:
+    """Take the new landing hours before ``cut`` into the folders and the warehouse under ``root``.
+
+    ``landing`` is the landing zone's path, or any other source. Only the dates that the new rows
+    can affect are reloaded, and these are returned.
+    """
+    spark = holidays.sparkSession
+    warehouse = Warehouse(spark, database, f"{root}/warehouse")
+    pipeline = IncrementalPipeline(
+        spark, root, limits, publish=lambda flagged: warehouse.reload_dates(flagged, holidays)
+    )
+    return pipeline.run(LandingZone(spark, landing) if isinstance(landing, str) else landing, cut)

@@ -1,66 +1,80 @@
 """The scheduled run, which processes only the landing hours that it has not seen."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import Day, to_days
 from tillwatch.functions.times import as_utc, hour_start
 from tillwatch.operators.layout import by_date
-from tillwatch.schemas import STORED_CLEAN, STORED_FLAGGED, TIMESTAMP, schema
+from tillwatch.schemas import STORED_CLEAN, STORED_FLAGGED, STRING, TIMESTAMP, schema
+from tillwatch.sources.arrivals import FeedRows, Source
 from tillwatch.sources.folders import DatedFolder
-from tillwatch.sources.journal import Entry, Journal
+from tillwatch.sources.journal import Journal
+from tillwatch.sources.workspace import freeing_scratch
 from tillwatch.transactions.cleaning import clean, with_run_time
-from tillwatch.transactions.reflagging import affected_day_numbers, flag_dates, with_days_before
+from tillwatch.transactions.reflagging import affected_day_numbers, reflag_into
 from tillwatch.transactions.rules import USUAL_LIMITS, RuleLimits
 
 log = logging.getLogger(__name__)
 
-_CLEAN = schema(STORED_CLEAN, landing_hour=TIMESTAMP)
-_FLAGGED = schema(STORED_FLAGGED, landing_hour=TIMESTAMP)
+# Rows from a landing zone also name their upload, so that it can be withdrawn.
+_ORIGIN = {"landing_hour": TIMESTAMP, "file_path": STRING}
+_CLEAN = schema(STORED_CLEAN, **_ORIGIN)
+_FLAGGED = schema(STORED_FLAGGED, **_ORIGIN)
 
 
 class IncrementalPipeline:
     """Keeps the flagged folder under ``root`` equal to a full run over everything landed so far.
 
-    Each run first records the span of landing hours that it will take. It files their clean rows
-    under that span, within each transaction date, and reflags the dates that they can affect from
-    the clean rows. Both writes replace what an earlier attempt left, so a run can be repeated
-    from any point.
+    Each run first records the span of landing hours that it will take. It adds their rows to the
+    clean folder, once, and reflags the dates that they can affect. It hands all flagged rows of
+    those dates to ``publish``, and only then counts as finished. So a run can be repeated from any
+    point.
     """
 
-    def __init__(self, spark: SparkSession, root: str, limits: RuleLimits = USUAL_LIMITS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        limits: RuleLimits = USUAL_LIMITS,
+        publish: Callable[[DataFrame], None] | None = None,
+    ):
+        self.clean = DatedFolder(spark, f"{root}/clean", _CLEAN)
         self.flagged = DatedFolder(spark, f"{root}/flagged", _FLAGGED)
-        self._clean = DatedFolder(spark, f"{root}/clean", _CLEAN)
         self._runs = Journal(spark, f"{root}/_runs")
         self._limits = limits
+        self._publish = publish
 
-    def run(self, raw: DataFrame, cut: datetime) -> set[Day]:
+    def run(self, source: Source | DataFrame, cut: datetime) -> set[Day]:
         """Process the whole landing hours before ``cut``; return the dates that were rewritten."""
-        until = as_utc(cut).replace(minute=0, second=0, microsecond=0)
-        last = self._runs.last()
-        rewritten = self._process(raw, last) if last and not last["finished"] else set()
-        if not last or until > datetime.fromisoformat(last["until"]):
-            span = {"since": last.get("until"), "until": until.isoformat(), "finished": False}
-            rewritten |= self._process(raw, self._runs.append(**span))
+        source = FeedRows(source) if isinstance(source, DataFrame) else source
+        until = as_utc(cut).replace(minute=0, second=0, microsecond=0).isoformat()
+        last, rewritten = self._runs.last(), set()
+        if last and not last["finished"]:
+            rewritten |= self._process(source, last["since"], last["until"])
+        if until > last.get("until", ""):
+            rewritten |= self._process(source, last.get("until"), until)
         return rewritten
 
-    def _process(self, raw: DataFrame, span: Entry) -> set[Day]:
-        until = datetime.fromisoformat(span["until"])
-        landed = raw.where(F.col("landed_at") < until)
-        if span["since"]:
-            landed = landed.where(F.col("landed_at") >= datetime.fromisoformat(span["since"]))
+    def strays(self) -> list[str]:
+        """The paths that the last run found under no real hour, and left out."""
+        return self._runs.last().get("strays", [])
+
+    @freeing_scratch()
+    def _process(self, source: Source, since: str | None, until: str) -> set[Day]:
+        start, end = since and datetime.fromisoformat(since), datetime.fromisoformat(until)
+        landed, strays = source.between(start, end)
+        span = self._runs.append(since=since, until=until, strays=strays, finished=False)
         arrivals = with_run_time(clean(landed)).withColumn("landing_hour", hour_start("landed_at"))
-        filed = by_date(arrivals.select(_CLEAN.names))
-        filed = filed.withColumn("landed_before", F.lit(f"{until:%Y%m%d%H}"))
         affected = affected_day_numbers(self._limits)
-        dates = to_days(self._clean.replace_dates(filed, ["landed_before"], days=affected)["days"])
-        if dates:
-            nearby = self._clean.read(with_days_before(dates)).select(_CLEAN.names)
-            layout = self._clean.layout(dates)
-            self.flagged.replace_dates(flag_dates(nearby, dates, self._limits, layout))
+        added = self.clean.append_once(by_date(arrivals.to(_CLEAN)), until, days=affected)
+        dates = to_days(added["days"])
+        reflag_into(self.flagged, self.clean, dates, self._limits)
+        if self._publish:
+            self._publish(self.flagged.read(dates))
         self._runs.append(**span | {"finished": True})
         log.info("processed arrivals before %s and rewrote %d dates", until, len(dates))
         return dates

@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tillwatch.functions.dates import Day
-from tillwatch.operators.layout import FileLayout
+from tillwatch.operators.layout import TARGET_FILE_BYTES
 from tillwatch.sources.files import Location
-from tillwatch.sources.folders import TARGET_FILE_BYTES, DatedFolder
+from tillwatch.sources.folders import DatedFolder
+from tillwatch.sources.workspace import freeing_scratch
 from tillwatch.transactions.reflagging import flag_dates, with_days_before
 from tillwatch.transactions.rules import RuleLimits
 
 
+@freeing_scratch()
 def backfill(
     spark: SparkSession, flagged_path: str, first: date, last: date, limits: RuleLimits
 ) -> set[Day]:
@@ -32,16 +34,10 @@ def backfill(
 
 
 def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> set[Day]:
-    """Rewrite the dates that would fit in fewer files of ``target_bytes``, and return them."""
+    """Merge the small files of a folder between its writer's runs; return the rewritten dates.
+
+    A folder of Spark's own streaming file sink is refused. The cleaning stream does not use that.
+    """
     if Location(spark, f"{path}/_spark_metadata").exists():
         raise ValueError(f"{path} belongs to a stream, whose log would go on naming the old files")
-    folder = DatedFolder(spark, path)
-    folder.recover()
-    file_counts = {
-        day: files.needed(target_bytes)
-        for day, files in folder.files().items()
-        if files.needed(target_bytes) < files.count
-    }
-    if file_counts:
-        folder.rewrite_dates(folder.read(file_counts), FileLayout(file_counts))
-    return set(file_counts)
+    return DatedFolder(spark, path).compact(target_bytes)

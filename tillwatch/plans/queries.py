@@ -3,29 +3,49 @@
 Each function works in a new folder of the shared workspace and returns what its job stored there.
 """
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
-from tillwatch.operators.layout import by_date
-from tillwatch.plans import batch
-from tillwatch.plans.end_to_end import run_pipeline
+from tillwatch.operators.layout import TARGET_FILE_BYTES, by_date
+from tillwatch.plans import batch, corrections
+from tillwatch.plans.end_to_end import run_hourly, run_pipeline
 from tillwatch.plans.exports import ALERT, ProfileSync, alert_outbox, export_alerts
 from tillwatch.plans.incremental import IncrementalPipeline
 from tillwatch.plans.maintenance import backfill, compact
-from tillwatch.schemas import CLEAN, FLAGGED
-from tillwatch.sources.archive import restore_uploads
-from tillwatch.sources.folders import TARGET_FILE_BYTES
-from tillwatch.sources.landing import land, read_landed_hours, read_landing_zone
-from tillwatch.sources.replay import arrival_batches, arrival_cuts, split_off_last_day
+from tillwatch.quality.uploads import audit_uploads, faulty_uploads
+from tillwatch.reports import weekly
+from tillwatch.schemas import BOOLEAN, CLEAN, FLAGGED, STRING, schema
+from tillwatch.session import side_by_side
+from tillwatch.sources.archive import archived_path, restore_uploads
+from tillwatch.sources.arrivals import FeedFolder, LandingZone
+from tillwatch.sources.folders import DatedFolder
+from tillwatch.sources.landing import (
+    land,
+    read_landed_hours,
+    read_landing_zone,
+    read_traced_uploads,
+    watch_landing_zone,
+)
+from tillwatch.sources.replay import (
+    arrival_batches,
+    arrival_cuts,
+    hour_cuts,
+    ordered_batches,
+    split_off_last_day,
+)
 from tillwatch.sources.tables import per_date, read_table
-from tillwatch.sources.workspace import ScratchTable, new_folder
+from tillwatch.sources.workspace import freeing_scratch, materialize, new_folder
+from tillwatch.streaming.rows import CleaningStream
 from tillwatch.transactions.cleaning import clean, preview, with_run_time
 from tillwatch.transactions.layers import clean_rows, flagged_rows, raw_rows, store_flagged_rows
 from tillwatch.transactions.rules import RuleLimits, flag
-from tillwatch.warehouse.catalog import new_database_name
+from tillwatch.warehouse.catalog import Warehouse, new_database_name
+from tillwatch.warehouse.customers import deleted_customers
 
 TIGHTER_LIMITS = RuleLimits(high_value=500_000, high_velocity=3, multiple_failures=2)
 
@@ -68,10 +88,8 @@ def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job and then the flagging job; return all rows with their flags."""
-    root = new_folder(spark, "layers")
-    batch.run_cleaning(raw_rows(spark, data_dir), f"{root}/clean")
-    batch.run_flagging(spark, f"{root}/clean", f"{root}/flagged")
-    return batch.flagged_folder(spark, f"{root}/flagged").read().select(FLAGGED.names)
+    _, flagged = _stored_layers(raw_rows(spark, data_dir))
+    return batch.flagged_folder(spark, flagged).read().select(FLAGGED.names)
 
 
 def end_to_end_run(spark: SparkSession, data_dir: str, pause_after: str = "clean") -> DataFrame:
@@ -88,13 +106,29 @@ def end_to_end_run(spark: SparkSession, data_dir: str, pause_after: str = "clean
 
 def hourly_incremental_run(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     """Build the flagged folder by successive scheduled runs, each over the newly landed hours."""
-    raw = raw_rows(spark, data_dir)
-    pipeline = IncrementalPipeline(spark, new_folder(spark, "incremental"))
-    for cut in arrival_cuts(raw, runs):
-        pipeline.run(raw, cut)
+    root = new_folder(spark, "incremental")
+    pipeline = IncrementalPipeline(spark, root)
+    feed = FeedFolder(spark, f"{data_dir}/raw_transactions.parquet", f"{root}/_feed")
+    for cut in arrival_cuts(raw_rows(spark, data_dir), runs):
+        pipeline.run(feed, cut)
     return pipeline.flagged.read().select(*FLAGGED.names, "landing_hour")
 
 
+def hourly_files_to_warehouse(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """Take the uploads into the warehouse by scheduled runs; return the facts with their days."""
+    zone = LandingZone(spark, _restored_landing_zone(spark, data_dir), allow_strays=True)
+    root, database = new_folder(spark, "hourly"), new_database_name()
+    for cut in hour_cuts(zone.hours(), runs):
+        run_hourly(zone, root, cut, database, read_table(spark, data_dir, "bank_holidays"))
+    summary = spark.table(f"{database}.agg_daily_summary")
+    days = spark.table(f"{database}.dim_date").join(summary, F.expr("full_date = summary_date"))
+    figures = days.selectExpr(
+        "date_id", "is_holiday", "total_transactions day_transactions", "flagged_count day_flagged"
+    )
+    facts = spark.table(f"{database}.fact_transactions").drop("processed_at")
+    return lookup(facts, figures, ["date_id"])
+
+
 def backfill_dates(
     spark: SparkSession,
     data_dir: str,
@@ -115,28 +149,116 @@ def compact_clean_folder(
     folder = batch.clean_folder(spark, new_folder(spark, "clean"))
     for arrivals in arrival_batches(raw_rows(spark, data_dir), batches):
         folder.append(with_run_time(by_date(clean(arrivals).select(CLEAN.names))))
-    before = {day: files.count for day, files in folder.files().items()}
-    compact(spark, folder.path, target_bytes)
-    after = {day: files.count for day, files in folder.files().items()}
-    totals = (
-        folder.read()
-        .groupBy("transaction_date")
-        .agg(F.count("*").alias("txn_count"), F.sum("amount").alias("total_volume"))
+    file_counts = _compact_and_count(folder, target_bytes)
+    return _daily_totals(folder.read(), file_counts)
+
+
+def compact_between_runs(
+    spark: SparkSession, data_dir: str, runs: int = 4, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Compact the clean folders of the hourly run and the cleaning stream before their last run."""
+    raw, archive = raw_rows(spark, data_dir), read_table(spark, data_dir, "landing_files")
+    pipeline = IncrementalPipeline(spark, new_folder(spark, "incremental"))
+    stream = CleaningStream(spark, new_folder(spark, "stream"))
+    landing = new_folder(spark, "landing")
+
+    def take_uploads(uploads: DataFrame) -> None:
+        restore_uploads(uploads, landing)
+        stream.catch_up(watch_landing_zone(spark, landing))
+
+    def rehearse(writer: str, folder: DatedFolder, take: Callable, inputs: list) -> DataFrame:
+        for earlier in inputs[:-1]:
+            take(earlier)
+        file_counts = _compact_and_count(folder, target_bytes)
+        take(inputs[-1])
+        return _daily_totals(folder.read(), file_counts).select(F.lit(writer).alias("writer"), "*")
+
+    cuts, batches = arrival_cuts(raw, runs), ordered_batches(archive, F.hash("file_path"), runs)
+    hourly, streamed = side_by_side(
+        spark,
+        lambda: rehearse("hourly", pipeline.clean, partial(pipeline.run, raw), cuts),
+        lambda: rehearse("stream", stream.clean, take_uploads, batches),
+    )
+    return hourly.union(streamed)
+
+
+def publish_weekly_report(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2024, 12, 30),
+    last: date = date(2025, 1, 1),
+) -> DataFrame:
+    """Publish the weekly fraud report from a flagged folder in which some dates were backfilled."""
+    folder = store_flagged_rows(spark, data_dir)
+    backfill(spark, folder.path, first, last, TIGHTER_LIMITS)
+    return weekly.publish(spark, folder.path, new_folder(spark, "report"))
+
+
+def replay_rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair quarantined rows, return them to the stored folders, and give the flagged one."""
+    raw, quarantine = raw_rows(spark, data_dir), new_folder(spark, "quarantine")
+    clean_path, flagged_path = _stored_layers(raw)
+    batch.run_quarantine(raw, quarantine)
+    corrections.Replay(spark, quarantine, clean_path, flagged_path).run()
+    columns = schema(FLAGGED, is_replayed=BOOLEAN)
+    rows = DatedFolder(spark, flagged_path, columns).read().select(columns.names)
+    return rows.fillna({"is_replayed": False})
+
+
+def withdraw_bad_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take double uploads and those with a wrong header out of the stored folders again."""
+    raw = read_traced_uploads(spark, _restored_landing_zone(spark, data_dir))
+    raw = raw.withColumn("file_path", archived_path("file_path"))
+    clean_path, flagged_path = _stored_layers(raw)
+    with freeing_scratch():
+        faulty = faulty_uploads(audit_uploads(read_table(spark, data_dir, "landing_files")))
+        corrections.withdraw_uploads(faulty, clean_path, flagged_path)
+    columns = schema(FLAGGED, file_path=STRING, previous_reason=STRING)
+    rows = DatedFolder(spark, flagged_path, columns).read().select(columns.names)
+    # A withdrawal never raises a flag, so a flag without a previous one is on an untouched date.
+    return rows.withColumn("previous_reason", F.coalesce("previous_reason", "flag_reason"))
+
+
+def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase deleted customers from the clean, flagged and fact layers, and total each by date."""
+    folders = [DatedFolder(spark, path) for path in _stored_layers(raw_rows(spark, data_dir))]
+    warehouse = Warehouse(spark, new_database_name(), new_folder(spark, "warehouse"))
+    warehouse.load_facts(folders[1].read())
+    deleted = deleted_customers(read_table(spark, data_dir, "customer_updates"))
+    with warehouse.fact_files() as facts:
+        corrections.erase_customers(deleted, [*folders, facts])
+
+    day = F.col("transaction_date").cast("date")
+    stored = [*(folder.read() for folder in folders), warehouse.table("fact_transactions")]
+    layers = (
+        rows.withColumn("transaction_date", day).to(CLEAN).withColumn("layer", F.lit(layer))
+        for layer, rows in zip(("clean", "flagged", "fact"), stored)
+    )
+    return (
+        reduce(lambda one, other: one.union(other), layers)
+        .groupBy("layer", "transaction_date")
+        .agg(
+            F.count("*").alias("txn_count"),
+            (F.count("*") - F.count("customer_id")).alias("erased_count"),
+            F.count("city").alias("rows_with_city"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            F.sum("amount").alias("total_volume"),
+        )
     )
-    file_counts = per_date(spark, "transaction_date", files_before=before, files_after=after)
-    return lookup(totals, file_counts, ["transaction_date"])
 
 
+@freeing_scratch()
 def export_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the flagged rows to an outbox, and again as a retry would; return the outbox."""
     flagged = flagged_rows(spark, data_dir).where("is_flagged")
     outbox = new_folder(spark, "outbox")
-    with ScratchTable(flagged.select(*ALERT.names, "is_flagged")) as alerts:
-        export_alerts(alerts.rows, outbox)
-        export_alerts(alerts.rows, outbox)
+    alerts = materialize(flagged.select(*ALERT.names, "is_flagged"))
+    export_alerts(alerts, outbox)
+    export_alerts(alerts, outbox)
     return alert_outbox(spark, outbox).read()
 
 
+@freeing_scratch()
 def sync_crm_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync profiles before and after the last day's arrivals; return what the second sync sends."""
     raw = raw_rows(spark, data_dir)
@@ -150,3 +272,26 @@ def _restored_landing_zone(spark: SparkSession, data_dir: str) -> str:
     landing = new_folder(spark, "landing")
     restore_uploads(read_table(spark, data_dir, "landing_files"), landing)
     return landing
+
+
+def _stored_layers(raw: DataFrame) -> tuple[str, str]:
+    """Run the cleaning and the flagging job, and return the paths of their folders."""
+    root = new_folder(raw.sparkSession, "layers")
+    paths = f"{root}/clean", f"{root}/flagged"
+    batch.run_cleaning(raw, paths[0])
+    batch.run_flagging(raw.sparkSession, *paths, further_columns="file_path" in raw.columns)
+    return paths
+
+
+def _compact_and_count(folder: DatedFolder, target_bytes: int) -> DataFrame:
+    before = {day: files.count for day, files in folder.files().items()}
+    compact(folder.spark, folder.path, target_bytes)
+    after = {day: files.count for day, files in folder.files().items()}
+    return per_date(folder.spark, "transaction_date", files_before=before, files_after=after)
+
+
+def _daily_totals(rows: DataFrame, file_counts: DataFrame) -> DataFrame:
+    totals = rows.groupBy("transaction_date").agg(
+        F.count("*").alias("txn_count"), F.sum("amount").alias("total_volume")
+    )
+    return lookup(totals, file_counts, ["transaction_date"]).fillna(0, file_counts.columns[1:])

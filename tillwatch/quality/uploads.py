@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import parse_amount
 from tillwatch.operators.joins import lookup
-from tillwatch.sources.landing import CSV_DIALECT, CSV_FIELDS, CSV_HEADER
+from tillwatch.sources.landing import CSV_HEADER, split_fields
 from tillwatch.sources.workspace import materialize
 
 _BYTE_ORDER_MARK = "\\A\ufeff"
@@ -29,6 +29,14 @@ def audit_uploads(archive: DataFrame) -> DataFrame:
     return compared.drop("digest", "first")
 
 
+def faulty_uploads(audit: DataFrame) -> DataFrame:
+    """The ``file_path`` of each audited upload whose rows should not count, and the ``reason``."""
+    reason = F.when(~F.col("header_ok"), "wrong header").otherwise(
+        F.concat(F.lit("copy of "), "copy_of")
+    )
+    return audit.select("file_path", reason.alias("reason")).where("reason IS NOT NULL")
+
+
 def _line_counts(archive: DataFrame) -> DataFrame:
     """Each upload's findings, and a ``digest`` by which copies meet without shuffling any text."""
     text = F.regexp_replace("csv_text", _BYTE_ORDER_MARK, "")
@@ -42,12 +50,7 @@ def _line_counts(archive: DataFrame) -> DataFrame:
     commas = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))
     lines = files.select(
         "file_path", "digest", F.posexplode_outer("lines").alias("number", "line")
-    ).withColumns(
-        {
-            "fields": commas + 1,
-            "amount": F.from_csv(line, CSV_FIELDS.toDDL(), CSV_DIALECT)["amount"],
-        }
-    )
+    ).withColumns({"fields": commas + 1, "amount": split_fields(line)["amount"]})
     fields, amount = F.col("fields"), F.col("amount")
     is_unreadable = amount.isNotNull() & parse_amount(amount).isNull()
     return lines.groupBy("file_path", "digest").agg(

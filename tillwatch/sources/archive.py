@@ -4,7 +4,8 @@ from collections.abc import Iterator
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from tillwatch.sources.files import Location
 
@@ -40,3 +41,8 @@ def restore_uploads(archive: DataFrame, folder: str) -> None:
             file_system.move(draft, f"{parent}/{name}")
 
     archive.select("file_path", "csv_text").foreachPartition(write_files)
+
+
+def archived_path(restored: Column | str) -> Column:
+    """The ``file_path`` of the upload that :func:`restore_uploads` wrote to a relative path."""
+    return F.url_decode(F.regexp_replace(restored, r"%\.csv\z|%(?![0-9A-F]{2})", ""))

@@ -31,10 +31,12 @@ class Location:
 
     def names(self) -> list[str]:
         """The names directly inside this folder; none if the folder is absent."""
-        if not self.exists():
-            return []
-        entries = self.file_system.listStatus(self.hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def contents(self) -> dict[str, bool]:
+        """The :meth:`names` that Spark's readers do not hide, and whether each is a folder."""
+        found = {entry.getPath().getName(): entry.isDirectory() for entry in self._entries()}
+        return {name: found[name] for name in sorted(found) if not name.startswith((".", "_"))}
 
     def usage(self) -> tuple[int, int]:
         """The number of files at any depth inside this folder, and their total size in bytes."""
@@ -68,5 +70,8 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def _entries(self):
+        return self.file_system.listStatus(self.hadoop_path) if self.exists() else []
+
     def _qualified(self):
         return self.file_system.makeQualified(self.hadoop_path)

@@ -1,29 +1,26 @@
 """Parquet folders partitioned by transaction date, such as the clean and the flagged folder."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from math import ceil
-from typing import Self
-from uuid import uuid4
+from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.functions.dates import DATE_COLUMN, Day
-from tillwatch.operators.layout import FILE, FileLayout
+from tillwatch.functions.dates import DATE_COLUMN, Day, to_day
+from tillwatch.operators.layout import FILE, TARGET_FILE_BYTES, FileLayout
 from tillwatch.session import configure
 from tillwatch.sources.files import Location
 from tillwatch.sources.journal import Entry, Journal
 from tillwatch.sources.measuring import Metrics, write_measured
 from tillwatch.sources.tables import no_rows
 
-TARGET_FILE_BYTES = 128 * 2**20
-_SMALLEST_TARGET_BYTES = 2 * 2**20
-
 _PREFIX = f"{DATE_COLUMN}="
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+_UNFINISHED_WRITES = ("_temporary", ".spark-staging")
 
 
 def partition_name(day: Day) -> str:
@@ -46,8 +43,9 @@ class DateFiles:
 class DatedFolder:
     """A plain Parquet folder with one subfolder per transaction date, and one writer at a time.
 
-    Without a ``schema`` the columns are taken from the files. Each task writes one file for every
-    date that it holds, so rows are arranged by ``operators.layout`` before they are passed in.
+    Without a ``schema`` the columns are those of all files read. Each task writes one file for
+    every date that it holds, so rows are arranged by ``operators.layout`` before they come here.
+    Changes that cannot simply be repeated go through a stage under ``work_path``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
@@ -55,7 +53,9 @@ class DatedFolder:
         self.path = path
         self._schema = schema
         self._location = Location(spark, path)
-        self._rewrites = Journal(spark, f"{path}/_rewrites")
+        self.work_path = f"{path}/_work"
+        self._stage = Location(spark, f"{self.work_path}/stage")
+        self._changes = Journal(spark, f"{self.work_path}/changes")
 
     def dates(self) -> set[Day]:
         """The dates that have a subfolder. A folder that was ever written has at least one."""
@@ -63,10 +63,14 @@ class DatedFolder:
         values = [name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX)]
         return {None if value == _NO_DATE else date.fromisoformat(value) for value in values}
 
+    def is_blank(self) -> bool:
+        """Whether the folder exists and shows nothing, as that of a table without rows does."""
+        return self._location.exists() and not self._location.contents()
+
     def required(self) -> Self:
         """This folder, for a job that must not mistake a wrong or half-rewritten one for whole."""
-        if self._unfinished_rewrite():
-            raise RuntimeError(f"a rewrite of {self.path} was stopped; run it again first")
+        if "staged" in self._changes.last():
+            raise RuntimeError(f"a change to {self.path} was stopped; run it again first")
         if not (stored := self.dates()):
             raise FileNotFoundError(f"no transaction dates are stored at {self.path}")
         # Spark would read a declared column that the files lack as nulls.
@@ -83,8 +87,7 @@ class DatedFolder:
         if self._schema and not wanted:
             return no_rows(self.spark, self._schema)
         reader = self.spark.read.option("basePath", self.path)
-        if self._schema:
-            reader = reader.schema(self._schema)
+        reader = reader.schema(self._schema) if self._schema else reader.option("mergeSchema", True)
         subfolders = sorted(f"{self.path}/{partition_name(day)}" for day in wanted)
         rows = reader.parquet(self.path) if wanted == stored else reader.parquet(*subfolders)
         # Spark cannot tell the type from the folder names when only undated rows are stored.
@@ -100,18 +103,15 @@ class DatedFolder:
 
     def layout(self, dates: Collection[Day] | None = None) -> FileLayout:
         """A layout for writing about the same rows again, in enough files to use every core."""
-        stored = self.files(dates)
-        total_bytes = sum(files.total_bytes for files in stored.values())
-        per_core = total_bytes // self.spark.sparkContext.defaultParallelism
-        target_bytes = min(TARGET_FILE_BYTES, max(per_core, _SMALLEST_TARGET_BYTES))
-        return FileLayout({day: files.needed(target_bytes) for day, files in stored.items()})
+        sizes = {day: files.total_bytes for day, files in self.files(dates).items()}
+        return FileLayout.for_sizes(self.spark, sizes)
 
     def replace(self, rows: DataFrame, **metrics: Column) -> Metrics:
         """Make ``rows`` the folder's whole content; return their ``row_count`` and ``metrics``.
 
         A folder that holds anything but dates is refused, so a mistaken path destroys nothing.
         """
-        own = (_PREFIX, "_SUCCESS", "_temporary", "_rewrites", ".spark-staging")
+        own = (_PREFIX, "_SUCCESS", "_work", *_UNFINISHED_WRITES)
         if others := [name for name in self._location.names() if not name.startswith(own)]:
             raise FileExistsError(f"{self.path} is no folder of dates: it holds {others[0]}")
         return self._keep_readable(rows, self._write(rows, "static", **metrics))
@@ -121,54 +121,89 @@ class DatedFolder:
         self.recover()
         return self._keep_readable(rows, self._write(rows, None))
 
-    def replace_dates(
-        self, rows: DataFrame, within: Sequence[str] = (), **metrics: Column
-    ) -> Metrics:
-        """Replace the dates that occur in ``rows``, which can be computed again after a stop.
+    def append_once(self, rows: DataFrame, key: str, **metrics: Column) -> Metrics:
+        """Add ``rows`` unless the last such call had the same ``key``; return its measurements.
 
-        Columns named ``within`` divide each date further, and only those parts are replaced.
+        A writer that was stopped can thus repeat its last batch, even after a compaction.
         """
         self.recover()
-        return self._write(rows, "dynamic", within, **metrics)
+        added = self._changes.last().get("added", {})
+        if added.get("key") != key:
+
+            def save(writer: DataFrameWriter) -> None:
+                writer.parquet(self._stage.path, "overwrite", DATE_COLUMN)
 
-    def rewrite_dates(self, rows: DataFrame, layout: FileLayout) -> None:
-        """Replace the dates of ``layout`` by as many ``rows``, derived from their own.
+            added = {"key": key, "metrics": write_measured(rows, save, **metrics)}
+            self._publish_own(staged="addition", added=added)
+        return self._keep_readable(rows, added["metrics"])
+
+    def replace_dates(self, rows: DataFrame, **metrics: Column) -> Metrics:
+        """Replace the dates that occur in ``rows``, which can be computed again after a stop."""
+        self.recover()
+        return self._write(rows, "dynamic", **metrics)
 
-        The folder may hold the only copy of these rows. So they are first staged beside it and
-        counted against the stored ones, and from then on :meth:`recover` can finish the work.
+    def rewrite_dates(
+        self, rows: DataFrame, layout: FileLayout, staying: DataFrame | None = None
+    ) -> None:
+        """Replace the dates of ``layout`` by ``rows``, which are derived from their own.
+
+        The folder may hold the only copy of these rows. So they are first staged, and counted
+        against those ``staying``, by default all stored ones. From then on :meth:`recover` can
+        finish the work. A date that is left without rows gets one empty file.
         """
-        for day in layout.counts:
-            if any("=" in name for name in (self._location / partition_name(day)).names()):
-                raise ValueError(f"a rewrite would merge the parts of the dates in {self.path}")
-        stage = self._location / f"_rewrites/stage-{uuid4().hex}"
         # The lots are stored before they are used, so a retried shuffle cannot draw others.
         lot = F.xxhash64(F.monotonically_increasing_id())
-        layout.number(rows, F.col(DATE_COLUMN), lot).write.parquet(stage.path, "errorifexists")
-        staged, stored = self.spark.read.parquet(stage.path), self.read(layout.counts)
-        if _row_counts(staged) != _row_counts(stored):
-            raise RuntimeError(f"row counts differ in {stage.path}; {self.path} is left as it was")
-        self._publish(self._rewrites.append(stage=stage.path, files=layout.total))
-        stage.file_system.delete(stage.hadoop_path, True)
+        layout.number(rows, F.col(DATE_COLUMN), lot).write.parquet(self._stage.path, "overwrite")
+        counts = _row_counts(self.spark.read.parquet(self._stage.path))
+        if counts != _row_counts(self.read(layout.counts) if staying is None else staying):
+            raise RuntimeError(f"row counts differ in the stage; {self.path} is left as it was")
+        emptied = sorted(map(partition_name, layout.counts.keys() - counts.keys()))
+        added = self._changes.last().get("added", {})
+        self._publish_own(staged="rewrite", files=layout.total, emptied=emptied, added=added)
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> set[Day]:
+        """Rewrite the dates that would fit in fewer files of ``target_bytes``, and return them."""
+        self.recover()
+        file_counts = {
+            day: files.needed(target_bytes)
+            for day, files in self.files().items()
+            if files.needed(target_bytes) < files.count
+        }
+        if file_counts:
+            self.rewrite_dates(self.read(file_counts), FileLayout(file_counts))
+        return set(file_counts)
 
     def recover(self) -> None:
-        """Finish a rewrite that was stopped after its rows had been staged."""
-        if rewrite := self._unfinished_rewrite():
-            self._publish(rewrite)
-
-    def _unfinished_rewrite(self) -> Entry | None:
-        last = self._rewrites.last()
-        return last if "stage" in last else None
-
-    def _publish(self, rewrite: Entry) -> None:
-        staged = self.spark.read.parquet(rewrite["stage"])
-        self._write(staged.repartitionById(rewrite["files"], FILE).drop(FILE), "dynamic")
-        self._rewrites.append(published=rewrite["stage"])
-
-    def _write(
-        self, rows: DataFrame, overwrite: str | None, within: Sequence[str] = (), **metrics: Column
-    ) -> Metrics:
+        """Finish a change that was stopped after its rows had been staged."""
+        if "staged" in (change := self._changes.last()):
+            self._publish(change)
+
+    def abandoned_writes(self) -> list[str]:
+        """The hidden subfolders that killed Spark jobs have left here, which no reader sees."""
+        return [name for name in self._location.names() if name.startswith(_UNFINISHED_WRITES)]
+
+    def _publish_own(self, **change: Any) -> None:
+        """Record and publish the stage that this very call has written, and then free it."""
+        self._publish(self._changes.append(**change))
+        self._stage.file_system.delete(self._stage.hadoop_path, True)
+
+    def _publish(self, change: Entry) -> None:
+        if change["staged"] == "addition":
+            for name in self._stage.contents():
+                source, target = self._stage / name, self._location / name
+                target.make_folder()
+                for file in source.contents():
+                    (source / file).move_to(target / file)
+        else:
+            staged = self.spark.read.parquet(self._stage.path)
+            self._write(staged.repartitionById(change["files"], FILE).drop(FILE), "dynamic")
+            for name in change["emptied"]:
+                self._write_empty(staged.drop(FILE), name)
+        self._changes.append(added=change["added"])
+
+    def _write(self, rows: DataFrame, overwrite: str | None, **metrics: Column) -> Metrics:
         def save(writer: DataFrameWriter) -> None:
-            writer = writer.partitionBy(DATE_COLUMN, *within).mode("append")
+            writer = writer.partitionBy(DATE_COLUMN).mode("append")
             if overwrite:
                 writer = writer.option("partitionOverwriteMode", overwrite).mode("overwrite")
             writer.parquet(self.path)
@@ -178,9 +213,15 @@ class DatedFolder:
     def _keep_readable(self, rows: DataFrame, written: Metrics) -> Metrics:
         """Give a folder without rows one empty file, from which readers can learn its columns."""
         if not written["row_count"] and not self.dates():
-            rows.limit(0).drop(DATE_COLUMN).write.parquet(f"{self.path}/{partition_name(None)}")
+            self._write_empty(rows, partition_name(None))
         return written
 
+    def _write_empty(self, like: DataFrame, name: str) -> None:
+        writer = like.limit(0).drop(DATE_COLUMN).write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(f"{self.path}/{name}", "overwrite")
+
 
-def _row_counts(rows: DataFrame) -> set[Row]:
-    return set(rows.groupBy(F.col(DATE_COLUMN).cast("string")).count().collect())
+def _row_counts(rows: DataFrame) -> dict[Day, int]:
+    counts = rows.groupBy(F.unix_date(DATE_COLUMN)).count().collect()
+    return {to_day(number): count for number, count in counts}

@@ -1,5 +1,7 @@
 """The landing zone: CSV uploads in one folder per arrival hour."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -9,6 +11,7 @@ from tillwatch.functions.text import empty_to_null
 from tillwatch.functions.times import hour_start
 from tillwatch.schemas import FEED, INT, STRING, schema
 from tillwatch.session import configure
+from tillwatch.sources.files import Location
 from tillwatch.sources.measuring import write_measured
 
 # The header line of an upload. The tables call the second field txn_timestamp.
@@ -22,15 +25,22 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
-    # An upload that lost its line ends is one very wide line, which must not stop the job.
-    "maxColumns": "250000",
 }
 
+# Uploads are read as one column of whole lines, which their header names: no line holds a CR.
+_LINES = schema(**{",".join(CSV_HEADER): STRING})
+_WHOLE_LINES = CSV_DIALECT | {"header": "true", "sep": "\r", "quote": "", "escape": ""}
+
+# Spark's parser fails on more fields than this, as in an upload that lost its line ends.
+_PARSER_FIELDS = 20_480
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?)?[^,]*+'
+_DECLARED_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(CSV_HEADER) - 1}}}"
+
 # Copied files may keep an old modification time, and none is too old for a stream to read it.
 ANY_FILE_AGE = "36500d"
 
 # The folder levels under the landing zone, with the part of the arrival time that names each.
-_HOUR_FOLDERS = {"year": "yyyy", "month": "MM", "day": "dd", "hour": "HH"}
+HOUR_FOLDERS = {"year": "yyyy", "month": "MM", "day": "dd", "hour": "HH"}
 
 
 def land(raw: DataFrame, folder: str) -> int:
@@ -42,21 +52,25 @@ def land(raw: DataFrame, folder: str) -> int:
 
     def save(writer: DataFrameWriter) -> None:
         writer = writer.options(header=True, partitionOverwriteMode="dynamic", **CSV_DIALECT)
-        writer.partitionBy(*_HOUR_FOLDERS).csv(folder, "overwrite")
+        writer.partitionBy(*HOUR_FOLDERS).csv(folder, "overwrite")
 
     configure(raw.sparkSession)
     by_hour = raw.withColumn("landed_at", hour_start("landed_at")).hint("rebalance", "landed_at")
     fields = [_csv_value(name).alias(title) for name, title in zip(FEED.names, CSV_HEADER)]
-    levels = [F.date_format("landed_at", part).alias(name) for name, part in _HOUR_FOLDERS.items()]
+    levels = [F.date_format("landed_at", part).alias(name) for name, part in HOUR_FOLDERS.items()]
     return write_measured(by_hour.select(*fields, *levels), save)["row_count"]
 
 
 def read_landed_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a zone written by :func:`land`. Filters on the added ``landing_hour`` skip folders."""
-    with_levels = schema(CSV_FIELDS, **dict.fromkeys(_HOUR_FOLDERS, INT))
-    reader = configure(spark).read.schema(with_levels).options(header=True, **CSV_DIALECT)
-    landing_hour = F.make_timestamp(*_HOUR_FOLDERS, F.lit(0), F.lit(0))
-    return _with_amounts(reader.csv(folder)).select(*FEED.names, landing_hour.alias("landing_hour"))
+    """Read a zone written by :func:`land`. Filters on the added ``landing_hour`` skip folders.
+
+    Any other layout is refused. ``sources.arrivals.LandingZone`` also knows plain hour folders.
+    """
+    if others := [name for name in Location(spark, folder).contents() if "year=" not in name]:
+        raise ValueError(f"{folder} was not written by the landing job: it holds {others[0]}")
+    with_levels = schema(_LINES, **dict.fromkeys(HOUR_FOLDERS, INT))
+    lines = configure(spark).read.schema(with_levels).options(**_WHOLE_LINES).csv(folder)
+    return _parsed(lines, F.make_timestamp(*HOUR_FOLDERS, F.lit(0), F.lit(0)).alias("landing_hour"))
 
 
 def read_landing_zone(spark: SparkSession, folder: str, check_headers: bool = False) -> DataFrame:
@@ -64,23 +78,42 @@ def read_landing_zone(spark: SparkSession, folder: str, check_headers: bool = Fa
 
     Each file's first line is skipped and fields are bound by position. Missing fields and
     unreadable amounts become null and surplus fields are ignored, so every line gives a row. With
-    ``check_headers``, a file whose header does not name the fields in their order stops the job.
+    ``check_headers``, a file whose header is not the unquoted field names in order stops the job.
     """
-    return _read_uploads(configure(spark).read.option("enforceSchema", not check_headers), folder)
+    return _parsed(_lines(configure(spark).read.option("enforceSchema", not check_headers), folder))
+
+
+def read_traced_uploads(
+    spark: SparkSession, folder: str, subfolders: Sequence[str] = ("",)
+) -> DataFrame:
+    """:func:`read_landing_zone`, or some of its subfolders, with each row's ``file_path`` in it."""
+    depth = sum(map(bool, Location(spark, folder).uri().split("/")))
+    levels = F.array_remove(F.split("_metadata.file_path", "/"), "")
+    encoded = F.array_join(F.slice(levels, depth + 1, F.size(levels)), "/")
+    file_path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_path")
+    folders = [f"{folder}/{name}" for name in subfolders]
+    return _parsed(_lines(configure(spark).read, folders), file_path)
 
 
 def watch_landing_zone(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_landing_zone` as a stream that reads each upload once, when it appears."""
-    return _read_uploads(configure(spark).readStream.option("maxFileAge", ANY_FILE_AGE), folder)
+    return _parsed(_lines(configure(spark).readStream.option("maxFileAge", ANY_FILE_AGE), folder))
+
+
+def split_fields(line: Column) -> Column:
+    """The declared fields of a line of any width, as a struct of texts."""
+    is_narrow = F.octet_length(line) < _PARSER_FIELDS
+    declared = F.when(is_narrow, line).otherwise(F.regexp_extract(line, _DECLARED_FIELDS, 0))
+    return F.from_csv(declared, CSV_FIELDS.toDDL(), CSV_DIALECT)
 
 
-def _read_uploads(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    reader = reader.schema(schema(**dict.fromkeys(CSV_HEADER, STRING)))
-    uploads = reader.options(header=True, recursiveFileLookup=True, **CSV_DIALECT).csv(folder)
-    return _with_amounts(uploads.toDF(*FEED.names))
+def _lines(reader: DataFrameReader | DataStreamReader, folders: str | list[str]) -> DataFrame:
+    return reader.schema(_LINES).options(recursiveFileLookup=True, **_WHOLE_LINES).csv(folders)
 
 
-def _with_amounts(fields: DataFrame) -> DataFrame:
+def _parsed(lines: DataFrame, *further: Column) -> DataFrame:
+    # The generator keeps later filters from each parsing the line again.
+    fields = lines.select(F.inline(F.array(split_fields(lines[0]))), *further)
     return fields.withColumn("amount", parse_amount(F.col("amount")))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.dates import DATE_COLUMN, day_numbers, to_days
+from tillwatch.operators.joins import sharing_ids
 from tillwatch.operators.layout import by_date
 from tillwatch.schemas import DATE, schema
 from tillwatch.sources.folders import DatedFolder
@@ -16,7 +17,7 @@ class Outbox:
 
     The folder is its own memory: a row is appended only if the folder lacks it. So offering rows
     again, after a stop or a year later, doubles nothing, and there is no other state to keep.
-    Copies share their date, which limits the comparison to the dates on offer.
+    Copies share their date and id, which limits the comparison to the dates and ids on offer.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: StructType):
@@ -33,7 +34,8 @@ class Outbox:
         with ScratchTable(dated, dates=day_numbers()) as offered:
             held = self._folder.read(to_days(offered.metrics["dates"]))
             lacking = (
-                held.withColumn("is_held", F.lit(True))
+                sharing_ids(held, offered.rows, offered.row_count)
+                .withColumn("is_held", F.lit(True))
                 .unionByName(offered.rows.withColumn("is_held", F.lit(False)))
                 .groupBy(dated.columns)
                 .agg(F.max("is_held").alias("is_held"))

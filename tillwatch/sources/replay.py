@@ -3,8 +3,8 @@
 Every function here divides its input: each row is in exactly one batch.
 """
 
-from collections.abc import Iterator
-from datetime import UTC, datetime
+from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,13 @@ def arrival_cuts(raw: DataFrame, count: int) -> list[datetime]:
     return [datetime.fromtimestamp(hour * HOUR, UTC) for hour in hours]
 
 
+def hour_cuts(hours: Sequence[datetime], count: int) -> list[datetime]:
+    """Times that cut sorted landing hours into equal parts; the last follows them all."""
+    hours = hours or [datetime.now(UTC)]
+    lasts = (hours[(len(hours) * part - 1) // count] for part in range(1, count + 1))
+    return [last + timedelta(hours=1) for last in lasts]
+
+
 def arrival_batches(raw: DataFrame, count: int) -> list[DataFrame]:
     """``raw`` in ``count`` batches of whole landing hours, oldest first."""
     return _between(raw, F.col("landed_at"), arrival_cuts(raw, count)[:-1])

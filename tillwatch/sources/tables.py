@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tillwatch import schemas
 from tillwatch.functions.dates import Day
 from tillwatch.session import configure
+from tillwatch.sources.files import Location
 
 INPUT_TABLES = {
     "raw_transactions": schemas.RAW,
@@ -29,9 +30,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw transactions from the Parquet files at any depth under ``path``."""
-    return configure(spark).read.schema(schemas.RAW).parquet(path, recursiveFileLookup=True)
+def read_feed(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read raw transactions from the Parquet files at any depth under ``paths``."""
+    return configure(spark).read.schema(schemas.RAW).parquet(*paths, recursiveFileLookup=True)
 
 
 def store_run(rows: DataFrame, folder: str) -> DataFrame:
@@ -41,6 +42,13 @@ def store_run(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def latest_run(spark: SparkSession, folder: str) -> str:
+    """The path of the last result that :func:`store_run` wrote to ``folder``."""
+    if not (runs := [name for name in Location(spark, folder).names() if name.startswith("run=")]):
+        raise FileNotFoundError(f"no run is stored at {folder}")
+    return f"{folder}/{runs[-1]}"
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimiser knows to be empty, so it drops joins and unions with it."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -6,7 +6,6 @@ over many tasks. The source must deliver rows in order of ``landed_at``.
 """
 
 from abc import abstractmethod
-from bisect import bisect_left
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.sources.snapshots import SnapshotTable
 from tillwatch.sources.tables import no_rows
-from tillwatch.sources.workspace import ScratchTable
+from tillwatch.sources.workspace import ScratchTable, freeing_scratch
 from tillwatch.streaming.base import StreamJob
 from tillwatch.transactions.cleaning import clean
 
@@ -69,25 +68,16 @@ class CarryingStream(StreamJob):
         """The last batch that was completed."""
         return Tick(**self.carried.note())
 
-    def recent_batches(self, seconds: int) -> range:
-        """The completed batches that can have brought a row within ``seconds`` of the clock."""
-        last = self.last_tick()
-
-        def is_recent(batch: int) -> bool:
-            clock = Tick(**self.carried.note(batch + 1)).now_micros
-            return clock is not None and last.now_micros - clock <= seconds * 1_000_000
-
-        return last.batches[bisect_left(last.batches, True, key=is_recent) :]
-
     def plan(self, source: DataFrame) -> DataStreamWriter:
         return clean(source).select(self._columns.names).writeStream.foreachBatch(self._process)
 
+    @freeing_scratch()
     def _process(self, rows: DataFrame, batch: int) -> None:
         last = self.last_tick()
         if batch > last.batch:
             clock = F.unix_micros(F.greatest(F.max("landed_at"), last.now))
-            with ScratchTable(rows, clock=clock) as arrivals:
-                self.advance(arrivals.rows, Tick(batch, last.now_micros, arrivals.metrics["clock"]))
+            arrivals = ScratchTable(rows, clock=clock)
+            self.advance(arrivals.rows, Tick(batch, last.now_micros, arrivals.metrics["clock"]))
 
 
 class BatchFolder:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.functions.dates import DATE_COLUMN
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.layout import by_date
 from tillwatch.schemas import DOUBLE, FEED, STORED_CLEAN, STRING, TIMESTAMP, schema
+from tillwatch.sources.folders import DatedFolder
 from tillwatch.sources.outbox import Outbox
 from tillwatch.streaming.base import StreamJob
 from tillwatch.transactions.cleaning import clean, with_run_time
@@ -27,16 +27,24 @@ ROW_ALERT = schema(
 
 
 class CleaningStream(StreamJob):
-    """Appends clean rows to the date-partitioned folder ``clean``."""
+    """Appends clean rows to the date-partitioned folder ``clean``.
+
+    That is a plain folder, which can be compacted whenever the stream is stopped.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.clean = DatedFolder(spark, f"{root}/clean", STORED_CLEAN)
 
     def plan(self, source: DataFrame) -> DataStreamWriter:
-        rows = by_date(with_run_time(clean(source)).select(STORED_CLEAN.names))
-        writer = rows.writeStream.format("parquet").partitionBy(DATE_COLUMN)
-        return writer.option("path", f"{self.root}/clean")
+        rows = with_run_time(clean(source)).select(STORED_CLEAN.names)
+        return rows.writeStream.foreachBatch(self._append)
 
     def result(self) -> DataFrame:
-        stored = self.spark.read.schema(STORED_CLEAN).parquet(f"{self.root}/clean")
-        return stored.select(STORED_CLEAN.names)
+        return self.clean.read().select(STORED_CLEAN.names)
+
+    def _append(self, rows: DataFrame, batch: int) -> None:
+        self.clean.append_once(by_date(rows), f"batch {batch}")
 
 
 class RowAlertStream(StreamJob):
@@ -70,7 +78,7 @@ class RedeliveryFilter(StreamJob):
     """Appends each clean row to ``first_seen`` unless an equal one was delivered before.
 
     Copies may land any time apart, so ``dropDuplicates`` would hold every row ever seen in its
-    state. Instead each batch is compared with the few dates of the output that it touches.
+    state. Instead each batch is compared with the rows of the output that share its ids.
     """
 
     def __init__(self, spark: SparkSession, root: str):

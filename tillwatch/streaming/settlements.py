@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.dates import DATE_COLUMN
 from tillwatch.functions.times import DAY, plus_seconds
-from tillwatch.operators.joins import lookup
-from tillwatch.operators.ranking import top_rows
-from tillwatch.schemas import STRING, TIMESTAMP, schema
-from tillwatch.sources.workspace import ScratchTable
+from tillwatch.operators.joins import lookup, sharing_ids
+from tillwatch.operators.layout import by_date
+from tillwatch.schemas import DATE, INT, STRING, TIMESTAMP, schema
+from tillwatch.sources.folders import DatedFolder
+from tillwatch.sources.workspace import ScratchTable, materialize
 from tillwatch.streaming.carrying import BatchFolder, CarryingStream, Tick
 from tillwatch.transactions.statuses import is_failed, is_pending
 
@@ -15,47 +17,55 @@ SETTLEMENT = schema(
     transaction_id=STRING, pending_at=TIMESTAMP, outcome=STRING, settled_at=TIMESTAMP
 )
 _STATUS_EVENT = schema(transaction_id=STRING, status=STRING, landed_at=TIMESTAMP)
+_CLOSED_CASE = schema(transaction_id=STRING, batch=INT, **{DATE_COLUMN: DATE})
+
+BATCHES_PER_COMPACTION = 24
 
 
 class SettlementStream(CarryingStream):
     """Matches each pending transaction with the first final status that lands within the wait.
 
-    Matches and expiries are written to ``outcomes`` once the clock has passed them. A pending row
-    that is delivered again within ``memory_seconds`` opens no second case. One that comes even
-    later does, and :meth:`result` keeps only the first.
+    Matches and expiries are written to ``outcomes`` once the clock has passed them. Their ids are
+    kept for good in the narrow table ``closed``, so a pending row opens no second case however late
+    it is delivered again.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        wait_seconds: int = DAY,
-        memory_seconds: int = 30 * DAY,
-    ):
+    def __init__(self, spark: SparkSession, root: str, wait_seconds: int = DAY):
         super().__init__(spark, root, _STATUS_EVENT)
         self._outcomes = BatchFolder(spark, f"{root}/outcomes", SETTLEMENT)
+        self._closed = DatedFolder(spark, f"{root}/closed", _CLOSED_CASE)
         self._wait = wait_seconds
-        self._memory = memory_seconds
 
     def advance(self, arrivals: DataFrame, tick: Tick) -> None:
         pending_at = F.col("pending_at")
         events = self.carried.read().unionByName(arrivals)
-        is_recent = pending_at >= plus_seconds(tick.before, -self._memory)
-        closed = self._outcomes.read(self.recent_batches(self._memory)).where(is_recent)
+        cases = self._still_open(self._match(events), tick)
         is_decided = F.coalesce("settled_at", plus_seconds(pending_at, self._wait)) < tick.now
+        self._close(cases.where(is_decided), tick)
         # The next batch may bring more rows of this very instant, a pending one among them.
         just_landed = events.where(~is_pending() & (F.col("landed_at") >= tick.now))
-        with ScratchTable(self._match(events).join(closed, "transaction_id", "anti")) as cases:
-            self._outcomes.write(cases.rows.where(is_decided), tick.batch)
-            waiting = cases.rows.where(~is_decided)
-            as_events = waiting.select("transaction_id", F.lit("pending"), pending_at)
-            self.carry(just_landed.union(as_events), tick)
+        waiting = cases.where(~is_decided).select("transaction_id", F.lit("pending"), pending_at)
+        self.carry(just_landed.union(waiting), tick)
 
     def result(self) -> DataFrame:
         """The decided cases, and those still waiting as they would stand if the stream ended."""
         decided = self._outcomes.read(self.last_tick().batches)
-        cases = decided.unionByName(self._match(self.carried.read()))
-        return top_rows(cases, ["transaction_id"], ["pending_at"], 1, "case_no").drop("case_no")
+        return decided.unionByName(self._match(self.carried.read()))
+
+    def _still_open(self, matched: DataFrame, tick: Tick) -> DataFrame:
+        """The cases that no earlier batch closed. A stopped attempt at this one does not count."""
+        self._closed.recover()
+        cases = ScratchTable(matched)
+        closed = self._closed.read().where(F.col("batch") < tick.batch)
+        reopened = sharing_ids(closed, cases.rows, cases.row_count)
+        return materialize(cases.rows.join(reopened, "transaction_id", "anti"))
+
+    def _close(self, cases: DataFrame, tick: Tick) -> None:
+        self._outcomes.write(cases, tick.batch)
+        ids = cases.select("transaction_id", F.lit(tick.batch), F.to_date("pending_at"))
+        self._closed.append_once(by_date(ids.toDF(*_CLOSED_CASE.names)), f"batch {tick.batch}")
+        if (tick.batch + 1) % BATCHES_PER_COMPACTION == 0:
+            self._closed.compact()
 
     def _match(self, events: DataFrame) -> DataFrame:
         pending_at = F.col("pending_at")

@@ -23,6 +23,9 @@ STATUSES = ("success", "failed", "pending")
 CHANNELS = ("mobile", "atm", "web", "branch")
 TRANSACTION_TYPES = ("transfer", "payment", "withdrawal", "deposit")
 
+# For each coded field, the values to replace and what to put in their place.
+Repairs = Mapping[str, Mapping[str, str]]
+
 
 @dataclass(frozen=True)
 class CleaningStep:
@@ -115,6 +118,14 @@ def rejects(raw: DataFrame) -> DataFrame:
     return raw.where(~is_clean().eqNullSafe(True)).withColumn("reject_reason", F.coalesce(*reasons))
 
 
+def repaired(raw: DataFrame, repairs: Repairs) -> DataFrame:
+    """Strip status and channel of case and surrounding spaces, and then make the replacements."""
+    rows = raw.withColumns({name: F.lower(F.trim(name)) for name in ("status", "channel")})
+    for name, replacements in repairs.items():
+        rows = rows.replace(dict(replacements), subset=name)
+    return rows
+
+
 @cache
 def survivor_counts() -> Mapping[str, Column]:
     """Aggregates: ``raw`` counts all rows, and each step's name the rows left after it."""

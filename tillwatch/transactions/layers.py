@@ -5,11 +5,11 @@ The analyses take DataFrames, so they run just as well on the stored layers.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators.layout import by_date
+from tillwatch.operators.layout import MEASURED
 from tillwatch.schemas import STORED_FLAGGED
 from tillwatch.sources.folders import DatedFolder
 from tillwatch.sources.tables import read_table
-from tillwatch.sources.workspace import new_folder
+from tillwatch.sources.workspace import freeing_scratch, new_folder
 from tillwatch.transactions.cleaning import clean, with_run_time
 from tillwatch.transactions.rules import flag
 from tillwatch.transactions.state import current_state, payments
@@ -40,9 +40,10 @@ def payment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments(clean_rows(spark, data_dir))
 
 
+@freeing_scratch()
 def store_flagged_rows(spark: SparkSession, data_dir: str) -> DatedFolder:
     """Write a new flagged folder in the workspace, for jobs that start from stored rows."""
     folder = DatedFolder(spark, new_folder(spark, "flagged"), STORED_FLAGGED)
-    rows = with_run_time(flagged_rows(spark, data_dir)).select(STORED_FLAGGED.names)
-    folder.replace(by_date(rows))
+    rows = with_run_time(flag(clean_rows(spark, data_dir), layout=MEASURED))
+    folder.replace(rows.select(STORED_FLAGGED.names))
     return folder

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import DATE_COLUMN, Day, day_numbers, on_dates, to_days
 from tillwatch.functions.times import plus_seconds
 from tillwatch.operators.layout import FileLayout
+from tillwatch.sources.folders import DatedFolder
 from tillwatch.transactions.rules import USUAL_LIMITS, RuleLimits, flag
 
 
@@ -27,6 +28,15 @@ def flag_dates(
     return flag(clean.where(wanted | leads_in), limits, layout).where(wanted)
 
 
+def reflag_into(
+    flagged: DatedFolder, clean: DatedFolder, dates: Collection[Day], limits: RuleLimits
+) -> None:
+    """Replace ``dates`` in the flagged folder with those of the clean folder and their flags."""
+    if dates:
+        nearby = clean.read(with_days_before(dates))
+        flagged.replace_dates(flag_dates(nearby, dates, limits, clean.layout(dates)))
+
+
 def with_days_before(dates: Collection[Day]) -> set[Day]:
     """The dates that must be read in order to flag ``dates``."""
     return {*dates, *(day - timedelta(days=1) for day in dates if day and day > date.min)}

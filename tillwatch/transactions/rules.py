@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import DAY
-from tillwatch.operators.layout import FileLayout
+from tillwatch.operators.layout import Layout
 from tillwatch.operators.trailing import TrailingSum, with_trailing_sums
 from tillwatch.transactions.statuses import is_failed
 
@@ -89,7 +89,7 @@ def reported_reason(rules: Mapping[str, Column]) -> Column:
 
 
 def with_activity(
-    clean: DataFrame, limits: RuleLimits = USUAL_LIMITS, layout: FileLayout | None = None
+    clean: DataFrame, limits: RuleLimits = USUAL_LIMITS, layout: Layout = None
 ) -> DataFrame:
     """Add the paying account's ``recent_count`` of rows and its ``recent_failures``."""
     sums = {
@@ -105,9 +105,7 @@ def with_rule_results(clean: DataFrame, limits: RuleLimits = USUAL_LIMITS) -> Da
     return with_activity(clean, limits).withColumns(results).drop(*_COUNTS)
 
 
-def flag(
-    clean: DataFrame, limits: RuleLimits = USUAL_LIMITS, layout: FileLayout | None = None
-) -> DataFrame:
+def flag(clean: DataFrame, limits: RuleLimits = USUAL_LIMITS, layout: Layout = None) -> DataFrame:
     """Give every row ``is_flagged`` and ``flag_reason``, in place of any that it had.
 
     With a ``layout`` the rows come out arranged for a date-partitioned write.

@@ -1,18 +1,23 @@
 """The warehouse database in the session's catalog, and the loads that fill it."""
 
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.dates import Day
 from tillwatch.operators.ranking import upsert
 from tillwatch.schemas import BIGINT, CUSTOMER_UPDATE, INT, STRING, schema
 from tillwatch.session import configure, side_by_side
 from tillwatch.sources.files import Location
+from tillwatch.sources.folders import DatedFolder
 from tillwatch.sources.snapshots import SnapshotTable
 from tillwatch.sources.tables import no_rows
-from tillwatch.transactions.reflagging import affected_dates, flag_dates
+from tillwatch.sources.workspace import freeing_scratch
+from tillwatch.transactions.reflagging import flag_dates, with_days_before
 from tillwatch.transactions.rules import USUAL_LIMITS, RuleLimits
 from tillwatch.warehouse import customers, star
 
@@ -126,17 +131,34 @@ class Warehouse:
         self._summary.commit(merged)
         return self._overwrite("agg_daily_summary", self._summary.read())
 
+    @freeing_scratch()
     def refresh_summary(
-        self, clean: DataFrame, arrivals: DataFrame, limits: RuleLimits = USUAL_LIMITS
+        self, clean: DatedFolder, dates: Collection[Day], limits: RuleLimits = USUAL_LIMITS
     ) -> DataFrame:
-        """Recompute the dates that ``arrivals``, already among ``clean``, can affect.
+        """Recompute the ``dates`` that new rows affect, opening only them and the days before.
 
         Returns the whole summary, with how many rows and flags each date gained.
         """
-        before = self._summary.read()
-        after = self.load_summary(flag_dates(clean, affected_dates(arrivals, limits), limits))
+        before, dates = self._summary.read(), set(dates) - {None}
+        after = self.load_summary(flag_dates(clean.read(with_days_before(dates)), dates, limits))
         return star.restatements(before, after)
 
+    def reload_dates(self, flagged: DataFrame, holidays: DataFrame) -> None:
+        """Bring facts, summary and date dimension up to date, given all rows of some dates."""
+        _, summary = side_by_side(
+            self._spark, lambda: self.load_facts(flagged), lambda: self.load_summary(flagged)
+        )
+        self.load_dates(summary.withColumnRenamed("summary_date", "transaction_date"), holidays)
+
+    @contextmanager
+    def fact_files(self) -> Iterator[DatedFolder]:
+        """The fact table as a folder, to rewrite its dates in place. The catalog follows suit."""
+        try:
+            yield DatedFolder(self._spark, f"{self._location}/fact_transactions")
+        finally:
+            self._create("fact_transactions")
+            self._spark.catalog.refreshTable(self._qualified("fact_transactions"))
+
     def _overwrite(self, name: str, rows: DataFrame) -> DataFrame:
         self._create(name)
         rows.select(star.TABLES[name].names).write.insertInto(self._qualified(name), overwrite=True)

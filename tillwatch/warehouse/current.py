@@ -1,39 +1,77 @@
 """The stored table of each transaction's current state."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import DATE_COLUMN, Day, to_days
+from tillwatch.functions.dates import Day, dates_of
+from tillwatch.operators.joins import sharing_ids
 from tillwatch.schemas import CURRENT
+from tillwatch.sources.journal import Entry, Journal
+from tillwatch.sources.measuring import write_measured
 from tillwatch.sources.snapshots import DatedSnapshotTable
 from tillwatch.transactions.state import current_state
 
+# Waiting batches are folded in once they are so many, or hold this share of the rows before them.
+MAX_WAITING_BATCHES = 168
+MAX_WAITING_SHARE = 0.25
+
 
 class CurrentTransactions:
-    """One row per ``transaction_id``, so that no payment counts twice."""
+    """One row per ``transaction_id``, so that no payment counts twice.
+
+    A merge stores only its own batch, beside the dates. Readers let the waiting batches challenge
+    the stored rows, and now and then they are folded into the dates. As a row that challenges twice
+    changes nothing, any step can be repeated.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = DatedSnapshotTable(spark, path, CURRENT)
+        self._spark = spark
+        self._path = path
+        self._dates = DatedSnapshotTable(spark, path, CURRENT)
+        self._merges = Journal(spark, f"{path}/_merges")
 
     def read(self) -> DataFrame:
         """The rows as the last finished merge left them."""
-        return self._table.read()
+        state, stored = self._state(), self._dates.read()
+        return self._challenged(stored, state) if state["batches"] else stored
 
     def merge(self, arrivals: DataFrame) -> set[Day]:
-        """Insert new ids and replace superseded rows; return the dates that were rewritten.
+        """Insert new ids and replace superseded rows; return the dates that were rewritten."""
+        state = self._state()
+        slot = self._slot(state["batches"])
+        deciding = current_state(arrivals.select(CURRENT.names))
+        written = write_measured(deciding, lambda writer: writer.parquet(slot, "overwrite"))
+        batches, rows = state["batches"] + 1, state["rows"] + written["row_count"]
+        self._merges.append(**state | {"batches": batches, "rows": rows})
+        is_due = batches >= MAX_WAITING_BATCHES or rows > MAX_WAITING_SHARE * state["folded_rows"]
+        return self.fold() if is_due else set()
+
+    def fold(self) -> set[Day]:
+        """Take the waiting batches into the dates, and return those that were rewritten.
 
         A restated transaction may have moved to another date, so the stored ids are searched
-        first. Only the dates that hold one of the arriving ids, or gain a row, are rewritten.
+        first. Only the dates that hold one of the waiting ids, or gain a row, are rewritten.
         """
-        arrivals = arrivals.select(CURRENT.names)
-        dates = self._touched_dates(arrivals)
+        state = self._state()
+        if not state["batches"]:
+            return set()
+        waiting = self._waiting(state)
+        dates = dates_of(sharing_ids(self._dates.read(), waiting, state["rows"]).union(waiting))
         if dates:
-            self._table.commit(current_state(self._table.read(dates).unionByName(arrivals)), dates)
+            self._dates.commit(self._challenged(self._dates.read(dates), state), dates)
+        self._merges.append(batches=0, rows=0, folded_rows=state["folded_rows"] + state["rows"])
         return dates
 
-    def _touched_dates(self, arrivals: DataFrame) -> set[Day]:
-        # Hashes are a fraction of the ids' size, and a collision only rewrites one date more.
-        places = [F.xxhash64("transaction_id").alias("id_hash"), F.unix_date(DATE_COLUMN)]
-        arriving = arrivals.select(places).distinct()
-        challenged = self.read().select(places).join(arriving, "id_hash", "semi")
-        return to_days(arriving.union(challenged).drop("id_hash").distinct().collect())
+    def _challenged(self, stored: DataFrame, state: Entry) -> DataFrame:
+        """``stored`` with the waiting rows merged in. Only the rows of their ids are ranked."""
+        waiting = self._waiting(state)
+        contested = sharing_ids(stored, waiting, state["rows"]).union(waiting)
+        return sharing_ids(stored, waiting, state["rows"], "anti").union(current_state(contested))
+
+    def _state(self) -> Entry:
+        return self._merges.last() or {"batches": 0, "rows": 0, "folded_rows": 0}
+
+    def _slot(self, batch: int) -> str:
+        return f"{self._path}/waiting/{batch}"
+
+    def _waiting(self, state: Entry) -> DataFrame:
+        return self._spark.read.schema(CURRENT).parquet(*map(self._slot, range(state["batches"])))

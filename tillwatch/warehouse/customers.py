@@ -40,6 +40,11 @@ def remaining_customers(deciding: DataFrame) -> DataFrame:
     return deciding.where(~F.col("is_deleted")).select(CUSTOMER.names)
 
 
+def deleted_customers(changes: DataFrame) -> DataFrame:
+    """The ``customer_id`` of each customer whose latest change is a deletion."""
+    return deciding_changes(changes).where("is_deleted").select("customer_id")
+
+
 def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers as they stand after every change in a folder of input tables."""
     return remaining_customers(deciding_changes(read_change_log(spark, data_dir)))

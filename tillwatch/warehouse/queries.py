@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.layout import by_date
+from tillwatch.functions.dates import to_days
+from tillwatch.operators.layout import MEASURED, by_date
+from tillwatch.schemas import CLEAN
+from tillwatch.sources.folders import DatedFolder
 from tillwatch.sources.replay import arrival_batches, ordered_batches, split_off_last_day
 from tillwatch.sources.tables import read_table, store_run
-from tillwatch.sources.workspace import new_folder
+from tillwatch.sources.workspace import freeing_scratch, new_folder
 from tillwatch.transactions.cleaning import clean, with_run_time
 from tillwatch.transactions.layers import clean_rows, flagged_rows, raw_rows, store_flagged_rows
+from tillwatch.transactions.reflagging import affected_day_numbers
 from tillwatch.transactions.rules import flag
 from tillwatch.warehouse import customers
 from tillwatch.warehouse.catalog import Warehouse, new_database_name
@@ -31,24 +35,29 @@ def expose_stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.drop("processed_at")
 
 
+@freeing_scratch()
 def load_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the date-partitioned fact table from the flagged rows."""
-    flagged = by_date(flag(with_run_time(clean_rows(spark, data_dir))))
+    flagged = with_run_time(flag(clean_rows(spark, data_dir), layout=MEASURED))
     return _new_warehouse(spark).load_facts(flagged).drop("processed_at")
 
 
+@freeing_scratch()
 def load_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the daily summary of counts, volumes, outcomes and flags."""
     return _new_warehouse(spark).load_summary(flagged_rows(spark, data_dir))
 
 
+@freeing_scratch()
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the last day's arrivals to the stored summary, showing which dates they restated."""
-    raw = raw_rows(spark, data_dir)
-    earlier, last_day = split_off_last_day(raw)
-    warehouse = _new_warehouse(spark)
-    warehouse.load_summary(flag(clean(earlier)))
-    return warehouse.refresh_summary(clean(raw), clean(last_day))
+    batches = split_off_last_day(raw_rows(spark, data_dir))
+    earlier, last_day = (by_date(clean(raw).select(CLEAN.names)) for raw in batches)
+    stored, warehouse = DatedFolder(spark, new_folder(spark, "clean"), CLEAN), _new_warehouse(spark)
+    stored.replace(earlier)
+    warehouse.load_summary(flag(stored.read()))
+    added = stored.append_once(last_day, "last day", days=affected_day_numbers())
+    return warehouse.refresh_summary(stored, to_days(added["days"]))
 
 
 def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +87,11 @@ def upsert_transactions(spark: SparkSession, data_dir: str, batches: int = 2) ->
     table = CurrentTransactions(spark, new_folder(spark, "current"))
     for arrivals in arrival_batches(raw_rows(spark, data_dir), batches):
         table.merge(clean(arrivals))
+    table.fold()
     return table.read()
 
 
+@freeing_scratch()
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each customer's city, tier and active state as periods of validity."""
     periods = customers.validity_periods(customers.read_change_log(spark, data_dir))
