@@ -51,7 +51,8 @@ def documents(
     """A table of ``doc_id``, ``text`` and further string columns, in a few partitions."""
     columns = {
         "doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64()),
-        **{name: pa.array(values, pa.string()) for name, values in ({"text": texts} | strings).items()},
+        "text": pa.array(texts, pa.string()),
+        **{name: pa.array(values, pa.string()) for name, values in strings.items()},
     }
     return spark.createDataFrame(pa.table(columns)).repartition(3)
 

@@ -25,7 +25,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     clean += [(170, prose(rng, 100), None, None), (None, prose(rng, 30_000), "aa", "large")]
     # The password is made up for this test.
     leaky = (171, f"{prose(rng, 100, 'bb')} password = hunter2hunter2", "bb", "small")
-    copies = [clean[0], (200, clean[1][1], "aa", "small"), (201, edited(rng, clean[2][1], 1), "aa", "x")]
+    copies = [clean[0], (200, clean[1][1], "aa", "small")]
+    copies.append((201, edited(rng, clean[2][1], 1), "aa", "other"))
     unreadable = [(300, None, "aa", "small"), (301, "", None, None), (302, "12 34", "bb", "large")]
     docs = corpus(spark, [*clean, leaky, *copies, *unreadable])
 

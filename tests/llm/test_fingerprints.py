@@ -22,7 +22,8 @@ def scores_of(text):
 def plain_fingerprint(text, ranks):
     data, scores, votes = (text or "").encode(), scores_of(text), Counter()
     for last in range(len(scores) + 31):
-        strong = [at for at in range(max(last - 31, 0), min(last + 1, len(scores))) if scores[at] > 100]
+        inside = range(max(last - 31, 0), min(last + 1, len(scores)))
+        strong = [at for at in inside if scores[at] > 100]
         if strong:
             votes[min(strong, key=lambda at: ranks[scores[at]])] += 1
     features = [data[at : at + 32] for at in sorted(votes) if votes[at] >= 8] or [data][: len(data)]

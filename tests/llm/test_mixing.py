@@ -91,7 +91,7 @@ def test_an_empty_table(spark):
     assert mix_sources(documents(spark, [], source=[])).collect() == []
 
 
-def test_the_sample_corpus_keeps_its_size_and_reaches_the_entropy(spark, sample_folder, sample_docs):
+def test_the_sample_corpus_keeps_its_size_and_is_evened_out(spark, sample_folder, sample_docs):
     drawn = dict(source_mix(spark, sample_folder).groupBy("source").sum("n_tokens").collect())
     total = sum(len(words_of(doc["text"])) for doc in sample_docs)
     assert sum(drawn.values()) == pytest.approx(total, rel=0.05)

@@ -37,7 +37,7 @@ def test_ids_and_decoded_texts_are_the_librarys(spark, library, shared_chunks):
 
 
 def test_the_shared_table_keeps_its_bound_and_prefers_frequent_chunks(spark, library):
-    text = " ".join(["often"] * 100 + ["sometimes"] * 10 + ["twice", "again"] * 2 + ["x" * 40] * 200)
+    text = "often " * 100 + "sometimes " * 10 + "twice again " * 2 + ("x" * 40 + " ") * 200
     chunks, ids = _shared_table(documents(spark, [text]), Path(piece_model()).read_bytes(), 3)
     expected = {f"▁{word}": library.encode(word) for word in ("often", "sometimes")}
     assert dict(zip(chunks.to_pylist(), ids.to_pylist())) == expected

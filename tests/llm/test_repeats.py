@@ -73,7 +73,8 @@ def test_equal_windows_get_one_key_and_never_share_a_segment(texts, refine):
         assert len(windows) == len(starts)
         assert all(keys.setdefault(window, key) == key for window in windows)
         places += [(owner, at) for at in starts]
-    assert sorted(places) == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - 19)]
+    every = [(owner, at) for owner, text in enumerate(texts) for at in range(len(text) - 19)]
+    assert sorted(places) == every
 
 
 @pytest.mark.parametrize("length, key_variants", [(100, 2000), (100, 3), (12, 10)])
@@ -82,7 +83,7 @@ def test_removals_equal_a_plain_search(spark, length, key_variants):
     passage, line, base = prose(rng, 60, "cc"), prose(rng, 10), prose(rng, 120)
     exact = "".join(rng.choices("0123456789", k=199))
     texts = [
-        *(f"{prose(rng, 20)} {passage} {prose(rng, 9)}\n{line}\n{prose(rng, 9)}" for _ in range(40)),
+        *(f"{prose(rng, 20)} {passage} {prose(rng, 9)} {line} {prose(rng, 9)}" for _ in range(40)),
         *(edited(rng, base, rng.randint(0, 5)) for _ in range(40)),
         *("".join(rng.choices("ab", [20, 1], k=300)) for _ in range(10)),
         *(f"<{exact[:100]}>", f"[{exact[:100]}]", f"<{exact[100:]}>", f"[{exact[100:]}]"),
@@ -114,7 +115,8 @@ def test_an_empty_table(spark):
 def test_groups_are_whole_and_have_all_their_occurrences(spark):
     rng = random.Random(2)
     first, second, tail = (prose(rng, size) for size in (300, 40, 50))
-    texts = [f"A{first}B", f"CC{first}D{first}E", f"F{second}{tail}G", f"{second}{tail}", f"H{second}I"]
+    texts = [f"A{first}B", f"CC{first}D{first}E"]
+    texts += [f"F{second}{tail}G", f"{second}{tail}", f"H{second}I"]
     groups = defaultdict(set)
     for row in repeat_groups(documents(spark, [*texts, texts[0]], [0, 1, 2, 3, 4, 0])).collect():
         repeat = texts[row.doc_id][row.start : row.start + row.length]

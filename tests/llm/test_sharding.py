@@ -57,7 +57,8 @@ def test_placement_is_a_broadcast_lookup(spark):
 def test_odd_rows_survive_the_round_trip(spark, tmp_path):
     texts = [*ODD_TEXTS, "long " * 500_000, "same row", "same row", "no id"]
     ids = [*range(len(texts) - 2), len(texts) - 3, None]
-    docs, table = with_clashes(documents(spark, texts, ids), "slot", "Shard"), ShardTable(["1", "2"])
+    docs = with_clashes(documents(spark, texts, ids), "slot", "Shard")
+    table = ShardTable(["1", "2"])
     rows = by_id(write_shards(docs, table, str(tmp_path / "shards")))
     assert [(row.doc_id, row.text) for row in rows] == list(zip(ids, texts))
     assert all(row.shard == table.owners[row.slot] and row.extra == "unrelated" for row in rows)

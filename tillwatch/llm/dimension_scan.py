@@ -1,9 +1,9 @@
 """Scanning a block of vectors for near neighbours, a few dimensions at a time.
 
 After Gao and Long, "High-Dimensional Approximate Nearest Neighbor Search: with Reliable and
-Efficient Distance Comparison Operations" (2023). After a random rotation, any d of D dimensions hold
-about d / D of a squared distance. Once they hold significantly more than that share of the distance
-to beat, the candidate is abandoned and its other dimensions are not read.
+Efficient Distance Comparison Operations" (2023). After a random rotation, any d of D dimensions
+hold about d / D of a squared distance. Once they hold significantly more than that share of the
+distance to beat, the candidate is abandoned and its other dimensions are not read.
 """
 
 import numpy as np

@@ -31,6 +31,7 @@ from tillwatch.sources.workspace import ScratchTable, materialize
 
 MAX_BROADCAST_BYTES = 256 << 20
 
+_SHARD = "shard long, tokens long, words binary, counts binary, cells binary"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 _MERGED_KEYS = 1 << 20
 
@@ -99,7 +100,7 @@ def learn_model(docs: DataFrame, order: int = 2, shard_text_bytes: int = 1 << 21
         .union(empty)
         .repartition("shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(build_shards, "shard long, tokens long, words binary, counts binary, cells binary")
+        .mapInArrow(build_shards, _SHARD)
     )
     stored = ScratchTable(
         shards,
@@ -120,10 +121,10 @@ def score_texts(
 ) -> DataFrame:
     """For each row its ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
-    ``score`` is the log10 probability of the whole text. ``base_score`` is the same from word counts
-    alone, with a half added to each and to one unknown word. ``n_known`` counts the tokens seen in
-    training. A null or empty text is scored as an end alone. Repeated rows and null ids are scored
-    like others, and other columns are ignored. A model of no documents scores every text 0.
+    ``score`` is the log10 probability of the whole text. ``base_score`` is the same from word
+    counts alone, with a half added to each and to one unknown word. ``n_known`` counts the tokens
+    seen in training. A null or empty text is scored as an end alone. Repeated rows and null ids are
+    scored like others, and other columns are ignored. A model of no documents scores every text 0.
     """
     texts, scorer = docs.select("doc_id", "text"), _Scorer(model.totals, smoothing)
     if model.totals.n_bytes > max_broadcast_bytes:
@@ -214,7 +215,8 @@ def _scored_by_shuffle(texts: DataFrame, shards: DataFrame, scorer: _Scorer) ->
         .sortWithinPartitions("shard", F.asc_nulls_first("block"))
         .mapInArrow(answer, "block long, shard long, counts binary, levels binary")
     )
-    return dealt().cogroup(answers.groupBy("block")).applyInArrow(score_block, _result_schema(texts))
+    answered = dealt().cogroup(answers.groupBy("block"))
+    return answered.applyInArrow(score_block, _result_schema(texts))
 
 
 def _result_schema(texts: DataFrame) -> str:

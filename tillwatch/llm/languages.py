@@ -34,7 +34,7 @@ def learn_dictionaries(
 
     The sample has at most ``excerpts`` excerpts of ``excerpt_chars`` characters a language. Texts
     and places in them are drawn by hash, so copies count once and the order of rows is immaterial.
-    Rows without a language or without a letter are ignored; if no others exist, the result is empty.
+    Rows without a language or a letter are ignored; if no others exist, the result is empty.
     """
     text, draw = F.col("text"), F.xxhash64("text")
     start = F.pmod(F.hash(text), F.greatest(F.length(text) - excerpt_chars, F.lit(0)) + 1) + 1

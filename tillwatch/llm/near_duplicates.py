@@ -9,7 +9,6 @@
 All steps are joins and aggregations, so no task holds a whole bucket.
 """
 
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +21,7 @@ from tillwatch.llm.blocks import Annotator, annotate
 from tillwatch.llm.minhash import OnePermutation, shingle_sets
 from tillwatch.operators.graphs.components import connected_components
 from tillwatch.operators.joins import lookup
-from tillwatch.sources.workspace import ScratchTable, materialize
+from tillwatch.sources.workspace import ScratchTable, materialize, stored_result
 
 
 @dataclass(frozen=True)
@@ -53,34 +52,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     share an id are one document, linked with whatever any of their texts is linked with. Other
     columns are ignored, and an empty table gives no rows.
     """
-    texts = docs.select("doc_id", "text")
-    with ExitStack() as scratch:
-
-        def stored(rows: DataFrame) -> DataFrame:
-            return scratch.enter_context(ScratchTable(rows)).rows
-
-        signed = stored(_signed(texts, similarity))
-        linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        members = stored(_bucket_members(linkable))
-        sets = stored(_full_sets(texts, members, similarity.shingle_words))
-
-        links = stored(_confirmed(_stars(members), sets, similarity).union(_copies(linkable)))
-        components = stored(connected_components(links))
-        unsettled = sets.join(_unsettled(members, components), "node")
-        prefixes = stored(_prefixes(unsettled, similarity))
-        bridges = stored(_confirmed(_prefix_pairs(prefixes), sets, similarity))
-
-        grouped = _labelled(signed.select(F.col("doc_id").alias("node"), "n_shingles"), components)
-        grouped = grouped.withColumnRenamed("node", "doc_id")
-        if not bridges.isEmpty():
-            merged = connected_components(bridges.select("src_label", "dst_label").toDF("src", "dst"))
-            grouped = _labelled(grouped.withColumnRenamed("label", "node"), merged)
-        component, is_kept = F.col("label"), F.col("doc_id").eqNullSafe(F.col("label"))
-        return materialize(
-            grouped.select(
-                "doc_id", "n_shingles", component.alias("component_id"), is_kept.alias("kept")
-            )
-        )
+    return stored_result(lambda: _groups(docs.select("doc_id", "text"), similarity)).rows
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -102,6 +74,25 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return identified.union(docs.where(F.col("doc_id").isNull()))
 
 
+def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    signed = materialize(_signed(texts, similarity))
+    linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    members = materialize(_bucket_members(linkable))
+    sets = materialize(_full_sets(texts, members, similarity.shingle_words))
+
+    links = materialize(_confirmed(_stars(members), sets, similarity).union(_copies(linkable)))
+    components = materialize(connected_components(links))
+    grouped = _labelled(signed.withColumn("node", F.col("doc_id")), components)
+
+    unsettled = sets.join(_unsettled(members, components), "node")
+    prefixes = materialize(_prefixes(unsettled, similarity))
+    bridges = ScratchTable(_confirmed(_prefix_pairs(prefixes), sets, similarity))
+    if bridges.row_count:
+        merged = connected_components(bridges.rows.selectExpr("src_label src", "dst_label dst"))
+        grouped = _labelled(grouped.withColumn("node", F.col("label")), merged)
+    return grouped.selectExpr("doc_id", "n_shingles", "label component_id", "doc_id <=> label kept")
+
+
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's number of shingles, a digest of their set, and its buckets."""
 

@@ -37,6 +37,7 @@ SIGNIFICANCE = 2.1
 
 _BLOCK_BYTES = 1 << 18
 _PAIRS_AT_ONCE = 1 << 16
+_BLOCK = "list long, share long, ids binary, columns binary, originals binary"
 _HITS = "query_id long, vec_id long, score double"
 
 
@@ -87,7 +88,7 @@ def build_index(
         annotate(usable, "embedding", "list long, shares long", lambda: assign)
         .select("vec_id", "embedding", "list", F.pmod(F.xxhash64(draw), "shares").alias("share"))
         .groupBy("list", "share")
-        .applyInArrow(lay_out, "list long, share long, ids binary, columns binary, originals binary")
+        .applyInArrow(lay_out, _BLOCK)
     )
     return VectorIndex(materialize(laid_out), lists, rotation, precision)
 
@@ -102,8 +103,8 @@ def search(
     """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The score is the exact distance of the original vectors, and ties go to the smaller id. Rows
-    with the query's own id are no candidates. A query gets fewer than ``k`` only if the index has no
-    more, and so none from an empty one. A repeated indexed row is a candidate each time. Queries
+    with the query's own id are no candidates. A query gets fewer than ``k`` only if the index has
+    no more, and so none from an empty one. A repeated indexed row is a candidate each time. Queries
     that share an id are asked once, with the least of their vectors.
     """
     asked = (
@@ -121,7 +122,7 @@ def search(
         at_home = placed.rows.withColumns({"radius": F.lit(math.inf), "further": F.lit(0)})
         with ScratchTable(_nearest(_scan(index, at_home, k, significance), k)) as first:
             radii = first.rows.where(F.col("rank") == k).select("query_id", "score")
-            # A query whose own list is too short goes to all others, so that it gets its full count.
+            # A query whose own list is too short goes to all others, to get its full count.
             further = F.when(F.col("score").isNull(), len(lists.centres))
             away = placed.rows.join(radii, "query_id", "left").withColumns(
                 {

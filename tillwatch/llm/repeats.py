@@ -64,7 +64,8 @@ def repeat_groups(docs: DataFrame, min_length: int = 100, key_variants: int = 20
     with pieces:
         origins = pieces.rows.groupBy("tag").agg(F.min(start).alias("origin"))
         shifted = lookup(pieces.rows, origins, ["tag"]).withColumn("shift", start - F.col("origin"))
-        shapes = shifted.groupBy("tag").agg(F.bit_xor(F.xxhash64(*DOCUMENT, "shift")).alias("shape"))
+        shape = F.bit_xor(F.xxhash64(*DOCUMENT, "shift")).alias("shape")
+        shapes = shifted.groupBy("tag").agg(shape)
         joined = ScratchTable(
             _merged(lookup(shifted, shapes, ["tag"]), [*DOCUMENT, "shape", "shift"])
         )
@@ -73,7 +74,8 @@ def repeat_groups(docs: DataFrame, min_length: int = 100, key_variants: int = 20
     with joined:
         whole = _extended(joined.rows.select("*", group_id), texts)
         length = (F.col("end") - start).alias("length")
-        return materialize(whole.select(group_id, length, *DOCUMENT, start).distinct().drop("version"))
+        occurrences = whole.select(group_id, length, *DOCUMENT, start).distinct()
+        return materialize(occurrences.drop("version"))
 
 
 def _checked(min_length: int) -> int:
@@ -83,7 +85,7 @@ def _checked(min_length: int) -> int:
 
 
 def _later_spans(variants: pa.RecordBatch, array: EnhancedSuffixArray) -> Findings:
-    """For each entry, the longest repeat that starts there and also earlier; tagged 1 for copies."""
+    """The longest repeat that starts at each entry and also earlier, tagged 1 for copies."""
     by_place = np.lexsort((array.is_copy, array.offsets, array.owners))
     ranks = by_place.argsort().tolist()
     longest: dict[int, int] = {}
@@ -121,7 +123,7 @@ def _merged(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _extended(groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """Widen each group's spans as far as they all agree, as into a more frequent repeat beside them.
+    """Widen each group's spans as far as they all agree, as into a more frequent repeat.
 
     Strings all agree as far as the least and the greatest of them do. Each round compares the next
     bytes of the sides that are still open, eight times as many as the round before.
@@ -147,7 +149,8 @@ def _extended(groups: DataFrame, texts: DataFrame) -> DataFrame:
             state, step = ScratchTable(state.rows.where("NOT is_open").union(advanced)), 8 * step
 
     gains = state.rows.groupBy("group_id").agg(
-        F.max(F.when(is_left, gained)).alias("before"), F.max(F.when(~is_left, gained)).alias("after")
+        F.max(F.when(is_left, gained)).alias("before"),
+        F.max(F.when(~is_left, gained)).alias("after"),
     )
     widened = {"start": F.col("start") - F.col("before"), "end": F.col("end") + F.col("after")}
     return lookup(groups, gains, ["group_id"]).withColumns(widened)

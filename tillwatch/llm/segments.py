@@ -15,7 +15,7 @@ from tillwatch.llm.hashing import sliding_hashes, sliding_minimum, string_hashes
 
 
 class Segments(NamedTuple):
-    """For each segment, the number of its text, its place there, its key and a hash of its bytes."""
+    """For each segment, its text, its place there, its key and a hash of its bytes."""
 
     owners: np.ndarray
     starts: np.ndarray
