@@ -58,7 +58,9 @@ def as_bytes(docs: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scanned(texts: DataFrame, window: int, key_variants: int, report: Report) -> Iterator[DataFrame]:
+def scanned(
+    texts: DataFrame, window: int, key_variants: int, report: Report
+) -> Iterator[DataFrame]:
     """What ``report`` finds in the suffix arrays, at every place where its variant occurs.
 
     Rows have a document, ``start``, ``end``, ``tag``, and ``is_first`` for a variant's first place.
@@ -75,19 +77,28 @@ def scanned(texts: DataFrame, window: int, key_variants: int, report: Report) ->
             yield pa.record_batch(dict(zip(named.schema.names, named.columns)) | spans)
 
     place = F.struct(*DOCUMENT, "start", "end")
-    with ScratchTable(_shared_segments(texts, window, key_variants)) as segments:
+
+    def spans_in(segments: DataFrame) -> ScratchTable:
         first, copied = F.min(place).alias("first"), (F.min(place) < F.max(place)).alias("copied")
-        distinct = segments.rows.groupBy(VARIANT).agg(first, copied)
-        variants = with_bytes(texts, distinct.select(*VARIANT, "copied", "first.*"))
+        with ScratchTable(segments.groupBy(VARIANT).agg(first, copied)) as distinct:
+            wanted = distinct.rows.select(*VARIANT, "copied", "first.*")
+            variants = ScratchTable(with_bytes(texts, wanted))
         span = StructType.fromDDL("offset long, length long, tag long")
-        spans = (
-            variants.select(*VARIANT, place.alias("first"), "copied", "text")
-            .repartition("key")
-            .sortWithinPartitions("key", "first")
-            .mapInArrow(scan, StructType([*distinct.drop("copied").schema, *span]))
-        )
+        with variants:
+            return ScratchTable(
+                variants.rows.select(*VARIANT, place.alias("first"), "copied", "text")
+                .repartition("key")
+                .sortWithinPartitions("key", "first")
+                .mapInArrow(scan, StructType([*distinct.rows.drop("copied").schema, *span]))
+            )
+
+    # Every step is stored, which frees its shuffles before the next one writes its own.
+    with (
+        ScratchTable(_shared_segments(texts, window, key_variants)) as segments,
+        spans_in(segments.rows) as spans,
+    ):
         start = F.col("start") + F.col("offset")
-        yield lookup(segments.rows, spans, VARIANT, "inner").select(
+        yield lookup(segments.rows, spans.rows, VARIANT, "inner").select(
             *DOCUMENT,
             start.alias("start"),
             (start + F.col("length")).alias("end"),
@@ -105,7 +116,7 @@ def with_bytes(texts: DataFrame, spans: DataFrame) -> DataFrame:
             whole = block["text"].to_pylist()
             owners, _ = members_of(block["wanted"].value_lengths().to_numpy())
             starts, ends = (wanted[name].to_numpy().tolist() for name in ("start", "end"))
-            parts = [whole[row][start:end] for row, start, end in zip(owners.tolist(), starts, ends)]
+            parts = [whole[row][start:end] for row, start, end in zip(owners, starts, ends)]
             yield wanted.append_column("text", pa.array(parts, pa.binary()))
 
     # A document meets all its spans in one row, so that its text is not copied for each.
