@@ -43,8 +43,9 @@ def test_both_sides_of_each_limit(spark):
         "secret=token: abcdefgh": [],
         ACCESS_KEY: [("access", ACCESS_KEY)],
         ACCESS_KEY[:-1]: [],
-        "a1" * 12: [("hex", "a1" * 12)],
-        "a1" * 11 + "a": [],
+        "af" * 12: [("hex", "af" * 12)],
+        "af" * 11 + "a": [],
+        "a1" * 11 + "a": [("random", "a1" * 11 + "a")],
         f"token={'b2' * 12}": [("assign", "b2" * 12), ("hex", "b2" * 12)],
         f"use {RANDOM_KEY}.": [("random", RANDOM_KEY)],
         f"use {RANDOM_KEY[:19]}.": [],
