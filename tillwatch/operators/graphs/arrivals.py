@@ -81,7 +81,7 @@ def _usable(paths: ScratchTable, hops: ScratchTable, reached: ScratchTable) -> D
 
 
 def _doubled(hops: DataFrame) -> DataFrame:
-    """Extend each hop backwards by the last one to arrive before it, so hops never multiply."""
+    """Extend each hop backwards by the last to arrive before it, if any. Hops never multiply."""
     arriving = greatest_row(hops, ["dst", "arrives"], ["departs", "src"]).select(
         F.col("dst").alias("via"),
         (F.col("arrives") + F.expr("INTERVAL 1 MICROSECOND")).alias("ready"),
@@ -90,4 +90,5 @@ def _doubled(hops: DataFrame) -> DataFrame:
     )
     leaving = hops.withColumnsRenamed({"src": "via", "departs": "leaves"})
     joined = join_as_of(leaving, arriving, ["via"], "leaves", "ready")
-    return joined.where(F.col("src").isNotNull()).select(hops.columns)
+    start = {"src": F.coalesce("src", "via"), "departs": F.coalesce("departs", "leaves")}
+    return joined.withColumns(start).select(hops.columns)
