@@ -53,7 +53,7 @@ def test_stored_layers_are_corrected_and_reported(run):
     assert run(f"erase {layers} --root @hourly/warehouse {warehouse}").count("0 dates") == 3
     assert "|12|3|9|25.0|" in run("report summary --flagged @hourly/flagged").replace(" ", "")
     published = run("publish-weekly --flagged @hourly/flagged --output @report")
-    assert published == "13 lines published\n"
+    assert published == "14 lines published\n"
 
 
 def test_the_feed_is_merged_into_current_transactions(run):
