@@ -13,7 +13,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.blocks import BLOCK_BYTES, blocks
@@ -95,15 +95,9 @@ def learn_model(docs: DataFrame, order: int = 2, shard_text_bytes: int = 1 << 21
 
     # An empty parcel for every shard ensures that the table has them all.
     empty = docs.sparkSession.range(n_shards).select("id", F.lit(b""), F.lit(b""))
-    shards = (
-        texts.mapInArrow(count_grams, "shard long, keys binary, counts binary")
-        .union(empty)
-        .repartition("shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(build_shards, _SHARD)
-    )
+    parcels = texts.mapInArrow(count_grams, "shard long, keys binary, counts binary").union(empty)
     stored = ScratchTable(
-        shards,
+        _by_shard(parcels, n_shards).mapInArrow(build_shards, _SHARD),
         tokens=F.sum("tokens"),
         word_bytes=F.sum(F.octet_length("words")),
         all_bytes=F.sum(sum(F.octet_length(part).cast("long") for part in Shard._fields)),
@@ -207,18 +201,22 @@ def _scored_by_shuffle(texts: DataFrame, shards: DataFrame, scorer: _Scorer) ->
         rows = texts.select(block, "doc_id", "text").repartition("block")
         return rows.groupBy("block", "doc_id", "text").count().groupBy("block")
 
-    answers = (
-        dealt()
-        .applyInArrow(ask, "shard long, keys binary, block long")
-        .unionByName(shards.drop("tokens"), allowMissingColumns=True)
-        .repartition("shard")
-        .sortWithinPartitions("shard", F.asc_nulls_first("block"))
-        .mapInArrow(answer, "block long, shard long, counts binary, levels binary")
+    parcels = dealt().applyInArrow(ask, "shard long, keys binary, block long")
+    together = parcels.unionByName(shards.drop("tokens"), allowMissingColumns=True)
+    answers = _by_shard(together, n_shards, F.asc_nulls_first("block")).mapInArrow(
+        answer, "block long, shard long, counts binary, levels binary"
     )
     answered = dealt().cogroup(answers.groupBy("block"))
     return answered.applyInArrow(score_block, _result_schema(texts))
 
 
+def _by_shard(rows: DataFrame, n_shards: int, *order: Column) -> DataFrame:
+    """Deal the shards out in turn. They are of one size, so hashing would make tasks uneven."""
+    tasks = min(n_shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = rows.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+    return dealt.sortWithinPartitions("shard", *order)
+
+
 def _result_schema(texts: DataFrame) -> str:
     return f"doc_id {texts.schema[0].dataType.simpleString()}, {_SCORES}"
 
