@@ -125,8 +125,8 @@ def _merged(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _extended(groups: DataFrame, texts: DataFrame) -> DataFrame:
     """Widen each group's spans as far as they all agree, as into a more frequent repeat.
 
-    Strings all agree as far as the least and the greatest of them do. Each round compares the next
-    bytes of the sides that are still open, eight times as many as the round before.
+    Strings all agree as far as the least and the greatest of them do. Each pass compares the next
+    bytes of the sides that are still open, eight times as many as the pass before.
     """
     is_left, gained, agreed = F.col("is_left"), F.col("gained"), F.col("agreed")
     sides = groups.select("group_id").distinct()
