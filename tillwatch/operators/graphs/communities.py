@@ -17,14 +17,17 @@ from tillwatch.sources.workspace import ScratchTable
 # If all nodes moved at once, neighbours would keep trading places.
 _SHARE_MOVING = 0.7
 
+# A sweep pays if it adds this share to what its level has gained so far.
+_WORTHWHILE = 0.03
 
-def communities(edges: DataFrame, min_gain: float = 0.002, seed: int = 0) -> DataFrame:
+
+def communities(edges: DataFrame, min_gain: float = 1e-5, seed: int = 0) -> DataFrame:
     """Give each ``node`` a ``community`` number. Edges have a ``weight``; direction is ignored.
 
-    In each sweep most nodes move to the neighbouring community that gains most. When sweeps raise
-    the modularity by less than ``min_gain``, every community becomes a single node of the next
-    level. It ends with the first level that gains less than that as a whole. With whole-number
-    weights the result depends only on the edges and the seed.
+    In each sweep most nodes move to the neighbouring community that gains most. When sweeps no
+    longer pay, every community becomes a single node of the next level. It ends with the first
+    level that raises the modularity by less than ``min_gain``. With whole-number weights the result
+    depends only on the edges and the seed.
     """
     if min_gain <= 0:
         raise ValueError("the least gain must be positive")
@@ -64,7 +67,8 @@ def _move_nodes(graph: ScratchTable, min_gain: float, seed: str) -> tuple[Scratc
     best = _assessed(graph, nodes.withColumn("community", F.col("node")))
     start, share = best.metrics["modularity"], _SHARE_MOVING
     for sweep in count():
-        if share * best.metrics["promised"] < min_gain:
+        needed = max(min_gain, _WORTHWHILE * (best.metrics["modularity"] - start))
+        if share * best.metrics["promised"] < needed:
             break
         draw = F.pmod(F.xxhash64("node", F.lit(f"{seed}/{sweep}")), F.lit(1000))
         # The node with the most to gain always moves, so that chance cannot leave a sweep idle.
@@ -76,7 +80,7 @@ def _move_nodes(graph: ScratchTable, min_gain: float, seed: str) -> tuple[Scratc
         worse.discard()
         if gain <= 0:
             share /= 2
-        elif gain < min_gain:
+        elif gain < needed:
             break
     return best, best.metrics["modularity"] - start
 
