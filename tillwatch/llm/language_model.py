@@ -8,6 +8,7 @@ distinct keys to the shards instead. The scores are the same.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -27,11 +28,15 @@ from tillwatch.llm.count_filter import (
     joined,
     shard_of,
 )
-from tillwatch.sources.workspace import ScratchTable, materialize
+from tillwatch.sources.workspace import ScratchTable, materialize, stored_result
 
 MAX_BROADCAST_BYTES = 256 << 20
 
+# Keys outweigh their answers, so the shards are asked in waves, of which one is on disk at a time.
+_WAVES = 2
+
 _SHARD = "shard long, tokens long, words binary, counts binary, cells binary"
+_ANSWER = "block long, shard long, counts binary, levels binary"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 _MERGED_KEYS = 1 << 20
 
@@ -122,7 +127,7 @@ def score_texts(
     """
     texts, scorer = docs.select("doc_id", "text"), _Scorer(model.totals, smoothing)
     if model.totals.n_bytes > max_broadcast_bytes:
-        return materialize(_scored_by_shuffle(texts, model.shards, scorer))
+        return stored_result(lambda: _scored_by_shuffle(texts, model.shards, scorer)).rows
 
     in_order = model.shards.orderBy("shard").select(*Shard._fields).toLocalIterator()
     shared = docs.sparkSession.sparkContext.broadcast(joined(in_order))
@@ -203,10 +208,12 @@ def _scored_by_shuffle(texts: DataFrame, shards: DataFrame, scorer: _Scorer) ->
 
     parcels = dealt().applyInArrow(ask, "shard long, keys binary, block long")
     together = parcels.unionByName(shards.drop("tokens"), allowMissingColumns=True)
-    answers = _by_shard(together, n_shards, F.asc_nulls_first("block")).mapInArrow(
-        answer, "block long, shard long, counts binary, levels binary"
-    )
-    answered = dealt().cogroup(answers.groupBy("block"))
+    per_wave, waves = -(-n_shards // _WAVES), []
+    for first in range(0, n_shards, per_wave):
+        wave = together.where(F.col("shard").between(first, first + per_wave - 1))
+        asked = _by_shard(wave, per_wave, F.asc_nulls_first("block"))
+        waves.append(materialize(asked.mapInArrow(answer, _ANSWER)))
+    answered = dealt().cogroup(reduce(lambda one, other: one.union(other), waves).groupBy("block"))
     return answered.applyInArrow(score_block, _result_schema(texts))
 
 
