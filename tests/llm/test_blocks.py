@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents, words_of
-from tillwatch.llm.blocks import annotate, blocks, joined_bytes
+from tillwatch.llm.blocks import annotate, blocks, bounds_of, joined_bytes, packed, unpacked
 from tillwatch.llm.hashing import sliding_hashes, sliding_minimum, string_hashes, word_hashes
 
 
@@ -22,6 +22,15 @@ def test_joined_bytes_of_a_slice_with_nulls():
     assert (data.tobytes(), bounds.tolist()) == ("éab".encode(), [0, 2, 2, 2, 4])
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.integers(0, 3), min_size=2), st.sampled_from([np.uint8, np.uint32, np.int64]))
+def test_packed_runs_come_back_from_a_slice(sizes, kind):
+    values = np.arange(sum(sizes)).astype(kind)
+    numbers, bounds = unpacked(packed(values, bounds_of(sizes))[1:], kind)
+    assert numbers.tolist() == values[sizes[0] :].tolist()
+    assert np.diff(bounds).tolist() == sizes[1:]
+
+
 def test_words_end_at_ascii_white_space_only():
     texts = [*ODD_TEXTS, "A b\x1cC d"]
     hashes, bounds = word_hashes(pa.array(["skipped", *texts])[1:])

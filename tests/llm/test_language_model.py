@@ -12,6 +12,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashes,
 from tillwatch.llm.count_filter import Counts, build_shard, joined
 from tillwatch.llm.language_model import Smoothing, learn_model, score_texts
 from tillwatch.llm.queries import text_probabilities
+from tillwatch.session import overriding
 
 
 def plain_scores(training, texts, order=2, smoothing=Smoothing()):
@@ -83,6 +84,18 @@ def test_scores_equal_plain_counting_on_both_routes(spark, order):
         assert row.score == pytest.approx(score, rel=0.02, abs=0.5)
 
 
+def test_more_shards_than_keys_in_batches_that_divide_them(spark):
+    rng = random.Random(5)
+    texts = [*ODD_TEXTS, *(sentences(rng, 20) for _ in range(6))]
+    docs = documents(spark, texts)
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        model = learn_model(docs, shard_text_bytes=1)
+        rows = by_id(score_texts(docs, model, max_broadcast_bytes=0))
+    assert model.totals.n_shards > 2 * model.totals.tokens
+    for row, expected in zip(rows, plain_scores(texts, texts), strict=True):
+        assert row[1:] == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("limit", [0, 1 << 20])
 def test_odd_rows_and_word_order(spark, limit):
     rng = random.Random(4)

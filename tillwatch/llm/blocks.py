@@ -56,6 +56,18 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The numbers between consecutive ``bounds``, each run as one binary value."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def unpacked(runs: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all ``packed`` runs in a row, and the offsets that bound each run."""
+    data, bounds = joined_bytes(runs)
+    return data.view(kind), bounds // np.dtype(kind).itemsize
+
+
 def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
     """The bytes from each start to its end."""
     raw = data.tobytes()

@@ -9,7 +9,7 @@ distinct keys to the shards instead. The scores are the same.
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.blocks import BLOCK_BYTES, blocks
+from tillwatch.llm.blocks import BLOCK_BYTES, blocks, bounds_of, packed, unpacked
 from tillwatch.llm.count_filter import (
     Counts,
     Shard,
@@ -38,7 +38,7 @@ _WAVES = 2
 _SHARD = "shard long, tokens long, words binary, counts binary, cells binary"
 _ANSWER = "block long, shard long, counts binary, levels binary"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
-_MERGED_KEYS = 1 << 20
+_BUNDLE_BYTES = 12 << 20
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,7 @@ def learn_model(docs: DataFrame, order: int = 2, shard_text_bytes: int = 1 << 21
             yield _parcels(n_shards, keys=keys, counts=counts.astype(np.uint32))
 
     def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, parcels in groupby(_records(batches), itemgetter("shard")):
+        for shard, parcels in _shard_runs(batches):
             keys, counts = _added_up(parcels)
             totals = {"shard": shard, "tokens": counts[is_word(keys)].sum()}
             yield pa.RecordBatch.from_pylist([totals | build_shard(keys, counts)._asdict()])
@@ -182,16 +182,17 @@ def _scored_by_shuffle(texts: DataFrame, shards: DataFrame, scorer: _Scorer) ->
         return pa.table(parcels).append_column("block", pa.repeat(block["block"][0], len(parcels)))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, records in groupby(_records(batches), itemgetter("shard")):
-            held = Shard(*itemgetter(*Shard._fields)(next(records)))
+        for shard, runs in _shard_runs(batches):
+            first = next(runs)
+            held = Shard(*(first[part][0].as_py() for part in Shard._fields))
             counts = Counts(joined([held]), shard, n_shards)
-            for parcels in _bundles(records):
-                yield _answers(shard, parcels, counts)
+            for parcels in blocks(chain([first[1:]], runs)):
+                yield _answers(parcels, counts)
 
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("shard")
         found = [
-            np.frombuffer(b"".join(answers[name].to_pylist()), kind)
+            unpacked(answers[name].combine_chunks(), kind)[0]
             for name, kind in (("counts", np.int64), ("levels", np.uint8))
         ]
         scores = scorer.score(block["text"].combine_chunks(), lambda keys: found)
@@ -229,58 +230,65 @@ def _result_schema(texts: DataFrame) -> str:
 
 
 def _parcels(n_shards: int, **arrays: np.ndarray) -> pa.RecordBatch:
-    """A row for each shard of the sorted ``keys``, with its part of every array as binary."""
-    shards, starts = np.unique(shard_of(arrays["keys"], n_shards), return_index=True)
-    parts = {
-        name: [part.tobytes() for part in np.split(values, starts[1:])]
-        for name, values in arrays.items()
-    }
-    return pa.record_batch({"shard": shards, **parts})
-
+    """A row for each shard of the sorted ``keys``, with its part of every array as binary.
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for block in blocks(batches):
-        yield from block.to_pylist()
+    In a large model nearly every key has a parcel to itself, so none is ever handled singly.
+    """
+    shards = shard_of(arrays["keys"], n_shards)
+    bounds = _run_bounds(shards)
+    parts = {name: packed(values, bounds) for name, values in arrays.items()}
+    return pa.record_batch({"shard": shards[bounds[:-1]], **parts})
 
 
-def _bundles(parcels: Iterable[dict]) -> Iterator[list[dict]]:
-    """Runs of parcels with a bounded number of keys in all."""
-    bundle, n_keys = [], 0
-    for parcel in parcels:
-        bundle.append(parcel)
-        n_keys += len(parcel["keys"]) // 8 + 16
-        if n_keys >= _MERGED_KEYS:
-            yield bundle
-            bundle, n_keys = [], 0
-    if bundle:
-        yield bundle
+def _run_bounds(shards: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
 
 
-def _unpacked(parcels: list[dict], name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(parcel[name] for parcel in parcels), kind)
+def _shard_runs(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each shard of rows that are sorted by it, with its rows in batches of bounded size."""
+    runs = (
+        block[start:end]
+        for block in blocks(batches)
+        for start, end in pairwise(_run_bounds(block["shard"].to_numpy()))
+    )
+    return groupby(runs, lambda run: run["shard"][0].as_py())
+
+
+def _bundles(runs: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join small batches until they repay a merge with all the keys of a shard."""
+    bundle, n_bytes = [], 0
+    for run in runs:
+        bundle.append(run)
+        n_bytes += run.nbytes
+        if n_bytes >= _BUNDLE_BYTES:
+            yield pa.concat_batches(bundle)
+            bundle, n_bytes = [], 0
+    if bundle:
+        yield pa.concat_batches(bundle)
 
 
-def _added_up(parcels: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
+def _added_up(parcels: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct keys of a shard's parcels, and their total counts."""
     keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
     for bundle in _bundles(parcels):
-        all_keys = np.append(keys, _unpacked(bundle, "keys", np.uint64))
-        all_counts = np.append(counts, _unpacked(bundle, "counts", np.uint32))
+        all_keys = np.append(keys, unpacked(bundle["keys"], np.uint64)[0])
+        all_counts = np.append(counts, unpacked(bundle["counts"], np.uint32)[0])
         keys, places = np.unique(all_keys, return_inverse=True)
         counts = np.bincount(places, all_counts, len(keys)).astype(np.int64)
     return keys, counts
 
 
-def _answers(shard: int, parcels: list[dict], counts: Counts) -> pa.RecordBatch:
+def _answers(parcels: pa.RecordBatch, counts: Counts) -> pa.RecordBatch:
     """For each parcel, the counts of its words and the levels of its longer n-grams."""
-    keys = _unpacked(parcels, "keys", np.uint64)
+    keys, bounds = unpacked(parcels["keys"], np.uint64)
     word_counts, levels = counts.look_up(keys)
-    ends = np.cumsum([len(parcel["keys"]) // 8 for parcel in parcels[:-1]], dtype=np.int64)
-    word_ends = np.cumsum(is_word(keys))[ends - 1]
+    word_bounds = bounds_of(is_word(keys))[bounds]
     columns = {
-        "block": [parcel["block"] for parcel in parcels],
-        "shard": [shard] * len(parcels),
-        "counts": [part.tobytes() for part in np.split(word_counts, word_ends)],
-        "levels": [part.tobytes() for part in np.split(levels, ends - word_ends)],
+        "block": parcels["block"],
+        "shard": parcels["shard"],
+        "counts": packed(word_counts, word_bounds),
+        "levels": packed(levels, bounds - word_bounds),
     }
     return pa.record_batch(columns)
