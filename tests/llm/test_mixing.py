@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +82,27 @@ def test_odd_rows_in_an_unchanged_mix(spark):
     assert Counter(rows) == Counter((*row, 1.0, 0, "unrelated") for row in drawn)
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_row_repeated_in_half_the_table_is_divided_among_tasks(spark, divided, hot_id):
+    ids = [*range(1000, 2000), *[hot_id] * 1000]
+    notes = ["plain"] * 1900 + [None] * 60 + ["null"] * 40
+    docs = documents(spark, ["same words"] * 2000, ids, source=["a"] * 2000, note=notes)
+    docs = with_clashes(docs, "row", "count", "copy").withColumn("tags", F.expr("map(1, 2)"))
+    targets = MixTargets(tokens=6000)
+
+    def drawn(rows):
+        columns = "doc_id", "note", "epoch", "progress", F.spark_partition_id().alias("task")
+        return sorted(mix_sources(rows, targets).select(*columns).collect(), key=itemgetter(3))
+
+    rows = drawn(docs)
+
+    assert [row.progress for row in rows] == pytest.approx([n / 3000 for n in range(3000)])
+    assert Counter(row[:2] for row in rows if row.epoch == 0) == Counter(zip(ids, notes))
+    tasks = Counter(row.task for row in rows if row.doc_id == hot_id)
+    assert max(tasks.values()) < tasks.total() / 3
+    assert [row[:4] for row in drawn(docs.repartition(5))] == [row[:4] for row in rows]
+
+
 def test_counts_of_tokens_can_be_given(spark):
     docs = documents(spark, [None] * 3, source=["a"] * 3)
     mixed = mix_sources(docs, tokens=F.col("doc_id") * 10)

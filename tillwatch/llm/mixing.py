@@ -50,20 +50,15 @@ def mix_sources(
 
     ``tokens`` counts a row's tokens, by default the words of ``text``. Rows without tokens are
     never drawn, so a table without any gives no rows. A null ``source`` is a source of its own.
-    Repeated rows and rows without a ``doc_id`` are documents like any other.
+    Repeated rows, however many, and rows without a ``doc_id`` are documents like any other.
     """
     if tokens is None:
         docs, tokens = docs.where(F.col("text").rlike(WORD)), F.regexp_count("text", F.lit(WORD))
     else:
         docs = docs.where(tokens > 0)
-    # With so many blocks, neither a source's blocks nor a block's rows are too many for one task.
-    blocks_per_source = math.isqrt(docs.count()) + 1
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    rows = docs.withColumns({"n_tokens": tokens.cast("long"), "_draw": draw}).withColumn(
-        "_block", F.xxhash64("source", F.pmod("_draw", F.lit(blocks_per_source)))
-    )
-    sized = rows.groupBy("source", "_block").agg(F.sum("n_tokens").alias("tokens"))
-    with ScratchTable(sized) as blocks:
+    rows, blocks = _in_blocks(docs.withColumns({"n_tokens": tokens.cast("long"), "_draw": draw}))
+    with blocks:
         readings = materialize(_block_readings(blocks.rows, targets, seed))
 
     in_block = Window.partitionBy("_block").orderBy("_draw", "n_tokens")
@@ -102,6 +97,53 @@ def solve_exponent(sizes: Mapping[int, int], targets: MixTargets) -> float:
     return max(_bisect(reaches_entropy, 0.0, 1.0), _bisect(keeps_epochs, 1.0, 0.0))
 
 
+def _in_blocks(docs: DataFrame) -> tuple[DataFrame, ScratchTable]:
+    """The rows with the ``_block`` that their draw puts them in, and the ``tokens`` of each block.
+
+    Copies of a row have one draw and may crowd its block. Such a block's rows are drawn again.
+    """
+    # With so many blocks, neither a source's blocks nor a block's rows are too many for one task.
+    per_source = math.isqrt(docs.count()) + 1
+    block, row_limit = F.xxhash64("source", F.pmod("_draw", F.lit(per_source))), 4 * per_source
+
+    def dealt(drawn: DataFrame) -> tuple[DataFrame, ScratchTable]:
+        rows = drawn.withColumn("_block", block)
+        sizes = F.sum("n_tokens").alias("tokens"), F.count("*").alias("n_rows")
+        sized = rows.groupBy("source", "_block").agg(*sizes)
+        return rows, ScratchTable(sized, crowded=F.count_if(F.col("n_rows") > row_limit))
+
+    rows, blocks = dealt(docs)
+    if not blocks.metrics["crowded"]:
+        return rows, blocks
+    with blocks:
+        crowded = materialize(blocks.rows.where(F.col("n_rows") > row_limit).select("_block"))
+    # N rows crowd fewer than sqrt(N) / 4 blocks, which is 2 MB for a trillion rows.
+    crowded = F.broadcast(crowded)
+    redrawn = _redrawn(rows.join(crowded, "_block", "semi"), per_source)
+    return dealt(rows.join(crowded, "_block", "anti").unionByName(redrawn))
+
+
+def _redrawn(rows: DataFrame, run_length: int) -> DataFrame:
+    """The same rows, each copy with a ``_draw`` of its own.
+
+    Copies are counted where they are read and then made anew in runs, so no task meets them all.
+    """
+    row, first, copies = F.col("row"), F.col("first"), F.col("copies")
+    # JSON tells apart what plain text confuses, and plain text keeps the microseconds of times.
+    content = F.xxhash64(F.to_json(row), row.cast("string"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.select(F.struct("*").alias("row"))
+        .groupBy(content.alias("content"))
+        .agg(F.first(row).alias("row"), F.count("*").alias("copies"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), copies, F.lit(run_length))))
+        .repartition(tasks, "content", first)
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + run_length - 1, copies))))
+        .select(row.withField("_draw", F.xxhash64("content", "copy")).alias("row"))
+        .select("row.*")
+    )
+
+
 def _block_readings(blocks: DataFrame, targets: MixTargets, seed: int) -> DataFrame:
     """Each reading of a block that starts within its source's budget."""
     # T tokens allow fewer than sqrt(2 T) different sizes, however many sources there are.
