@@ -1,6 +1,7 @@
 """The session and the folders of input tables that the tests share."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,12 @@ from tests import awkward
 from tests.builders import write_tables
 from tillwatch.operators.skew import GROUP_ROWS_SETTING
 from tillwatch.session import build_session, overriding
+from tillwatch.sources.files import Location
+
+# Generated classes see too few rows here to repay the optimising compiler.
+JVM_OPTIONS = ["-XX:+UseParallelGC", "-XX:ReservedCodeCacheSize=1g", "-XX:TieredStopAtLevel=1"]
+if sys.platform == "linux":
+    JVM_OPTIONS.append("-Djdk.lang.Process.launchMechanism=VFORK")
 
 
 @pytest.fixture(scope="session")
@@ -19,15 +26,16 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Generated classes see too few rows here to repay the optimising compiler.
-            "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g -XX:TieredStopAtLevel=1"
-            ),
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # Thousands of tiny jobs end sooner with few tasks and little bookkeeping.
             "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing"
+                ".FileSystemBasedCheckpointFileManager"
+            ),
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.enabled": "false",
@@ -35,6 +43,8 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Without its native library, Hadoop starts a process for every local file, checksums included.
+    Location(session, str(folder)).file_system.setWriteChecksum(False)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(folder / "checkpoints"))
     yield session
