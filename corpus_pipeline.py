@@ -4,6 +4,9 @@ Each stage takes what the one before kept, as it was stored in Parquet. All but
 columns of ``documents``; further columns of the input are dropped. An empty table stays empty.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,8 @@ from tillwatch.llm.mixing import mix_sources
 from tillwatch.llm.near_duplicates import drop_near_duplicates
 from tillwatch.llm.pieces import encode
 from tillwatch.llm.secret_scan import redact_secrets
-from tillwatch.session import configure
+from tillwatch.llm.stages import run_stages
+from tillwatch.session import build_session, configure
 from tillwatch.sources.workspace import ScratchTable
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -80,3 +84,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = stored.rows, stored
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Prepare a corpus and keep each stage's result. Started again, it carries on."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--root", required=True, help="folder for the results of the stages")
+    args = parser.parse_args(argv)
+    for result in run_stages(build_session("corpus pipeline"), STAGES, args.tables, args.root):
+        print(result)
+
+
+if __name__ == "__main__":
+    main()
