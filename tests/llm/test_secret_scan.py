@@ -22,10 +22,11 @@ def found(spark, texts):
     return [[(kind, row.text[start:end]) for kind, start, end in row.secrets] for row in rows]
 
 
-def by_patterns(text):
+def by_patterns(text, group=2):
     assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+    assigned = [m for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6]
     matches = [
-        *((m.span(2), 0, "assign", 6) for m in re.finditer(assignment, text, re.I | re.A)),
+        *((m.span(group), 0, "assign", 6) for m in assigned),
         *((m.span(), 1, "access", 20) for m in re.finditer("AKIA[A-Z0-9]+", text)),
         *((m.span(), 2, "hex", 24) for m in re.finditer("[0-9a-f]+", text)),
     ]
@@ -111,9 +112,25 @@ def test_an_empty_table(spark):
 
 def test_digests_of_the_sample_corpus(spark, sample_folder, sample_docs):
     def expected(doc):
-        spans = by_patterns(doc["text"] or "")
+        spans = by_patterns(doc["text"] or "", group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         return doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0
 
     assert by_id(secret_spans(spark, sample_folder)) == list(map(expected, sample_docs))
+
+
+def test_a_listed_assignment_starts_at_its_keyword(spark, tmp_path):
+    # Made up for this test.
+    cases = {
+        "🙂 PassWord: 'abcdef' x": (1, 0, 0, "assign:2:19"),
+        "password = abcde": (0, 0, 0, ""),
+        f"token={'b2' * 12}": (1, 0, 1, "assign:0:30,hex:6:30"),
+        f"my_api_key={ACCESS_KEY}": (1, 1, 0, "assign:3:31,access:11:31"),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, list(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert [row[1:6] for row in by_id(secret_spans(spark, str(tmp_path)))] == [
+        (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for *counts, listed in cases.values()
+    ]

@@ -60,7 +60,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(parts, ",")
 
-    return find_secrets(read_corpus_table(spark, data_dir), byte_vocabulary()).select(
+    docs = read_corpus_table(spark, data_dir)
+    return find_secrets(docs, byte_vocabulary(), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),

@@ -57,7 +57,10 @@ Span = tuple[str, int, int]
 
 
 def find_secrets(
-    docs: DataFrame, vocabulary_path: str, max_chars_per_token: float = MAX_CHARS_PER_TOKEN
+    docs: DataFrame,
+    vocabulary_path: str,
+    max_chars_per_token: float = MAX_CHARS_PER_TOKEN,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each one in the whole ``text``.
 
@@ -67,11 +70,13 @@ def find_secrets(
     start, then by kind in that order; those of different kinds may overlap. A null or empty text
     has none. Every row is scanned, also a repeated one, and other columns pass through; one named
     ``secrets`` is replaced.
+
+    The span of an assignment is its value. With ``whole_matches`` it starts at the keyword.
     """
     vocabulary = Path(vocabulary_path).read_bytes()
 
     def prepare() -> Annotator:
-        scanner = _Scanner(vocabulary, max_chars_per_token)
+        scanner = _Scanner(vocabulary, max_chars_per_token, whole_matches)
         return lambda texts: [scanner.scan(texts)]
 
     return annotate(docs, "text", "secrets array<struct<kind:string,start:int,end:int>>", prepare)
@@ -119,13 +124,14 @@ def _outside(text: str, spans: list[Span]) -> Iterator[str]:
 class _Scanner:
     """A vocabulary loaded in a task."""
 
-    def __init__(self, vocabulary: bytes, max_chars_per_token: float):
+    def __init__(self, vocabulary: bytes, max_chars_per_token: float, whole_matches: bool = False):
         lines = map(bytes.split, vocabulary.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self._encoding = tiktoken.Encoding(
             "secret-scan", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}
         )
         self._max_chars_per_token = max_chars_per_token
+        self._whole_matches = whole_matches
 
     def scan(self, texts: pa.Array) -> list[list[Span]]:
         # One pass of an automaton clears most texts, several times faster than the searches would.
@@ -135,7 +141,7 @@ class _Scanner:
 
     def _spans(self, text: str) -> list[Span]:
         spans = [
-            (kind, *match.span(match.lastindex))
+            (kind, *match.span(0 if self._whole_matches else match.lastindex))
             for kind, (pattern, shortest) in PATTERNS.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[match.lastindex]) >= shortest
