@@ -8,11 +8,15 @@ import pytest
 
 from tests.builders import at, frame
 from tests.comparison import rows_of
+from tests.costs import measured
 from tillwatch.operators.graphs import arrivals
+from tillwatch.operators.graphs import communities as louvain
 from tillwatch.operators.graphs.communities import communities
 from tillwatch.operators.graphs.components import connected_components
 from tillwatch.operators.graphs.cycles import three_cycles
 from tillwatch.operators.graphs.pagerank import pagerank
+from tillwatch.operators.skew import GROUP_ROWS_SETTING
+from tillwatch.session import overriding
 
 EDGE = "src string, dst string"
 
@@ -132,3 +136,30 @@ def test_communities_grow_for_as_many_levels_as_they_gain(spark):
     inside = sum(weight for src, dst, weight in edges if label[src] == label[dst]) / total
     # The best division, into 32 arcs, reaches 0.939. Three levels of pairs reach 0.870.
     assert inside - sum(share**2 for share in strengths.values()) > 0.93
+
+
+def test_a_sweep_shuffles_the_ties_once_when_nothing_can_be_broadcast(spark, monkeypatch):
+    assess, shuffled = louvain._assessed, []
+
+    def counting(graph, labels):
+        with measured(spark) as cost:
+            assessed = assess(graph, labels)
+        shuffled.append(cost.shuffled)
+        return assessed
+
+    monkeypatch.setattr(louvain, "_assessed", counting)
+    size = 60
+    edges = [(str(one), str(other), 1) for one, other in combinations(range(size), 2)]
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        communities(frame(spark, edges, f"{EDGE}, weight long"), min_gain=0.01)
+    assert size**2 <= max(shuffled) < 1.5 * size**2
+
+
+def test_dividing_a_hub_among_tasks_changes_no_community(spark):
+    groups = [[f"{group}{number}" for number in range(5)] for group in "abc"]
+    edges = [(*pair, 3) for members in groups for pair in combinations(members, 2)]
+    edges += [(member, "hub", 1) for members in groups for member in members]
+    graph = frame(spark, edges, f"{EDGE}, weight long")
+    with overriding(spark, {GROUP_ROWS_SETTING: "6"}):
+        divided = rows_of(communities(graph, min_gain=0.05))
+    assert divided == rows_of(communities(graph, min_gain=0.05))

@@ -5,12 +5,17 @@ for the ties that chance alone would give a node, so a hub does not swallow the
 does under plain label propagation.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import count
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.skew import crowded_groups, group_rows
 from tillwatch.sources.tables import as_rows
 from tillwatch.sources.workspace import ScratchTable
 
@@ -20,6 +25,23 @@ _SHARE_MOVING = 0.7
 # A sweep pays if it adds this share to what its level has gained so far.
 _WORTHWHILE = 0.03
 
+# A task gets at most so many ties, and fewer if that is needed to use every core.
+_MOST_TASK_TIES = 500_000
+_FEWEST_TASK_TIES = 20_000
+
+
+@dataclass(frozen=True)
+class _PlacedGraph:
+    """A level's ``ties``, which stay in ``tasks`` partitions by ``dst`` and ``lot``.
+
+    Each of the ``nodes`` has a number of ``lots``: one, or several for a hub.
+    """
+
+    ties: DataFrame
+    nodes: DataFrame
+    tasks: int
+    weight: float
+
 
 def communities(edges: DataFrame, min_gain: float = 1e-5, seed: int = 0) -> DataFrame:
     """Give each ``node`` a ``community`` number. Edges have a ``weight``; direction is ignored.
@@ -31,25 +53,33 @@ def communities(edges: DataFrame, min_gain: float = 1e-5, seed: int = 0) -> Data
     """
     if min_gain <= 0:
         raise ValueError("the least gain must be positive")
-    # Numbers join faster than names. Two nodes with the same hash would merely stay together.
-    src, dst, weight = F.xxhash64("src"), F.xxhash64("dst"), F.col("weight")
+    # Small numbers take less room than names or hashes. They follow the order of the hashes, so
+    # that comparing them does not depend on the partitioning.
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    ordered = nodes.withColumn("hash", F.xxhash64("node")).orderBy("hash", "node")
+    numbers = ScratchTable(ordered.withColumn("community", F.monotonically_increasing_id()))
+    hashes = numbers.rows.select(F.col("community").alias("node"), "hash")
+    src, dst, weight = F.col("src"), F.col("dst"), F.col("weight")
     # A weightless loop lets every node consider its own community.
-    ties = edges.select(
+    ties = _relabel_ends(edges, numbers.rows).select(
         as_rows(
             {"src": start, "dst": end, "weight": weight if start is not end else weight * 0}
             for start in (src, dst)
             for end in (src, dst)
         )
     )
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    members, graph = ScratchTable(nodes.withColumn("community", F.xxhash64("node"))), _merged(ties)
-    for level in count():
-        labels, gain = _move_nodes(graph, min_gain, f"{seed}/{level}")
-        with graph, labels, members:
-            members = ScratchTable(_relabel(members.rows, "community", labels.rows))
-            if gain < min_gain:
-                return members.rows
-            graph = _merged(_relabel(_relabel(graph.rows, "src", labels.rows), "dst", labels.rows))
+    with numbers:
+        members, graph = ScratchTable(numbers.rows.drop("hash")), _merged(ties)
+        for level in count():
+            with _placed(graph, hashes) as placed:
+                labels, gain = _move_nodes(placed, min_gain, f"{seed}/{level}")
+            with graph, labels, members:
+                moved = _relabel(members.rows, "community", labels.rows)
+                if gain < min_gain:
+                    names = hashes.withColumnRenamed("hash", "community")
+                    return ScratchTable(_relabel(moved, "community", names)).rows
+                members = ScratchTable(moved)
+                graph = _merged(_relabel_ends(graph.rows, labels.rows))
 
 
 def _merged(ties: DataFrame) -> ScratchTable:
@@ -58,23 +88,50 @@ def _merged(ties: DataFrame) -> ScratchTable:
     return ScratchTable(ties.groupBy("src", "dst").agg(weight.alias("weight")), weight=weight)
 
 
-def _move_nodes(graph: ScratchTable, min_gain: float, seed: str) -> tuple[ScratchTable, float]:
+@contextmanager
+def _placed(graph: ScratchTable, hashes: DataFrame) -> Iterator[_PlacedGraph]:
+    """Partition the ties once for all sweeps of a level, and keep them so during the block."""
+    spark, rows = graph.rows.sparkSession, graph.rows
+    hubs = crowded_groups(rows, F.col("src"), group_rows(spark))
+    for end in ("src", "dst"):
+        if hubs is None:
+            rows = rows.withColumn(f"{end}_lots", F.lit(1).cast("long"))
+        else:
+            lots = hubs.withColumnsRenamed({"_group": end, "_shares": f"{end}_lots"})
+            rows = rows.join(lots, end, "left").fillna(1, [f"{end}_lots"])
+    is_loop, weight = F.col("src") == F.col("dst"), F.col("weight")
+    cores = min(spark.sparkContext.defaultParallelism, ceil(graph.row_count / _FEWEST_TASK_TIES))
+    tasks = max(2, cores, ceil(graph.row_count / _MOST_TASK_TIES))
+    ties = rows.withColumn("lot", _lot("src", "dst_lots")).repartition(tasks, "dst", "lot").cache()
+    try:
+        # The planner knows how a cached table is partitioned only once it is filled.
+        ties.count()
+        nodes = ties.groupBy(F.col("dst").alias("node"), F.col("dst_lots").alias("lots")).agg(
+            F.sum(weight).alias("strength"), F.sum(F.when(is_loop, weight)).alias("loop")
+        )
+        yield _PlacedGraph(
+            ties, lookup(nodes, hashes, ["node"]), tasks, graph.metrics["weight"] or 1
+        )
+    finally:
+        ties.unpersist()
+
+
+def _move_nodes(graph: _PlacedGraph, min_gain: float, seed: str) -> tuple[ScratchTable, float]:
     """The communities that sweeps lead to from single nodes, and the modularity that they gained.
 
     A sweep in which moves spoil each other is undone, and half as many nodes move in the next.
     """
-    nodes = graph.rows.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    best = _assessed(graph, nodes.withColumn("community", F.col("node")))
+    best = _assessed(graph, graph.nodes.withColumn("community", F.col("node")))
     start, share = best.metrics["modularity"], _SHARE_MOVING
     for sweep in count():
         needed = max(min_gain, _WORTHWHILE * (best.metrics["modularity"] - start))
         if share * best.metrics["promised"] < needed:
             break
-        draw = F.pmod(F.xxhash64("node", F.lit(f"{seed}/{sweep}")), F.lit(1000))
+        draw = F.pmod(F.xxhash64("hash", F.lit(f"{seed}/{sweep}")), F.lit(1000))
         # The node with the most to gain always moves, so that chance cannot leave a sweep idle.
         moves = (draw < 1000 * share) | (F.col("node") == best.metrics["keenest"])
         moved = F.when(moves, F.col("choice")).otherwise(F.col("community"))
-        tried = _assessed(graph, best.rows.select("node", "strength", moved.alias("community")))
+        tried = _assessed(graph, best.rows.select(*graph.nodes.columns, moved.alias("community")))
         gain = tried.metrics["modularity"] - best.metrics["modularity"]
         best, worse = (tried, best) if gain > 0 else (best, tried)
         worse.discard()
@@ -85,28 +142,17 @@ def _move_nodes(graph: ScratchTable, min_gain: float, seed: str) -> tuple[Scratc
     return best, best.metrics["modularity"] - start
 
 
-def _assessed(graph: ScratchTable, labels: DataFrame) -> ScratchTable:
+def _assessed(graph: _PlacedGraph, labels: DataFrame) -> ScratchTable:
     """The labels with each node's ``choice``: where its ties most exceed those expected by chance.
 
     Measures their ``modularity``, and the gain ``promised`` if no move affected another.
     """
-    is_loop, is_own, strength = F.col("is_loop"), F.col("is_own"), F.col("strength")
-    options = (
-        _relabel(graph.rows.withColumn("is_loop", F.col("src") == F.col("dst")), "dst", labels)
-        .groupBy(F.col("src").alias("node"), F.col("dst").alias("community"))
-        .agg(
-            F.zeroifnull(F.sum(F.when(~is_loop, F.col("weight")))).alias("tie"),
-            F.sum(F.when(is_loop, F.col("weight"))).alias("loop"),
-            F.max(is_loop).alias("is_own"),
-        )
-    )
-    totals = labels.groupBy("community").agg(F.sum("strength").alias("total"))
-    options = lookup(lookup(options, totals, ["community"]), labels.drop("community"), ["node"])
-    weight = graph.metrics["weight"] or 1
+    is_own, strength, weight = F.col("is_own"), F.col("strength"), graph.weight
+    options = _options(graph, labels)
     others = F.col("total") - strength * is_own.cast("int")
     excess = F.col("tie") - strength * (others / weight)
     own_excess = F.max(F.when(is_own, excess))
-    assessed = options.groupBy("node", "strength").agg(
+    assessed = options.groupBy(graph.nodes.columns).agg(
         F.max(F.when(is_own, F.col("community"))).alias("community"),
         F.max_by("community", F.struct(excess, is_own, "community")).alias("choice"),
         (own_excess + F.max("loop") - strength * (strength / weight)).alias("part"),
@@ -123,6 +169,39 @@ def _assessed(graph: ScratchTable, labels: DataFrame) -> ScratchTable:
     )
 
 
+def _options(graph: _PlacedGraph, labels: DataFrame) -> DataFrame:
+    """Each node's ``tie`` to every community around it, with that one's ``total`` strength.
+
+    The labels come to the ties, which are then shuffled only once, to their other end.
+    """
+
+    def per_lot(nodes: DataFrame) -> DataFrame:
+        lots = F.explode(F.sequence(F.lit(0), F.col("lots") - 1))
+        return nodes.withColumn("lot", lots).hint("shuffle_hash")
+
+    totals = labels.groupBy("community").agg(F.sum("strength").alias("total"))
+    offers = lookup(labels, totals, ["community"]).withColumnRenamed("node", "dst")
+    tie = F.when(F.col("src") != F.col("dst"), F.col("weight")).otherwise(0).alias("tie")
+    node, lot = F.col("src").alias("node"), _lot("community", "src_lots").alias("lot")
+    return (
+        graph.ties.join(per_lot(offers), ["dst", "lot"])
+        .select(lot, node, "community", "total", tie)
+        .repartition(graph.tasks, "node", "lot")
+        .groupBy("node", "lot", "community")
+        .agg(F.zeroifnull(F.sum("tie")).alias("tie"), F.max("total").alias("total"))
+        .join(per_lot(labels.withColumnRenamed("community", "own")), ["node", "lot"])
+        .withColumn("is_own", F.col("community") == F.col("own"))
+    )
+
+
+def _lot(column: str, lots: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.col(lots))
+
+
+def _relabel_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    return _relabel(_relabel(edges, "src", labels), "dst", labels)
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by its community."""
     names = labels.select(F.col("node").alias(column), F.col("community").alias("_label"))
