@@ -8,6 +8,7 @@ import pytest
 
 from tests.builders import MIDNIGHT, at, data_files, frame, raw, txn
 from tests.comparison import rows_of
+from tests.costs import measured
 from tests.stopping import stopped_at
 from tillwatch.functions.times import DAY
 from tillwatch.plans import batch, corrections
@@ -113,3 +114,17 @@ def test_erasing_from_a_mistaken_path_fails(spark, tmp_path):
     customers = frame(spark, [("gone",)], "customer_id string")
     with pytest.raises(FileNotFoundError):
         corrections.erase_customers(customers, [DatedFolder(spark, str(tmp_path / "typo"))])
+
+
+@pytest.mark.parametrize("most_broadcast", [1, 0])
+def test_only_a_very_long_list_of_erasures_shuffles_stored_rows(
+    spark, tmp_path, monkeypatch, most_broadcast
+):
+    monkeypatch.setattr(corrections, "MAX_BROADCAST_CUSTOMERS", most_broadcast)
+    batch.run_cleaning(raw(spark, [txn(customer_id="gone"), *[txn()] * 500]), str(tmp_path))
+    layer = DatedFolder(spark, str(tmp_path))
+    with measured(spark) as cost:
+        corrections.erase_customers(frame(spark, [("gone",)], "customer_id string"), [layer])
+    assert (cost.shuffled < 50) == bool(most_broadcast)
+    counts = layer.read().groupBy("customer_id", "city").count()
+    assert set(rows_of(counts)) == {(None, None, 1), ("C1", "Elm", 500)}

@@ -18,6 +18,9 @@ FILE = "_file"
 TARGET_FILE_BYTES = 128 * 2**20
 _SMALLEST_TARGET_BYTES = 2 * 2**20
 
+# Random ids make up most of a stored transaction, and Snappy leaves those at their full size.
+STORED_CODEC = "zstd"
+
 
 def by_date(rows: DataFrame) -> DataFrame:
     """Gather each date's rows for writing; Spark splits large dates and packs small ones."""

@@ -22,7 +22,7 @@ from tillwatch.sources.journal import Entry, Journal
 from tillwatch.sources.measuring import write_measured
 from tillwatch.sources.snapshots import SnapshotTable
 from tillwatch.sources.tables import latest_run
-from tillwatch.sources.workspace import freeing_scratch, materialize
+from tillwatch.sources.workspace import ScratchTable, freeing_scratch
 from tillwatch.transactions.cleaning import Repairs, clean, is_clean, repaired, with_run_time
 from tillwatch.transactions.reflagging import (
     affected_dates,
@@ -41,6 +41,9 @@ USUAL_REPAIRS = {"status": {"timeout": "failed"}, "channel": {"ussd": "mobile"}}
 # What an erasure takes out of a customer's rows.
 PERSONAL_COLUMNS = ("customer_id", "city")
 
+# Up to so many customers are sent to every task, so that an erasure shuffles no stored row.
+MAX_BROADCAST_CUSTOMERS = 1_000_000
+
 
 @dataclass(frozen=True)
 class ReplayReport:
@@ -150,7 +153,9 @@ def erase_customers(customers: DataFrame, layers: Sequence[DatedFolder]) -> Mapp
     No row goes and no other value changes. Each layer is then searched again, to confirm that it
     holds none of these customers.
     """
-    erased = materialize(customers.select("customer_id").dropna().distinct())
+    listed = ScratchTable(customers.select("customer_id").dropna().distinct())
+    are_few = listed.row_count <= MAX_BROADCAST_CUSTOMERS
+    erased = F.broadcast(listed.rows) if are_few else listed.rows
 
     def dates_holding_them(layer: DatedFolder) -> set[Day]:
         if layer.is_blank():
@@ -166,7 +171,8 @@ def erase_customers(customers: DataFrame, layers: Sequence[DatedFolder]) -> Mapp
             marked = lookup(stored, erased.withColumn("_erased", F.lit(True)), ["customer_id"])
             personal = [name for name in PERSONAL_COLUMNS if name in stored.columns]
             blanked = {name: F.when(F.col("_erased").isNull(), F.col(name)) for name in personal}
-            layer.rewrite_dates(marked.withColumns(blanked).drop("_erased"), layer.layout(dates))
+            rows = marked.withColumns(blanked).drop("_erased")
+            layer.rewrite_dates(rows, layer.layout(dates), gather=not are_few)
             if dates_holding_them(layer):
                 raise RuntimeError(f"{layer.path} still holds customers who were to be erased")
         for name in layer.abandoned_writes():

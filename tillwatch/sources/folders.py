@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.dates import DATE_COLUMN, Day, to_day
-from tillwatch.operators.layout import FILE, TARGET_FILE_BYTES, FileLayout
+from tillwatch.operators.layout import FILE, STORED_CODEC, TARGET_FILE_BYTES, FileLayout
 from tillwatch.session import configure
 from tillwatch.sources.files import Location
 from tillwatch.sources.journal import Entry, Journal
@@ -143,23 +143,32 @@ class DatedFolder:
         return self._write(rows, "dynamic", **metrics)
 
     def rewrite_dates(
-        self, rows: DataFrame, layout: FileLayout, staying: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        layout: FileLayout,
+        staying: DataFrame | None = None,
+        gather: bool = True,
     ) -> None:
         """Replace the dates of ``layout`` by ``rows``, which are derived from their own.
 
         The folder may hold the only copy of these rows. So they are first staged, and counted
         against those ``staying``, by default all stored ones. From then on :meth:`recover` can
         finish the work. A date that is left without rows gets one empty file.
+
+        Rows that still lie by date as they were read need not ``gather`` in the layout's files.
         """
-        # The lots are stored before they are used, so a retried shuffle cannot draw others.
-        lot = F.xxhash64(F.monotonically_increasing_id())
-        layout.number(rows, F.col(DATE_COLUMN), lot).write.parquet(self._stage.path, "overwrite")
+        if gather:
+            # The lots are stored before they are used, so a retried shuffle cannot draw others.
+            lot = F.xxhash64(F.monotonically_increasing_id())
+            rows = layout.number(rows, F.col(DATE_COLUMN), lot)
+        rows.write.parquet(self._stage.path, "overwrite", compression=STORED_CODEC)
         counts = _row_counts(self.spark.read.parquet(self._stage.path))
         if counts != _row_counts(self.read(layout.counts) if staying is None else staying):
             raise RuntimeError(f"row counts differ in the stage; {self.path} is left as it was")
         emptied = sorted(map(partition_name, layout.counts.keys() - counts.keys()))
         added = self._changes.last().get("added", {})
-        self._publish_own(staged="rewrite", files=layout.total, emptied=emptied, added=added)
+        files = layout.total if gather else None
+        self._publish_own(staged="rewrite", files=files, emptied=emptied, added=added)
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> set[Day]:
         """Rewrite the dates that would fit in fewer files of ``target_bytes``, and return them."""
@@ -196,7 +205,8 @@ class DatedFolder:
                     (source / file).move_to(target / file)
         else:
             staged = self.spark.read.parquet(self._stage.path)
-            self._write(staged.repartitionById(change["files"], FILE).drop(FILE), "dynamic")
+            arranged = staged.repartitionById(change["files"], FILE) if change["files"] else staged
+            self._write(arranged.drop(FILE), "dynamic")
             for name in change["emptied"]:
                 self._write_empty(staged.drop(FILE), name)
         self._changes.append(added=change["added"])
@@ -206,7 +216,7 @@ class DatedFolder:
             writer = writer.partitionBy(DATE_COLUMN).mode("append")
             if overwrite:
                 writer = writer.option("partitionOverwriteMode", overwrite).mode("overwrite")
-            writer.parquet(self.path)
+            writer.parquet(self.path, compression=STORED_CODEC)
 
         return write_measured(rows, save, **metrics)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import Day
+from tillwatch.operators.layout import STORED_CODEC
 from tillwatch.operators.ranking import upsert
 from tillwatch.schemas import BIGINT, CUSTOMER_UPDATE, INT, STRING, schema
 from tillwatch.session import configure, side_by_side
@@ -174,7 +175,8 @@ class Warehouse:
         has_files = files.exists()
         ddl = f"CREATE TABLE IF NOT EXISTS {table} ({star.TABLES[name].toDDL()}) USING parquet"
         if is_partitioned:
-            ddl += " OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (transaction_date)"
+            ddl += f" OPTIONS (partitionOverwriteMode 'dynamic', compression '{STORED_CODEC}')"
+            ddl += " PARTITIONED BY (transaction_date)"
         if has_files:
             ddl += f" LOCATION {_literal(files.path)}"
         self._spark.sql(ddl)
