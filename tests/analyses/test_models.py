@@ -8,6 +8,7 @@ import pytest
 
 from tests.builders import NOON, at, cleaned, frame, txn, write_tables
 from tests.comparison import in_id_order, rows_of
+from tests.costs import measured
 from tillwatch.fraud.reviews import verdicts
 from tillwatch.functions.times import DAY, HOUR
 from tillwatch.models import fraud_model, queries
@@ -16,6 +17,7 @@ from tillwatch.models.evaluation import ranking_quality
 from tillwatch.models.forecast import forecast_week
 from tillwatch.models.segments import assign_segments, customer_habits
 from tillwatch.schemas import ACCOUNT, CUSTOMER, HOLIDAY, REVIEW
+from tillwatch.session import overriding
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.workspace import materialize
 
@@ -143,3 +145,13 @@ def test_the_forecast_learns_from_any_history(spark, days):
     result = rows_of(forecast_week(cleaned(spark, rows), frame(spark, [], HOLIDAY), NOON.date()))
     busy_hours = {row[:2]: row[-1] for row in result if row[-1] > 0.1}
     assert busy_hours == pytest.approx({("web", at(n * DAY)): 20 for n in range(7)}, rel=0.05)
+
+
+def test_homes_are_looked_up_only_for_the_evidence_that_is_kept(spark):
+    rows = [txn(at(-DAY)) for _ in range(1000)] + [txn(), txn(city="Oak")]
+    homes = frame(spark, [{"customer_id": "C1", "city": "Elm"}], CUSTOMER)
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as cost:
+        evidence = fraud_model.evidence(cleaned(spark, rows), frame(spark, [], ACCOUNT), homes)
+        kept = evidence.where(evidence.transaction_date >= NOON.date())
+        assert rows_of(kept.select("is_away")) == [(False,), (True,)]
+    assert cost.shuffled < 1100

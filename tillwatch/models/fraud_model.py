@@ -41,8 +41,9 @@ def evidence(current: DataFrame, accounts: DataFrame, customers: DataFrame) -> D
     """Each timed transaction with all that the model looks at, as it was known at its time."""
     homes = customers.select("customer_id", comparable_name(F.col("city")).alias("home_city"))
     is_away = comparable_name(F.col("city")) != F.col("home_city")
-    placed = lookup(timed(current), homes, ["customer_id"]).withColumn("is_away", is_away)
-    described = with_behaviour(placed.drop("city", "home_city"), accounts)
+    # Homes come last, so that they are looked up only for the rows that the caller keeps.
+    placed = lookup(with_behaviour(timed(current), accounts), homes, ["customer_id"])
+    described = placed.withColumn("is_away", is_away).drop("city", "home_city")
     return described.drop("txn_timestamp", "customer_id", "account_from", "account_to")
 
 
