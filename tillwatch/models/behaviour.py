@@ -1,11 +1,14 @@
 """What led up to a transaction, as features for the models."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import CORRUPT_AMOUNT
 from tillwatch.functions.text import comparable_name
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.skew import crowded_groups, group_rows
 from tillwatch.operators.trailing import TrailingSum, with_trailing_sums
 from tillwatch.sources.workspace import materialize
 from tillwatch.transactions.cleaning import timed
@@ -31,6 +34,9 @@ def with_behaviour(current: DataFrame, accounts: DataFrame) -> DataFrame:
     - ``account_type``, and ``by_other``, whether somebody other than the account's owner paid
 
     What cannot be known, for want of a time or of earlier transactions, is null.
+
+    A payer's rows are shuffled once, to one task. Only those of payers with too many for that are
+    divided, and looked up in their totals.
     """
     log_amount, day = F.col("log_amount"), F.col("transaction_date")
     bounded = F.least("amount", F.lit(CORRUPT_AMOUNT))
@@ -39,15 +45,18 @@ def with_behaviour(current: DataFrame, accounts: DataFrame) -> DataFrame:
         "burst_count": TrailingSum(F.lit(1), BURST_SECONDS),
         "burst_failures": TrailingSum(is_failed().cast("int"), BURST_SECONDS),
     }
-    first_dates = stored.groupBy(_PAIR).agg(F.min(day).alias("first_paid_on"))
     listed = accounts.select(
         F.col("account_id").alias("account_from"),
         F.col("customer_id").alias("owner"),
         comparable_name(F.col("account_type")).alias("account_type"),
     )
-    rows = with_trailing_sums(stored, ["account_from"], "txn_timestamp", bursts)
-    rows = lookup(rows, _payer_habits(stored), _PAYER_DAY)
-    rows = lookup(lookup(rows, first_dates, _PAIR), listed, ["account_from"])
+    payer = F.xxhash64("account_from")
+    crowded = crowded_groups(stored, payer, group_rows(stored.sparkSession))
+    if crowded is None:
+        rows = _by_windows(stored, listed, bursts)
+    else:
+        usual, busy = (stored.join(crowded, payer == F.col("_group"), h) for h in ("anti", "semi"))
+        rows = _by_windows(usual, listed, bursts).unionByName(_by_lookups(busy, listed, bursts))
     derived = {
         **{name: F.when(day.isNotNull(), F.col(name)) for name in bursts},
         "log_excess": log_amount - F.col("usual_log_amount"),
@@ -57,10 +66,55 @@ def with_behaviour(current: DataFrame, accounts: DataFrame) -> DataFrame:
     return rows.withColumns(derived).drop("usual_log_amount", "first_paid_on", "owner")
 
 
+def _by_windows(rows: DataFrame, listed: DataFrame, bursts: Mapping[str, TrailingSum]) -> DataFrame:
+    """Add each payer's bursts, habits, first payments and account, all in one shuffle."""
+
+    def between(value: Column, clock: str, first: int, last: int) -> Column:
+        # Spark adds a sliding frame up anew for every row; two running totals take one pass.
+        timeline = Window.partitionBy("account_from").orderBy(clock)
+        through, before = (
+            F.zeroifnull(F.sum(value).over(timeline.rangeBetween(Window.unboundedPreceding, end)))
+            for end in (last, first - 1)
+        )
+        return F.when(F.col(clock).isNotNull(), through - before)
+
+    clocks = {"_second": F.unix_seconds("txn_timestamp"), "_day": F.unix_date("transaction_date")}
+    terms = {name: burst.value for name, burst in bursts.items()} | {"_amount": _thousandths()}
+    recent = {name: between(F.col(name), "_second", -bursts[name].seconds, 0) for name in bursts}
+    total, count = (between(term, "_day", -HABIT_DAYS, -1) for term in (F.col("_amount"), F.lit(1)))
+    habits = {
+        "week_count": between(F.lit(1), "_day", -7, -1),
+        "usual_log_amount": F.try_divide(total, count) / 1000,
+        "first_paid_on": F.min("transaction_date").over(Window.partitionBy(_PAIR)),
+    }
+    return (
+        rows.join(listed, "account_from", "left")
+        .withColumns(clocks | terms)
+        .withColumns(recent)
+        .withColumns(habits)
+        .select(*rows.columns, *recent, *habits, "owner", "account_type")
+    )
+
+
+def _by_lookups(rows: DataFrame, listed: DataFrame, bursts: Mapping[str, TrailingSum]) -> DataFrame:
+    """The same as :func:`_by_windows`, in steps that each divide a payer among tasks."""
+    first_dates = rows.groupBy(_PAIR).agg(F.min("transaction_date").alias("first_paid_on"))
+    described = with_trailing_sums(rows, ["account_from"], "txn_timestamp", bursts)
+    described = lookup(described, _payer_habits(rows), _PAYER_DAY)
+    # These payers are few, so their accounts can be sent to every task.
+    payers = F.broadcast(rows.select("account_from").distinct())
+    own = F.broadcast(listed.join(payers, "account_from", "semi"))
+    return lookup(lookup(described, first_dates, _PAIR), own, ["account_from"])
+
+
+def _thousandths() -> Column:
+    # Whole thousandths add up exactly, so the features do not depend on row order.
+    return (1000 * F.col("log_amount")).cast("long")
+
+
 def _payer_habits(rows: DataFrame) -> DataFrame:
     """Per payer and date, what the dates before show. The calendar bounds a payer's window."""
-    # Whole thousandths add up exactly, so the features do not depend on row order.
-    thousandths = F.sum((1000 * F.col("log_amount")).cast("long")).alias("thousandths")
+    thousandths = F.sum(_thousandths()).alias("thousandths")
     daily = timed(rows).groupBy(_PAYER_DAY).agg(F.count("*").alias("rows"), thousandths)
     days = Window.partitionBy("account_from").orderBy("day_no")
     week, before = days.rangeBetween(-7, -1), days.rangeBetween(-HABIT_DAYS, -1)
