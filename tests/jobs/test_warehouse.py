@@ -16,7 +16,7 @@ from tillwatch.sources.journal import Journal
 from tillwatch.transactions.cleaning import clean, with_run_time
 from tillwatch.transactions.reflagging import affected_dates
 from tillwatch.transactions.rules import flag
-from tillwatch.warehouse import star
+from tillwatch.warehouse import current, star
 from tillwatch.warehouse.catalog import Warehouse, new_database_name
 from tillwatch.warehouse.current import CurrentTransactions
 from tillwatch.warehouse.customers import validity_periods
@@ -154,3 +154,19 @@ def test_a_small_merge_costs_only_its_own_rows_and_is_folded_in_later(spark, tmp
     assert rows_of(table.read().groupBy("status").count()) == expected
     assert (table.fold(), table.fold()) == ({None}, set())
     assert rows_of(table.read().groupBy("status").count()) == expected
+
+
+def test_a_fold_ranks_only_the_ids_that_have_several_rows(spark, tmp_path, monkeypatch):
+    table, choose, ranked = CurrentTransactions(spark, str(tmp_path)), current.current_state, []
+
+    def counting(rows):
+        ranked.append(rows.count())
+        return choose(rows)
+
+    pending = [txn(status="pending") for _ in range(20)]
+    table.merge(cleaned(spark, pending))
+    monkeypatch.setattr(current, "current_state", counting)
+    table.merge(cleaned(spark, [pending[0] | {"status": "failed"}, *(txn() for _ in range(30))]))
+    assert ranked == [31, 2]
+    expected = [("failed", 1), ("pending", 19), ("success", 30)]
+    assert rows_of(table.read().groupBy("status").count()) == expected

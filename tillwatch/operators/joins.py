@@ -31,6 +31,17 @@ def sharing_ids(
     so the history is not shuffled. Beyond ``MAX_BROADCAST_IDS`` rows, Spark chooses the join.
     """
     hashes = batch.select(F.xxhash64("transaction_id").alias("_id_hash")).distinct()
-    if batch_rows <= MAX_BROADCAST_IDS:
+    return having_ids(history, hashes, batch_rows, how)
+
+
+def repeated_ids(rows: DataFrame) -> DataFrame:
+    """The hashes of ``transaction_id`` that several of ``rows`` have, for :func:`having_ids`."""
+    counts = rows.groupBy(F.xxhash64("transaction_id").alias("_id_hash")).count()
+    return counts.where(F.col("count") > 1).drop("count")
+
+
+def having_ids(rows: DataFrame, hashes: DataFrame, count: int, how: str = "semi") -> DataFrame:
+    """:func:`sharing_ids`, given at most ``count`` distinct ``hashes`` in place of a batch."""
+    if count <= MAX_BROADCAST_IDS:
         hashes = F.broadcast(hashes)
-    return history.join(hashes, F.xxhash64("transaction_id") == F.col("_id_hash"), how)
+    return rows.join(hashes, F.xxhash64("transaction_id") == F.col("_id_hash"), how)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.dates import DATE_COLUMN, Day, day_numbers, on_dates, to_days
-from tillwatch.operators.layout import by_date
+from tillwatch.operators.layout import STORED_CODEC, by_date
 from tillwatch.sources.folders import partition_name
 from tillwatch.sources.journal import Entry, Journal
 from tillwatch.sources.measuring import write_measured
@@ -84,4 +84,4 @@ class DatedSnapshotTable:
 
     def _save(self, writer: DataFrameWriter) -> None:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path, "overwrite", ["copy", DATE_COLUMN])
+        writer.parquet(self._path, "overwrite", ["copy", DATE_COLUMN], STORED_CODEC)

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.dates import Day, dates_of
-from tillwatch.operators.joins import sharing_ids
+from tillwatch.operators.joins import having_ids, repeated_ids, sharing_ids
+from tillwatch.operators.layout import STORED_CODEC
 from tillwatch.schemas import CURRENT
 from tillwatch.sources.journal import Entry, Journal
 from tillwatch.sources.measuring import write_measured
 from tillwatch.sources.snapshots import DatedSnapshotTable
+from tillwatch.sources.workspace import ScratchTable
 from tillwatch.transactions.state import current_state
 
 # Waiting batches are folded in once they are so many, or hold this share of the rows before them.
@@ -39,7 +41,9 @@ class CurrentTransactions:
         state = self._state()
         slot = self._slot(state["batches"])
         deciding = current_state(arrivals.select(CURRENT.names))
-        written = write_measured(deciding, lambda writer: writer.parquet(slot, "overwrite"))
+        written = write_measured(
+            deciding, lambda writer: writer.parquet(slot, "overwrite", compression=STORED_CODEC)
+        )
         batches, rows = state["batches"] + 1, state["rows"] + written["row_count"]
         self._merges.append(**state | {"batches": batches, "rows": rows})
         is_due = batches >= MAX_WAITING_BATCHES or rows > MAX_WAITING_SHARE * state["folded_rows"]
@@ -49,7 +53,8 @@ class CurrentTransactions:
         """Take the waiting batches into the dates, and return those that were rewritten.
 
         A restated transaction may have moved to another date, so the stored ids are searched
-        first. Only the dates that hold one of the waiting ids, or gain a row, are rewritten.
+        first. Only the dates that hold one of the waiting ids, or gain a row, are rewritten. Only
+        the ids with several rows are ranked; the other rows go straight to their dates.
         """
         state = self._state()
         if not state["batches"]:
@@ -57,7 +62,11 @@ class CurrentTransactions:
         waiting = self._waiting(state)
         dates = dates_of(sharing_ids(self._dates.read(), waiting, state["rows"]).union(waiting))
         if dates:
-            self._dates.commit(self._challenged(self._dates.read(dates), state), dates)
+            rows = self._dates.read(dates).union(waiting)
+            with ScratchTable(repeated_ids(rows)) as repeated:
+                contested = having_ids(rows, repeated.rows, repeated.row_count)
+                others = having_ids(rows, repeated.rows, repeated.row_count, "anti")
+                self._dates.commit(others.union(current_state(contested)), dates)
         self._merges.append(batches=0, rows=0, folded_rows=state["folded_rows"] + state["rows"])
         return dates
 
