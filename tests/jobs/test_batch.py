@@ -4,6 +4,7 @@ import pytest
 
 from tests.builders import data_files, raw, txn
 from tests.comparison import rows_of
+from tests.costs import measured
 from tests.stopping import stopped_at
 from tillwatch.plans import batch
 from tillwatch.plans.end_to_end import run_pipeline
@@ -60,3 +61,11 @@ def test_a_restart_skips_finished_stages_and_redoes_a_half_written_one(spark, fe
     everything = set(tmp_path.rglob("*"))
     assert run_pipeline(feed, str(tmp_path), database) == finished
     assert set(tmp_path.rglob("*")) == everything
+
+
+def test_rows_landed_by_hour_are_cleaned_without_a_shuffle(spark, feed, tmp_path):
+    database = new_database_name()
+    run_pipeline(feed, str(tmp_path), database, stop_after="land")
+    with measured(spark) as cost:
+        finished = run_pipeline(feed, str(tmp_path), database, stop_after="clean")
+    assert (finished, cost.shuffled) == ({"land": 12, "clean": 11}, 0)

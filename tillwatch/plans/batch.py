@@ -81,15 +81,17 @@ def flagged_folder(spark: SparkSession, path: str) -> DatedFolder:
     return DatedFolder(spark, path, STORED_FLAGGED)
 
 
-def run_cleaning(raw: DataFrame, clean_path: str) -> CleaningReport:
+def run_cleaning(raw: DataFrame, clean_path: str, gather: bool = True) -> CleaningReport:
     """Replace the clean folder with the clean rows of ``raw``, and their ``file_path`` if given.
 
     The input is read once. Dropped rows travel along to the writing tasks and are counted there,
-    where Spark counts each task once however often it is tried.
+    where Spark counts each task once however often it is tried. Rows that already lie by date need
+    not ``gather``: they are written by the tasks that read them.
     """
     outcomes = {"is_complete": cleaning_steps()["required_fields"].passes, "is_clean": is_clean()}
     columns = [*CLEAN.names, *{"file_path"}.intersection(raw.columns), *outcomes]
-    judged = by_date(normalise(raw.withColumns(outcomes)).select(columns))
+    judged = normalise(raw.withColumns(outcomes)).select(columns)
+    judged = by_date(judged) if gather else judged
     observation = Observation()
     tallies = F.count("*").alias("read"), F.count_if("is_complete").alias("complete")
     rows = with_run_time(judged.observe(observation, *tallies).where("is_clean").drop(*outcomes))
@@ -100,9 +102,11 @@ def run_cleaning(raw: DataFrame, clean_path: str) -> CleaningReport:
     return report
 
 
-def run_file_cleaning(spark: SparkSession, landing_path: str, clean_path: str) -> CleaningReport:
+def run_file_cleaning(
+    spark: SparkSession, landing_path: str, clean_path: str, gather: bool = True
+) -> CleaningReport:
     """Replace the clean folder with the clean rows of all CSV files under ``landing_path``."""
-    return run_cleaning(read_landing_zone(spark, landing_path), clean_path)
+    return run_cleaning(read_landing_zone(spark, landing_path), clean_path, gather)
 
 
 @freeing_scratch()

@@ -38,7 +38,8 @@ def run_pipeline(
     stored = flagged_folder(spark, flagged)
     work = {
         "land": lambda: land(raw, landing),
-        "clean": lambda: run_file_cleaning(spark, landing, clean).after_validation,
+        # Landing has gathered the rows by hour, so each file holds few dates.
+        "clean": lambda: run_file_cleaning(spark, landing, clean, gather=False).after_validation,
         "flag": lambda: run_flagging(spark, clean, flagged, limits).total,
         "load_facts": lambda: warehouse.load_facts(stored.read()).count(),
         "load_summary": lambda: warehouse.load_summary(stored.read()).count(),
