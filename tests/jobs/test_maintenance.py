@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -76,3 +77,15 @@ def test_the_output_of_sparks_file_sink_is_not_compacted(spark, tmp_path):
     (tmp_path / "_spark_metadata").mkdir()
     with pytest.raises(ValueError, match="stream"):
         compact(spark, str(tmp_path))
+
+
+def test_added_and_compacted_files_are_smaller_than_their_random_ids(spark, tmp_path):
+    folder, random = clean_folder(spark, str(tmp_path)), Random(0)
+    for key in ("first", "second"):
+        rows = [txn(transaction_id=random.randbytes(18).hex()) for _ in range(2000)]
+        folder.append_once(with_run_time(cleaned(spark, rows)).coalesce(1), key)
+    id_bytes = 4000 * 36
+    assert folder.files()[MONDAY].total_bytes < 0.75 * id_bytes
+    assert compact(spark, folder.path) == {MONDAY}
+    assert folder.files()[MONDAY].total_bytes < 0.75 * id_bytes
+    assert folder.read().count() == 4000

@@ -131,7 +131,7 @@ class DatedFolder:
         if added.get("key") != key:
 
             def save(writer: DataFrameWriter) -> None:
-                writer.parquet(self._stage.path, "overwrite", DATE_COLUMN)
+                writer.parquet(self._stage.path, "overwrite", DATE_COLUMN, STORED_CODEC)
 
             added = {"key": key, "metrics": write_measured(rows, save, **metrics)}
             self._publish_own(staged="addition", added=added)
