@@ -21,12 +21,24 @@ _SMALLEST_TARGET_BYTES = 2 * 2**20
 # Random ids make up most of a stored transaction, and Snappy leaves those at their full size.
 STORED_CODEC = "zstd"
 
+# Files of so many rows on average are not worth a shuffle to make them fewer.
+USEFUL_FILE_ROWS = 10_000
+
 
 def by_date(rows: DataFrame) -> DataFrame:
     """Gather each date's rows for writing; Spark splits large dates and packs small ones."""
     return rows.hint("rebalance", DATE_COLUMN)
 
 
+def lie_by_date(rows: DataFrame) -> bool:
+    """Whether ``rows`` would fill files of a useful size without :func:`by_date`.
+
+    That takes one pass over their dates, which is cheap where they come from columnar files.
+    """
+    files = rows.groupBy(F.spark_partition_id(), DATE_COLUMN).count()
+    return (files.agg(F.avg("count")).first()[0] or 0) >= USEFUL_FILE_ROWS
+
+
 @dataclass(frozen=True)
 class FileLayout:
     """The number of files for each date, where the dates' sizes are known beforehand.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
-from tillwatch.operators.layout import TARGET_FILE_BYTES, by_date
+from tillwatch.operators.layout import TARGET_FILE_BYTES, by_date, lie_by_date
 from tillwatch.plans import batch, corrections
 from tillwatch.plans.end_to_end import run_hourly, run_pipeline
 from tillwatch.plans.exports import ALERT, ProfileSync, alert_outbox, export_alerts
@@ -41,7 +41,7 @@ from tillwatch.sources.replay import (
 from tillwatch.sources.tables import per_date, read_table
 from tillwatch.sources.workspace import freeing_scratch, materialize, new_folder
 from tillwatch.streaming.rows import CleaningStream
-from tillwatch.transactions.cleaning import clean, preview, with_run_time
+from tillwatch.transactions.cleaning import clean, normalise, preview, with_run_time
 from tillwatch.transactions.layers import clean_rows, flagged_rows, raw_rows, store_flagged_rows
 from tillwatch.transactions.rules import RuleLimits, flag
 from tillwatch.warehouse.catalog import Warehouse, new_database_name
@@ -278,7 +278,7 @@ def _stored_layers(raw: DataFrame) -> tuple[str, str]:
     """Run the cleaning and the flagging job, and return the paths of their folders."""
     root = new_folder(raw.sparkSession, "layers")
     paths = f"{root}/clean", f"{root}/flagged"
-    batch.run_cleaning(raw, paths[0])
+    batch.run_cleaning(raw, paths[0], gather=not lie_by_date(normalise(raw)))
     batch.run_flagging(raw.sparkSession, *paths, further_columns="file_path" in raw.columns)
     return paths
 
